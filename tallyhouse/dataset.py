@@ -20,13 +20,15 @@ class Dataset:
     """Each table is ``<table>.parquet``, a file or a folder.
 
     A feed may instead be CSV under its delivery name, such as ``orders.csv``, and the folder may
-    be a warehouse, whose current tables are then read.
+    be a warehouse, whose current tables are then read. Files are listed once, so open a new
+    instance to see later deliveries.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder.rstrip("/")
         self._files = Files(spark, self.folder)
         self._opened: dict[str, DataFrame] = {}
+        self._dates: dict[tuple[Feed, ...], list[date]] = {}
 
     def read(self, name: str) -> DataFrame:
         """A Parquet table as it is."""
@@ -50,7 +52,10 @@ class Dataset:
 
     def batch_dates(self, feeds: Sequence[Feed] = FEEDS) -> list[date]:
         """The days on which any of the feeds was delivered, ascending."""
-        return batch_dates_of(union_all(self.feed(feed).select("batch_date") for feed in feeds))
+        if tuple(feeds) not in self._dates:
+            delivered = union_all(self.feed(feed).select("batch_date") for feed in feeds)
+            self._dates[tuple(feeds)] = batch_dates_of(delivered)
+        return self._dates[tuple(feeds)]
 
     def _parquet_path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

@@ -16,7 +16,9 @@ def top_per_key(rows: DataFrame, keys: Columns, order: Columns, n: int, rank: st
     Spark applies a limit on a row number in every map task before it shuffles, so a key with
     any number of rows sends at most ``n`` per task.
     """
-    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    # Sorts compare the first column's leading bytes cheaply and all else row by row. A hash makes
+    # those bytes differ where keys start with the same date or the same id prefix.
+    number = F.row_number().over(Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order))
     return rows.withColumn(rank, number).where(F.col(rank) <= n)
 
 

@@ -85,8 +85,7 @@ class Slices:
 
         # The sample has about 100 rows per task and yields four cuts per task, at any data size.
         samples = min(_SAMPLES_PER_SHARE, share)
-        point = F.struct(_group_hash(keys).alias("group"), *keys, *order)
-        sample = rows.select(point.alias("point")).sample(samples / share, seed=0)
+        sample = rows.select(_point(keys, order).alias("point")).sample(samples / share, seed=0)
         same_group = Window.partitionBy("point.group")
         cuts = (
             sample.select(
@@ -136,22 +135,20 @@ class Slices:
         )
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:
-        """Number each row's slice by a binary search in the cuts."""
-        cuts, passed, point = F.col("_cuts"), F.col("_slice"), F.col("_point")
-        rows = rows.withColumns(
-            {
-                "_cuts": self.cuts.scalar(),
-                "_point": F.struct(_group_hash(self.keys).alias("group"), *self.keys, *self.order),
-                "_slice": F.lit(0),
-            }
+        """Number the slice of each row of a cut group by a binary search in the cuts."""
+        cuts, point = F.col("_cuts"), _point(self.keys, self.order)
+        steps = F.lit([1 << power for power in reversed(range(self.cut_count.bit_length()))])
+
+        def advance(passed: Column, step: Column) -> Column:
+            return F.when(F.get(cuts, passed + step - 1) <= F.col("_point"), passed + step).otherwise(passed)
+
+        cut_groups = self.cuts.select(F.array_distinct("cuts.group")).scalar()
+        is_cut = F.array_contains(cut_groups, _group_hash(self.keys))
+        return (
+            rows.withColumns({"_is_cut": is_cut, "_cuts": self.cuts.scalar(), "_point": point})
+            .withColumn("_slice", F.when(F.col("_is_cut"), F.aggregate(steps, F.lit(0), advance)).otherwise(0))
+            .drop("_cuts", "_point")
         )
-        for power in reversed(range(self.cut_count.bit_length())):
-            step = 1 << power
-            reached = F.get(cuts, passed + (step - 1)) <= point
-            rows = rows.withColumn("_slice", F.when(reached, passed + step).otherwise(passed))
-        neighbours = (F.get(cuts, index)["group"] for index in (passed - 1, passed))
-        is_cut = F.coalesce(point["group"].isin(*neighbours), F.lit(False))
-        return rows.withColumn("_is_cut", is_cut).drop("_cuts", "_point")
 
     def _add_other_slices(self, scanned: DataFrame, rows: DataFrame, wanted: dict) -> DataFrame:
         """Merge in what the group's other slices hold: at most two summary rows per cut."""
@@ -192,6 +189,10 @@ def _group_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(0), *keys)
 
 
+def _point(keys: Sequence[str], order: Sequence[str]) -> Column:
+    return F.struct(_group_hash(keys).alias("group"), *keys, *order)
+
+
 def _earlier(parts: Sequence[str], order: Sequence[str], direction: Callable) -> WindowSpec:
     # Later rows are scanned in reverse, as a frame that runs to the end costs quadratic time.
     window = Window.partitionBy(*parts).orderBy(*map(direction, order))

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import union_all
+
 INSERTED, UPDATED, KEPT_STORED = "inserted", "updated", "kept_stored"
 
 
@@ -31,44 +33,32 @@ def plan_upsert(
     and ``previous_<name>`` for each ``remember`` column, the value that the row overwrote.
     A null key, or a key repeated within one step, fails the job.
     """
-    needed = dict.fromkeys([*([version] if version else []), *keep, *remember])
-    their = F.col("_stored")
-    # Only the stored rows that the batch names are sorted, and none is shuffled if it is small.
-    matches = stored.join(batch.select(key), key, "left_semi").select(
-        key, F.struct(key, *needed).alias("_stored")
-    )
-    rows = batch.join(matches, key, "left").withColumn("_step", F.col(step) if step else F.lit(0))
+    # A stored row is the step before all others. None is shuffled if the batch is small.
+    needed = dict.fromkeys([key, *([version] if version else []), *keep, *remember])
+    matches = stored.join(batch.select(key), key, "left_semi").select(*needed)
+    rows = union_all([batch.withColumn("_step", F.col(step) if step else F.lit(0)), matches])
 
-    history = Window.partitionBy(key).orderBy("_step")
+    history, this_step = Window.partitionBy(key).orderBy(F.asc_nulls_first("_step")), F.col("_step")
     earlier = history.rowsBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("_previous_step", F.lag("_step").over(history))
-    is_first = F.col("_previous_step").isNull()
     wins = F.lit(True)
     if version:
-        beats_stored = their.isNull() | (F.col(version) > their[version])
-        wins = beats_stored & (is_first | (F.col(version) > F.max(version).over(earlier)))
-    rows = rows.withColumn(
-        "action",
-        F.when(F.col(key).isNull() | (F.col("_previous_step") == F.col("_step")), _bad_key(key))
-        .when(their.isNull() & is_first, INSERTED)
+        wins = (F.col(version) > F.max(version).over(earlier)) & F.every(F.isnotnull(version)).over(earlier)
+    action = (
+        F.when(F.col(key).isNull() | (this_step == F.max(this_step).over(earlier)), _bad_key(key))
+        .when(F.count("*").over(earlier) == 0, INSERTED)
         .when(wins, UPDATED)
-        .otherwise(KEPT_STORED),
+        .otherwise(KEPT_STORED)
     )
 
     applied = F.col("action") != KEPT_STORED
     all_steps = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    last_applied = F.max(F.when(applied, F.col("_step"))).over(all_steps)
-    overwritten = F.coalesce(
-        F.last(F.when(applied, F.struct(key, *needed)), ignorenulls=True).over(earlier), their
-    )
-    first_loaded = F.coalesce(their, F.first(F.struct(key, *needed)).over(all_steps))
-    return rows.withColumns(
-        {
-            "is_final": applied & (F.col("_step") == last_applied),
-            **{f"previous_{name}": F.when(applied, overwritten[name]) for name in remember},
-            **{name: first_loaded[name] for name in keep},
-        }
-    ).drop("_stored", "_step", "_previous_step")
+    overwritten = F.last(F.when(applied, F.struct(key, *remember)), ignorenulls=True).over(earlier)
+    effects = {
+        "is_final": applied & (this_step == F.max(F.when(applied, this_step)).over(all_steps)),
+        **{f"previous_{name}": F.when(applied, overwritten[name]) for name in remember},
+        **{name: F.first(name).over(all_steps) for name in keep},
+    }
+    return rows.withColumn("action", action).withColumns(effects).where(this_step.isNotNull()).drop("_step")
 
 
 def apply_upsert(stored: DataFrame, planned: DataFrame, key: str) -> DataFrame:

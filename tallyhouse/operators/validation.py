@@ -25,9 +25,12 @@ def require_columns(rows: DataFrame, names: Iterable[str], what: str) -> None:
 def conform(rows: DataFrame, schema: StructType, what: str = "the table") -> DataFrame:
     """Pick the schema's columns by name, in its order and types, and drop all others."""
     require_columns(rows, schema.names, what)
-    return rows.selectExpr(
-        *(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema)
-    )
+    return rows.selectExpr(*casts(schema))
+
+
+def casts(schema: StructType) -> list[str]:
+    """SQL that selects each of the schema's columns in its declared type."""
+    return [f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema]
 
 
 def refuse_nulls(rows: DataFrame, names: Iterable[str]) -> DataFrame:

@@ -16,10 +16,10 @@ WITH cells AS (
         WHEN column_name IN ('customer_id', 'order_id') THEN id::VARCHAR
         WHEN column_name IN ('signup_ts', 'created_at', 'updated_at', 'event_ts') THEN instant::VARCHAR
         WHEN column_name IN ('amount', 'discount') THEN if(number = 0, '0', number::VARCHAR)
-        WHEN column_name IN ('country', 'currency') THEN upper(text)
+        WHEN column_name IN ('country', 'currency') THEN upper_text
         WHEN column_name = 'is_active' THEN flag::VARCHAR
         WHEN column_name = 'event_id' THEN text
-        ELSE lower(text) END AS parsed
+        ELSE lower_text END AS parsed
     FROM cells LEFT JOIN parsed_values ON raw = cell
 )
 SELECT feed, batch_date, column_name, count(*) AS row_count, count(*) - count(raw) AS missing_count,

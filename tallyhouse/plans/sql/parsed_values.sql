@@ -28,6 +28,9 @@ WITH delivered AS (
     FROM taken_apart
 )
 SELECT raw, text,
+    -- DuckDB maps case letter by letter, which misses the two that Unicode expands.
+    upper(replace(text, 'ß', 'ss')) AS upper_text,
+    lower(replace(text, 'İ', 'i' || chr(775))) AS lower_text,
     CASE WHEN NOT is_number THEN NULL WHEN digits = '' THEN 0
          WHEN zeros BETWEEN 0 AND 19 THEN TRY_CAST(n.sign || digits || repeat('0', zeros::INTEGER) AS BIGINT) END AS id,
     CASE WHEN is_number AND isfinite(TRY_CAST(text AS DOUBLE)) THEN text::DOUBLE END AS number,

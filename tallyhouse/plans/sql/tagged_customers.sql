@@ -1,4 +1,4 @@
-SELECT seq, batch_date, i.id AS customer_id, s.instant AS signup_ts, upper(c.text) AS country, lower(e.text) AS email,
+SELECT seq, batch_date, i.id AS customer_id, s.instant AS signup_ts, c.upper_text AS country, e.lower_text AS email,
     a.flag AS is_active,
     CASE WHEN i.id IS NULL THEN 'invalid_customer_id' WHEN s.instant IS NULL THEN 'invalid_signup_ts' END AS reject_reason
 FROM customer_feed f

@@ -1,8 +1,8 @@
 -- Every order row parsed and converted. "fault" is the first broken rule of those after the orphan test.
 WITH typed AS (
     SELECT origin, seq, batch_date, file_id, record_no, note,
-        o.id AS order_id, c.id AS customer_id, t.instant AS created_at, u.instant AS updated_at, lower(s.text) AS status,
-        a.number AS amount, d.number AS discount, upper(y.text) AS currency,
+        o.id AS order_id, c.id AS customer_id, t.instant AS created_at, u.instant AS updated_at, s.lower_text AS status,
+        a.number AS amount, d.number AS discount, y.upper_text AS currency,
         concat_ws(',',
             if(o.raw IS NOT NULL AND o.id IS NULL, 'order_id', NULL),
             if(c.raw IS NOT NULL AND c.id IS NULL, 'customer_id', NULL),

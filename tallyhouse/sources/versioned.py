@@ -4,8 +4,9 @@ Spark's own Parquet tables have no ``MERGE``, and overwriting one is neither ato
 while it is being read. So every write here goes to a new folder, and one small commit file then
 lists the folders that make up the table::
 
-    fct_order/data/<folder>/...     a base, and the changed rows of each later write
-    fct_order/commits/00000007      {"label": ..., "base": ..., "changes": [...]}
+    fct_order/data/<folder>/...                a base
+    fct_order/data/<folder>/effect=adds/...    a later write's rows, by what they do
+    fct_order/commits/00000007                 {"label": ..., "base": ..., "changes": [...]}
 
 A write that dies leaves a folder that no commit names. Nothing is ever deleted, so every earlier
 state can still be read.
@@ -23,11 +24,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.validation import conform
+from tallyhouse.operators.validation import casts, conform
 from tallyhouse.sources.files import Files
 
-# Optional flags on written rows: the row deletes its key, or is recorded without taking effect.
-IS_DELETED, IS_FINAL = "is_deleted", "is_final"
+# What a written row does. Readers join only against the keys that are replaced or deleted, so a
+# writer that knows a key to be new should say so. A row may also be kept for the record alone.
+EFFECT = "effect"
+ADDS, REPLACES, DELETES, NOTHING = "adds", "replaces", "deletes", "nothing"
 
 
 @dataclass(frozen=True)
@@ -57,7 +60,7 @@ class VersionedTable:
         schema: StructType,
         key: Sequence[str] = (),
         partitions: Mapping[str, Column] | None = None,
-        max_changes: int = 24,
+        max_changes: int = 16,
     ):
         self.spark, self.root, self.schema, self.key = spark, root, schema, list(key)
         self._partitions = dict(partitions or {})
@@ -88,18 +91,21 @@ class VersionedTable:
         """The rows as of ``commit``, by default the latest. ``where`` may name partitions."""
         commit = commit or self.latest()
         rows = self._read_base(commit).withColumn("_version", F.lit(-1))
-        if commit.changes:
-            changes = self._read_changes(commit)
-            live = changes.where(~F.col(IS_DELETED)).withColumns(self._partitions)
-            rows = rows.unionByName(live.drop(IS_DELETED, IS_FINAL))
-            if self.key:
-                rows = self._drop_replaced(rows, changes)
+        if (live := self._read_changes(commit, ADDS, REPLACES)) is not None:
+            rows = rows.unionByName(live.withColumns(self._partitions))
+        if (superseding := self._read_changes(commit, REPLACES, DELETES)) is not None:
+            rows = self._drop_superseded(rows, superseding)
         return (rows if where is None else rows.where(where)).select(*self.schema.names)
 
+    def read_before(self, label: str) -> DataFrame:
+        """The rows that the write with this label changed or will change, for a repeatable step."""
+        commit = self.find(label)
+        return self.read(commit and self.before(commit))
+
     def written_by(self, commit: Commit, extra: str = "") -> DataFrame:
         """The rows that one commit wrote, with the ``extra`` columns given as DDL."""
         declared = ", ".join(filter(None, [self.schema.toDDL(), extra]))
-        return self.spark.read.schema(declared).parquet(self._data_path(commit.written))
+        return self.spark.read.schema(declared).parquet(self._data_path(commit.written)).drop(EFFECT)
 
     def replace(self, rows: DataFrame | None, label: str) -> Commit:
         """Commit ``rows``, or no rows, as the whole table."""
@@ -111,25 +117,29 @@ class VersionedTable:
         return self._commit(Commit(previous.version + 1, label, folder, (), folder))
 
     def write(self, rows: DataFrame, label: str, notes: Mapping[str, Any] | None = None) -> Commit:
-        """Commit changed rows, at most one final row per key, unless ``label`` is committed.
+        """Commit changed rows, unless ``label`` is committed already.
 
-        Columns beyond the schema are stored too, for ``written_by``.
+        Without an ``effect`` column, each row replaces its key. At most one row per key may have an
+        effect. Columns beyond the schema are stored too, for ``written_by``.
         """
         if done := self.find(label):
             return done
         previous, folder, present = self.latest(), uuid.uuid4().hex, rows.columns
-        defaults = {IS_DELETED: "false", IS_FINAL: "true"}
-        rows.selectExpr(
-            *(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self.schema),
+        path = self._data_path(folder)
+        writer = rows.selectExpr(
+            *casts(self.schema),
             *(f"`{name}`" for name in present if name not in self.schema.names),
-            *(f"{value} AS {name}" for name, value in defaults.items() if name not in present),
             f"{previous.version + 1} AS _version",
-        ).write.parquet(self._data_path(folder))
-        changes = [*previous.changes, folder]
+        ).write
+        if EFFECT in present:
+            writer.partitionBy(EFFECT).parquet(path)
+        else:
+            writer.parquet(f"{path}/{EFFECT}={REPLACES if self.key else ADDS}")
+        changes = [*previous.changes, *(f"{folder}/{name}" for name in self._files.names(path))]
         commit = self._commit(
             Commit(previous.version + 1, label, previous.base, changes, folder, notes or {})
         )
-        if len(changes) >= self._max_changes:
+        if len({change.partition("/")[0] for change in changes}) >= self._max_changes:
             self.compact()
         return commit
 
@@ -149,12 +159,11 @@ class VersionedTable:
             return empty
         return self.spark.read.schema(empty.schema).parquet(self._data_path(commit.base))
 
-    def _read_changes(self, commit: Commit) -> DataFrame:
-        declared = f"{self.schema.toDDL()}, {IS_DELETED} boolean, {IS_FINAL} boolean, _version int"
-        paths = map(self._data_path, commit.changes)
-        return self.spark.read.schema(declared).parquet(*paths).where(IS_FINAL)
+    def _read_changes(self, commit: Commit, *effects: str) -> DataFrame | None:
+        paths = [self._data_path(change) for change in commit.changes if change.endswith(effects)]
+        return self.spark.read.schema(f"{self.schema.toDDL()}, _version int").parquet(*paths) if paths else None
 
-    def _drop_replaced(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+    def _drop_superseded(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         later = changes.selectExpr(*(f"`{name}` AS `_later{name}`" for name in [*self.key, "_version"]))
         same_key = (f"`{name}` = `_later{name}`" for name in self.key)
         return rows.join(later, F.expr(" AND ".join([*same_key, "_version < _later_version"])), "left_anti")

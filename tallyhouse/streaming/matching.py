@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -13,6 +15,7 @@ from tallyhouse.functions.dates import MICROS_PER_SECOND
 from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.ordered import scan_in_order, smallest
 from tallyhouse.operators.validation import accepted_rows
+from tallyhouse.session import concurrently
 from tallyhouse.sources.parquet import staged
 from tallyhouse.sources.versioned import VersionedTable
 from tallyhouse.streaming.runner import Landing, process_available, replay, stored_for
@@ -50,11 +53,16 @@ def follow_matches(landing: Landing, out_dir: str, within_seconds: int = CONFIRM
     def handle(batch: DataFrame, label: str) -> None:
         is_purchase = F.col("event_id").isNotNull()
         with staged(batch.distinct()) as arrived:
-            payments.write(arrived.where(~is_purchase).select(*_PAYMENT), label)
-            earlier = stored_for(matches, arrived, ["order_id"]).select(*_PURCHASE)
-            purchases = earlier.union(arrived.where(is_purchase).select(*_PURCHASE))
-            with staged(_timeline(purchases, stored_for(payments, arrived, ["order_id"]), within_seconds)) as marks:
-                matches.write(_confirm(marks), label)
+            paid = arrived.where(~is_purchase).select(*_PAYMENT)
+            all_paid = stored_for(payments, arrived, ["order_id"], label).unionByName(paid)
+            earlier = stored_for(matches, arrived, ["order_id"], label).select(*_PURCHASE)
+            purchases = earlier.unionByName(arrived.where(is_purchase).select(*_PURCHASE))
+
+            def match() -> None:
+                with staged(_timeline(purchases, all_paid, within_seconds)) as marks:
+                    matches.write(_confirm(marks), label)
+
+            concurrently(landing.spark, match, partial(payments.write, paid, label))
 
     process_available(both, out_dir, handle)
     return matches.read()

@@ -12,16 +12,17 @@ from dataclasses import dataclass
 from functools import partial
 from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.dataset import Dataset
 from tallyhouse.feeds import Feed
+from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.validation import rejected_rows
 from tallyhouse.session import concurrently, output_folder
 from tallyhouse.sources.csv_feeds import READ_OPTIONS, write_csv
 from tallyhouse.sources.files import Files
-from tallyhouse.sources.versioned import VersionedTable
+from tallyhouse.sources.versioned import ADDS, EFFECT, REPLACES, VersionedTable
 from tallyhouse.warehouse.store import quarantine_table
 
 Result = TypeVar("Result")
@@ -90,15 +91,37 @@ def replay(
     return result
 
 
-def stored_for(table: VersionedTable, batch: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The table's rows whose ``on`` columns occur in the batch."""
-    return table.read().join(batch.select(*on).distinct(), list(on), "left_semi")
+def stored_for(table: VersionedTable, batch: DataFrame, on: Sequence[str], label: str) -> DataFrame:
+    """The rows whose ``on`` columns occur in the batch, as they stood before it was applied."""
+    return table.read_before(label).join(batch.select(*on).distinct(), list(on), "left_semi")
 
 
-def fold_into(table: VersionedTable, batch: DataFrame, merge: Callable[[DataFrame], DataFrame], label: str) -> None:
-    """Commit ``merge`` of the batch's rows and the stored rows with the same keys."""
+def fold_into(
+    table: VersionedTable, batch: DataFrame, label: str, summed: Sequence[str] = (), rank: Column | None = None
+) -> None:
+    """Merge the batch's rows and the stored row of each key into one, and commit it.
+
+    The ``summed`` columns add up. All others come from the row with the greatest ``rank``.
+    """
     rows = batch.select(*table.schema.names)
-    table.write(merge(stored_for(table, rows, table.key).unionByName(rows)), label)
+    both = [stored_for(table, rows, table.key, label).withColumn("_stored", F.lit(True)), rows]
+    taken = [name for name in table.schema.names if name not in {*table.key, *summed}]
+    winner = F.max(F.struct(rank.alias("_rank"), *taken)) if taken else None
+    merged = (
+        union_all(both)
+        .groupBy(*table.key)
+        .agg(
+            effect_of(F.bool_or("_stored")),
+            *(F.sum(name).alias(name) for name in summed),
+            *(winner[name].alias(name) for name in taken),
+        )
+    )
+    table.write(merged, label)
+
+
+def effect_of(was_stored: Column) -> Column:
+    """The ``effect`` of a row that is to be written; null means that its key is new."""
+    return F.when(was_stored, REPLACES).otherwise(ADDS).alias(EFFECT)
 
 
 def append_unseen(table: VersionedTable, batch: DataFrame, label: str) -> DataFrame:

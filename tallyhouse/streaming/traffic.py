@@ -14,8 +14,8 @@ from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.sessions import SESSION_GAP_SECONDS, merge_pieces, session_pieces
 from tallyhouse.operators.validation import REASON, accepted_rows
 from tallyhouse.sources.parquet import staged
-from tallyhouse.sources.versioned import IS_DELETED, VersionedTable
-from tallyhouse.streaming.runner import Landing, append_unseen, fold_into, process_available, replay, stored_for
+from tallyhouse.sources.versioned import DELETES, EFFECT, VersionedTable
+from tallyhouse.streaming.runner import Landing, append_unseen, effect_of, fold_into, process_available, replay, stored_for
 
 # A delivery raises an alert when more than one row in this many is rejected.
 ALERT_ONE_IN = 10
@@ -62,14 +62,11 @@ def follow_windows(landing: Landing, out_dir: str) -> DataFrame:
     seen = VersionedTable(
         landing.spark,
         f"{out_dir}/seen",
-        StructType.fromDDL("event_type string, is_customer boolean, member string, slide bigint"),
+        StructType.fromDDL("member string, event_type string, is_customer boolean, slide bigint"),
     )
     counts = StructType.fromDDL("window_start timestamp, event_type string, events bigint, customers bigint")
     windows = VersionedTable(landing.spark, f"{out_dir}/event_windows", counts, ["window_start", "event_type"])
 
-    def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*windows.key).agg(*(F.sum(name).alias(name) for name in ("events", "customers")))
-
     def handle(batch: DataFrame, label: str) -> None:
         members = F.posexplode(F.array("event_id", F.col("customer_id").cast("string"))).alias("place", "member")
         sightings = (
@@ -78,10 +75,9 @@ def follow_windows(landing: Landing, out_dir: str) -> DataFrame:
             .withColumn("is_customer", F.col("place") == 1)
         )
         new = append_unseen(seen, sightings, label)
-        identity = ["event_type", "is_customer", "member"]
-        old = seen.read(seen.before(seen.find(label))).join(new.select(*identity).distinct(), identity, "left_semi")
-        with staged(add_up(_count_changes(old, new))) as changes:
-            fold_into(windows, changes, add_up, label)
+        old = stored_for(seen, new, ["member", "event_type", "is_customer"], label)
+        with staged(_count_changes(old, new)) as changes:
+            fold_into(windows, changes, label, summed=["events", "customers"])
 
     process_available(landing.stream(EVENTS), out_dir, handle)
     window_end = add_seconds("window_start", SLIDE_SECONDS * SLIDES_PER_WINDOW).alias("window_end")
@@ -109,7 +105,7 @@ def follow_sessions(landing: Landing, out_dir: str, gap_seconds: int = SESSION_G
 
     def handle(batch: DataFrame, label: str) -> None:
         new = append_unseen(seen, accepted_rows(tag_events(batch)), label)
-        stored = stored_for(sessions, new, ["customer_id"]).withColumn("stored_start", F.col("started_at"))
+        stored = stored_for(sessions, new, ["customer_id"], label).withColumn("stored_start", F.col("started_at"))
         merged = merge_pieces(
             union_all([stored, session_pieces(new, gap_seconds)]),
             gap_seconds,
@@ -118,9 +114,11 @@ def follow_sessions(landing: Landing, out_dir: str, gap_seconds: int = SESSION_G
         )
         # A grown session is written under its start, and deletes those that it has swallowed.
         starts = F.explode(F.array_union(F.array("started_at"), "stored_starts")).alias("start")
-        changes = merged.where("has_grown").select(*sessions.schema.names, starts)
-        marked = changes.withColumns({IS_DELETED: F.col("start") != F.col("started_at"), "started_at": F.col("start")})
-        sessions.write(marked.drop("start"), label)
+        changes = merged.where("has_grown").select("*", starts)
+        was_stored = F.array_contains("stored_starts", F.col("start"))
+        effect = F.when(F.col("start") != F.col("started_at"), DELETES).otherwise(effect_of(was_stored))
+        marked = changes.withColumns({EFFECT: effect, "started_at": F.col("start")})
+        sessions.write(marked.select(*sessions.schema.names, EFFECT), label)
 
     process_available(landing.stream(EVENTS), out_dir, handle)
     return sessions.read()
@@ -138,7 +136,7 @@ def _count_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     A member has at most one sighting per slide.
     """
     is_old, slide, age = F.col("is_old"), F.col("slide"), F.col("age")
-    history = Window.partitionBy("event_type", "is_customer", "member").orderBy("slide")
+    history = Window.partitionBy(F.xxhash64("member"), "member", "event_type", "is_customer").orderBy("slide")
     earlier = history.rowsBetween(Window.unboundedPreceding, -1)
 
     def windows_since(previous: Column) -> Column:

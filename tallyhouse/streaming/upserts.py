@@ -9,21 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.cleaning import (
-    known_customers,
-    screen_orders,
-    tag_customers,
-    tag_events,
-    tag_orders,
-)
+from tallyhouse.cleaning import known_customers, screen_orders, tag_customers, tag_events, tag_orders
 from tallyhouse.dataset import Dataset
 from tallyhouse.feeds import CUSTOMERS, EVENTS, ORDERS, Feed
-from tallyhouse.operators.dedup import keep_first
 from tallyhouse.operators.validation import REASON, accepted_rows
 from tallyhouse.session import concurrently
 from tallyhouse.sources.parquet import stage, staged
 from tallyhouse.sources.versioned import VersionedTable
-from tallyhouse.streaming.runner import Landing, fold_into, process_available, replay, set_aside, stored_for
+from tallyhouse.streaming.runner import Landing, effect_of, fold_into, process_available, replay, set_aside, stored_for
 from tallyhouse.warehouse.mart import refresh_days, touched_days
 from tallyhouse.warehouse.schema import DIM_CUSTOMER, FCT_EVENT, FCT_ORDER, MART_DAILY_SALES, TableSpec
 from tallyhouse.warehouse.store import orders_table
@@ -36,13 +29,9 @@ def follow_customers(landing: Landing, out_dir: str, stored: DataFrame) -> DataF
     if not table.history():
         table.replace(stored.withColumns({"last_seq": F.lit(None), "rows_seen": F.lit(0)}), "opening")
 
-    def merge(rows: DataFrame) -> DataFrame:
-        latest = F.max(F.struct("last_seq", *DIM_CUSTOMER.content)).alias("latest")
-        merged = rows.groupBy("customer_id").agg(latest, F.sum("rows_seen").alias("rows_seen"))
-        return merged.select("customer_id", "latest.*", "rows_seen")
-
     def upsert(valid: DataFrame, label: str) -> None:
-        fold_into(table, valid.withColumns({"last_seq": F.col("seq"), "rows_seen": F.lit(1)}), merge, label)
+        rows = valid.withColumns({"last_seq": F.col("seq"), "rows_seen": F.lit(1)})
+        fold_into(table, rows, label, summed=["rows_seen"], rank=F.col("last_seq"))
 
     _follow(landing, CUSTOMERS, out_dir, tag_customers, upsert)
     return table.read()
@@ -61,12 +50,11 @@ def follow_orders(landing: Landing, out_dir: str, stored: DataFrame, known: Data
     if not table.history():
         table.replace(stored.withColumn("applied_seq", F.lit(None)), "opening")
 
-    def merge(rows: DataFrame) -> DataFrame:
-        # Only stored rows have nulls here. They win ties, and without a version they always win.
-        return keep_first(rows, ["order_id"], [F.desc_nulls_first("updated_at"), F.asc_nulls_first("applied_seq")])
+    # Only the opening rows have nulls here. They win ties, and without a version they always win.
+    rank = F.struct(F.isnull("updated_at"), "updated_at", F.isnull("applied_seq"), F.bitwise_not("applied_seq"))
 
     def upsert(valid: DataFrame, label: str) -> None:
-        fold_into(table, valid.withColumnRenamed("seq", "applied_seq"), merge, label)
+        fold_into(table, valid.withColumnRenamed("seq", "applied_seq"), label, rank=rank)
 
     _follow(landing, ORDERS, out_dir, lambda raw: tag_orders(ORDERS.parse(raw), known), upsert)
     return table.read()
@@ -82,25 +70,41 @@ def stream_order_upsert(spark: SparkSession, data_dir: str, out_dir: str | None
 def follow_events(landing: Landing, out_dir: str) -> DataFrame:
     """Keep each event's last distinct valid row, recognising repeats however much later they come.
 
-    Each distinct text is remembered as a variant, placed where it first came.
+    Each distinct text is remembered by its digest as a variant, placed where it first came.
     """
-    variant_schema = _without_stamp(FCT_EVENT).add("text", "string").add("seq", "long").add("copies", "long")
+    variant_schema = _without_stamp(FCT_EVENT).add("digest", "binary").add("seq", "long").add("copies", "long")
     event_schema = _without_stamp(FCT_EVENT).add("variants", "long").add("copies", "long")
-    variants = VersionedTable(landing.spark, f"{out_dir}/event_variants", variant_schema, ["event_id", "text"])
+    variants = VersionedTable(landing.spark, f"{out_dir}/event_variants", variant_schema, ["digest"])
     events = VersionedTable(landing.spark, f"{out_dir}/events", event_schema, ["event_id"])
 
     def tag(raw: DataFrame) -> DataFrame:
-        return tag_events(raw.withColumn("text", F.to_json(F.array(*EVENTS.delivered.values()))))
-
-    def merge(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*EVENTS.columns, "text").agg(F.min("seq").alias("seq"), F.sum("copies").alias("copies"))
+        text = F.to_json(F.array(*EVENTS.delivered.values()))
+        return tag_events(raw.withColumn("digest", F.unhex(F.sha2(text, 256))))
 
     def upsert(valid: DataFrame, label: str) -> None:
-        fold_into(variants, valid.withColumn("copies", F.lit(1)), merge, label)
-        last = F.max(F.struct("seq", *FCT_EVENT.content)).alias("last")
-        current = stored_for(variants, valid, ["event_id"]).groupBy("event_id")
-        summed = current.agg(last, F.count("*").alias("variants"), F.sum("copies").alias("copies"))
-        events.write(summed.select("event_id", "last.*", "variants", "copies").drop("seq"), label)
+        sent = valid.withColumn("copies", F.lit(1)).select(*variant_schema.names, F.lit(False).alias("stored"))
+        stored = stored_for(variants, sent, ["event_id"], label).withColumn("stored", F.lit(True))
+        merged = (
+            stored.unionByName(sent)
+            .groupBy("digest", *EVENTS.columns)
+            .agg(
+                F.min("seq").alias("seq"),
+                F.sum("copies").alias("copies"),
+                F.bool_or("stored").alias("stored"),
+                F.bool_or(~F.col("stored")).alias("sent"),
+            )
+        )
+        with staged(merged) as rows:
+            last = F.max(F.struct("seq", *FCT_EVENT.content))
+            current = rows.groupBy(F.xxhash64("event_id").alias("hash"), "event_id").agg(
+                *(last[name].alias(name) for name in FCT_EVENT.content),
+                F.count("*").alias("variants"),
+                F.sum("copies").alias("copies"),
+                effect_of(F.bool_or("stored")),
+            )
+            changed = rows.where("sent").select(*variant_schema.names, effect_of(F.col("stored")))
+            writes = partial(variants.write, changed, label), partial(events.write, current.drop("hash"), label)
+            concurrently(landing.spark, *writes)
 
     _follow(landing, EVENTS, out_dir, tag, upsert)
     return events.read()
@@ -125,11 +129,12 @@ def follow_sales(landing: Landing, out_dir: str, known: DataFrame) -> DataFrame:
         screened = screen_orders(batch, known).dropna(subset="order_id").withColumn("created_at", counts_on)
         with staged(screened.select(*orders.schema.names)) as sent:
             version = F.struct("updated_at", "seq")
-            before = stored_for(orders, sent, ["order_id"]).select(
+            before = stored_for(orders, sent, ["order_id"], label).select(
                 "order_id", version.alias("previous_version"), F.col("created_at").alias("previous_created_at")
             )
-            is_newer = F.col("previous_version").isNull() | (version > F.col("previous_version"))
-            commit = orders.write(sent.join(before, "order_id", "left").where(is_newer).drop("previous_version"), label)
+            was_stored = F.col("previous_version").isNotNull()
+            newer = sent.join(before, "order_id", "left").where(~was_stored | (version > F.col("previous_version")))
+            commit = orders.write(newer.select("*", effect_of(was_stored)).drop("previous_version"), label)
         changes = orders.written_by(commit, "previous_created_at timestamp")
         refresh_days(mart, orders, touched_days(changes, F.current_timestamp()), label)
 

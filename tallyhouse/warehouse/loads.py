@@ -8,9 +8,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.upsert import plan_upsert
+from tallyhouse.operators.upsert import INSERTED, plan_upsert
 from tallyhouse.sources.parquet import staged
-from tallyhouse.sources.versioned import Commit, VersionedTable
+from tallyhouse.sources.versioned import ADDS, EFFECT, NOTHING, REPLACES, Commit, VersionedTable
 from tallyhouse.warehouse.schema import DIM_CUSTOMER, FCT_EVENT, FCT_ORDER, TableSpec
 from tallyhouse.warehouse.store import Warehouse
 
@@ -29,7 +29,9 @@ def plan_load(
     """What a batch does to a table; see ``plan_upsert``. Orders remember the day they move from."""
     rows = batch.select(spec.key, *spec.content, loaded_at.alias("loaded_at"), *([step] if step else []))
     remember = ["created_at"] if spec is FCT_ORDER else []
-    return plan_upsert(stored, rows, spec.key, remember=remember, step=step, **UPSERT_RULES[spec])
+    effect = F.when(~F.col("is_final"), NOTHING).when(F.col("action") == INSERTED, ADDS).otherwise(REPLACES)
+    planned = plan_upsert(stored, rows, spec.key, remember=remember, step=step, **UPSERT_RULES[spec])
+    return planned.withColumn(EFFECT, effect)
 
 
 def load_batch(warehouse: Warehouse, spec: TableSpec, batch: DataFrame, run_time: datetime) -> Commit:

@@ -12,7 +12,7 @@ from tallyhouse.functions.dates import utc_day
 from tallyhouse.functions.money import money_sum, rounded_quotient
 from tallyhouse.operators.upsert import KEPT_STORED
 from tallyhouse.operators.validation import refuse_nulls
-from tallyhouse.sources.versioned import IS_DELETED, Commit, VersionedTable
+from tallyhouse.sources.versioned import DELETES, EFFECT, REPLACES, Commit, VersionedTable
 from tallyhouse.warehouse.loads import journal
 from tallyhouse.warehouse.schema import MART_DAILY_SALES
 from tallyhouse.warehouse.store import CREATED_MONTH, Warehouse
@@ -64,8 +64,8 @@ def refresh_days(mart: VersionedTable, orders: VersionedTable, touched: DataFram
     nearby = orders.read(where=F.col(CREATED_MONTH).isin(sorted(months)))
     affected = nearby.join(F.broadcast(days), utc_day("created_at") == F.col("dt"), "left_semi")
     measures = refuse_nulls(sales_by_day(affected), MART_DAILY_SALES.required)
-    rewritten = days.join(measures, "dt", "left").withColumn(IS_DELETED, F.col("paid_orders").isNull())
-    mart.write(rewritten, label)
+    effect = F.when(F.col("paid_orders").isNull(), DELETES).otherwise(REPLACES)
+    mart.write(days.join(measures, "dt", "left").withColumn(EFFECT, effect), label)
 
 
 def refresh_mart(warehouse: Warehouse, load: Commit) -> None:
