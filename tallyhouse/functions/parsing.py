@@ -125,5 +125,6 @@ def parse_instant(raw: Column, formats: Sequence[str] = ()) -> Column:
 
 
 def _as_utc(wall_clock: Column) -> Column:
-    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, wall_clock))
+    """Read a zoneless time of whole seconds as UTC. A cast would apply the session's zone."""
+    since_epoch = wall_clock - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    return F.timestamp_seconds(since_epoch.cast("bigint"))

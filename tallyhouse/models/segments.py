@@ -7,6 +7,7 @@ import math
 from dataclasses import asdict, dataclass
 from functools import partial
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -80,16 +81,13 @@ def learn_segments(profiles: DataFrame, seed: int = 0, segments: int = SEGMENTS)
         .persist()
     )
     try:
-        runs = (
-            KMeans(k=segments, seed=seed * RESTARTS + start, weightCol="count", initSteps=3, maxIter=100, tol=2e-3)
-            for start in range(RESTARTS)
-        )
-        models = concurrently(profiles.sparkSession, *(partial(run.fit, points) for run in runs))
+        centres = [row.features.toArray() for row in points.take(segments + 1)]
+        if len(centres) > segments:
+            centres = _tightest_centres(points, buyers, segments, seed)
     finally:
         points.unpersist()
-    best = min(models, key=lambda model: round(model.summary.trainingCost / buyers, _DIGITS))
-    centres = sorted((centre.round(_DIGITS).tolist() for centre in best.clusterCenters()), key=lambda c: c[::-1])
-    return Segmentation(scaling.means, scaling.deviations, centres)
+    by_spend = sorted((centre.round(_DIGITS).tolist() for centre in centres), key=lambda centre: centre[::-1])
+    return Segmentation(scaling.means, scaling.deviations, by_spend)
 
 
 def customer_segments(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = 0) -> DataFrame:
@@ -100,5 +98,14 @@ def customer_segments(spark: SparkSession, data_dir: str, out_dir: str | None =
     return model.assign(profiles)
 
 
+def _tightest_centres(points: DataFrame, buyers: int, segments: int, seed: int) -> list[np.ndarray]:
+    runs = (
+        KMeans(k=segments, seed=seed * RESTARTS + start, weightCol="count", initSteps=3, maxIter=100, tol=2e-3)
+        for start in range(RESTARTS)
+    )
+    models = concurrently(points.sparkSession, *(partial(run.fit, points) for run in runs))
+    return min(models, key=lambda model: round(model.summary.trainingCost / buyers, _DIGITS)).clusterCenters()
+
+
 def _logged(name: str) -> Column:
     return F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0)))

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +22,7 @@ from tallyhouse.plans.clean import export_feeds, screened_orders
 from tallyhouse.plans.defaults import OPENING_TIME, RUN_TIME
 from tallyhouse.session import concurrently, output_folder
 from tallyhouse.sources.parquet import staged, write_table
+from tallyhouse.sources.versioned import Commit
 from tallyhouse.warehouse.loads import load_batch, upsert_staged
 from tallyhouse.warehouse.mart import opening_mart, refresh_mart
 from tallyhouse.warehouse.quality import check_tables, report_failures
@@ -94,15 +95,25 @@ def load_events(
     return warehouse.events.read()
 
 
-def load_folder(warehouse: Warehouse, data: Dataset, run_time: datetime) -> None:
-    """Clean a folder's customers and orders, and commit them in that order.
+def load_sales_feeds(warehouse: Warehouse, data: Dataset, run_time: datetime) -> Commit:
+    """Clean a folder's customers and orders, commit them in that order, and return the latter commit.
 
     An order is an orphan unless its customer is among this folder's clean customers.
     """
     with staged(accepted_rows(screen_customers(data.feed(CUSTOMERS)))) as customers:
         upsert_staged(warehouse, DIM_CUSTOMER, customers, run_time)
         orders = screen_orders(data.feed(ORDERS), customers.select("customer_id"))
-        load_batch(warehouse, FCT_ORDER, accepted_rows(orders), run_time)
+        return load_batch(warehouse, FCT_ORDER, accepted_rows(orders), run_time)
+
+
+def load_folder(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_time: datetime | None = None
+) -> DataFrame:
+    """Load a folder's customers and orders into a warehouse, new or not, and return its mart."""
+    warehouse = Warehouse(spark, f"{output_folder(spark, out_dir)}/warehouse").create()
+    with warehouse.exclusive_run():
+        refresh_mart(warehouse, load_sales_feeds(warehouse, Dataset(spark, data_dir), run_time or datetime.now(UTC)))
+    return warehouse.mart.read()
 
 
 def clean_and_load(
@@ -115,7 +126,7 @@ def clean_and_load(
         partial(export_feeds, data, f"{out}/landing/{uuid.uuid4().hex}", [CUSTOMERS, ORDERS]),
         partial(take_over, data, out, [DIM_CUSTOMER, FCT_ORDER]),
     )
-    load_folder(warehouse, Dataset(spark, landing), run_time)
+    load_sales_feeds(warehouse, Dataset(spark, landing), run_time)
     customers = warehouse.customers.read().select(
         "customer_id", F.lit(True).alias("customer_known"), "country", "email", "is_active"
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -59,7 +61,7 @@ def read_csv_feed(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
 def _number_by_position(rows: DataFrame) -> DataFrame:
     """Derive ``seq`` from each file's place among the file names and each row's place in it."""
     files = rows.sparkSession.createDataFrame(
-        [(_scheme_free(name), place) for place, name in enumerate(sorted(rows.inputFiles()))],
+        [(_scheme_free(name), place) for place, name in enumerate(sorted(rows.inputFiles(), key=unquote))],
         "_file string, _place bigint",
     )
     located = rows.withColumns(
