@@ -24,6 +24,11 @@ def utc_month(instant: Column | str) -> Column:
     return F.trunc(utc_day(instant), "month")
 
 
+def month_number(day: Column | str) -> Column:
+    """Number the calendar months consecutively."""
+    return F.year(day) * 12 + F.month(day)
+
+
 def end_of_day(day: Column | str) -> Column:
     """The UTC midnight that ends a day."""
     return F.timestamp_seconds((F.unix_date(day).cast("bigint") + 1) * SECONDS_PER_DAY)

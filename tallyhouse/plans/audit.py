@@ -46,8 +46,8 @@ def profile_columns(raw: DataFrame, feed: Feed) -> DataFrame:
         )
         for name, kind in parsed.select(*feed.columns).dtypes
     )
-    text, missing = F.col("text"), is_missing(F.col("text"))
-    unread = F.col("value").isNull()
+    text, unread = F.col("text"), F.col("value").isNull()
+    missing = unread & is_missing(text)
     return (
         parsed.select("batch_date", F.inline(F.array(*cells)))
         .groupBy(F.lit(feed.name).alias("feed"), "batch_date", "column_name")

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from contextlib import ExitStack
 from datetime import UTC, datetime
 from functools import partial
 
@@ -51,6 +52,19 @@ def take_over(
     return Warehouse(data.spark, f"{output_folder(data.spark, out_dir)}/warehouse").create(opening)
 
 
+def load_into_copy(
+    data: Dataset, out_dir: str | None, specs: Sequence[TableSpec], screened: DataFrame, run_time: datetime
+) -> tuple[Warehouse, Commit]:
+    """Take ``specs`` over while the batch is being screened, and upsert it into the first of them."""
+    target = specs[0]
+    with ExitStack() as cleanup:
+        batch = staged(accepted_rows(screened).select(target.key, *target.content))
+        warehouse, rows = concurrently(
+            data.spark, partial(take_over, data, out_dir, specs), partial(cleanup.enter_context, batch)
+        )
+        return warehouse, upsert_staged(warehouse, target, rows, run_time)
+
+
 def create_warehouse(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, namespace: str | None = None
 ) -> DataFrame:
@@ -70,8 +84,7 @@ def load_customers(
 ) -> DataFrame:
     """Upsert the clean customers: attributes are overwritten, the first load time stays."""
     data = Dataset(spark, data_dir)
-    warehouse = take_over(data, out_dir, [DIM_CUSTOMER])
-    load_batch(warehouse, DIM_CUSTOMER, accepted_rows(screen_customers(data.feed(CUSTOMERS))), run_time)
+    warehouse, _ = load_into_copy(data, out_dir, [DIM_CUSTOMER], screen_customers(data.feed(CUSTOMERS)), run_time)
     return warehouse.customers.read()
 
 
@@ -80,8 +93,7 @@ def load_orders(
 ) -> DataFrame:
     """Upsert the clean orders: a stored order gives way only to a strictly newer version."""
     data = Dataset(spark, data_dir)
-    warehouse = take_over(data, out_dir, [FCT_ORDER])
-    load_batch(warehouse, FCT_ORDER, accepted_rows(screened_orders(data)), run_time)
+    warehouse, _ = load_into_copy(data, out_dir, [FCT_ORDER], screened_orders(data), run_time)
     return warehouse.orders.read()
 
 
@@ -90,8 +102,7 @@ def load_events(
 ) -> DataFrame:
     """Upsert the clean events: the later arrival wins, the first load time stays."""
     data = Dataset(spark, data_dir)
-    warehouse = take_over(data, out_dir, [FCT_EVENT])
-    load_batch(warehouse, FCT_EVENT, accepted_rows(screen_events(data.feed(EVENTS))), run_time)
+    warehouse, _ = load_into_copy(data, out_dir, [FCT_EVENT], screen_events(data.feed(EVENTS)), run_time)
     return warehouse.events.read()
 
 
@@ -138,8 +149,8 @@ def build_daily_mart(
 ) -> DataFrame:
     """Load the orders and keep the mart current by recomputing only the days they touched."""
     data = Dataset(spark, data_dir)
-    warehouse = take_over(data, out_dir, [FCT_ORDER, MART_DAILY_SALES])
-    refresh_mart(warehouse, load_batch(warehouse, FCT_ORDER, accepted_rows(screened_orders(data)), run_time))
+    warehouse, load = load_into_copy(data, out_dir, [FCT_ORDER, MART_DAILY_SALES], screened_orders(data), run_time)
+    refresh_mart(warehouse, load)
     return warehouse.mart.read()
 
 

@@ -8,7 +8,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import utc_day
+from tallyhouse.functions.dates import month_number, utc_day
 from tallyhouse.functions.money import money_sum, rounded_quotient
 from tallyhouse.operators.upsert import KEPT_STORED
 from tallyhouse.operators.validation import refuse_nulls
@@ -58,10 +58,9 @@ def refresh_days(mart: VersionedTable, orders: VersionedTable, touched: DataFram
     if mart.find(label):
         return
     # One row per calendar day at most; as literals, its months prune the scan of the facts.
-    fetched = touched.toArrow()
-    days = mart.spark.createDataFrame(fetched, touched.schema)
-    months = {day.replace(day=1) for day in fetched["dt"].to_pylist()}
-    nearby = orders.read(where=F.col(CREATED_MONTH).isin(sorted(months)))
+    fetched = touched.withColumn(CREATED_MONTH, month_number("dt")).toArrow()
+    days = mart.spark.createDataFrame(fetched.drop_columns(CREATED_MONTH), touched.schema)
+    nearby = orders.read(where=F.col(CREATED_MONTH).isin(fetched[CREATED_MONTH].unique().to_pylist()))
     affected = nearby.join(F.broadcast(days), utc_day("created_at") == F.col("dt"), "left_semi")
     measures = refuse_nulls(sales_by_day(affected), MART_DAILY_SALES.required)
     effect = F.when(F.col("paid_orders").isNull(), DELETES).otherwise(REPLACES)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.feeds import Feed
-from tallyhouse.functions.dates import utc_month
+from tallyhouse.functions.dates import month_number, utc_day
 from tallyhouse.operators.upsert import require_key
 from tallyhouse.operators.validation import REASON, conform, refuse_nulls
 from tallyhouse.session import concurrently
@@ -39,7 +39,7 @@ class AlreadyRunning(RuntimeError):
 
 def orders_table(spark: SparkSession, root: str, schema: StructType) -> VersionedTable:
     """A table of orders, divided by creation month so that a mart refresh reads few of them."""
-    return VersionedTable(spark, root, schema, ["order_id"], {CREATED_MONTH: utc_month("created_at")})
+    return VersionedTable(spark, root, schema, ["order_id"], {CREATED_MONTH: month_number(utc_day("created_at"))})
 
 
 def quarantine_table(spark: SparkSession, root: str, feed: Feed) -> VersionedTable:

@@ -98,6 +98,8 @@ class AwkwardShop(random.Random):
         return self.dirty(self.choice([f"{key}"] * 6 + [f"{key}.0", f"{key:05d}", f"{key}0e-1"]))
 
     def instant_text(self):
+        if self.random() < 0.02:
+            return self.choice(["0001-01-02", "1582-10-10T12:00", "1969-12-31T23:59:59.5", "9999-12-30T23:00-01:00"])
         zone = timezone(timedelta(minutes=self.choice([0, 0, 0, 120, -210])))
         return self.dirty(self.instant().astimezone(zone).isoformat(self.choice("TT ")))
 

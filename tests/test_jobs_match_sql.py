@@ -1,23 +1,65 @@
-"""Every job with an exact result equals its plain SQL statement."""
+"""Every job with an exact result equals its plain SQL statement, and no job needs any rows."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tallyhouse.catalog import jobs
 from tallyhouse.operators.ordered import UNCUT_ROWS_SETTING
 from tallyhouse.statements import has_statement
+from tests.shop import write_shop
 from tests.support import assert_matches_statement
 
 JOBS = jobs()
 EXACT_JOBS = [name for name in JOBS if has_statement(name)]
 
 
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_the_generated_shop(spark, tables, name):
-    data_dir = str(tables / "sf0.001")
-    assert_matches_statement(JOBS[name](spark, data_dir), data_dir, name)
+@pytest.fixture(scope="class")
+def outcomes(request):
+    """Start the class's ``check`` for all its selected jobs. Jobs this small leave most cores idle."""
+    check = request.getfixturevalue("check")
+    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {name: pool.submit(check, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+def compare(spark, data_dir, name):
+    result = JOBS[name](spark, data_dir)
+    return assert_matches_statement(result, data_dir, name) if has_statement(name) else result.count()
+
+
+class TestGeneratedShop:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def check(spark, tables):
+        return lambda name: compare(spark, str(tables / "sf0.001"), name)
+
+    @pytest.mark.parametrize("name", EXACT_JOBS)
+    def test_equals_sql(self, outcomes, name):
+        outcomes[name].result()
+
+
+class TestAwkwardShop:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def check(spark, awkward_shop):
+        spark.conf.set(UNCUT_ROWS_SETTING, "10")
+        yield lambda name: compare(spark, awkward_shop, name)
+        spark.conf.unset(UNCUT_ROWS_SETTING)
+
+    @pytest.mark.parametrize("name", EXACT_JOBS)
+    def test_equals_sql_with_large_groups_sliced(self, outcomes, name):
+        assert outcomes[name].result(), "no rows were compared"
+
 
+class TestEmptyShop:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def check(spark, tmp_path_factory):
+        data_dir = write_shop(tmp_path_factory.mktemp("empty"))
+        return lambda name: compare(spark, data_dir, name)
 
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_awkward_rows_with_large_groups_sliced(spark, configure, awkward_shop, name):
-    configure({UNCUT_ROWS_SETTING: 10})
-    assert assert_matches_statement(JOBS[name](spark, awkward_shop), awkward_shop, name), "nothing was compared"
+    @pytest.mark.parametrize("name", JOBS)
+    def test_runs_without_rows(self, outcomes, name):
+        outcomes[name].result()

@@ -182,7 +182,7 @@ def test_reports_can_read_a_warehouse_folder(spark, caught_up):
 
 
 def test_a_mart_refresh_skips_the_other_months(caught_up):
-    june = caught_up.orders.read(where=F.col("created_month") == date(2026, 6, 1))
+    june = caught_up.orders.read(where=F.col("created_month") == 2026 * 12 + 6)
     assert "PartitionFilters: [isnotnull(created_month" in plan_of(june)
 
 
