@@ -12,7 +12,6 @@ for clean rows. Rows that lose a deduplication are dropped. The order of the ste
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,11 +31,12 @@ from tallyhouse.operators.validation import (
     require_columns,
     tag_rejects,
 )
+from tallyhouse.session import built_once
 
 EUR_COLUMNS = ["amount_eur", "discount_eur", "net_amount_eur"]
 
 
-@cache
+@built_once
 def customer_rules() -> Rules:
     """Why a customer row is rejected, in order of priority."""
     return {
@@ -45,7 +45,7 @@ def customer_rules() -> Rules:
     }
 
 
-@cache
+@built_once
 def order_rules(currencies: tuple[str, ...] = tuple(EUR_RATES)) -> Rules:
     """Why an order version is rejected, in order of priority. Needs ``customer_known``."""
     return {
@@ -61,7 +61,7 @@ def order_rules(currencies: tuple[str, ...] = tuple(EUR_RATES)) -> Rules:
     }
 
 
-@cache
+@built_once
 def event_rules() -> Rules:
     """Why an event row is rejected, in order of priority. Needs ``order_id_sent``."""
     return {
@@ -177,7 +177,7 @@ def keep_last_valid(tagged: DataFrame, keys: Sequence[str]) -> DataFrame:
     return keep_last(apart, [*keys, "_reject"], ["seq"]).drop("_reject")
 
 
-@cache
+@built_once
 def _order_columns(rates: tuple[tuple[str, float], ...]) -> tuple[Column, dict[str, Column], Column]:
     rate = fixed_rate(F.col("currency"), dict(rates))
     is_valid = F.col(REASON).isNull()

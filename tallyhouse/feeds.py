@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +21,7 @@ from tallyhouse.functions.parsing import (
     parse_upper,
 )
 from tallyhouse.operators.validation import require_columns
+from tallyhouse.session import built_once
 
 # The shop's vocabulary, and its fixed exchange rates in EUR per unit.
 ORDER_STATUSES = ("paid", "shipped", "cancelled", "refunded")
@@ -60,18 +60,21 @@ class Feed:
         text = [StructField(name, StringType()) for name in self.parsers]
         return StructType(DELIVERY_SCHEMA.fields + text)
 
-    @cached_property
+    @property
+    @built_once
     def parsed(self) -> dict[str, Column]:
         """Each column's typed value, as an expression over the raw rows."""
         return {name: parse(F.col(name)).alias(name) for name, parse in self.parsers.items()}
 
-    @cached_property
+    @property
+    @built_once
     def parsed_schema(self) -> StructType:
         """The delivery columns followed by the typed columns."""
         no_rows = SparkSession.active().createDataFrame([], self.raw_schema)
         return StructType([StructField(f.name, f.dataType) for f in self.parse(no_rows).schema])
 
-    @cached_property
+    @property
+    @built_once
     def delivered(self) -> dict[str, Column]:
         """Each column's text as delivered, with all spellings of "missing" as null."""
         return {name: null_if_missing(F.col(name)).alias(name) for name in self.parsers}

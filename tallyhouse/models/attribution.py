@@ -11,7 +11,7 @@ so one solution of the chain serves all sources.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +19,7 @@ from tallyhouse.dataset import Dataset
 from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.operators.ordered import scan_in_order, smallest
 from tallyhouse.plans.clickstream import PURCHASE, is_type, placed_events
+from tallyhouse.session import small_table
 from tallyhouse.sources.parquet import stage
 from tallyhouse.warehouse.schema import FCT_EVENT
 
@@ -64,14 +65,16 @@ def markov_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return removal_effects(stage(count_moves(Dataset(spark, data_dir).table(FCT_EVENT))))
 
 
-def _solve(steps: DataFrame, hubs: list[str]) -> tuple[DataFrame, pd.DataFrame]:
+def _solve(steps: DataFrame, hubs: list[str]) -> tuple[DataFrame, np.ndarray]:
     """Solve a chain among the hubs: each one's ``converts`` and ``returns``, and the matrix ``N``."""
-    chances = steps.toPandas().pivot(index="source", columns="target", values="p")
-    chances = chances.reindex(index=hubs, columns=[*hubs, CONVERTED]).fillna(0.0).to_numpy(float)
+    place = {name: number for number, name in enumerate([*hubs, CONVERTED])}
+    chances = np.zeros((len(hubs), len(place)))
+    for source, target, chance in steps.collect():
+        chances[place[source], place[target]] = chance
     visits = np.linalg.inv(np.eye(len(hubs)) - chances[:, :-1])
-    solved = zip(hubs, (visits @ chances[:, -1]).tolist(), visits.diagonal().tolist())
-    frame = steps.sparkSession.createDataFrame(list(solved), "source string, converts double, returns double")
-    return frame, pd.DataFrame(visits, index=hubs, columns=hubs)
+    names = pa.array(hubs, pa.string())
+    solved = small_table(steps.sparkSession, source=names, converts=visits @ chances[:, -1], returns=visits.diagonal())
+    return solved, visits
 
 
 def _solve_with_rare(steps: DataFrame, sources: DataFrame, hubs: list[str]) -> DataFrame:
@@ -83,8 +86,7 @@ def _solve_with_rare(steps: DataFrame, sources: DataFrame, hubs: list[str]) -> D
     entries = steps.where(from_hub & ~to_hub)
     hub_solution, visits = _solve(_sum(steps.where(from_hub & to_hub), _product(entries, exits)), hubs)
 
-    spark, matrix = steps.sparkSession, "source string, target string, p double"
-    hub_visits = spark.createDataFrame(visits.stack().reset_index(), matrix)
+    pairs = {"hub": np.repeat(hubs, len(hubs)), "target": np.tile(hubs, len(hubs)), "between": visits.ravel()}
     to_end = hub_solution.select("source", F.lit(CONVERTED).alias("target"), F.col("converts").alias("p"))
     converts = _sum(exits.where(F.col("target") == CONVERTED), _product(exits, to_end))
     # A return by way of the hubs leaves through one of them and comes back from another.
@@ -92,7 +94,7 @@ def _solve_with_rare(steps: DataFrame, sources: DataFrame, hubs: list[str]) -> D
     via_hubs = (
         exits.toDF("source", "hub", "out")
         .join(back, "source")
-        .join(hub_visits.toDF("hub", "target", "between"), ["hub", "target"])
+        .join(small_table(steps.sparkSession, **pairs), ["hub", "target"])
         .select("source", F.col("source").alias("target"), F.expr("out * between * back AS p"))
     )
     returns = _sum(wander.where("source = target"), via_hubs).select("source", F.col("p").alias("returns"))

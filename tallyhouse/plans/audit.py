@@ -208,7 +208,7 @@ def _comparable(value: Column, kind: str) -> Column:
 
 def _nearest(value: Column, accepted: Sequence[str]) -> Column:
     """The accepted value that is fewest edits away, if few enough; ties go alphabetically."""
-    options = (F.struct(F.levenshtein(value, F.lit(word)).alias("edits"), F.lit(word).alias("word")) for word in accepted)
+    options = (F.struct(F.levenshtein(value, word).alias("edits"), word.alias("word")) for word in map(F.lit, accepted))
     best = F.array_min(F.array(*options))
     return F.when(best["edits"] <= MAX_TYPO_EDITS, best["word"])
 

@@ -7,6 +7,8 @@ its rows cost.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,8 @@ from tallyhouse.warehouse.schema import DIM_CUSTOMER, FCT_EVENT, FCT_ORDER
 
 VIEW, CART, CHECKOUT, PURCHASE = EVENT_TYPES
 ATTRIBUTION_SECONDS = 7 * SECONDS_PER_DAY
+# Within one instant, earlier steps of the funnel come first.
+_STEP_ORDER = ["event_ts", "step", "event_id"]
 
 
 def is_type(event_type: str) -> Column:
@@ -161,8 +165,12 @@ def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
 def last_touches(orders: DataFrame, events: DataFrame, within_seconds: int = ATTRIBUTION_SECONDS) -> DataFrame:
     """An as-of join of each paid order to its customer's latest browsing event with a source."""
     touches = placed_events(events).where(F.col("event_type").isin(VIEW, CART, CHECKOUT) & (F.col("source") != ""))
-    paid = orders.where(is_paid()).select("customer_id", F.col("created_at").alias("event_ts"), "order_id", "net_amount_eur")
-    timeline = union_all([touches.select("customer_id", "event_ts", "event_id", "source"), paid])
+    timeline = union_all(
+        [
+            touches.select("customer_id", "event_ts", "event_id", "source"),
+            orders.where(is_paid()).selectExpr("customer_id", "created_at AS event_ts", "order_id", "net_amount_eur"),
+        ]
+    )
     is_order = F.col("order_id").isNotNull()
     # Null sorts first, so a touch comes before an order of the same instant.
     scanned = scan_in_order(
@@ -197,14 +205,19 @@ def events_before(orders: DataFrame, events: DataFrame, seconds: int = SECONDS_P
         F.struct(add_seconds("created_at", -seconds).alias("event_ts"), F.lit(-1).alias("sign")),
         F.struct(F.col("created_at").alias("event_ts"), F.lit(1).alias("sign")),
     )
-    is_event = F.lit(True).alias("is_event")
+    marks = {"is_event": F.lit(True), "tie": F.xxhash64("event_id")}
     timeline = union_all(
         [
             orders.select("customer_id", "order_id", F.col("order_id").alias("tie"), F.inline(ends)),
-            placed_events(events).select("customer_id", "event_ts", "event_type", is_event, F.xxhash64("event_id").alias("tie")),
+            placed_events(events).withColumns(marks).select("customer_id", "event_ts", "event_type", *marks),
         ]
     )
-    counted = {"events": F.col("is_event"), "views": is_type(VIEW), "carts": is_type(CART), "checkouts": is_type(CHECKOUT)}
+    counted = {
+        "events": F.col("is_event"),
+        "views": is_type(VIEW),
+        "carts": is_type(CART),
+        "checkouts": is_type(CHECKOUT),
+    }
     # Null sorts first, so both ends of a span come before the events of their instant.
     scanned = scan_in_order(
         timeline,
@@ -227,11 +240,7 @@ def activity_before_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return events_before(data.table(FCT_ORDER), data.table(FCT_EVENT))
 
 
-# Within one instant, earlier steps of the funnel come first.
-_STEP_ORDER = ["event_ts", "step", "event_id"]
-
-
-def _steps(events: DataFrame, types: list[str] | tuple[str, ...]) -> DataFrame:
+def _steps(events: DataFrame, types: Sequence[str]) -> DataFrame:
     step = F.array_position(F.lit(list(types)), F.col("event_type"))
     wanted = placed_events(events).where(F.col("event_type").isin(*types))
     return wanted.select("customer_id", "event_ts", "event_id", "event_type", step.alias("step"))

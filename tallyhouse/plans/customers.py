@@ -38,7 +38,11 @@ def summarise_customers(customers: DataFrame, orders: DataFrame, events: DataFra
         events.groupBy("customer_id", "source")
         .agg(F.count("*").alias("events"), F.max("event_ts").alias("last_event_ts"))
         .groupBy("customer_id")
-        .agg(F.sum("events").alias("events"), F.max("last_event_ts").alias("last_event_ts"), commonest.alias("main_source"))
+        .agg(
+            F.sum("events").alias("events"),
+            F.max("last_event_ts").alias("last_event_ts"),
+            commonest.alias("main_source"),
+        )
     )
     return (
         customers.join(buying, "customer_id", "left")

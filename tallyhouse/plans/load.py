@@ -23,7 +23,6 @@ from tallyhouse.plans.clean import export_feeds, screened_orders
 from tallyhouse.plans.defaults import OPENING_TIME, RUN_TIME
 from tallyhouse.session import concurrently, output_folder
 from tallyhouse.sources.parquet import staged, write_table
-from tallyhouse.sources.versioned import Commit
 from tallyhouse.warehouse.loads import load_batch, upsert_staged
 from tallyhouse.warehouse.mart import opening_mart, refresh_mart
 from tallyhouse.warehouse.quality import check_tables, report_failures
@@ -42,7 +41,7 @@ from tallyhouse.warehouse.store import Warehouse
 def take_over(
     data: Dataset, out_dir: str | None, specs: Sequence[TableSpec], opened_at: datetime = OPENING_TIME
 ) -> Warehouse:
-    """Open the warehouse in the output folder, filling absent tables from the stored ones.
+    """Open the warehouse in the output folder, filling its blank tables from the stored ones.
 
     The mart isn't stored; it is built from the stored orders and stamped ``opened_at``.
     """
@@ -54,7 +53,7 @@ def take_over(
 
 def load_into_copy(
     data: Dataset, out_dir: str | None, specs: Sequence[TableSpec], screened: DataFrame, run_time: datetime
-) -> tuple[Warehouse, Commit]:
+) -> Warehouse:
     """Take ``specs`` over while the batch is being screened, and upsert it into the first of them."""
     target = specs[0]
     with ExitStack() as cleanup:
@@ -62,7 +61,8 @@ def load_into_copy(
         warehouse, rows = concurrently(
             data.spark, partial(take_over, data, out_dir, specs), partial(cleanup.enter_context, batch)
         )
-        return warehouse, upsert_staged(warehouse, target, rows, run_time)
+        upsert_staged(warehouse, target, rows, run_time)
+    return warehouse
 
 
 def create_warehouse(
@@ -84,7 +84,7 @@ def load_customers(
 ) -> DataFrame:
     """Upsert the clean customers: attributes are overwritten, the first load time stays."""
     data = Dataset(spark, data_dir)
-    warehouse, _ = load_into_copy(data, out_dir, [DIM_CUSTOMER], screen_customers(data.feed(CUSTOMERS)), run_time)
+    warehouse = load_into_copy(data, out_dir, [DIM_CUSTOMER], screen_customers(data.feed(CUSTOMERS)), run_time)
     return warehouse.customers.read()
 
 
@@ -93,7 +93,7 @@ def load_orders(
 ) -> DataFrame:
     """Upsert the clean orders: a stored order gives way only to a strictly newer version."""
     data = Dataset(spark, data_dir)
-    warehouse, _ = load_into_copy(data, out_dir, [FCT_ORDER], screened_orders(data), run_time)
+    warehouse = load_into_copy(data, out_dir, [FCT_ORDER], screened_orders(data), run_time)
     return warehouse.orders.read()
 
 
@@ -102,19 +102,19 @@ def load_events(
 ) -> DataFrame:
     """Upsert the clean events: the later arrival wins, the first load time stays."""
     data = Dataset(spark, data_dir)
-    warehouse, _ = load_into_copy(data, out_dir, [FCT_EVENT], screen_events(data.feed(EVENTS)), run_time)
+    warehouse = load_into_copy(data, out_dir, [FCT_EVENT], screen_events(data.feed(EVENTS)), run_time)
     return warehouse.events.read()
 
 
-def load_sales_feeds(warehouse: Warehouse, data: Dataset, run_time: datetime) -> Commit:
-    """Clean a folder's customers and orders, commit them in that order, and return the latter commit.
+def load_sales_feeds(warehouse: Warehouse, data: Dataset, run_time: datetime) -> None:
+    """Clean a folder's customers and orders, and commit them in that order.
 
     An order is an orphan unless its customer is among this folder's clean customers.
     """
     with staged(accepted_rows(screen_customers(data.feed(CUSTOMERS)))) as customers:
         upsert_staged(warehouse, DIM_CUSTOMER, customers, run_time)
         orders = screen_orders(data.feed(ORDERS), customers.select("customer_id"))
-        return load_batch(warehouse, FCT_ORDER, accepted_rows(orders), run_time)
+        load_batch(warehouse, FCT_ORDER, accepted_rows(orders), run_time)
 
 
 def load_folder(
@@ -123,7 +123,8 @@ def load_folder(
     """Load a folder's customers and orders into a warehouse, new or not, and return its mart."""
     warehouse = Warehouse(spark, f"{output_folder(spark, out_dir)}/warehouse").create()
     with warehouse.exclusive_run():
-        refresh_mart(warehouse, load_sales_feeds(warehouse, Dataset(spark, data_dir), run_time or datetime.now(UTC)))
+        load_sales_feeds(warehouse, Dataset(spark, data_dir), run_time or datetime.now(UTC))
+        refresh_mart(warehouse)
     return warehouse.mart.read()
 
 
@@ -149,8 +150,8 @@ def build_daily_mart(
 ) -> DataFrame:
     """Load the orders and keep the mart current by recomputing only the days they touched."""
     data = Dataset(spark, data_dir)
-    warehouse, load = load_into_copy(data, out_dir, [FCT_ORDER, MART_DAILY_SALES], screened_orders(data), run_time)
-    refresh_mart(warehouse, load)
+    warehouse = load_into_copy(data, out_dir, [FCT_ORDER, MART_DAILY_SALES], screened_orders(data), run_time)
+    refresh_mart(warehouse)
     return warehouse.mart.read()
 
 

@@ -5,12 +5,14 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import Any
+from functools import cache, wraps
+from typing import Any, TypeVar
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark import SparkContext, inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 
 # Results never depend on these settings; speed does.
 TUNING = {
@@ -26,6 +28,7 @@ TUNING = {
 }
 RETRIES = 2
 
+Built = TypeVar("Built")
 _log = logging.getLogger(__name__)
 
 
@@ -63,6 +66,17 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return out_dir.rstrip("/") if out_dir else new_folder(spark, "run")
 
 
+def built_once(build: Callable[..., Built]) -> Callable[..., Built]:
+    """Cache a function that builds column expressions, each part of which costs a call to the JVM."""
+    cached = cache(lambda context, *args: build(*args))
+    return wraps(build)(lambda *args: cached(SparkContext.getOrCreate(), *args))
+
+
+def small_table(spark: SparkSession, **columns: Sequence) -> DataFrame:
+    """A DataFrame from a few values. By way of Arrow it needs no Python on the executors."""
+    return spark.createDataFrame(pa.table(columns))
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at once, so that one's last tasks overlap with another's first.
 

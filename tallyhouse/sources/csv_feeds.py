@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyhouse.feeds import DELIVERY_SCHEMA, Feed
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.validation import require_columns
+from tallyhouse.session import small_table
 
 # RFC 4180 with every character kept. Spark's defaults would escape with backslashes, trim on
 # writing and cut records at quoted line breaks.
@@ -28,9 +29,11 @@ WRITE_OPTIONS = {
 }
 READ_OPTIONS = {**_DIALECT, "multiLine": "true", "enforceSchema": "false"}
 
-# A file that may hold quoted line breaks is read by one task, so none should grow large.
+# Files with quoted line breaks can't be split among tasks, so none should grow large.
 ROWS_PER_FILE = 500_000
-_ROW_BITS = 33
+LARGE_FILE_BYTES = 128 << 20
+_POSITION_BITS = 40
+_TASK_ROW_BITS = 33
 
 
 def write_csv(rows: DataFrame, path: str, *, append: bool = False) -> None:
@@ -39,18 +42,20 @@ def write_csv(rows: DataFrame, path: str, *, append: bool = False) -> None:
     writer.csv(path, mode="append" if append else "error")
 
 
-def read_csv_feed(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
+def read_csv_feed(spark: SparkSession, path: str, feed: Feed, large_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
     """Read a feed from one CSV file or a folder of files that share a header.
 
     Columns are found by name and extra ones pass through; a file with another header fails the
     read. Arrival order is the ``seq`` column if the files have one, and otherwise file name, then
     position in the file. An absent ``batch_date`` or ``delivery_id`` is null.
+
+    If a file is large, a first pass looks for quoted line breaks; without any, files are split.
     """
     header = spark.read.options(**READ_OPTIONS).csv(path)
     require_columns(header, feed.columns, path)
     declared = {field.name: field for field in DELIVERY_SCHEMA}
     schema = StructType([declared.get(name, StructField(name, StringType())) for name in header.columns])
-    rows = spark.read.options(**READ_OPTIONS).schema(schema).csv(path)
+    rows = spark.read.options(**READ_OPTIONS).csv(path, schema, multiLine=not _should_split(spark, path, large_bytes))
     if "seq" not in schema.names:
         rows = _number_by_position(rows)
     unsent = {f.name: F.lit(None).cast(f.dataType) for f in DELIVERY_SCHEMA if f.name not in rows.columns}
@@ -58,26 +63,24 @@ def read_csv_feed(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     return rows.withColumns(unsent).select(*feed.raw_schema.names, *extra)
 
 
+def _should_split(spark: SparkSession, path: str, large_bytes: int) -> bool:
+    lines = spark.read.text(path)
+    if lines.where(F.col("_metadata.file_size") > large_bytes).isEmpty():
+        return False
+    return lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+
+
 def _number_by_position(rows: DataFrame) -> DataFrame:
     """Derive ``seq`` from each file's place among the file names and each row's place in it."""
-    files = rows.sparkSession.createDataFrame(
-        [(_scheme_free(name), place) for place, name in enumerate(sorted(rows.inputFiles(), key=unquote))],
-        "_file string, _place bigint",
-    )
+    names = [uri.partition("/")[2].lstrip("/") for uri in sorted(rows.inputFiles(), key=unquote)]
+    files = small_table(rows.sparkSession, _file=names, _place=range(len(names)))
+    # A task counts its rows as it reads, and a split has more bytes than its task has rows.
+    row_in_task = F.monotonically_increasing_id().bitwiseAND((1 << _TASK_ROW_BITS) - 1)
     located = rows.withColumns(
         {
             "_file": F.regexp_replace("_metadata.file_path", "^[^/]*/+", ""),
-            "_row": _position_in_task(),
+            "_position": F.col("_metadata.file_block_start") + row_in_task,
         }
     )
-    seq = F.shiftleft("_place", _ROW_BITS) + F.col("_row")
-    return lookup(located, files, ["_file"]).withColumn("seq", seq).drop("_file", "_place", "_row")
-
-
-def _scheme_free(uri: str) -> str:
-    return uri.partition("/")[2].lstrip("/")
-
-
-def _position_in_task() -> Column:
-    # A task reads each of its files from start to end, so this rises within every file.
-    return F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1)
+    seq = F.shiftleft("_place", _POSITION_BITS) + F.col("_position")
+    return lookup(located, files, ["_file"]).withColumn("seq", seq).drop("_file", "_place", "_position")

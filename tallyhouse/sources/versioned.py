@@ -16,8 +16,9 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from itertools import islice
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,6 +32,8 @@ from tallyhouse.sources.files import Files
 # writer that knows a key to be new should say so. A row may also be kept for the record alone.
 EFFECT = "effect"
 ADDS, REPLACES, DELETES, NOTHING = "adds", "replaces", "deletes", "nothing"
+# How many commits back a retried step can find its own.
+_RECENT = 50
 
 
 @dataclass(frozen=True)
@@ -66,26 +69,30 @@ class VersionedTable:
         self._partitions = dict(partitions or {})
         self._max_changes = max_changes
         self._files = Files(spark, root)
-        self._commits: list[Commit] = []
+        self._commits = {-1: Commit(-1, "")}
 
-    def history(self) -> list[Commit]:
-        """All commits, oldest first."""
-        while self._files.exists(path := self._commit_path(len(self._commits))):
-            commit = Commit(**json.loads(self._files.read_text(path)))
-            self._commits = [*self._commits[: commit.version], commit]
-        return self._commits
+    def latest(self) -> Commit:
+        """The current state; that of an empty table if nothing was committed."""
+        # Versions have no gaps, so the last is found in a few probes however long the history.
+        version, stride = max(self._commits), 1
+        while stride:
+            if self._files.exists(self._commit_path(version + stride)):
+                version, stride = version + stride, stride * 2
+            else:
+                stride //= 2
+        return self._at(version)
+
+    def history(self) -> Iterator[Commit]:
+        """All commits, latest first."""
+        return map(self._at, range(self.latest().version, -1, -1))
 
     def find(self, label: str) -> Commit | None:
-        """The commit with this label, which tells a retried step that its write went through."""
-        return next((commit for commit in self.history() if commit.label == label), None)
-
-    def before(self, commit: Commit) -> Commit:
-        """The state that ``commit`` changed."""
-        return self.history()[commit.version - 1] if commit.version else Commit(-1, "")
+        """The recent commit with this label, which tells a retried step that its write went through."""
+        return next((commit for commit in islice(self.history(), _RECENT) if commit.label == label), None)
 
-    def latest(self) -> Commit:
-        """The current state; that of an empty table if nothing was committed."""
-        return (self.history() or [Commit(-1, "")])[-1]
+    def is_blank(self) -> bool:
+        """Whether no rows were ever written."""
+        return self.latest().written is None
 
     def read(self, commit: Commit | None = None, where: Column | None = None) -> DataFrame:
         """The rows as of ``commit``, by default the latest. ``where`` may name partitions."""
@@ -100,7 +107,7 @@ class VersionedTable:
     def read_before(self, label: str) -> DataFrame:
         """The rows that the write with this label changed or will change, for a repeatable step."""
         commit = self.find(label)
-        return self.read(commit and self.before(commit))
+        return self.read(commit and self._at(commit.version - 1))
 
     def written_by(self, commit: Commit, extra: str = "") -> DataFrame:
         """The rows that one commit wrote, with the ``extra`` columns given as DDL."""
@@ -136,9 +143,7 @@ class VersionedTable:
         else:
             writer.parquet(f"{path}/{EFFECT}={REPLACES if self.key else ADDS}")
         changes = [*previous.changes, *(f"{folder}/{name}" for name in self._files.names(path))]
-        commit = self._commit(
-            Commit(previous.version + 1, label, previous.base, changes, folder, notes or {})
-        )
+        commit = self._commit(Commit(previous.version + 1, label, previous.base, changes, folder, notes or {}))
         if len({change.partition("/")[0] for change in changes}) >= self._max_changes:
             self.compact()
         return commit
@@ -146,9 +151,11 @@ class VersionedTable:
     def compact(self) -> str:
         """Fold all changes into the base, and return that folder: a plain Parquet table."""
         commit = self.latest()
-        if commit.changes or not commit.base:
+        if commit.changes:
             commit = self.replace(self.read(commit), f"compaction of {commit.version}")
-        return self._data_path(commit.base)
+        folder = self._data_path(commit.base or "none")
+        self._files.make_folder(folder)
+        return folder
 
     def _read_base(self, commit: Commit) -> DataFrame:
         if commit.base and not self._partitions:
@@ -168,6 +175,12 @@ class VersionedTable:
         same_key = (f"`{name}` = `_later{name}`" for name in self.key)
         return rows.join(later, F.expr(" AND ".join([*same_key, "_version < _later_version"])), "left_anti")
 
+    def _at(self, version: int) -> Commit:
+        if version not in self._commits:
+            commit = Commit(**json.loads(self._files.read_text(self._commit_path(version))))
+            self._commits = {**self._commits, version: commit}
+        return self._commits[version]
+
     def _commit(self, commit: Commit) -> Commit:
         # Of two writers that started from the same state, the second fails here.
         self._files.publish_text(self._commit_path(commit.version), json.dumps(asdict(commit)))

@@ -23,6 +23,8 @@ from tallyhouse.streaming.runner import Landing, process_available, replay, stor
 CONFIRMATION_SECONDS = 3600
 _PURCHASE = ["event_id", "order_id", "event_ts"]
 _PAYMENT = ["order_id", "created_at", "updated_at"]
+_PAYMENTS = "order_id bigint, created_at timestamp, updated_at timestamp"
+_MATCHES = "event_id string, order_id bigint, event_ts timestamp, confirmed boolean, confirmed_at timestamp"
 
 
 def follow_matches(landing: Landing, out_dir: str, within_seconds: int = CONFIRMATION_SECONDS) -> DataFrame:
@@ -30,17 +32,8 @@ def follow_matches(landing: Landing, out_dir: str, within_seconds: int = CONFIRM
 
     A micro-batch matches anew all purchases of the orders that it names on either side.
     """
-    payments = VersionedTable(
-        landing.spark,
-        f"{out_dir}/payments",
-        StructType.fromDDL("order_id bigint, created_at timestamp, updated_at timestamp"),
-    )
-    matches = VersionedTable(
-        landing.spark,
-        f"{out_dir}/purchase_matches",
-        StructType.fromDDL("event_id string, order_id bigint, event_ts timestamp, confirmed boolean, confirmed_at timestamp"),
-        _PURCHASE,
-    )
+    payments = VersionedTable(landing.spark, f"{out_dir}/payments", StructType.fromDDL(_PAYMENTS))
+    matches = VersionedTable(landing.spark, f"{out_dir}/purchase_matches", StructType.fromDDL(_MATCHES), _PURCHASE)
     events = accepted_rows(tag_events(landing.stream(EVENTS)))
     orders = ORDERS.parse(landing.stream(ORDERS), *_PAYMENT, "status")
     both = union_all(

@@ -15,13 +15,26 @@ from tallyhouse.operators.sessions import SESSION_GAP_SECONDS, merge_pieces, ses
 from tallyhouse.operators.validation import REASON, accepted_rows
 from tallyhouse.sources.parquet import staged
 from tallyhouse.sources.versioned import DELETES, EFFECT, VersionedTable
-from tallyhouse.streaming.runner import Landing, append_unseen, effect_of, fold_into, process_available, replay, stored_for
+from tallyhouse.streaming.runner import (
+    Landing,
+    append_unseen,
+    effect_of,
+    fold_into,
+    process_available,
+    replay,
+    stored_for,
+)
 
 # A delivery raises an alert when more than one row in this many is rejected.
 ALERT_ONE_IN = 10
 SLIDE_SECONDS = 900
 SLIDES_PER_WINDOW = 4
 
+_SIGHTINGS = "member string, event_type string, is_customer boolean, slide bigint"
+_WINDOWS = "window_start timestamp, event_type string, events bigint, customers bigint"
+_SESSION_EVENTS = "event_id string, customer_id bigint, event_ts timestamp, event_type string"
+_SESSIONS = "customer_id bigint, started_at timestamp, ended_at timestamp, events bigint, purchases bigint"
+
 
 def follow_rejects(landing: Landing, out_dir: str) -> DataFrame:
     """Count each delivery's rows by their first broken rule. Spark's state store holds the counts."""
@@ -59,13 +72,10 @@ def follow_windows(landing: Landing, out_dir: str) -> DataFrame:
     The state is the set of slides in which each event id and customer was seen. A micro-batch
     adds to the counts only what its unseen entries change.
     """
-    seen = VersionedTable(
-        landing.spark,
-        f"{out_dir}/seen",
-        StructType.fromDDL("member string, event_type string, is_customer boolean, slide bigint"),
+    seen = VersionedTable(landing.spark, f"{out_dir}/seen", StructType.fromDDL(_SIGHTINGS))
+    windows = VersionedTable(
+        landing.spark, f"{out_dir}/event_windows", StructType.fromDDL(_WINDOWS), ["window_start", "event_type"]
     )
-    counts = StructType.fromDDL("window_start timestamp, event_type string, events bigint, customers bigint")
-    windows = VersionedTable(landing.spark, f"{out_dir}/event_windows", counts, ["window_start", "event_type"])
 
     def handle(batch: DataFrame, label: str) -> None:
         members = F.posexplode(F.array("event_id", F.col("customer_id").cast("string"))).alias("place", "member")
@@ -91,16 +101,9 @@ def stream_event_windows(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def follow_sessions(landing: Landing, out_dir: str, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Keep each customer's sessions. New events merge with stored sessions, never with stored events."""
-    seen = VersionedTable(
-        landing.spark,
-        f"{out_dir}/seen",
-        StructType.fromDDL("event_id string, customer_id bigint, event_ts timestamp, event_type string"),
-    )
+    seen = VersionedTable(landing.spark, f"{out_dir}/seen", StructType.fromDDL(_SESSION_EVENTS))
     sessions = VersionedTable(
-        landing.spark,
-        f"{out_dir}/sessions",
-        StructType.fromDDL("customer_id bigint, started_at timestamp, ended_at timestamp, events bigint, purchases bigint"),
-        ["customer_id", "started_at"],
+        landing.spark, f"{out_dir}/sessions", StructType.fromDDL(_SESSIONS), ["customer_id", "started_at"]
     )
 
     def handle(batch: DataFrame, label: str) -> None:

@@ -26,7 +26,7 @@ def follow_customers(landing: Landing, out_dir: str, stored: DataFrame) -> DataF
     """Upsert arriving customers into a copy of ``stored``. The highest ``seq`` wins, whenever it comes."""
     schema = _without_stamp(DIM_CUSTOMER).add("last_seq", "long").add("rows_seen", "long")
     table = VersionedTable(landing.spark, f"{out_dir}/dim_customer", schema, ["customer_id"])
-    if not table.history():
+    if table.is_blank():
         table.replace(stored.withColumns({"last_seq": F.lit(None), "rows_seen": F.lit(0)}), "opening")
 
     def upsert(valid: DataFrame, label: str) -> None:
@@ -47,7 +47,7 @@ def follow_orders(landing: Landing, out_dir: str, stored: DataFrame, known: Data
     """Upsert each arriving valid order row into a copy of ``stored``, as if it were its own batch."""
     schema = _without_stamp(FCT_ORDER).add("applied_seq", "long")
     table = VersionedTable(landing.spark, f"{out_dir}/fct_order", schema, ["order_id"])
-    if not table.history():
+    if table.is_blank():
         table.replace(stored.withColumn("applied_seq", F.lit(None)), "opening")
 
     # Only the opening rows have nulls here. They win ties, and without a version they always win.

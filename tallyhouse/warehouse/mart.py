@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import cache
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import month_number, utc_day
+from tallyhouse.functions.dates import end_of_day, month_number, utc_day
 from tallyhouse.functions.money import money_sum, rounded_quotient
 from tallyhouse.operators.upsert import KEPT_STORED
 from tallyhouse.operators.validation import refuse_nulls
-from tallyhouse.sources.versioned import DELETES, EFFECT, REPLACES, Commit, VersionedTable
+from tallyhouse.session import built_once
+from tallyhouse.sources.versioned import DELETES, EFFECT, REPLACES, VersionedTable
 from tallyhouse.warehouse.loads import journal
 from tallyhouse.warehouse.schema import MART_DAILY_SALES
 from tallyhouse.warehouse.store import CREATED_MONTH, Warehouse
@@ -67,16 +68,19 @@ def refresh_days(mart: VersionedTable, orders: VersionedTable, touched: DataFram
     mart.write(days.join(measures, "dt", "left").withColumn(EFFECT, effect), label)
 
 
-def refresh_mart(warehouse: Warehouse, load: Commit) -> None:
-    """Bring the mart up to date with one order load; touched days get that load's time.
+def refresh_mart(warehouse: Warehouse) -> None:
+    """Apply the order loads that the mart hasn't seen; touched days get the time of their load.
 
-    The days are read from what the load wrote, so this works just as well after a restart.
+    The days are read from what those loads wrote, so this also repairs an interrupted run.
     """
-    applied = journal(warehouse.orders, load).where(F.col("action") != KEPT_STORED)
-    refresh_days(warehouse.mart, warehouse.orders, touched_days(applied, F.col("loaded_at")), load.label)
+    orders, mart = warehouse.orders, warehouse.mart
+    loads = (commit for commit in orders.history() if commit.written not in (None, commit.base))
+    for load in reversed(list(takewhile(lambda commit: not mart.find(commit.label), loads))):
+        applied = journal(orders, load).where(F.col("action") != KEPT_STORED)
+        refresh_days(mart, orders, touched_days(applied, F.coalesce(end_of_day("batch_date"), "loaded_at")), load.label)
 
 
-@cache
+@built_once
 def _measures() -> list[Column]:
     paid_net = F.when(is_paid(), F.col("net_amount_eur"))
     return [

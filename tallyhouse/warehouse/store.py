@@ -71,13 +71,13 @@ class Warehouse:
         return self._quarantines[feed]
 
     def create(self, opening: Mapping[TableSpec, DataFrame] | None = None) -> Warehouse:
-        """Create each absent table with its ``opening`` rows, or empty. Others stay untouched.
+        """Create the absent tables, and fill those that never held rows with their ``opening`` rows.
 
         Rows are taken by column name. Null or repeated keys and missing required values are
-        refused, and that table then stays absent.
+        refused, and that table then stays as it was.
         """
-        absent = [spec for spec, table in self.tables.items() if not table.history()]
-        concurrently(self.spark, *(partial(self._create, s, (opening or {}).get(s)) for s in absent))
+        blank = [spec for spec, table in self.tables.items() if table.is_blank()]
+        concurrently(self.spark, *(partial(self._create, spec, (opening or {}).get(spec)) for spec in blank))
         return self
 
     def publish(self, namespace: str) -> None:
@@ -117,10 +117,12 @@ class Warehouse:
         return VersionedTable(self.spark, root, spec.schema, [spec.key])
 
     def _create(self, spec: TableSpec, rows: DataFrame | None) -> None:
+        table = self.tables[spec]
         if rows is not None:
             rows = refuse_nulls(conform(rows, spec.schema, spec.name), spec.required)
             require_key(rows, spec.key, spec.name)
-        self.tables[spec].replace(rows, "opening")
+        if rows is not None or not any(table.history()):
+            table.replace(rows, "opening")
 
 
 def _quoted(text: str) -> str:

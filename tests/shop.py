@@ -86,13 +86,13 @@ class AwkwardShop(random.Random):
         return self.choice(["DE", "DE", "DE", "PL", "", "Großbritannien"])
 
     def source(self):
-        return self.choice(["web", "web", "app", "ads", "", "Käufer", "\U0001f6d2", "�"])
+        return self.choice(["web", "web", "app", "ads", "", "Käufer", "\U0001f6d2", "\ufffd"])
 
     def dirty(self, text):
         roll = self.random()
         if roll < 0.04:
             return self.choice(JUNK)
-        return f"\t{text}　" if roll < 0.1 else text
+        return f"\t{text}\u3000" if roll < 0.1 else text
 
     def id_text(self, key):
         return self.dirty(self.choice([f"{key}"] * 6 + [f"{key}.0", f"{key:05d}", f"{key}0e-1"]))
@@ -149,7 +149,8 @@ class AwkwardShop(random.Random):
         return key, *map(self.maybe, values)
 
     def stored_event(self, key):
-        kind, order = self.choice([*EVENT_TYPES * 3, "Purchase"]), self.choice([self.order(), self.randrange(990, 1400)])
+        kind = self.choice([*EVENT_TYPES * 3, "Purchase"])
+        order = self.choice([self.order(), self.randrange(990, 1400)])
         return key, *map(self.maybe, (self.customer(), self.instant(), kind, order, self.source(), self.instant()))
 
     def control_body(self):

@@ -1,7 +1,11 @@
 from datetime import date
+from decimal import Decimal
+
+import pytest
 
 from tallyhouse import __main__ as command_line
 from tallyhouse.catalog import jobs, purpose
+from tallyhouse.feeds import CUSTOMERS, EVENTS, ORDERS
 from tests.support import rows_of, utc
 
 
@@ -17,20 +21,29 @@ def test_options_are_read_in_their_types():
     assert parse(["data_quality_checks", "data", "--strict"]).strict
 
 
-def test_a_folder_of_plain_csv_files_is_cleaned(spark, tmp_path, monkeypatch):
-    files = {
-        "customers.csv": "customer_id,signup_ts,country,email,is_active\n1,2026-06-01,pl,,True\n1,2026-06-01,de,,True\n",
-        "orders.csv": (
-            "order_id,customer_id,created_at,updated_at,status,amount,discount,currency\n"
-            "7,1,2026-07-01,2026-07-01,paid,10,0,PLN\n8,2,2026-07-01,2026-07-01,paid,10,0,PLN\n"
-        ),
-        "events.csv": "event_id,customer_id,event_ts,event_type,order_id,source\n",
-    }
-    for name, text in files.items():
-        (tmp_path / name).write_text(text)
+@pytest.fixture
+def csv_folder(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(command_line, "build_session", lambda: spark)
-    command_line.main(["clean_folder", str(tmp_path), "--out-dir", str(tmp_path / "out")])
+    lines = {
+        CUSTOMERS: ["1,2026-06-01,pl,,True", "1,2026-06-01,de,,True"],
+        ORDERS: ["7,1,2026-07-01,2026-07-01,paid,10,0,PLN", "8,2,2026-07-01,2026-07-01,paid,10,0,PLN"],
+        EVENTS: [],
+    }
+    for feed, records in lines.items():
+        (tmp_path / feed.file_name).write_text("\n".join([",".join(feed.columns), *records]))
+    return tmp_path
 
-    report = rows_of(spark.read.parquet(str(tmp_path / "out" / "report")))
+
+def test_a_folder_of_plain_csv_files_is_cleaned(spark, csv_folder):
+    out = csv_folder / "out"
+    command_line.main(["clean_folder", str(csv_folder), "--out-dir", str(out)])
+    report = rows_of(spark.read.parquet(str(out / "report")))
     assert {("customers", "dropped", 1), ("orders", "orphan_customer_id", 1), ("events", "raw", 0)} <= set(report)
-    assert rows_of(spark.read.parquet(str(tmp_path / "out" / "customers" / "outcome=clean")), "country") == [("DE",)]
+    assert rows_of(spark.read.parquet(str(out / "customers" / "outcome=clean")), "country") == [("DE",)]
+
+
+def test_a_folder_of_plain_csv_files_is_loaded_and_reported_on(spark, csv_folder):
+    out, result = csv_folder / "out", str(csv_folder / "result")
+    command_line.main(["load_folder", str(csv_folder), "--out-dir", str(out)])
+    command_line.main(["top_customers_by_country", str(out / "warehouse"), "--result-dir", result])
+    assert rows_of(spark.read.parquet(result)) == [("DE", 1, 1, 1, Decimal("2.30"), 1.0)]

@@ -92,10 +92,8 @@ def test_attribution_equals_brute_force(spark, awkward_shop):
 
 def test_attribution_stays_exact_beyond_the_dense_sources(spark, tmp_path):
     chance, sources = random.Random(2), ["web"] * 20 + ["app"] * 9 + [f"link {n}" for n in range(14)]
-    events = [
-        (f"e{n}", n % 50, utc("2026-06-01"), chance.choice(["purchase", None, None, None]), None, chance.choice(sources), None)
-        for n in range(400)
-    ]
+    kinds, instant = ["purchase", "view_product", "add_to_cart", None], utc("2026-06-01")
+    events = [(f"e{n}", n % 50, instant, chance.choice(kinds), None, chance.choice(sources), None) for n in range(400)]
     data_dir = write_shop(tmp_path / "shop", fct_event=events)
     moves = count_moves(Dataset(spark, data_dir).table(FCT_EVENT))
     assert_same_rows(rows_of(removal_effects(moves, dense_sources=3)), brute_force_attribution(data_dir))
@@ -164,7 +162,7 @@ def test_held_out_labels_change_no_score(spark, awkward_shop, tmp_path):
         return orders.withColumn("status", F.when(held_out, flipped).otherwise(F.col("status")))
 
     changed = with_orders(spark, awkward_shop, tmp_path / "shop", flip)
-    scores, same_scores = (rows_of(refund_risk(spark, folder), "order_id", "score") for folder in (awkward_shop, changed))
+    scores, same_scores = (rows_of(refund_risk(spark, shop), "order_id", "score") for shop in (awkward_shop, changed))
     assert_same_rows(scores, same_scores)
     assert all(0 <= score <= 1 for _, score in scores)
 

@@ -124,7 +124,7 @@ def test_components_follow_long_chains_and_hubs(spark):
 @pytest.mark.parametrize("version", ["version", None])
 def test_a_series_of_batches_equals_loading_them_one_by_one(spark, version):
     chance = random.Random(11)
-    stored = [(key, chance.choice([None, 2, 4]), chance.choice([None, "old"]), chance.choice([None, 0])) for key in range(15)]
+    stored = [(key, *map(chance.choice, ([None, 2, 4], [None, "old"], [None, 0]))) for key in range(15)]
     batch = [
         (key, chance.randrange(7), chance.choice([None, f"value {step}"]), step, step)
         for step in range(1, 6)
@@ -140,8 +140,11 @@ def test_a_series_of_batches_equals_loading_them_one_by_one(spark, version):
             table[key] = key, new_version, value, old[3] if old else since
 
     columns = "key int, version int, value string, since int"
-    stored_frame, batch_frame = spark.createDataFrame(stored, columns), spark.createDataFrame(batch, f"{columns}, step int")
-    planned = plan_upsert(stored_frame, batch_frame, "key", version=version, keep=["since"], remember=["value"], step="step")
+    stored_frame = spark.createDataFrame(stored, columns)
+    batch_frame = spark.createDataFrame(batch, f"{columns}, step int")
+    planned = plan_upsert(
+        stored_frame, batch_frame, "key", version=version, keep=["since"], remember=["value"], step="step"
+    )
     assert_same_rows(rows_of(planned, "key", "step", "action", "previous_value"), effects)
     assert_same_rows(rows_of(apply_upsert(stored_frame, planned, "key")), table.values())
 
@@ -157,12 +160,17 @@ def test_null_and_repeated_keys_are_refused(spark, keys):
 
 def test_checks_count_every_offending_row(spark):
     parents = spark.createDataFrame([(1,), (1,), (2,), (None,)], "id int")
-    children = spark.createDataFrame([("a", 1, 5), ("b", 3, -1), ("b", 3, None), (None, None, -2)], "id string, up int, n int")
+    rows = [("a", 1, 5), ("b", 3, -1), ("b", 3, None), (None, None, -2)]
+    children = spark.createDataFrame(rows, "id string, up int, n int")
     results = count_violations(
         [
             TableChecks("parents", parents, "id"),
             TableChecks("children", children, "id", {"negative": F.col("n") < 0}, {"orphan": ("up", "parents")}),
         ]
     )
-    expected = [("parents", "bad_key", 3), ("children", "bad_key", 3), ("children", "negative", 2), ("children", "orphan", 2)]
-    assert rows_of(results) == expected
+    assert rows_of(results) == [
+        ("parents", "bad_key", 3),
+        ("children", "bad_key", 3),
+        ("children", "negative", 2),
+        ("children", "orphan", 2),
+    ]

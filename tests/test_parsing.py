@@ -15,12 +15,12 @@ from tallyhouse.functions.money import rounded_quotient, to_eur
 from tests.support import rows_of, utc
 
 IDS = {
-    "7": 7, "007": 7, "7.0": 7, "+7.": 7, " 7\t": 7, "　7 ": 7, "1e3": 1000, "12.5E1": 125,
+    "7": 7, "007": 7, "7.0": 7, "+7.": 7, " 7\t": 7, "\u30007 ": 7, "1e3": 1000, "12.5E1": 125,
     "7000e-3": 7, "-0": 0, "0e999999999999": 0, ".0": 0, "0" * 900 + "7": 7, "7." + "0" * 900: 7,
     "9007199254740993.0": 2**53 + 1, "9223372036854775807": 2**63 - 1, "-9223372036854775808": -(2**63),
     "9223372036854775808": None, "1.5": None, "7." + "0" * 900 + "1": None, "0." + "9" * 19: None,
     "1e-999999999": None, "1e2147483647": None, "0x1F": None, "7L": None, "7,0": None, "\x017": None,
-    "٧": None, ".": None, "e3": None, " ": None, "NA": None, None: None,
+    "\u0667": None, ".": None, "e3": None, " ": None, "NA": None, None: None,
 }
 NUMBERS = {
     "12": 12.0, "+12.": 12.0, ".5": 0.5, "1e3": 1000.0, " -1.25 ": -1.25, "1e-999": 0.0, "12,50": None,
@@ -88,7 +88,7 @@ def test_flags_are_true_or_false_only(spark):
 
 
 def test_text_is_stripped_of_every_kind_of_white_space(spark):
-    texts = [f"{space}Straße İ{space}" for space in parsing.WHITESPACE] + ["​x", " ", " NA "]
+    texts = [f"{space}Straße İ{space}" for space in parsing.WHITESPACE] + ["\u200bx", " ", " NA "]
     assert parsed(spark, parsing.parse_upper, texts) == {text: text.strip().upper() for text in texts}
     assert parsed(spark, parsing.parse_lower, texts) == {text: text.strip().lower() for text in texts}
 

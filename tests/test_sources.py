@@ -27,7 +27,7 @@ PAIRS = StructType().add("key", "integer").add("value", "string")
 def test_any_text_survives_the_csv_files(spark, tmp_path):
     texts = [
         " padded\t", "a,b", '"', '""', 'say "hi"', "back\\", '\\"', "two\nlines", "cr\rlf\r\n", "\r", "\n",
-        "#hash", "nul\0", "﻿mark", " ", "é\U0001f6d2", "x" * 100_000, None,
+        "#hash", "nul\0", "\ufeffmark", " ", "é\U0001f6d2", "x" * 100_000, None,
     ]
     rows = [(seq, date(2026, 7, 1), 1, *[text] * 5) for seq, text in enumerate(texts)]
     write_csv(spark.createDataFrame(rows, CUSTOMERS.raw_schema).repartition(3), str(tmp_path / "feed"))
@@ -43,8 +43,19 @@ def test_without_seq_arrival_is_file_name_then_position(spark, tmp_path):
     assert [int(key) for _, key in sorted(rows_of(raw, "seq", "customer_id"))] == list(range(993))
 
 
+@pytest.mark.parametrize("email", ['"a,""b"""', '"two\nlines"'])
+def test_a_large_file_is_split_unless_it_has_quoted_line_breaks(spark, configure, tmp_path, email):
+    configure({"spark.sql.files.maxPartitionBytes": 4096})
+    for name, ids in (("a.csv", range(3000)), ("b.csv", range(3000, 3300))):
+        (tmp_path / name).write_text("\n".join([HEADER, *(f"{key},,,{email}," for key in ids)]))
+    raw = read_csv_feed(spark, str(tmp_path), CUSTOMERS, large_bytes=4096)
+    rows = sorted(rows_of(raw, "seq", "customer_id", F.spark_partition_id()))
+    assert [int(key) for _, key, _ in rows] == list(range(3300))
+    assert (len({task for *_, task in rows}) > 2) == ("\n" not in email)
+
+
 def test_csv_columns_are_found_by_name(spark, tmp_path):
-    (tmp_path / "f.csv").write_text("﻿note,is_active,email,country,signup_ts,customer_id\r\nhi,True,e,DE,t,7\r\n")
+    (tmp_path / "f.csv").write_text("\ufeffnote,is_active,email,country,signup_ts,customer_id\r\nhi,True,e,DE,t,7\r\n")
     raw = read_csv_feed(spark, str(tmp_path / "f.csv"), CUSTOMERS)
     assert rows_of(raw, *CUSTOMERS.columns, "note") == [("7", "t", "DE", "e", "True", "hi")]
 
@@ -59,7 +70,7 @@ def test_a_csv_file_with_another_header_is_not_misread(spark, tmp_path):
 def test_documents_are_read_by_their_own_headers(spark):
     long_field = '"",\n' * 50_000
     contents = [
-        '﻿b,"a",a\r\n\r\n1,"x,""y""\r\nz",ignored\r\nshort\r\n1,2,3,4\r\nNA,""',
+        '\ufeffb,"a",a\r\n\r\n1,"x,""y""\r\nz",ignored\r\nshort\r\n1,2,3,4\r\nNA,""',
         "A,b\n1, 2 \n",
         "a,b\n",
         "",
@@ -154,7 +165,8 @@ class TestVersionedTable:
 
 def test_a_database_upsert_is_whole_or_nothing_and_leaves_no_staging_table(spark):
     def customers(*rows):
-        return spark.createDataFrame([(key, None, "DE ", email, None, at) for key, email, at in rows], DIM_CUSTOMER.schema)
+        filled = [(key, None, "DE ", email, None, loaded_at) for key, email, loaded_at in rows]
+        return spark.createDataFrame(filled, DIM_CUSTOMER.schema)
 
     early, late, long_text = utc("2026-07-01T00:00:00.000001"), utc("2026-07-15"), "é" * 40_000
     with embedded_database(spark) as database:

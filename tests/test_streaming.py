@@ -82,7 +82,7 @@ def test_ingested_files_give_the_tables_of_a_backfill(spark, awkward_shop, tmp_p
     assert crash_after_commit
     for _ in range(2):
         ingest_available(landing, out, warehouse)
-    assert [commit.label for commit in warehouse.events.history()] == ["opening", "micro-batch 0", "micro-batch 1"]
+    assert [commit.label for commit in warehouse.events.history()] == ["micro-batch 1", "micro-batch 0", "opening"]
     assert_matches_statement(warehouse.orders.read(), awkward_shop, "backfill_daily_batches")
     assert_matches_statement(warehouse.mart.read(), awkward_shop, "resume_after_failure")
     assert_matches_statement(warehouse.run_log.read(), awkward_shop, "daily_run")

@@ -49,9 +49,9 @@ def test_date_by_date_equals_one_range_and_a_repeat_changes_nothing(spark, data,
     warehouse = take_over(data, None, ALL_TABLES)
     for day in DATES:
         run_day(Warehouse(spark, warehouse.root), data, day)
-    commits = len(warehouse.orders.history())
+    state = warehouse.orders.latest()
     run_day(warehouse, data, DATES[-1])
-    assert len(warehouse.orders.history()) == commits
+    assert warehouse.orders.latest() == state
     assert contents(warehouse) == contents(caught_up)
     assert_matches_statement(warehouse.run_log.read(), data.folder, "daily_run")
     assert warehouse.quality_results.read().count() == 14 * len(DATES)
@@ -132,6 +132,12 @@ def test_loading_the_same_orders_again_changes_nothing(spark, awkward_shop, tmp_
     assert_same_rows(rows_of(load_orders(spark, awkward_shop, str(tmp_path), utc("2027-01-01"))), first)
 
 
+def test_single_jobs_can_follow_each_other_on_one_warehouse(spark, awkward_shop, tmp_path):
+    create_warehouse(spark, awkward_shop, str(tmp_path))
+    load_orders(spark, awkward_shop, str(tmp_path))
+    assert_matches_statement(build_daily_mart(spark, awkward_shop, str(tmp_path)), awkward_shop, "build_daily_mart")
+
+
 def test_a_moved_order_empties_its_old_day_and_other_days_are_not_rewritten(spark, tmp_path):
     def stored(key, day):
         return key, 1, utc(day), utc(day), "paid", Decimal(5), Decimal(0), Decimal(5), None
