@@ -1,4 +1,4 @@
-"""Jobs that win back orders which the plain rules turn away."""
+"""Jobs that go beyond the plain order rules: late customers, repaired text and dated exchange rates."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ from tallyhouse.cleaning import (
 from tallyhouse.dataset import Dataset
 from tallyhouse.feeds import CUSTOMERS, ORDERS
 from tallyhouse.functions.dates import each_day, utc_day
-from tallyhouse.functions.money import to_eur
+from tallyhouse.functions.money import money_sum, to_eur
 from tallyhouse.functions.parsing import strip
 from tallyhouse.operators.dedup import keep_last
 from tallyhouse.operators.joins import lookup
@@ -23,6 +23,7 @@ from tallyhouse.operators.validation import REASON, accepted_rows, rejected_rows
 from tallyhouse.plans.clean import screened_orders, write_screened
 from tallyhouse.session import output_folder
 from tallyhouse.sources.parquet import write_result, write_table
+from tallyhouse.warehouse.mart import is_paid
 from tallyhouse.warehouse.schema import DIM_CUSTOMER, FCT_ORDER
 
 _DECIMAL_COMMA = r"^(\d++),(\d\d?)\z"
@@ -121,5 +122,27 @@ def convert_with_dated_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fixed_rate_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the fixed exchange rates put each day's net revenue from what dated rates would give.
+
+    Only paid orders in a foreign currency that had a rate on their creation day are compared.
+    """
+    data = Dataset(spark, data_dir)
+    foreign = accepted_rows(screened_orders(data)).where(is_paid() & (F.col("currency") != "EUR"))
+    rated = with_dated_rate(foreign.withColumn("dt", utc_day("created_at")), data.read("fx_rates"), F.col("dt"))
+    amount, discount = (to_eur(F.col(name), F.col("eur_rate"), strict=False) for name in _MONEY)
+    return (
+        rated.withColumn("dated_net", amount - discount)
+        .dropna(subset="dated_net")
+        .groupBy("dt", "currency")
+        .agg(
+            F.count("*").alias("paid_orders"),
+            money_sum("net_amount_eur").alias("fixed_net_eur"),
+            money_sum("dated_net").alias("dated_net_eur"),
+            money_sum(F.col("net_amount_eur") - F.col("dated_net")).alias("error_eur"),
+        )
+    )
+
+
 def _with_point(text: Column, has_comma: Column) -> Column:
     return F.when(has_comma, F.translate(text, ",", ".")).otherwise(text)

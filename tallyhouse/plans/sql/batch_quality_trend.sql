@@ -9,4 +9,5 @@ SELECT feed, batch_date, raw_rows, rejected, rejected / raw_rows AS reject_rate,
     sum(rejected) OVER week / sum(raw_rows) OVER week AS baseline_rate,
     coalesce(rejected * sum(raw_rows) OVER week > 2 * raw_rows * sum(rejected) OVER week, false) AS alert
 FROM daily LEFT JOIN commonest USING (feed, batch_date)
-WINDOW week AS (PARTITION BY feed ORDER BY batch_date RANGE BETWEEN INTERVAL 7 DAYS PRECEDING AND INTERVAL 1 DAY PRECEDING)
+WINDOW week AS (PARTITION BY feed ORDER BY batch_date RANGE BETWEEN INTERVAL 7 DAYS PRECEDING
+    AND INTERVAL 1 DAY PRECEDING)

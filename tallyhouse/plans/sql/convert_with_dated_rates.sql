@@ -1,5 +1,6 @@
 WITH rated AS (
-    SELECT order_id, o.currency, amount, valid_from AS rate_date, if(o.currency = 'EUR', 1.0::DOUBLE, r.eur_rate) AS eur_rate
+    SELECT order_id, o.currency, amount, valid_from AS rate_date,
+        if(o.currency = 'EUR', 1.0::DOUBLE, r.eur_rate) AS eur_rate
     FROM newest_orders o
     LEFT JOIN fx_rates r ON r.currency = o.currency AND r.currency != 'EUR' AND r.eur_rate > 0 AND isfinite(r.eur_rate)
         AND r.valid_from <= created_at::DATE

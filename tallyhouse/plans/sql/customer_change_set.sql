@@ -9,7 +9,8 @@ WITH compared AS (
     FROM clean_customers c FULL JOIN dim_customer s USING (customer_id)
 )
 SELECT customer_id,
-    CASE WHEN NOT is_stored THEN 'new' WHEN NOT is_sent THEN 'not_sent' WHEN len(changed) > 0 THEN 'changed' ELSE 'same' END AS change,
+    CASE WHEN NOT is_stored THEN 'new' WHEN NOT is_sent THEN 'not_sent' WHEN len(changed) > 0 THEN 'changed'
+        ELSE 'same' END AS change,
     coalesce(array_to_string([a.name FOR a IN changed], ','), '') AS changed_columns,
     coalesce(array_to_string([a.name FOR a IN changed IF a.is_null], ','), '') AS erased_columns
 FROM compared

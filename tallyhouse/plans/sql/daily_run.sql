@@ -1,6 +1,7 @@
 WITH actions AS (
     SELECT 'customers' AS feed, batch_date, if(
-        customer_id IN (SELECT customer_id FROM dim_customer) OR batch_date > min(batch_date) OVER (PARTITION BY customer_id),
+        customer_id IN (SELECT customer_id FROM dim_customer) OR batch_date > min(batch_date)
+            OVER (PARTITION BY customer_id),
         'updated', 'inserted'
     ) AS kind
     FROM daily_customers
@@ -12,7 +13,8 @@ WITH actions AS (
     FROM daily_events
     UNION ALL SELECT 'orders', batch_date, action FROM daily_order_actions WHERE batch_date IS NOT NULL
     UNION ALL SELECT feed, batch_date, if(reject_reason IS NULL, 'raw', 'rejected') FROM daily_verdicts
-    UNION ALL SELECT unnest(['customers', 'orders', 'events']), batch_date, '' FROM (SELECT DISTINCT batch_date FROM daily_verdicts)
+    UNION ALL SELECT unnest(['customers', 'orders', 'events']), batch_date, ''
+        FROM (SELECT DISTINCT batch_date FROM daily_verdicts)
 ), counted AS (
     SELECT batch_date, feed,
         count(*) FILTER (kind IN ('raw', 'rejected')) AS raw_rows, count(*) FILTER (kind = 'rejected') AS rejected,

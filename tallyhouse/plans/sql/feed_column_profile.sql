@@ -1,5 +1,6 @@
 WITH cells AS (
-    SELECT 'customers' AS feed, batch_date, unnest(['customer_id', 'signup_ts', 'country', 'email', 'is_active']) AS column_name,
+    SELECT 'customers' AS feed, batch_date,
+        unnest(['customer_id', 'signup_ts', 'country', 'email', 'is_active']) AS column_name,
         unnest([customer_id, signup_ts, country, email, is_active]) AS cell
     FROM customer_feed
     UNION ALL

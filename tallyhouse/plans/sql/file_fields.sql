@@ -7,5 +7,6 @@ WITH records AS (
     )
 )
 SELECT file_id, batch_date, record_no,
-    [if(f LIKE '"%', replace(f[2:-2], '""', '"'), f) FOR f IN regexp_extract_all(record || ',', '((?:"[^"]*")+|[^,]*),', 1)] AS fields
+    [if(f LIKE '"%', replace(f[2:-2], '""', '"'), f)
+        FOR f IN regexp_extract_all(record || ',', '((?:"[^"]*")+|[^,]*),', 1)] AS fields
 FROM records

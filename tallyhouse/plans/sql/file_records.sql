@@ -2,7 +2,8 @@ WITH picked AS (
     SELECT r.file_id, r.batch_date, r.record_no, len(r.fields) > len(h.fields) AS malformed,
         [
             r.fields[list_position(h.fields, name)]
-            FOR name IN ['order_id', 'customer_id', 'created_at', 'updated_at', 'status', 'amount', 'discount', 'currency', 'note']
+            FOR name IN ['order_id', 'customer_id', 'created_at', 'updated_at', 'status', 'amount', 'discount',
+                'currency', 'note']
         ] AS found,
         (SELECT list(token) FROM missing_tokens) AS tokens
     FROM file_fields r JOIN file_fields h ON h.file_id = r.file_id AND h.record_no = 0 AND r.record_no > 0

@@ -5,6 +5,7 @@ WITH timed AS (
     SELECT *, max(moment) OVER (PARTITION BY feed, owner ORDER BY seq) > moment AS is_behind
     FROM timed WHERE owner IS NOT NULL AND moment IS NOT NULL
 )
-SELECT feed, batch_date, (batch_date - moment::DATE)::INTEGER AS lag_days, count(*) AS row_count, count(*) FILTER (is_behind) AS out_of_order
+SELECT feed, batch_date, (batch_date - moment::DATE)::INTEGER AS lag_days, count(*) AS row_count,
+    count(*) FILTER (is_behind) AS out_of_order
 FROM compared
 GROUP BY ALL

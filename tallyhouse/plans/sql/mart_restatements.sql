@@ -9,4 +9,5 @@ SELECT created_at::DATE AS dt,
 FROM (SELECT *, true AS is_old FROM fct_order UNION ALL SELECT *, false FROM load_orders)
 WHERE created_at IS NOT NULL
 GROUP BY dt
-HAVING bool_or(is_old) AND (old_paid_orders != new_paid_orders OR old_refunded_orders != new_refunded_orders OR net_change_eur != 0)
+HAVING bool_or(is_old) AND (old_paid_orders != new_paid_orders OR old_refunded_orders != new_refunded_orders
+    OR net_change_eur != 0)

@@ -10,6 +10,7 @@ WITH headers AS (
     FROM headers
 )
 SELECT file_id, len(header)::INTEGER AS column_count,
-    coalesce(array_to_string(lacking, ','), '') AS missing_columns, coalesce(array_to_string(extra, ','), '') AS extra_columns,
+    coalesce(array_to_string(lacking, ','), '') AS missing_columns,
+    coalesce(array_to_string(extra, ','), '') AS extra_columns,
     places != list_sort(places) AS reordered, len(lacking) = 0 AS loadable
 FROM compared

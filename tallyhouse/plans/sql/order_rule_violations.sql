@@ -6,7 +6,8 @@ WITH tested AS (
         ]) AS rule,
         unnest([
             order_id IS NULL, customer_id IS NULL, customer_id IS NOT NULL AND arrived_on IS NULL,
-            created_at IS NULL, updated_at IS NULL, (status IN ('paid', 'shipped', 'cancelled', 'refunded')) IS NOT TRUE,
+            created_at IS NULL, updated_at IS NULL,
+            (status IN ('paid', 'shipped', 'cancelled', 'refunded')) IS NOT TRUE,
             (amount > 0) IS NOT TRUE, discount IS NULL OR discount < 0 OR discount > amount, rate IS NULL
         ]) AS broken
     FROM order_rows

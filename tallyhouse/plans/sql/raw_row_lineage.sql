@@ -1,6 +1,7 @@
 WITH contests AS (
     SELECT 'customers' AS feed, seq, seq AS first_copy, reject_reason,
-        if(reject_reason IS NULL, max(seq) FILTER (reject_reason IS NULL) OVER (PARTITION BY customer_id), seq) AS winner
+        if(reject_reason IS NULL, max(seq) FILTER (reject_reason IS NULL) OVER (PARTITION BY customer_id), seq)
+            AS winner
     FROM tagged_customers
     UNION ALL
     SELECT 'orders', seq, seq, reject_reason,

@@ -4,7 +4,8 @@ WITH applied AS (
     FROM daily_order_actions WHERE action != 'kept_stored'
 ), touched AS (
     SELECT dt, max(loaded_at) AS touched_at
-    FROM (SELECT loaded_at, unnest([created_at::DATE, created_before::DATE]) AS dt FROM applied WHERE batch_date IS NOT NULL)
+    FROM (SELECT loaded_at, unnest([created_at::DATE, created_before::DATE]) AS dt FROM applied
+        WHERE batch_date IS NOT NULL)
     GROUP BY dt
 )
 SELECT m.* EXCLUDE (basis), coalesce(touched_at, TIMESTAMPTZ '2026-07-01 00:00:00+00') AS updated_at

@@ -1,5 +1,6 @@
 WITH days AS (
-    SELECT unnest(generate_series(min(created_at)::DATE, max(created_at)::DATE, INTERVAL 1 DAY))::DATE AS dt FROM fct_order
+    SELECT unnest(generate_series(min(created_at)::DATE, max(created_at)::DATE, INTERVAL 1 DAY))::DATE AS dt
+    FROM fct_order
 ), paid AS (
     SELECT customer_id, created_at::DATE AS day, net_amount_eur AS net FROM fct_order WHERE status = 'paid'
 )

@@ -17,6 +17,7 @@ WITH sums AS (
 )
 SELECT basis, dt, paid_orders, unique_buyers,
     gross::DECIMAL(16, 2) AS gross_revenue_eur, net::DECIMAL(16, 2) AS net_revenue_eur,
-    ((sign(net) * (((abs(net) * 200)::BIGINT + priced) // nullif(2 * priced, 0))) * 0.01)::DECIMAL(16, 2) AS avg_order_value_eur,
+    ((sign(net) * (((abs(net) * 200)::BIGINT + priced) // nullif(2 * priced, 0))) * 0.01)::DECIMAL(16, 2)
+        AS avg_order_value_eur,
     (((refunds * 20000 + orders) // (2 * orders)) * 0.0001)::DECIMAL(10, 4) AS refund_rate
 FROM sums

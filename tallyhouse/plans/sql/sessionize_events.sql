@@ -1,8 +1,10 @@
 WITH gaps AS (
-    SELECT *, epoch_us(event_ts) - epoch_us(lag(event_ts) OVER (PARTITION BY customer_id ORDER BY event_ts, event_id)) AS gap
+    SELECT *, epoch_us(event_ts) - epoch_us(lag(event_ts) OVER (PARTITION BY customer_id ORDER BY event_ts, event_id))
+        AS gap
     FROM placed_events
 ), numbered AS (
-    SELECT *, count(*) FILTER (gap IS NULL OR gap > 1800000000) OVER (PARTITION BY customer_id ORDER BY event_ts, event_id) AS session_no
+    SELECT *, count(*) FILTER (gap IS NULL OR gap > 1800000000)
+        OVER (PARTITION BY customer_id ORDER BY event_ts, event_id) AS session_no
     FROM gaps
 )
 SELECT customer_id, session_no, min(event_ts) AS started_at, max(event_ts) AS ended_at, count(*) AS events,

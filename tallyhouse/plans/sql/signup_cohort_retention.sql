@@ -1,8 +1,10 @@
 WITH members AS (
-    SELECT customer_id, date_trunc('month', signup_ts)::DATE AS cohort_month FROM dim_customer WHERE signup_ts IS NOT NULL
+    SELECT customer_id, date_trunc('month', signup_ts)::DATE AS cohort_month FROM dim_customer
+    WHERE signup_ts IS NOT NULL
 ), grid AS (
     SELECT cohort_month, count(*) AS cohort_size,
-        unnest(range(date_diff('month', cohort_month, (SELECT max(created_at)::DATE FROM fct_order)) + 1))::INTEGER AS month_offset
+        unnest(range(date_diff('month', cohort_month, (SELECT max(created_at)::DATE FROM fct_order)) + 1))::INTEGER
+            AS month_offset
     FROM members GROUP BY cohort_month
 ), paid AS (
     SELECT customer_id, cohort_month, date_diff('month', cohort_month, created_at::DATE) AS month_offset, net_amount_eur

@@ -4,7 +4,8 @@ SELECT seq, batch_date, delivery_id, i.text AS event_id, c.id AS customer_id, t.
     CASE WHEN coalesce(i.text, '') = '' THEN 'invalid_event_id'
          WHEN c.id IS NULL THEN 'invalid_customer_id'
          WHEN t.instant IS NULL THEN 'invalid_event_ts'
-         WHEN (y.lower_text IN ('view_product', 'add_to_cart', 'checkout_started', 'purchase')) IS NOT TRUE THEN 'invalid_event_type'
+         WHEN (y.lower_text IN ('view_product', 'add_to_cart', 'checkout_started', 'purchase')) IS NOT TRUE
+             THEN 'invalid_event_type'
          WHEN o.raw IS NOT NULL AND o.id IS NULL THEN 'invalid_order_id' END AS reject_reason,
     min(seq) OVER (PARTITION BY i.raw, c.raw, t.raw, y.raw, o.raw, s.raw) AS first_copy,
     min(seq) OVER (PARTITION BY batch_date, i.raw, c.raw, t.raw, y.raw, o.raw, s.raw) AS first_copy_of_date

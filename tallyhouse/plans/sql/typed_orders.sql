@@ -28,7 +28,8 @@ SELECT *,
     TRY_CAST(round_even(amount * rate * 100, 0) / 100 AS DECIMAL(14, 2)) AS amount_eur,
     TRY_CAST(round_even(discount * rate * 100, 0) / 100 AS DECIMAL(14, 2)) AS discount_eur,
     TRY_CAST(amount_eur - discount_eur AS DECIMAL(14, 2)) AS net_amount_eur,
-    CASE WHEN order_id IS NULL THEN 'invalid_order_id' WHEN customer_id IS NULL THEN 'invalid_customer_id' END AS id_fault,
+    CASE WHEN order_id IS NULL THEN 'invalid_order_id' WHEN customer_id IS NULL
+        THEN 'invalid_customer_id' END AS id_fault,
     CASE WHEN created_at IS NULL THEN 'invalid_created_at'
          WHEN updated_at IS NULL THEN 'invalid_updated_at'
          WHEN (status IN ('paid', 'shipped', 'cancelled', 'refunded')) IS NOT TRUE THEN 'invalid_status'

@@ -9,4 +9,5 @@ SELECT order_id,
     o.net_amount_eur AS old_net_amount_eur, n.net_amount_eur AS new_net_amount_eur
 FROM backfill_daily_batches o FULL JOIN replayed n USING (order_id)
 WHERE (o.order_id, o.customer_id, o.created_at, o.updated_at, o.status, o.amount_eur, o.discount_eur, o.net_amount_eur)
-    IS DISTINCT FROM (n.order_id, n.customer_id, n.created_at, n.updated_at, n.status, n.amount_eur, n.discount_eur, n.net_amount_eur)
+    IS DISTINCT FROM (n.order_id, n.customer_id, n.created_at, n.updated_at, n.status, n.amount_eur, n.discount_eur,
+        n.net_amount_eur)

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.dataset import Dataset
+from tallyhouse.feeds import ORDERS
 from tallyhouse.functions.dates import MICROS_PER_SECOND, micros_between, seconds_between, utc_day
-from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.ordered import Slices, largest
+from tallyhouse.operators.joins import lookup, union_all
+from tallyhouse.operators.ordered import Slices, largest, scan_in_order
 from tallyhouse.operators.quantiles import at_fraction, values_at
+from tallyhouse.operators.validation import REASON, all_broken
 from tallyhouse.plans.sales import with_country
-from tallyhouse.warehouse.schema import DIM_CUSTOMER, FCT_EVENT, FCT_ORDER
+from tallyhouse.sources.parquet import stage
+from tallyhouse.warehouse.schema import DIM_CUSTOMER, FCT_EVENT, FCT_ORDER, LOADED_TABLES
 
 FENCE_SPREADS = 3
 DOUBLE_ORDER_SECONDS = 600
@@ -129,6 +132,62 @@ def purchase_order_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
     return reconcile_purchases(data.table(FCT_ORDER), data.table(FCT_EVENT))
 
 
+def implausible_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored rows whose values pass validation but can't be true, one row per finding."""
+    data = Dataset(spark, data_dir)
+    customers, orders, events = map(data.table, LOADED_TABLES)
+    signups, signup = customers.select("customer_id", "signup_ts"), F.col("signup_ts")
+
+    def after_load(name: str) -> Column:
+        return F.col(name) > F.col("loaded_at")
+
+    doubts = {
+        DIM_CUSTOMER: (
+            customers,
+            {
+                "odd_country": ~F.col("country").rlike(r"^[A-Z]{2}\z"),
+                "odd_email": ~F.col("email").rlike(r"^[^@ ]++@[^@ ]++\z"),
+                "dated_after_load": after_load("signup_ts"),
+            },
+        ),
+        FCT_ORDER: (
+            lookup(orders, signups, ["customer_id"]),
+            {
+                "before_signup": F.col("created_at") < signup,
+                "updated_before_created": F.col("updated_at") < F.col("created_at"),
+                "dated_after_load": after_load("created_at") | after_load("updated_at"),
+            },
+        ),
+        FCT_EVENT: (
+            lookup(events, signups, ["customer_id"]),
+            {"before_signup": F.col("event_ts") < signup, "dated_after_load": after_load("event_ts")},
+        ),
+    }
+    return union_all(
+        all_broken(rows, rules).select(
+            F.lit(spec.name).alias("table_name"),
+            F.col(spec.key).cast("string").alias("row_key"),
+            F.col(REASON).alias("finding"),
+        )
+        for spec, (rows, rules) in doubts.items()
+    )
+
+
+def id_gaps(ids: DataFrame, key: str) -> DataFrame:
+    """The runs of whole numbers that are absent between the distinct values of ``key``."""
+    scanned = scan_in_order(ids, [], [key], before={"previous": largest(F.col(key))})
+    first, last = F.col("previous") + 1, F.col(key) - 1
+    size = (last.cast("decimal(19,0)") - first + 1).cast("decimal(20,0)")
+    return scanned.where(first < F.col(key)).select(first.alias("first_id"), last.alias("last_id"), size.alias("ids"))
+
+
+def order_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order numbers that were neither stored nor delivered. A shop counts up, so these may be lost orders."""
+    data = Dataset(spark, data_dir)
+    sources = (data.table(FCT_ORDER), ORDERS.parse(data.feed(ORDERS), "order_id"))
+    return id_gaps(stage(union_all(rows.select("order_id") for rows in sources).dropna().distinct()), "order_id")
+
+
 def _with_load(instants: DataFrame, seconds: int) -> DataFrame:
     """Add ``load``: the customer's events from each instant until ``seconds`` later, excluded.
 

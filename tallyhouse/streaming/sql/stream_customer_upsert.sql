@@ -1,5 +1,6 @@
 WITH sent AS (
-    SELECT customer_id, signup_ts, country, email, is_active, seq AS last_seq, count(*) OVER (PARTITION BY customer_id) AS rows_seen
+    SELECT customer_id, signup_ts, country, email, is_active, seq AS last_seq,
+        count(*) OVER (PARTITION BY customer_id) AS rows_seen
     FROM tagged_customers WHERE reject_reason IS NULL
     QUALIFY seq = max(seq) OVER (PARTITION BY customer_id)
 )

@@ -7,7 +7,8 @@ WITH sent AS (
     FROM sent s LEFT JOIN dim_customer d ON d.customer_id = s.customer_id
     UNION ALL SELECT customer_id, country, is_active, loaded_at FROM dim_customer ANTI JOIN sent USING (customer_id)
 ), buying AS (
-    SELECT customer_id, count(*) AS orders, sum(net_amount_eur) FILTER (status = 'paid') AS net FROM backfill_daily_batches GROUP BY ALL
+    SELECT customer_id, count(*) AS orders, sum(net_amount_eur) FILTER (status = 'paid') AS net
+    FROM backfill_daily_batches GROUP BY ALL
 ), browsing AS (
     SELECT customer_id, count(*) AS events
     FROM (
@@ -16,5 +17,6 @@ WITH sent AS (
     )
     GROUP BY ALL
 )
-SELECT dimension.*, coalesce(orders, 0) AS orders, coalesce(net, 0)::DECIMAL(20, 2) AS net_revenue_eur, coalesce(events, 0) AS events
+SELECT dimension.*, coalesce(orders, 0) AS orders, coalesce(net, 0)::DECIMAL(20, 2) AS net_revenue_eur,
+    coalesce(events, 0) AS events
 FROM dimension LEFT JOIN buying USING (customer_id) LEFT JOIN browsing USING (customer_id)
