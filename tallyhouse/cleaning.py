@@ -109,7 +109,7 @@ def newest_versions(
 
 
 def with_customer_known(parsed: DataFrame, known: DataFrame) -> DataFrame:
-    """Add ``customer_known``; see ``known_customers``."""
+    """Add ``customer_known``, and any further columns of ``known``; see ``known_customers``."""
     found = F.col("customer_known").isNotNull()
     if "known_from" in known.columns:
         found &= F.coalesce(F.col("known_from") <= F.col("batch_date"), F.lit(True))

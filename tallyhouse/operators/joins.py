@@ -24,6 +24,8 @@ def lookup(
     a hot key across tasks, but only if both sides are shuffled for the join itself, and a table
     that was just grouped by the key would not be. Comparing null-safely always gives it that
     shuffle. Null keys still match nothing unless ``match_nulls`` is set.
+
+    Two lookups in a row on the same key would share a shuffle again: join their tables first.
     """
     if not match_nulls:
         table = table.where(reduce(and_, (F.col(name).isNotNull() for name in on)))

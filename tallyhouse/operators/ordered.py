@@ -22,7 +22,7 @@ from tallyhouse.operators.joins import lookup
 
 # Session setting: a group of up to this many rows is never cut.
 UNCUT_ROWS_SETTING = "spark.tallyhouse.uncutGroupRows"
-_UNCUT_ROWS = 20_000
+_UNCUT_ROWS = 4_000
 _SAMPLES_PER_SHARE = 100
 _SLICES_PER_SHARE = 4
 

@@ -70,9 +70,9 @@ def apply_upsert(stored: DataFrame, planned: DataFrame, key: str) -> DataFrame:
 def require_key(rows: DataFrame, key: str, what: str) -> None:
     """Raise if a key is null or repeated."""
     offending = rows.groupBy(key).count().where(F.col(key).isNull() | (F.col("count") > 1))
-    example = offending.first()
-    if example:
-        raise ValueError(f"{what} has a null or repeated {key}: {example[key]}")
+    found, example = offending.agg(F.count("*"), F.min(key)).first()
+    if found:
+        raise ValueError(f"{what} has a null or repeated {key}: {example}")
 
 
 def _bad_key(key: str) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.cleaning import screen_customers
+from tallyhouse.cleaning import known_customers, screen_customers, screen_orders
 from tallyhouse.dataset import Dataset
 from tallyhouse.feeds import CUSTOMERS, ORDER_STATUSES, ORDERS
 from tallyhouse.functions.dates import MICROS_PER_SECOND, each_day, micros_between, utc_day
@@ -14,7 +14,6 @@ from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.operators.ordered import Slices, largest, row_count, smallest
 from tallyhouse.operators.quantiles import after_half, at_fraction, values_at
 from tallyhouse.operators.validation import accepted_rows
-from tallyhouse.plans.clean import screened_orders
 from tallyhouse.session import output_folder
 from tallyhouse.sources.csv_feeds import write_csv
 from tallyhouse.sources.parquet import stage, write_result
@@ -187,20 +186,23 @@ def orders_with_country_at_creation(spark: SparkSession, data_dir: str) -> DataF
     """Each clean order with its customer's state on the day it was created, and today's country."""
     data = Dataset(spark, data_dir)
     state = F.struct("version_no", "valid_from", "country", "is_active")
-    timelines = (
+    # The orphan test joins each order to its customer anyway, so the states travel with it.
+    known = (
         customer_states(data.feed(CUSTOMERS), data.table(DIM_CUSTOMER))
         .groupBy("customer_id")
         .agg(F.collect_list(state).alias("states"))
-    )
-    orders = accepted_rows(screened_orders(data)).select(
-        "order_id", "customer_id", utc_day("created_at").alias("dt"), "net_amount_eur"
+        .join(known_customers(data.feed(CUSTOMERS)), "customer_id")
     )
     begun = F.filter("states", lambda s: s["valid_from"].isNull() | (s["valid_from"] <= F.col("dt")))
     return (
-        lookup(orders, timelines, ["customer_id"])
+        accepted_rows(screen_orders(data.feed(ORDERS), known))
+        .withColumn("dt", utc_day("created_at"))
         .withColumn("then", F.array_max(begun))
         .select(
-            *orders.columns,
+            "order_id",
+            "customer_id",
+            "dt",
+            "net_amount_eur",
             "then.version_no",
             F.col("then.country").alias("country_then"),
             F.col("then.is_active").alias("active_then"),

@@ -52,7 +52,7 @@ class VersionedTable:
     """A table with a declared schema. With a ``key`` later rows replace earlier ones; without
     one they are appended.
 
-    ``partitions`` names expressions by which the base is divided, for ``read`` to skip folders.
+    ``partitions`` names expressions by which the base and appended rows are divided.
     After ``max_changes`` writes the table is rewritten as one base.
     """
 
@@ -95,7 +95,7 @@ class VersionedTable:
         return self.latest().written is None
 
     def read(self, commit: Commit | None = None, where: Column | None = None) -> DataFrame:
-        """The rows as of ``commit``, by default the latest. ``where`` may name partitions."""
+        """The rows as of ``commit``, by default the latest. ``where`` may name partitions to skip folders."""
         commit = commit or self.latest()
         rows = self._read_base(commit).withColumn("_version", F.lit(-1))
         if (live := self._read_changes(commit, ADDS, REPLACES)) is not None:
@@ -111,16 +111,14 @@ class VersionedTable:
 
     def written_by(self, commit: Commit, extra: str = "") -> DataFrame:
         """The rows that one commit wrote, with the ``extra`` columns given as DDL."""
-        declared = ", ".join(filter(None, [self.schema.toDDL(), extra]))
-        return self.spark.read.schema(declared).parquet(self._data_path(commit.written)).drop(EFFECT)
+        return self._read_folders([commit.written], extra)
 
     def replace(self, rows: DataFrame | None, label: str) -> Commit:
         """Commit ``rows``, or no rows, as the whole table."""
         previous, folder = self.latest(), None
         if rows is not None:
             folder = uuid.uuid4().hex
-            base = conform(rows, self.schema, self.root).withColumns(self._partitions)
-            base.write.partitionBy(*self._partitions).parquet(self._data_path(folder))
+            self._write_partitioned(conform(rows, self.schema, self.root), self._data_path(folder))
         return self._commit(Commit(previous.version + 1, label, folder, (), folder))
 
     def write(self, rows: DataFrame, label: str, notes: Mapping[str, Any] | None = None) -> Commit:
@@ -133,15 +131,17 @@ class VersionedTable:
             return done
         previous, folder, present = self.latest(), uuid.uuid4().hex, rows.columns
         path = self._data_path(folder)
-        writer = rows.selectExpr(
+        typed = rows.selectExpr(
             *casts(self.schema),
             *(f"`{name}`" for name in present if name not in self.schema.names),
             f"{previous.version + 1} AS _version",
-        ).write
-        if EFFECT in present:
-            writer.partitionBy(EFFECT).parquet(path)
+        )
+        if not self.key:
+            self._write_partitioned(typed, f"{path}/{EFFECT}={ADDS}")
+        elif EFFECT in present:
+            typed.write.partitionBy(EFFECT).parquet(path)
         else:
-            writer.parquet(f"{path}/{EFFECT}={REPLACES if self.key else ADDS}")
+            typed.write.parquet(f"{path}/{EFFECT}={REPLACES}")
         changes = [*previous.changes, *(f"{folder}/{name}" for name in self._files.names(path))]
         commit = self._commit(Commit(previous.version + 1, label, previous.base, changes, folder, notes or {}))
         if len({change.partition("/")[0] for change in changes}) >= self._max_changes:
@@ -167,8 +167,15 @@ class VersionedTable:
         return self.spark.read.schema(empty.schema).parquet(self._data_path(commit.base))
 
     def _read_changes(self, commit: Commit, *effects: str) -> DataFrame | None:
-        paths = [self._data_path(change) for change in commit.changes if change.endswith(effects)]
-        return self.spark.read.schema(f"{self.schema.toDDL()}, _version int").parquet(*paths) if paths else None
+        folders = [change for change in commit.changes if change.endswith(effects)]
+        return self._read_folders(folders, "_version int") if folders else None
+
+    def _read_folders(self, folders: Sequence[str], extra: str) -> DataFrame:
+        declared = ", ".join(filter(None, [self.schema.toDDL(), extra]))
+        return self.spark.read.schema(declared).parquet(*map(self._data_path, folders), recursiveFileLookup=True)
+
+    def _write_partitioned(self, rows: DataFrame, path: str) -> None:
+        rows.withColumns(self._partitions).write.partitionBy(*self._partitions).parquet(path)
 
     def _drop_superseded(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         later = changes.selectExpr(*(f"`{name}` AS `_later{name}`" for name in [*self.key, "_version"]))

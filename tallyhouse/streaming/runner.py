@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.dataset import Dataset
 from tallyhouse.feeds import Feed
-from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.operators.validation import rejected_rows
 from tallyhouse.session import concurrently, output_folder
 from tallyhouse.sources.csv_feeds import READ_OPTIONS, write_csv
@@ -93,7 +93,7 @@ def replay(
 
 def stored_for(table: VersionedTable, batch: DataFrame, on: Sequence[str], label: str) -> DataFrame:
     """The rows whose ``on`` columns occur in the batch, as they stood before it was applied."""
-    return table.read_before(label).join(batch.select(*on).distinct(), list(on), "left_semi")
+    return lookup(table.read_before(label), batch.select(*on).distinct(), on, "left_semi")
 
 
 def fold_into(
