@@ -22,7 +22,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
     result = job(build_session(), **options)
-    (write_table(result, result_dir) if result_dir else result).show(truncate=40)
+    (write_table(result, result_dir) if result_dir else result).show(50, truncate=40)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -39,8 +39,9 @@ def build_parser() -> argparse.ArgumentParser:
             if parameter.annotation == "bool":
                 command.add_argument(flag, action="store_true")
             else:
+                default = datetime.now(UTC) if parameter.name == "run_time" else parameter.default
                 read = _reader(parameter.annotation)
-                command.add_argument(flag, type=read, default=parameter.default, help="default: %(default)s")
+                command.add_argument(flag, type=read, default=default, help="default: %(default)s")
     return parser
 
 

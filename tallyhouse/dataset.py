@@ -8,8 +8,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.feeds import FEEDS, Feed
+from tallyhouse.functions.dates import wall_clock_as_utc
 from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.validation import conform, require_columns
+from tallyhouse.session import no_rows
 from tallyhouse.sources.csv_feeds import read_csv_feed
 from tallyhouse.sources.files import Files
 from tallyhouse.warehouse.schema import TableSpec
@@ -45,10 +47,18 @@ class Dataset:
         return raw
 
     def table(self, spec: TableSpec) -> DataFrame:
-        """A warehouse table in its declared columns and types."""
-        if self._files.exists(f"{self.folder}/{spec.name}/commits"):
+        """A warehouse table in its declared columns and types. Times without a zone are UTC."""
+        if self._is_warehouse_table(spec):
             return Warehouse(self.spark, self.folder).tables[spec].read()
-        return conform(self.read(spec.name), spec.schema, spec.name)
+        rows = self.read(spec.name)
+        zoneless = {name: wall_clock_as_utc(name) for name, kind in rows.dtypes if kind == "timestamp_ntz"}
+        return conform(rows.withColumns(zoneless) if zoneless else rows, spec.schema, spec.name)
+
+    def table_or_empty(self, spec: TableSpec) -> DataFrame:
+        """Like ``table``, but without rows if the folder lacks it, as before a shop's first load."""
+        if self._is_warehouse_table(spec) or self._files.exists(self._parquet_path(spec.name)):
+            return self.table(spec)
+        return no_rows(self.spark, spec.schema)
 
     def batch_dates(self, feeds: Sequence[Feed] = FEEDS) -> list[date]:
         """The days on which any of the feeds was delivered, ascending."""
@@ -57,6 +67,9 @@ class Dataset:
             self._dates[tuple(feeds)] = batch_dates_of(delivered)
         return self._dates[tuple(feeds)]
 
+    def _is_warehouse_table(self, spec: TableSpec) -> bool:
+        return self._files.exists(f"{self.folder}/{spec.name}/commits")
+
     def _parquet_path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 

@@ -21,7 +21,7 @@ from tallyhouse.functions.parsing import (
     parse_upper,
 )
 from tallyhouse.operators.validation import require_columns
-from tallyhouse.session import built_once
+from tallyhouse.session import built_once, no_rows
 
 # The shop's vocabulary, and its fixed exchange rates in EUR per unit.
 ORDER_STATUSES = ("paid", "shipped", "cancelled", "refunded")
@@ -70,8 +70,8 @@ class Feed:
     @built_once
     def parsed_schema(self) -> StructType:
         """The delivery columns followed by the typed columns."""
-        no_rows = SparkSession.active().createDataFrame([], self.raw_schema)
-        return StructType([StructField(f.name, f.dataType) for f in self.parse(no_rows).schema])
+        typed = self.parse(no_rows(SparkSession.active(), self.raw_schema))
+        return StructType([StructField(field.name, field.dataType) for field in typed.schema])
 
     @property
     @built_once

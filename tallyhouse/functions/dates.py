@@ -9,6 +9,11 @@ MICROS_PER_SECOND = 1_000_000
 SECONDS_PER_DAY = 86_400
 
 
+def wall_clock_as_utc(name: str) -> Column:
+    """Read a column of times without a zone as UTC. A cast would apply the session's zone."""
+    return F.concat(F.col(name).cast("string"), F.lit("Z")).cast("timestamp")
+
+
 def period_number(instant: Column | str, seconds: int) -> Column:
     """Number the fixed periods of the given length from the epoch on."""
     return F.floor(F.unix_seconds(instant) / seconds)

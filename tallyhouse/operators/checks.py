@@ -1,4 +1,4 @@
-"""Table constraints that Parquet can't enforce, counted in one pass over each table."""
+"""Table constraints that Parquet can't enforce, counted as violations."""
 
 from __future__ import annotations
 
@@ -27,57 +27,48 @@ class TableChecks:
 
 
 def count_violations(tables: Sequence[TableChecks]) -> DataFrame:
-    """Return ``table_name, check_name, violations`` for every check, plus ``bad_key`` per table.
+    """Return ``table_name, check_name, violations`` for every check, plus ``bad_key`` per table."""
+    by_key = [_key_violations(table, tables) for table in tables]
+    by_row = [
+        _tally(table.rows, {(table.name, check): F.count_if(offends) for check, offends in table.row_checks.items()})
+        for table in tables
+        if table.row_checks
+    ]
+    return union_all([*by_key, *by_row])
 
-    Each row tallies a mark under its own key and one under each key that it points to. Summing
-    the marks per key shows shared keys and missing parents at once, without a join, and a key
-    that most rows point to is summed before the shuffle like any other.
+
+def _key_violations(parent: TableChecks, tables: Sequence[TableChecks]) -> DataFrame:
+    """Count a table's bad keys and all foreign keys that miss it, in one shuffle and without a join.
+
+    A key that most rows point to is summed before the shuffle like any other.
     """
-    checks = [(t.name, c) for t in tables for c in ("bad_key", *t.row_checks, *t.foreign_keys)]
-    counter = {check: f"check_{number}" for number, check in enumerate(checks)}
-    marks = union_all(_marks(table, counter) for table in tables)
-    tallied = [name for name in marks.columns if name not in ("parent", "key")]
-    per_key = marks.groupBy("parent", "key").agg(*(F.sum(name).alias(name) for name in tallied))
+    pointers = {
+        (child.name, check): child.rows.select(F.col(column).alias("key")).dropna()
+        for child in tables
+        for check, (column, target) in child.foreign_keys.items()
+        if target == parent.name
+    }
+    sources = [parent.rows.select(F.col(parent.key).alias("key")), *pointers.values()]
+    per_key = (
+        union_all(keys.withColumn("source", F.lit(number)) for number, keys in enumerate(sources))
+        .groupBy("key")
+        .agg(*(F.count_if(F.col("source") == number).alias(f"rows_{number}") for number in range(len(sources))))
+    )
+    owners = F.col("rows_0")
+    counts = {(parent.name, "bad_key"): F.sum(F.when(F.col("key").isNull() | (owners > 1), owners))}
+    for number, check in enumerate(pointers, start=1):
+        counts[check] = F.sum(F.when(owners == 0, F.col(f"rows_{number}")))
+    return _tally(per_key, counts)
 
-    owners = F.col("owners")
-    offends = {}
-    for table in tables:
-        is_bad = (F.col("parent") == table.name) & (F.col("key").isNull() | (owners > 1))
-        offends[table.name, "bad_key"] = F.when(is_bad, owners)
-        for check in table.row_checks:
-            offends[table.name, check] = F.col(counter[table.name, check])
-        for check in table.foreign_keys:
-            offends[table.name, check] = F.when(owners.isNull(), F.col(counter[table.name, check]))
-    totals = per_key.agg(*(F.sum(offends[check]).alias(counter[check]) for check in checks))
+
+def _tally(rows: DataFrame, counts: Mapping[tuple[str, str], Column]) -> DataFrame:
+    """One result row for each aggregate, which is keyed by table and check."""
     results = (
         F.struct(
             F.lit(table).alias("table_name"),
             F.lit(check).alias("check_name"),
-            F.coalesce(counter[table, check], F.lit(0)).alias("violations"),
-        )
-        for table, check in checks
-    )
-    return totals.select(F.inline(F.array(*results)))
-
-
-def _marks(table: TableChecks, counter: Mapping[tuple[str, str], str]) -> DataFrame:
-    """One row for each row's own key, and one for each of its non-null foreign keys."""
-    targets = [(table.key, table.name), *table.foreign_keys.values()]
-    pointers = F.array(
-        *(
-            F.struct(F.lit(parent).alias("parent"), F.col(column).cast("string").alias("key"))
-            for column, parent in targets
-        )
-    )
-    place, one = F.col("place"), F.lit(1)
-    flagged = {name: (place == 0) & offends for name, offends in table.row_checks.items()}
-    flagged |= {name: place == number for number, name in enumerate(table.foreign_keys, start=1)}
-    return (
-        table.rows.select("*", F.posexplode(pointers).alias("place", "pointer"))
-        .where((place == 0) | F.col("pointer.key").isNotNull())
-        .select(
-            "pointer.*",
-            F.when(place == 0, one).alias("owners"),
-            *(F.when(flag, one).alias(counter[table.name, name]) for name, flag in flagged.items()),
+            F.coalesce(count, F.lit(0)).alias("violations"),
         )
+        for (table, check), count in counts.items()
     )
+    return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))

@@ -40,25 +40,26 @@ def plan_upsert(
 
     history, this_step = Window.partitionBy(key).orderBy(F.asc_nulls_first("_step")), F.col("_step")
     earlier = history.rowsBetween(Window.unboundedPreceding, -1)
-    wins = F.lit(True)
+    all_steps = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_first, applies = F.row_number().over(history) == 1, F.lit(True)
     if version:
-        wins = (F.col(version) > F.max(version).over(earlier)) & F.every(F.isnotnull(version)).over(earlier)
+        is_newer = (F.col(version) > F.max(version).over(earlier)) & F.every(F.isnotnull(version)).over(earlier)
+        rows, applies = rows.withColumn("_applies", is_first | is_newer), F.coalesce("_applies", F.lit(False))
+
     action = (
-        F.when(F.col(key).isNull() | (this_step == F.max(this_step).over(earlier)), _bad_key(key))
-        .when(F.count("*").over(earlier) == 0, INSERTED)
-        .when(wins, UPDATED)
+        F.when(F.col(key).isNull() | (this_step == F.lag(this_step).over(history)), _bad_key(key))
+        .when(is_first, INSERTED)
+        .when(applies, UPDATED)
         .otherwise(KEPT_STORED)
     )
-
-    applied = F.col("action") != KEPT_STORED
-    all_steps = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    overwritten = F.last(F.when(applied, F.struct(key, *remember)), ignorenulls=True).over(earlier)
+    overwritten = F.last(F.when(applies, F.struct(key, *remember)), ignorenulls=True).over(earlier)
     effects = {
-        "is_final": applied & (this_step == F.max(F.when(applied, this_step)).over(all_steps)),
-        **{f"previous_{name}": F.when(applied, overwritten[name]) for name in remember},
+        "action": action,
+        "is_final": applies & (this_step == F.max(F.when(applies, this_step)).over(all_steps)),
+        **{f"previous_{name}": F.when(applies, overwritten[name]) for name in remember},
         **{name: F.first(name).over(all_steps) for name in keep},
     }
-    return rows.withColumn("action", action).withColumns(effects).where(this_step.isNotNull()).drop("_step")
+    return rows.withColumns(effects).where(this_step.isNotNull()).drop("_step", "_applies")
 
 
 def apply_upsert(stored: DataFrame, planned: DataFrame, key: str) -> DataFrame:

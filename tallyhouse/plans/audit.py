@@ -214,7 +214,8 @@ def _nearest(value: Column, accepted: Sequence[str]) -> Column:
 
 
 def _customer_lineage(data: Dataset) -> DataFrame:
-    return _against_last_valid(tag_customers(data.feed(CUSTOMERS)), "customer_id")
+    tagged = stage(tag_customers(data.feed(CUSTOMERS)).select("seq", "customer_id", REASON))
+    return _against_last_valid(tagged, "customer_id")
 
 
 def _order_lineage(data: Dataset) -> DataFrame:
@@ -225,18 +226,20 @@ def _order_lineage(data: Dataset) -> DataFrame:
 
 def _event_lineage(data: Dataset) -> DataFrame:
     raw = data.feed(EVENTS).select("seq", *EVENTS.delivered.values())
-    distinct = stage(distinct_events(raw))
-    originals = distinct.where(F.col("copies") > 1).select(*EVENTS.columns, F.col("seq").alias("lost_to_seq"))
+    # Only the texts that came more than once are kept, to find their copies by.
+    distinct = distinct_events(raw).withColumn("text", F.when(F.col("copies") > 1, F.struct(*EVENTS.columns)))
+    tagged = stage(tag_events(distinct).select("seq", "event_id", REASON, "text"))
+    originals = tagged.where(F.col("text").isNotNull()).select("text.*", F.col("seq").alias("lost_to_seq"))
     repeats = (
         lookup(raw, originals, EVENTS.columns, "inner", match_nulls=True)
         .where(F.col("seq") != F.col("lost_to_seq"))
         .select("seq", F.lit("exact_repeat").alias("outcome"), "lost_to_seq")
     )
-    return union_all([_against_last_valid(tag_events(distinct), "event_id"), repeats])
+    return union_all([_against_last_valid(tagged, "event_id"), repeats])
 
 
-def _against_last_valid(tagged: DataFrame, key: str) -> DataFrame:
-    rows, is_valid = stage(tagged.select("seq", key, REASON)), F.col(REASON).isNull()
+def _against_last_valid(rows: DataFrame, key: str) -> DataFrame:
+    is_valid = F.col(REASON).isNull()
     contested = rows.where(is_valid).groupBy(key).agg(F.max("seq").alias("winner"), F.count("*").alias("rivals"))
     winners = contested.where(F.col("rivals") > 1).drop("rivals")
     return _outcomes(lookup(rows, winners, [key]), lost=is_valid & (F.col("seq") < F.col("winner")))

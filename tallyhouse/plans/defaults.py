@@ -1,4 +1,7 @@
-"""Default dates of the jobs. They describe the shop's July 2026 catch-up; pass your own."""
+"""Default dates of the job functions. They describe the shop's July 2026 catch-up; pass your own.
+
+The command line stamps loads with the present time instead.
+"""
 
 from datetime import UTC, date, datetime
 

@@ -11,7 +11,7 @@ from tallyhouse.feeds import CUSTOMERS, ORDER_STATUSES, ORDERS
 from tallyhouse.functions.dates import MICROS_PER_SECOND, each_day, micros_between, utc_day
 from tallyhouse.operators.dedup import keep_last
 from tallyhouse.operators.joins import lookup, union_all
-from tallyhouse.operators.ordered import Slices, largest, row_count, smallest
+from tallyhouse.operators.ordered import Slices, largest, row_count, scan_in_order, smallest
 from tallyhouse.operators.quantiles import after_half, at_fraction, values_at
 from tallyhouse.operators.validation import accepted_rows
 from tallyhouse.session import output_folder
@@ -22,23 +22,18 @@ from tallyhouse.warehouse.schema import DIM_CUSTOMER
 
 def number_versions(versions: DataFrame) -> DataFrame:
     """Add ``position`` in the whole log, ``version_no`` in the order, and ``is_last``."""
-    slices = Slices.of(versions, [], ["order_id", "updated_at", "seq"])
-    # As a struct, a null id is a value like any other, and differs from having no neighbour.
-    order = F.struct("order_id")
-    counted = slices.scan(
-        versions, before={"earlier": row_count(), "previous": largest(order)}, after={"next": smallest(order)}
+    in_order = scan_in_order(
+        versions, ["order_id"], ["updated_at", "seq"], before={"older": row_count()}, after={"newer": row_count()}
     )
-    earlier, opens_order = F.col("earlier"), ~F.col("previous").eqNullSafe(order)
-    started = slices.scan(counted, before={"last_start": largest(F.when(opens_order, earlier))})
-    start = F.when(opens_order, earlier).otherwise(F.col("last_start"))
-    return started.select(
+    whole_log = Slices.of(versions, [], ["order_id", "updated_at", "seq"])
+    return whole_log.scan(in_order, before={"earlier": row_count()}).select(
         "seq",
-        (earlier + 1).alias("position"),
+        (F.col("earlier") + 1).alias("position"),
         "order_id",
         "updated_at",
         "status",
-        (earlier - start + 1).alias("version_no"),
-        (~F.col("next").eqNullSafe(order)).alias("is_last"),
+        (F.col("older") + 1).alias("version_no"),
+        (F.col("newer") == 0).alias("is_last"),
     )
 
 

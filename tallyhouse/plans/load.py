@@ -41,11 +41,11 @@ from tallyhouse.warehouse.store import Warehouse
 def take_over(
     data: Dataset, out_dir: str | None, specs: Sequence[TableSpec], opened_at: datetime = OPENING_TIME
 ) -> Warehouse:
-    """Open the warehouse in the output folder, filling its blank tables from the stored ones.
+    """Open the warehouse in the output folder, filling its blank tables from any stored ones.
 
     The mart isn't stored; it is built from the stored orders and stamped ``opened_at``.
     """
-    opening = {spec: data.table(spec) for spec in specs if spec is not MART_DAILY_SALES}
+    opening = {spec: data.table_or_empty(spec) for spec in specs if spec is not MART_DAILY_SALES}
     if MART_DAILY_SALES in specs:
         opening[MART_DAILY_SALES] = opening_mart(opening[FCT_ORDER], opened_at)
     return Warehouse(data.spark, f"{output_folder(data.spark, out_dir)}/warehouse").create(opening)

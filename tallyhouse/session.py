@@ -1,4 +1,4 @@
-"""Session settings, working folders, and running steps side by side or again."""
+"""What every job needs around its plans: a session, working folders, threads and retries."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from typing import Any, TypeVar
 import pyarrow as pa
 from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 # Results never depend on these settings; speed does.
 TUNING = {
@@ -77,6 +78,12 @@ def small_table(spark: SparkSession, **columns: Sequence) -> DataFrame:
     return spark.createDataFrame(pa.table(columns))
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame that the optimiser knows to be empty."""
+    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
+    return spark.range(1).selectExpr(*nulls).limit(0)
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at once, so that one's last tasks overlap with another's first.
 

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.validation import casts, conform
+from tallyhouse.session import no_rows
 from tallyhouse.sources.files import Files
 
 # What a written row does. Readers join only against the keys that are replaced or deleted, so a
@@ -160,8 +161,7 @@ class VersionedTable:
     def _read_base(self, commit: Commit) -> DataFrame:
         if commit.base and not self._partitions:
             return self.spark.read.schema(self.schema).parquet(self._data_path(commit.base))
-        nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self.schema)
-        empty = self.spark.range(1).selectExpr(*nulls).withColumns(self._partitions).limit(0)
+        empty = no_rows(self.spark, self.schema).withColumns(self._partitions)
         if not commit.base:
             return empty
         return self.spark.read.schema(empty.schema).parquet(self._data_path(commit.base))

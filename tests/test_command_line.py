@@ -42,6 +42,11 @@ def test_a_folder_of_plain_csv_files_is_cleaned(spark, csv_folder):
     assert rows_of(spark.read.parquet(str(out / "customers" / "outcome=clean")), "country") == [("DE",)]
 
 
+def test_a_folder_of_plain_csv_files_is_loaded_into_a_new_database(spark, csv_folder):
+    command_line.main(["load_database_tables", str(csv_folder), "--result-dir", str(csv_folder / "result")])
+    assert rows_of(spark.read.parquet(str(csv_folder / "result"))) == [("DE", "paid", 1, 1, 1, Decimal("2.30"))]
+
+
 def test_a_folder_of_plain_csv_files_is_loaded_and_reported_on(spark, csv_folder):
     out, result = csv_folder / "out", str(csv_folder / "result")
     command_line.main(["load_folder", str(csv_folder), "--out-dir", str(out)])

@@ -168,9 +168,9 @@ def test_checks_count_every_offending_row(spark):
             TableChecks("children", children, "id", {"negative": F.col("n") < 0}, {"orphan": ("up", "parents")}),
         ]
     )
-    assert rows_of(results) == [
-        ("parents", "bad_key", 3),
+    assert sorted(rows_of(results)) == [
         ("children", "bad_key", 3),
         ("children", "negative", 2),
         ("children", "orphan", 2),
+        ("parents", "bad_key", 3),
     ]

@@ -67,6 +67,14 @@ def test_a_csv_file_with_another_header_is_not_misread(spark, tmp_path):
         read_csv_feed(spark, str(tmp_path), CUSTOMERS).collect()
 
 
+def test_stored_times_without_a_zone_are_utc(spark, tmp_path):
+    row = "1 AS customer_id, TIMESTAMP_NTZ '2026-03-08 02:30:00.000001' AS signup_ts, '' AS country, '' AS email"
+    stored = spark.sql(f"SELECT {row}, true AS is_active, current_timestamp() AS loaded_at")
+    stored.write.parquet(str(tmp_path / "dim_customer.parquet"))
+    customers = Dataset(spark, str(tmp_path)).table(DIM_CUSTOMER)
+    assert rows_of(customers, "signup_ts") == [(utc("2026-03-08T02:30:00.000001"),)]
+
+
 def test_documents_are_read_by_their_own_headers(spark):
     long_field = '"",\n' * 50_000
     contents = [
