@@ -37,6 +37,10 @@ class Running:
     if_empty: int | None = None
 
 
+# Running aggregates by the names of the columns that they make.
+Aggregates = Mapping[str, Running]
+
+
 def total(value: Column) -> Running:
     """The sum of ``value``; 0 over no rows."""
     return Running(value, F.sum, lambda a, b: F.coalesce(a + b, a, b), if_empty=0)
@@ -104,12 +108,7 @@ class Slices:
             return cls(keys, order)
         return cls(keys, order, spark.createDataFrame(fixed, cuts.schema), cut_count)
 
-    def scan(
-        self,
-        rows: DataFrame,
-        before: Mapping[str, Running] | None = None,
-        after: Mapping[str, Running] | None = None,
-    ) -> DataFrame:
+    def scan(self, rows: DataFrame, before: Aggregates | None = None, after: Aggregates | None = None) -> DataFrame:
         """Add aggregates over the rows of the group strictly ``before`` and ``after`` each row."""
         wanted = {name: (running, F.asc) for name, running in (before or {}).items()}
         wanted |= {name: (running, F.desc) for name, running in (after or {}).items()}
@@ -135,22 +134,30 @@ class Slices:
         )
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:
-        """Number the slice of each row of a cut group by a binary search in the cuts."""
-        cuts, point = F.col("_cuts"), _point(self.keys, self.order)
-        steps = F.lit([1 << power for power in reversed(range(self.cut_count.bit_length()))])
-
-        def advance(passed: Column, step: Column) -> Column:
-            return F.when(F.get(cuts, passed + step - 1) <= F.col("_point"), passed + step).otherwise(passed)
-
-        cut_groups = self.cuts.select(F.array_distinct("cuts.group")).scalar()
-        is_cut = F.array_contains(cut_groups, _group_hash(self.keys))
-        return (
-            rows.withColumns({"_is_cut": is_cut, "_cuts": self.cuts.scalar(), "_point": point})
-            .withColumn("_slice", F.when(F.col("_is_cut"), F.aggregate(steps, F.lit(0), advance)).otherwise(0))
-            .drop("_cuts", "_point")
+        """Number the slice of each row of a cut group by a binary search in the cuts.
+
+        The search is unrolled so that it stays in generated code, where the cuts are only pointed
+        to and not copied for each row. A step explodes its one result, because the optimiser
+        would substitute plain projections into each other and take exponential time.
+        """
+        cuts, passed = F.col("_cuts"), F.col("_slice")
+        is_cut = F.array_contains(self.cuts.select(F.array_distinct("cuts.group")).scalar(), _group_hash(self.keys))
+        rows = rows.withColumns(
+            {
+                "_is_cut": is_cut,
+                "_cuts": self.cuts.scalar(),
+                "_point": _point(self.keys, self.order),
+                "_slice": F.lit(0),
+            }
         )
+        for step in (1 << power for power in reversed(range(self.cut_count.bit_length()))):
+            reached = F.col("_is_cut") & (F.get(cuts, passed + (step - 1)) <= F.col("_point"))
+            rows = rows.withColumn("_slice", F.explode(F.array(F.when(reached, passed + step).otherwise(passed))))
+        return rows.drop("_cuts", "_point")
 
-    def _add_other_slices(self, scanned: DataFrame, rows: DataFrame, wanted: dict) -> DataFrame:
+    def _add_other_slices(
+        self, scanned: DataFrame, rows: DataFrame, wanted: Mapping[str, tuple[Running, Callable]]
+    ) -> DataFrame:
         """Merge in what the group's other slices hold: at most two summary rows per cut."""
         group = [*self.keys, "_is_cut"]
         summaries = (
@@ -178,8 +185,8 @@ def scan_in_order(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    before: Mapping[str, Running] | None = None,
-    after: Mapping[str, Running] | None = None,
+    before: Aggregates | None = None,
+    after: Aggregates | None = None,
 ) -> DataFrame:
     """Slice and scan in one step; see ``Slices``."""
     return Slices.of(rows, keys, order).scan(rows, before, after).drop("_is_cut", "_slice")

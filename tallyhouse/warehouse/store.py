@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import time
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -31,6 +32,7 @@ from tallyhouse.warehouse.schema import (
 )
 
 CREATED_MONTH = "created_month"
+_log = logging.getLogger(__name__)
 
 
 class AlreadyRunning(RuntimeError):
@@ -81,17 +83,22 @@ class Warehouse:
         return self
 
     def publish(self, namespace: str) -> None:
-        """Register the tables' present state in Spark's catalog, for use from SQL."""
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}` LOCATION {_quoted(self.root)}")
+        """Register the tables' present state in Spark's catalog, for use from SQL.
+
+        A table of the same name that this warehouse didn't register is left as it is.
+        """
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}` LOCATION {_quoted(f'{self.root}/catalog')}")
         for spec, table in self.tables.items():
-            name, location = f"`{namespace}`.`{spec.name}`", _quoted(table.compact())
+            name = f"`{namespace}`.`{spec.name}`"
             if not self.spark.catalog.tableExists(name):
                 self.spark.sql(
-                    f"CREATE TABLE {name} ({spec.schema.toDDL()}) USING parquet "
-                    f"OPTIONS (recursiveFileLookup 'true') LOCATION {location}"
+                    f"CREATE TABLE {name} ({spec.schema.toDDL()}) USING parquet OPTIONS (recursiveFileLookup 'true') "
+                    f"LOCATION {_quoted(table.compact())} TBLPROPERTIES (warehouse = {_quoted(self.root)})"
                 )
+            elif self.spark.sql(f"SHOW TBLPROPERTIES {name} (warehouse)").first().value == self.root:
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(table.compact())}")
             else:
-                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
+                _log.warning("%s belongs to someone else and stays as it is", name)
 
     @contextmanager
     def exclusive_run(self, lease: timedelta = timedelta(hours=12)) -> Iterator[None]:

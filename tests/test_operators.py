@@ -64,12 +64,14 @@ def test_no_slice_holds_much_of_a_hot_group(skewed, skewed_frame):
     assert max(size for (size,) in rows_of(scanned.groupBy("key", "_slice").count(), "count")) < len(skewed) / 12
 
 
-def test_the_plan_of_a_scan_does_not_grow_with_the_number_of_cuts(spark, configure):
+def test_thousands_of_cuts_cost_a_few_steps_of_search(spark, configure):
     configure({UNCUT_ROWS_SETTING: 20, "spark.sql.shuffle.partitions": 1000})
     rows = spark.range(50_000)
     slices = Slices.of(rows, [], ["id"])
     assert slices.cut_count > 2000
-    assert len(plan_of(slices.scan(rows, before={"position": row_count()}))) < 20_000
+    scanned = slices.scan(rows, before={"position": row_count()})
+    assert plan_of(scanned).count("CASE WHEN") <= 3 * slices.cut_count.bit_length()
+    assert scanned.where("position != id").isEmpty()
 
 
 def test_values_at_positions_equal_sorting(skewed, skewed_frame):

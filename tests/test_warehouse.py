@@ -175,10 +175,11 @@ def test_tables_are_created_by_column_name_and_never_twice(spark, data, tmp_path
     assert_same_rows(rows_of(warehouse.customers.read()), rows_of(customers))
 
 
-def test_published_tables_follow_the_loads(spark, awkward_shop, tmp_path):
+def test_published_tables_follow_the_loads_of_their_own_warehouse(spark, awkward_shop, tmp_path):
     create_warehouse(spark, awkward_shop, str(tmp_path), namespace="test_shop")
     loaded = load_orders(spark, awkward_shop, str(tmp_path))
     Warehouse(spark, str(tmp_path / "warehouse")).publish("test_shop")
+    Warehouse(spark, str(tmp_path / "another")).create().publish("test_shop")
     assert_same_rows(rows_of(spark.table("test_shop.fct_order")), rows_of(loaded))
 
 
