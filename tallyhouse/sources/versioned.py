@@ -50,13 +50,15 @@ class Commit:
 
 
 class VersionedTable:
-    """A table with a declared schema. With a ``key`` later rows replace earlier ones; without
-    one they are appended.
+    """A table with a declared schema, whose later rows replace earlier ones of the same ``key``.
 
-    ``partitions`` names expressions by which the base and appended rows are divided.
-    After ``max_changes`` writes the table is rewritten as one base.
+    Without a key, rows are appended. ``partitions`` names expressions by which the base and
+    appended rows are divided.
     """
 
+    # After this many writes the table is rewritten as one base, which keeps reads quick.
+    max_changes = 16
+
     def __init__(
         self,
         spark: SparkSession,
@@ -64,11 +66,9 @@ class VersionedTable:
         schema: StructType,
         key: Sequence[str] = (),
         partitions: Mapping[str, Column] | None = None,
-        max_changes: int = 16,
     ):
         self.spark, self.root, self.schema, self.key = spark, root, schema, list(key)
         self._partitions = dict(partitions or {})
-        self._max_changes = max_changes
         self._files = Files(spark, root)
         self._commits = {-1: Commit(-1, "")}
 
@@ -145,7 +145,7 @@ class VersionedTable:
             typed.write.parquet(f"{path}/{EFFECT}={REPLACES}")
         changes = [*previous.changes, *(f"{folder}/{name}" for name in self._files.names(path))]
         commit = self._commit(Commit(previous.version + 1, label, previous.base, changes, folder, notes or {}))
-        if len({change.partition("/")[0] for change in changes}) >= self._max_changes:
+        if len({change.partition("/")[0] for change in changes}) >= self.max_changes:
             self.compact()
         return commit
 

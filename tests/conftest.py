@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from tallyhouse.session import build_session
+from tallyhouse.sources.versioned import VersionedTable
 from tests.shop import write_awkward_shop
 
 
@@ -46,6 +47,12 @@ def configure(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def frequent_compaction(monkeypatch):
+    """Compact tables after every other write, as a long-running shop would many times."""
+    monkeypatch.setattr(VersionedTable, "max_changes", 2)
+
+
 @pytest.fixture(scope="session")
 def tables():
     """The folder that holds the generated shop at three scales."""

@@ -133,7 +133,8 @@ def test_results_never_overwrite_and_stages_clean_up(spark, tmp_path):
 class TestVersionedTable:
     @pytest.fixture
     def table(self, spark, tmp_path):
-        table = VersionedTable(spark, str(tmp_path), PAIRS, ["key"], {"parity": F.col("key") % 2}, max_changes=3)
+        table = VersionedTable(spark, str(tmp_path), PAIRS, ["key"], {"parity": F.col("key") % 2})
+        table.max_changes = 3
         table.replace(spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], PAIRS), "opening")
         return table
 

@@ -56,6 +56,7 @@ def crash_after_commit(monkeypatch):
     return crashes
 
 
+@pytest.mark.usefixtures("frequent_compaction")
 @pytest.mark.parametrize("name", STREAMS)
 def test_shuffled_micro_batches_and_a_crash_change_nothing(spark, awkward_shop, tmp_path, crash_after_commit, name):
     data, (feeds, make_job), out = Dataset(spark, awkward_shop), STREAMS[name], str(tmp_path / "out")

@@ -45,6 +45,7 @@ def caught_up(data):
     return warehouse
 
 
+@pytest.mark.usefixtures("frequent_compaction")
 def test_date_by_date_equals_one_range_and_a_repeat_changes_nothing(spark, data, caught_up):
     warehouse = take_over(data, None, ALL_TABLES)
     for day in DATES:
@@ -111,6 +112,7 @@ def test_one_run_at_a_time_until_a_dead_run_loses_its_lease(spark, data, tmp_pat
         assert len(list((tmp_path / "locks").glob("0*"))) == 2
 
 
+@pytest.mark.usefixtures("frequent_compaction")
 def test_withdrawals_equal_never_having_loaded_those_deliveries(spark, data, tmp_path):
     withdrawn = [DATES[3], DATES[2]]
     warehouse = take_over(data, None, ALL_TABLES)
