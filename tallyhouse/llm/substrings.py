@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.expressions import let
 from tallyhouse.llm.frames import id_and_text, scratch, settle, with_match
 from tallyhouse.llm.words import (
     BASES,
@@ -36,6 +37,7 @@ from tallyhouse.operators.joins import lookup
 MIN_WORDS = 50
 ANCHOR_WORDS = 20
 
+_BLOCK_BYTES = 2048
 _ANCHORS = "anchor long, doc_id long, position int, first int, last int, byte_start int, byte_end int"
 _EXTENDED = "doc_id long, start int, end int, source_id long, mark long, second_mark long"
 
@@ -75,7 +77,8 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, anchor_words: in
     def result(match: Column) -> Column:
         return cut(F.col("text"), match["spans"]["start"], match["spans"]["end"])
 
-    return with_match(docs, per_document, "doc_id", result, ["text", "n_words", "n_removed"])
+    # Spans are tiny beside texts, so they are hashed and the texts are never sorted.
+    return with_match(docs, per_document.hint("shuffle_hash"), "doc_id", result, ["text", "n_words", "n_removed"])
 
 
 def _seeds(anchors: DataFrame) -> DataFrame:
@@ -111,14 +114,23 @@ def _chains(seeds: DataFrame) -> DataFrame:
 
 def _with_excerpts(chains: DataFrame, texts: DataFrame) -> DataFrame:
     """Give each chain its words on both sides. A popular source is never copied whole, only the stretch in question."""
-    contents = texts.select("doc_id", F.col("text").cast("binary").alias("content"))
 
-    def excerpt(start: str, end: str) -> Column:
-        return F.substring("content", F.col(start) + 1, F.col(end) - F.col(start))
+    def blocks(content: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.length(content) + 1, F.lit(_BLOCK_BYTES))
+        return F.transform(starts, lambda start: F.substring(content, start, _BLOCK_BYTES).cast("string"))
 
-    sourced = chains.join(contents.toDF("source_id", "content"), "source_id")
-    sourced = sourced.withColumn("theirs", excerpt("source_start", "source_end")).drop("content")
-    return sourced.join(contents, "doc_id").select(
+    def excerpt(start: str, end: str) -> Column:
+        # Spark copies a whole binary value to read a part of it, so a text is held as an array of short blocks.
+        skipped, length = F.col(start) % _BLOCK_BYTES, F.col(end) - F.col(start)
+        first, further = (F.floor(size / _BLOCK_BYTES).cast("int") for size in (F.col(start), skipped + length))
+        around = F.array_join(F.slice("blocks", first + 1, further + 1), "").cast("binary")
+        return F.substring(around, skipped + 1, length)
+
+    # Both joins read the same shuffle of the texts.
+    contents = texts.select(F.col("doc_id").alias("holder"), let(F.col("text").cast("binary"), blocks).alias("blocks"))
+    sourced = chains.join(contents, F.col("source_id") == F.col("holder"))
+    sourced = sourced.withColumn("theirs", excerpt("source_start", "source_end")).drop("holder", "blocks")
+    return sourced.join(contents, F.col("doc_id") == F.col("holder")).select(
         "doc_id",
         "source_id",
         "first",
