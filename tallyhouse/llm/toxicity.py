@@ -42,6 +42,8 @@ THRESHOLD = 0.5
 
 # A vote counts by its squared cosine. Doubt votes against with this weight, so that far neighbours convince nobody.
 _DOUBT = 0.25
+# About so many terms enter a vocabulary by chance.
+_FALSE_TERMS = 0.1
 _SEPARATORS = np.array([byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)], np.uint8)
 _EVIDENCE = pa.struct([("doc_id", pa.int64()), ("similarity", pa.float64()), ("toxic", pa.int32())])
 _SCORED = (
@@ -141,11 +143,11 @@ def _repeated_in_toxic(counts: DataFrame) -> DataFrame:
 
 
 def _telling_terms(counts: DataFrame, prior: float, max_terms: int) -> pa.Array:
-    """The mostly toxic terms whose likelihood ratio against the prior exceeds the number of terms tried."""
+    """The mostly toxic terms whose likelihood ratio against the prior is too high for chance among all terms tried."""
     toxic, clean = F.col("toxic"), F.col("clean")
     share = toxic / (toxic + clean)
     evidence = toxic * F.log(share / prior) + F.coalesce(clean * F.log((1 - share) / (1 - prior)), F.lit(0.0))
-    telling = counts.where((share > max(prior, 0.5)) & (evidence >= math.log(counts.count() + 1)))
+    telling = counts.where((share > max(prior, 0.5)) & (evidence >= math.log((counts.count() + 1) / _FALSE_TERMS)))
     best = telling.orderBy(evidence.desc(), "term").limit(max_terms)
     return pa.array(sorted(row.term for row in best.collect()), pa.string())
 
