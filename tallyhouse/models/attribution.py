@@ -5,29 +5,40 @@ fundamental matrix and ``p`` each source's chance to convert, that share of all
 
     visits(source) * p(source) / (N(source, source) * conversions)
 
-so one solution of the chain serves all sources.
+Only the diagonal of ``N`` is needed. Tasks each take a block of its columns and solve for them on the sparse list of
+moves, so nothing ever holds a value for every pair of sources.
 """
 
 from __future__ import annotations
 
+import sys
+from collections import deque
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.dataset import Dataset
-from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.operators.ordered import scan_in_order, smallest
 from tallyhouse.plans.clickstream import PURCHASE, is_type, placed_events
-from tallyhouse.session import small_table
 from tallyhouse.sources.parquet import stage
 from tallyhouse.warehouse.schema import FCT_EVENT
 
-# The busiest sources are solved as one dense matrix. Any others are eliminated on the cluster.
-DENSE_SOURCES = 500
 # No real source is empty, so this can stand for the end of a converted journey. Null is a lost one.
 CONVERTED = ""
-_NEGLIGIBLE = 1e-15
+TOLERANCE = 1e-13
+# The chain is sent to every task, so a chain with more distinct moves than this is refused.
+MAX_MOVES = 5_000_000
+
+_BLOCK_VALUES = 1 << 19
+_DIRECTIONS = 32
+
+# The solver travels with its tasks, so executors don't need this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def count_moves(events: DataFrame) -> DataFrame:
@@ -40,24 +51,34 @@ def count_moves(events: DataFrame) -> DataFrame:
     return scanned.groupBy("source", target.alias("target")).count()
 
 
-def removal_effects(moves: DataFrame, dense_sources: int = DENSE_SOURCES) -> DataFrame:
-    """Each source's ``events``, ``removal_effect`` and ``credit_share``; null without conversions."""
-    # Staying at a source changes no chance of reaching anything, so such moves are left out.
-    leaves = ~F.col("source").eqNullSafe(F.col("target"))
-    sources = moves.groupBy("source").agg(
-        F.sum("count").alias("events"), F.sum(F.when(leaves, F.col("count"))).alias("visits")
-    )
-    steps = lookup(moves.where(leaves).dropna(), sources, ["source"]).select(
-        "source", "target", (F.col("count") / F.col("visits")).alias("p")
-    )
-    busiest = [row.source for row in sources.orderBy(F.desc("events"), "source").take(dense_sources + 1)]
-    hubs = busiest[:dense_sources]
-    solved = _solve_with_rare(steps, sources, hubs) if len(busiest) > dense_sources else _solve(steps, hubs)[0]
-
+def removal_effects(moves: DataFrame, tolerance: float = TOLERANCE, max_moves: int = MAX_MOVES) -> DataFrame:
+    """Each source's ``events``, ``removal_effect`` and ``credit_share``; null without conversions.
+
+    A solution ends when no equation is off by more than ``tolerance`` times its largest value. That value is then
+    right to within ``tolerance`` times the longest expected journey.
+    """
+    if (size := moves.count()) > max_moves:
+        raise ValueError(f"the chain has {size} distinct moves; group rare sources into channels, or raise max_moves")
+    spark = moves.sparkSession
+    chain = _chain(moves.toArrow())
+    n_sources, shipped = len(chain["names"]), spark.sparkContext.broadcast(chain)
+    width = max(_BLOCK_VALUES // max(size, 1), 1)
+
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = shipped.value
+        converts = _solve(own, own["to_conversion"][:, None], tolerance)[:, 0].clip(0, 1)
+        for first in (first for batch in batches for first in batch["id"].to_pylist()):
+            block = np.arange(first, min(first + width, n_sources))
+            returns = _solve(own, (np.arange(n_sources)[:, None] == block).astype(float), tolerance)[block].diagonal()
+            lost = own["visits"][block] * converts[block] / returns
+            yield pa.record_batch({"source": own["names"].take(block), "events": own["events"][block], "lost": lost})
+
+    blocks = spark.range(0, n_sources, width, min(n_sources // width + 1, spark.sparkContext.defaultParallelism * 4))
+    solved = stage(blocks.mapInArrow(solve, "source string, events long, lost double"))
     conversions = moves.where(F.col("target") == CONVERTED).agg(F.sum("count")).scalar()
-    effect = F.col("visits") * F.col("converts") / F.col("returns") / conversions
-    effects = stage(sources.join(solved, "source").select("source", "events", effect.alias("removal_effect")))
-    return effects.withColumn("credit_share", F.col("removal_effect") / effects.agg(F.sum("removal_effect")).scalar())
+    share = F.when(conversions.isNotNull(), F.col("lost") / solved.agg(F.sum("lost")).scalar())
+    effect = F.col("lost") / conversions
+    return solved.select("source", "events", effect.alias("removal_effect"), share.alias("credit_share"))
 
 
 def markov_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,56 +86,48 @@ def markov_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return removal_effects(stage(count_moves(Dataset(spark, data_dir).table(FCT_EVENT))))
 
 
-def _solve(steps: DataFrame, hubs: list[str]) -> tuple[DataFrame, np.ndarray]:
-    """Solve a chain among the hubs: each one's ``converts`` and ``returns``, and the matrix ``N``."""
-    place = {name: number for number, name in enumerate([*hubs, CONVERTED])}
-    chances = np.zeros((len(hubs), len(place)))
-    for source, target, chance in steps.collect():
-        chances[place[source], place[target]] = chance
-    visits = np.linalg.inv(np.eye(len(hubs)) - chances[:, :-1])
-    names = pa.array(hubs, pa.string())
-    solved = small_table(steps.sparkSession, source=names, converts=visits @ chances[:, -1], returns=visits.diagonal())
-    return solved, visits
-
-
-def _solve_with_rare(steps: DataFrame, sources: DataFrame, hubs: list[str]) -> DataFrame:
-    """Fold all paths through rare sources into the hubs' chain, solve that, and unfold again."""
-    from_hub, to_hub = F.col("source").isin(hubs), F.col("target").isin([*hubs, CONVERTED])
-    stay = sources.where(~from_hub).select("source", F.col("source").alias("target"), F.lit(1.0).alias("p"))
-    wander = _all_paths(stay, steps.where(~from_hub & ~to_hub))
-    exits = stage(_product(wander, steps.where(~from_hub & to_hub)))
-    entries = steps.where(from_hub & ~to_hub)
-    hub_solution, visits = _solve(_sum(steps.where(from_hub & to_hub), _product(entries, exits)), hubs)
-
-    pairs = {"hub": np.repeat(hubs, len(hubs)), "target": np.tile(hubs, len(hubs)), "between": visits.ravel()}
-    to_end = hub_solution.select("source", F.lit(CONVERTED).alias("target"), F.col("converts").alias("p"))
-    converts = _sum(exits.where(F.col("target") == CONVERTED), _product(exits, to_end))
-    # A return by way of the hubs leaves through one of them and comes back from another.
-    back = _product(entries, wander).toDF("target", "source", "back")
-    via_hubs = (
-        exits.toDF("source", "hub", "out")
-        .join(back, "source")
-        .join(small_table(steps.sparkSession, **pairs), ["hub", "target"])
-        .select("source", F.col("source").alias("target"), F.expr("out * between * back AS p"))
+def _chain(moves: pa.Table) -> dict:
+    """The moves between numbered sources. Staying at one changes no chance of reaching anything, and is left out."""
+    moves = moves.sort_by([("source", "ascending"), ("target", "ascending")])
+    names, counts = moves["source"].combine_chunks().unique(), moves["count"].to_numpy()
+    source, target = (pc.index_in(moves[end], names).fill_null(-1).to_numpy() for end in ("source", "target"))
+    converting = pc.equal(moves["target"], CONVERTED).fill_null(False).to_numpy()
+    events, visits, conversions = (
+        np.bincount(source, counts * wanted, len(names)) for wanted in (1, source != target, converting)
     )
-    returns = _sum(wander.where("source = target"), via_hubs).select("source", F.col("p").alias("returns"))
-    rare = returns.join(converts.select("source", F.col("p").alias("converts")), "source", "left")
-    return hub_solution.unionByName(rare.fillna(0.0))
-
-
-def _all_paths(identity: DataFrame, step: DataFrame) -> DataFrame:
-    """The sum of all powers of ``step``, doubling the paths' length until no chance is left."""
-    paths, step = stage(identity), stage(step)
-    while not step.isEmpty():
-        paths = stage(_sum(paths, _product(paths, step)))
-        step = stage(_product(step, step).where(F.col("p") > _NEGLIGIBLE))
-    return paths
-
-
-def _product(left: DataFrame, right: DataFrame) -> DataFrame:
-    joined = left.toDF("source", "via", "first").join(right.toDF("via", "target", "second"), "via")
-    return joined.groupBy("source", "target").agg(F.sum(F.col("first") * F.col("second")).alias("p"))
-
-
-def _sum(*matrices: DataFrame) -> DataFrame:
-    return union_all(matrices).groupBy("source", "target").agg(F.sum("p").alias("p"))
+    onward = (target >= 0) & (target != source)
+    movers, starts = np.unique(source[onward], return_index=True)
+    return {
+        "names": names,
+        "events": events.astype(np.int64),
+        "visits": visits,
+        "to_conversion": conversions / visits,
+        "movers": movers,
+        "starts": starts,
+        "targets": target[onward],
+        "chances": (counts / visits[source])[onward, None],
+    }
+
+
+def _solve(chain: dict, right: np.ndarray, tolerance: float) -> np.ndarray:
+    """``N @ right``, by generalised conjugate residuals (Eisenstat, Elman and Schultz, 1983).
+
+    A step of the chain shrinks the norm that is weighted by visits, so in that norm every iteration gains.
+    """
+
+    def inner(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return np.einsum("i,ij,ij->j", chain["visits"], a, b)
+
+    solution, residual, earlier = np.zeros_like(right), right.copy(), deque(maxlen=_DIRECTIONS)
+    while (unsolved := np.abs(residual).max(axis=0) > tolerance * np.abs(solution).max(axis=0)).any():
+        direction = residual * unsolved
+        image = direction.copy()
+        image[chain["movers"]] -= np.add.reduceat(chain["chances"] * direction[chain["targets"]], chain["starts"])
+        for old_direction, old_image in earlier:
+            overlap = inner(image, old_image)
+            direction, image = direction - overlap * old_direction, image - overlap * old_image
+        length = np.sqrt(inner(image, image)) + ~unsolved
+        earlier.append((direction / length, image / length))
+        step = inner(residual, earlier[-1][1])
+        solution, residual = solution + step * earlier[-1][0], residual - step * earlier[-1][1]
+    return solution

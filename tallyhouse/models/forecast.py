@@ -22,13 +22,14 @@ from tallyhouse.warehouse.mart import is_paid
 from tallyhouse.warehouse.schema import DIM_CUSTOMER, FCT_ORDER
 
 HORIZON_DAYS = 14
-HISTORY_DAYS = 56
+# All days count, and a day's weight halves with every so many days of age.
+TREND_HALF_LIFE_DAYS = 28
 SHARE_HALF_LIFE_DAYS = 21
 _log = logging.getLogger(__name__)
 
 
 def project_total(history: np.ndarray, horizon: int) -> np.ndarray:
-    """Continue daily counts by a Poisson regression on time and weekday.
+    """Continue daily counts by a Poisson regression on time and weekday, in which recent days weigh more.
 
     Days far off the fit, such as a sale or an outage, are pulled back towards it, and a weak
     prior for no trend and no rhythm keeps short or sparse series from running away.
@@ -36,13 +37,14 @@ def project_total(history: np.ndarray, horizon: int) -> np.ndarray:
     days = np.arange(-len(history), horizon)
     design = np.column_stack([np.ones(len(days)), days / WEEK_DAYS, np.eye(WEEK_DAYS)[days % WEEK_DAYS]])
     past, prior = design[: len(history)], np.diag([1e-6, 200.0] + [10.0] * WEEK_DAYS)
-    weights = np.zeros(design.shape[1])
-    weights[0] = np.log(history.mean() + 1e-9)
+    recency, weights = 2.0 ** (days[: len(history)] / TREND_HALF_LIFE_DAYS), np.zeros(design.shape[1])
+    weights[0] = np.log(np.average(history, weights=recency) + 1e-9)
+    ceiling = np.log(history.max() + 1) + 10
     for _ in range(100):
-        expected = np.exp(past @ weights)
+        expected = np.exp(np.minimum(past @ weights, ceiling))
         slack = 0.2 * expected + 2 * np.sqrt(expected)
-        gradient = past.T @ np.clip(history - expected, -slack, slack) - prior @ weights
-        weights += np.linalg.solve(past.T @ (past * expected[:, None]) + prior, gradient)
+        gradient = past.T @ (recency * np.clip(history - expected, -slack, slack)) - prior @ weights
+        weights += np.linalg.solve(past.T @ (past * (recency * expected)[:, None]) + prior, gradient)
     return np.exp(design[len(history) :] @ weights)
 
 
@@ -56,13 +58,13 @@ def forecast_orders(daily: DataFrame) -> DataFrame:
     step, paid = F.col("step"), F.col("paid_orders")
     past = counts.where(step < 0)
 
-    # Everything older than the history window is one more row, which shows that it is full.
-    totals = dict(past.groupBy(F.greatest(step, F.lit(-HISTORY_DAYS - 1))).agg(F.sum(paid)).collect())
-    start = max(min(totals, default=-1), -HISTORY_DAYS)
-    projected = project_total(np.array([totals.get(day, 0) for day in range(start, 0)], float), HORIZON_DAYS)
+    # One total per calendar day.
+    totals = dict(past.groupBy(step).agg(F.sum(paid)).collect())
+    history = np.array([totals.get(day, 0) for day in range(min(totals, default=-1), 0)], float)
+    projected = project_total(history, HORIZON_DAYS)
 
-    recent = F.when(step >= start, paid * F.pow(2.0, step / SHARE_HALF_LIFE_DAYS)).otherwise(0.0)
-    all_recent = sum(n * 2 ** (day / SHARE_HALF_LIFE_DAYS) for day, n in totals.items() if day >= start)
+    recent = paid * F.pow(2.0, step / SHARE_HALF_LIFE_DAYS)
+    all_recent = sum(n * 2 ** (day / SHARE_HALF_LIFE_DAYS) for day, n in totals.items())
     last_week = F.array(*(F.sum(F.when(step == day, paid).otherwise(0)) for day in range(-WEEK_DAYS, 0)))
     grid = (
         past.groupBy("country", "first_day")

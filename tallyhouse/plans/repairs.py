@@ -125,7 +125,8 @@ def convert_with_dated_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def fixed_rate_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the fixed exchange rates put each day's net revenue from what dated rates would give.
 
-    Only paid orders in a foreign currency that had a rate on their creation day are compared.
+    Paid orders in a foreign currency are compared. Those without a rate on their creation day add no money, and are
+    counted as ``unrated_orders``.
     """
     data = Dataset(spark, data_dir)
     foreign = accepted_rows(screened_orders(data)).where(is_paid() & (F.col("currency") != "EUR"))
@@ -133,11 +134,11 @@ def fixed_rate_error(spark: SparkSession, data_dir: str) -> DataFrame:
     amount, discount = (to_eur(F.col(name), F.col("eur_rate"), strict=False) for name in _MONEY)
     return (
         rated.withColumn("dated_net", amount - discount)
-        .dropna(subset="dated_net")
         .groupBy("dt", "currency")
         .agg(
             F.count("*").alias("paid_orders"),
-            money_sum("net_amount_eur").alias("fixed_net_eur"),
+            F.count_if(F.isnull("dated_net")).alias("unrated_orders"),
+            money_sum(F.when(F.isnotnull("dated_net"), F.col("net_amount_eur"))).alias("fixed_net_eur"),
             money_sum("dated_net").alias("dated_net_eur"),
             money_sum(F.col("net_amount_eur") - F.col("dated_net")).alias("error_eur"),
         )

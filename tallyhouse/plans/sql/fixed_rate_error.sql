@@ -5,8 +5,9 @@ WITH compared AS (
     FROM clean_orders o JOIN convert_with_dated_rates USING (order_id, currency)
     WHERE status = 'paid' AND currency != 'EUR'
 )
-SELECT dt, currency, count(*) AS paid_orders, sum(net_amount_eur)::DECIMAL(20, 2) AS fixed_net_eur,
-    sum(dated_net)::DECIMAL(20, 2) AS dated_net_eur, (fixed_net_eur - dated_net_eur)::DECIMAL(20, 2) AS error_eur
+SELECT dt, currency, count(*) AS paid_orders, count(*) - count(dated_net) AS unrated_orders,
+    coalesce(sum(net_amount_eur) FILTER (dated_net IS NOT NULL), 0)::DECIMAL(20, 2) AS fixed_net_eur,
+    coalesce(sum(dated_net), 0)::DECIMAL(20, 2) AS dated_net_eur,
+    (fixed_net_eur - dated_net_eur)::DECIMAL(20, 2) AS error_eur
 FROM compared
-WHERE dated_net IS NOT NULL
 GROUP BY dt, currency

@@ -73,7 +73,8 @@ def find_bursts(events: DataFrame, seconds: int = BURST_SECONDS, threshold: int
     near_busy_days = days.where(F.col("day_events") * 2 >= threshold).select(
         "customer_id", F.explode(F.array(F.date_sub("dt", 1), "dt", F.date_add("dt", 1))).alias("dt")
     )
-    instants = clicks.join(near_busy_days, ["customer_id", "dt"], "left_semi").groupBy(*clicks.columns).count()
+    # Grouping by instant spreads a guest's day over all tasks, and the lookup lets Spark keep it spread.
+    instants = lookup(clicks.groupBy(*clicks.columns).count(), near_busy_days, ["customer_id", "dt"], "left_semi")
     load = F.col("load")
     bursts = (
         _with_load(instants, seconds)
@@ -182,7 +183,7 @@ def id_gaps(ids: DataFrame, key: str) -> DataFrame:
 
 
 def order_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order numbers that were neither stored nor delivered. A shop counts up, so these may be lost orders."""
+    """Order numbers that were neither stored nor in the order feed. A shop counts up, so these may be lost."""
     data = Dataset(spark, data_dir)
     sources = (data.table(FCT_ORDER), ORDERS.parse(data.feed(ORDERS), "order_id"))
     return id_gaps(stage(union_all(rows.select("order_id") for rows in sources).dropna().distinct()), "order_id")

@@ -4,7 +4,7 @@ import json
 import random
 import shutil
 from collections import Counter
-from datetime import timedelta
+from datetime import date, timedelta
 from decimal import Decimal
 from itertools import groupby
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.dataset import Dataset
 from tallyhouse.models.attribution import count_moves, markov_attribution, removal_effects
-from tallyhouse.models.forecast import daily_orders_forecast, project_total
+from tallyhouse.models.forecast import daily_orders_forecast, forecast_orders, project_total
 from tallyhouse.models.propensity import refund_risk, repeat_purchase_model, train
 from tallyhouse.models.segments import Segmentation, customer_segments, learn_segments
 from tallyhouse.warehouse.schema import FCT_EVENT, FCT_ORDER
@@ -25,7 +25,7 @@ from tests.support import assert_same_rows, query_rows, rows_of, utc
 PROFILE = "customer_id long, recency_days int, paid_orders long, net_revenue_eur decimal(20,2)"
 
 
-def brute_force_attribution(data_dir):
+def brute_force_attribution(data_dir, only=None):
     """Solve the whole chain once more for each removed source."""
     events = query_rows(
         data_dir,
@@ -50,9 +50,10 @@ def brute_force_attribution(data_dir):
     def conversion(removed):
         reduced = chances.copy()
         reduced[:, removed] = 0
-        return np.linalg.inv(np.eye(len(reduced)) - reduced)[start, converted]
+        return np.linalg.solve(np.eye(len(reduced)) - reduced, np.eye(len(reduced))[converted])[start]
 
-    effects = {source: float(1 - conversion(state) / conversion(lost)) for source, state in states.items()}
+    whole = conversion(lost)
+    effects = {source: float(1 - conversion(states[source]) / whole) for source in only or states}
     return [(source, sizes[source], effect, effect / sum(effects.values())) for source, effect in effects.items()]
 
 
@@ -90,13 +91,21 @@ def test_attribution_equals_brute_force(spark, awkward_shop):
     assert_same_rows(rows_of(markov_attribution(spark, awkward_shop)), brute_force_attribution(awkward_shop))
 
 
-def test_attribution_stays_exact_beyond_the_dense_sources(spark, tmp_path):
-    chance, sources = random.Random(2), ["web"] * 20 + ["app"] * 9 + [f"link {n}" for n in range(14)]
+def test_attribution_stays_exact_with_many_sources_and_a_slow_cycle(spark, tmp_path):
+    chance, sources = random.Random(2), ["web"] * 200 + ["app"] * 90 + [f"link {n}" for n in range(2000)]
     kinds, instant = ["purchase", "view_product", "add_to_cart", None], utc("2026-06-01")
-    events = [(f"e{n}", n % 50, instant, chance.choice(kinds), None, chance.choice(sources), None) for n in range(400)]
+    events = [(f"e{n}", n % 900, instant, chance.choice(kinds), None, chance.choice(sources), None) for n in range(9000)]
+    events += [(f"r{n:04d}", -1, instant, None, None, f"robot {n % 2}", None) for n in range(3000)]
+    events += [("s", -1, instant, "purchase", None, "web", None)]
     data_dir = write_shop(tmp_path / "shop", fct_event=events)
-    moves = count_moves(Dataset(spark, data_dir).table(FCT_EVENT))
-    assert_same_rows(rows_of(removal_effects(moves, dense_sources=3)), brute_force_attribution(data_dir))
+    moves = count_moves(Dataset(spark, data_dir).table(FCT_EVENT)).cache()
+    actual = {source: effect for source, _, effect, _ in rows_of(removal_effects(moves))}
+    removed = [*chance.sample(sorted(actual), 6), "web", "robot 0"]
+    assert len(actual) > 1900
+    for source, _, effect, _ in brute_force_attribution(data_dir, removed):
+        assert actual[source] == pytest.approx(effect, abs=1e-9)
+    with pytest.raises(ValueError, match="distinct moves"):
+        removal_effects(moves, max_moves=100)
 
 
 def test_attribution_is_null_without_conversions(spark, tmp_path):
@@ -203,6 +212,13 @@ def test_the_horizon_does_not_leak_into_the_forecast(spark, awkward_shop, tmp_pa
     assert_same_rows(*map(rows_of, forecasts))
 
 
+def test_a_country_with_only_old_orders_still_gets_a_forecast(spark):
+    today = date(2026, 7, 1)
+    rows = [("DE", today - timedelta(age), 50) for age in range(120)] + [("PL", today - timedelta(100), 50)]
+    forecast = forecast_orders(spark.createDataFrame(rows, "country string, dt date, paid_orders long"))
+    assert all(0 < value < 1 for [value] in rows_of(forecast.where("country = 'PL'"), "forecast"))
+
+
 @pytest.mark.parametrize("history", [[0], [1], [0] * 55 + [10**9], [10**9] + [0] * 55, [7] * 56, [0, 0, 500]])
 def test_odd_series_get_finite_forecasts(history):
     projected = project_total(np.array(history, float), 14)
