@@ -117,9 +117,9 @@ def with_customer_known(parsed: DataFrame, known: DataFrame) -> DataFrame:
     return lookup(parsed, marked, ["customer_id"]).withColumn("customer_known", found)
 
 
-def validate_orders(marked: DataFrame, rates: Mapping[str, float] = EUR_RATES) -> DataFrame:
-    """Add ``reject_reason``, and EUR amounts for valid rows. Only currencies in ``rates`` pass."""
-    reason, amounts, net = _order_columns(tuple(rates.items()))
+def validate_orders(marked: DataFrame, rates: Mapping[str, float] = EUR_RATES, strict: bool = True) -> DataFrame:
+    """Add ``reject_reason``, and EUR amounts for valid rows, as by ``to_eur``. Only currencies in ``rates`` pass."""
+    reason, amounts, net = _order_columns(tuple(rates.items()), strict)
     return marked.withColumn(REASON, reason).withColumns(amounts).withColumn("net_amount_eur", net)
 
 
@@ -178,10 +178,12 @@ def keep_last_valid(tagged: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 @built_once
-def _order_columns(rates: tuple[tuple[str, float], ...]) -> tuple[Column, dict[str, Column], Column]:
+def _order_columns(rates: tuple[tuple[str, float], ...], strict: bool) -> tuple[Column, dict[str, Column], Column]:
     rate = fixed_rate(F.col("currency"), dict(rates))
     is_valid = F.col(REASON).isNull()
     # Amount and discount are rounded separately, and the net is their exact difference.
-    amounts = {f"{name}_eur": F.when(is_valid, to_eur(F.col(name), rate)) for name in ("amount", "discount")}
+    amounts = {
+        f"{name}_eur": F.when(is_valid, to_eur(F.col(name), rate, strict=strict)) for name in ("amount", "discount")
+    }
     net = (F.col("amount_eur") - F.col("discount_eur")).cast(EUR_AMOUNT)
     return first_broken(order_rules(tuple(code for code, _ in rates))), amounts, net

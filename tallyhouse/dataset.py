@@ -38,9 +38,13 @@ class Dataset:
             self._opened[name] = self.spark.read.parquet(self._parquet_path(name))
         return self._opened[name]
 
+    def has(self, name: str) -> bool:
+        """Whether the folder holds this Parquet table."""
+        return self._files.exists(self._parquet_path(name))
+
     def feed(self, feed: Feed) -> DataFrame:
         """A feed's raw rows. Fails at once if one of its columns is absent."""
-        if not self._files.exists(self._parquet_path(feed.table)):
+        if not self.has(feed.table):
             return read_csv_feed(self.spark, f"{self.folder}/{feed.file_name}", feed)
         raw = self.read(feed.table)
         require_columns(raw, feed.raw_schema.names, feed.table)
@@ -56,7 +60,7 @@ class Dataset:
 
     def table_or_empty(self, spec: TableSpec) -> DataFrame:
         """Like ``table``, but without rows if the folder lacks it, as before a shop's first load."""
-        if self._is_warehouse_table(spec) or self._files.exists(self._parquet_path(spec.name)):
+        if self._is_warehouse_table(spec) or self.has(spec.name):
             return self.table(spec)
         return no_rows(self.spark, spec.schema)
 

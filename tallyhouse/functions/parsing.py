@@ -41,6 +41,11 @@ def null_if_missing(raw: Column, tokens: Sequence[str] = MISSING_TOKENS) -> Colu
     return F.when(~raw.isin(*tokens), raw)
 
 
+def without_byte_order_mark(text: Column) -> Column:
+    """A file's content without the mark that some programs put before it."""
+    return F.when(text.startswith("\N{BYTE ORDER MARK}"), F.substr(text, F.lit(2))).otherwise(text)
+
+
 def is_junk(raw: Column, parsed: Column) -> Column:
     """Whether a value was sent but could not be read. Blank text is junk, not missing."""
     return parsed.isNull() & ~is_missing(raw)

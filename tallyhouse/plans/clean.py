@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.cleaning import (
@@ -96,9 +96,9 @@ def event_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def daily_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """From the dirty customer and order feeds to orders, buyers, revenue and refunds per day."""
+    """From the dirty customer and order feeds to orders, buyers, revenue and refunds per day, in order."""
     orders = screened_orders(Dataset(spark, data_dir)).where(F.col(REASON).isNull())
-    return write_result(sales_by_day(orders), out_dir, "daily_sales")
+    return write_result(sales_by_day(orders).orderBy("dt"), out_dir, "daily_sales").orderBy("dt")
 
 
 def stage_typed_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -115,35 +115,34 @@ def export_feeds(data: Dataset, folder: str, feeds: Sequence[Feed] = FEEDS) -> s
     return folder
 
 
-def clean_folder(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Clean the three feeds of a folder, write them and the daily sales, and report the counts.
+def clean_feeds(data: Dataset, out: str) -> DataFrame:
+    """Clean the three feeds, reading each once; write them and the daily sales, and report the counts.
 
-    For each feed, raw = clean + rejected + dropped, and each reject reason adds a row.
+    For each feed, raw = clean + rejected + dropped, and each reject reason adds a row. The largest counts come first.
     """
-    data, out = Dataset(spark, data_dir), output_folder(spark, out_dir)
-    raw = dict(zip(FEEDS, concurrently(spark, *(partial(data.feed, feed) for feed in FEEDS))))
+    spark, counters = data.spark, {feed: Observation() for feed in FEEDS}
+    opened = concurrently(spark, *(partial(data.feed, feed) for feed in FEEDS))
+    raw = {feed: rows.observe(counters[feed], F.count("*").alias("rows")) for feed, rows in zip(FEEDS, opened)}
 
     def sales_side() -> list[DataFrame]:
         customers = write_screened(screen_customers(raw[CUSTOMERS]), f"{out}/customers")
         known = clean_part(customers, ["customer_id"])
         orders = write_screened(screen_orders(raw[ORDERS], known), f"{out}/orders")
-        write_table(sales_by_day(clean_part(orders, orders.columns)), f"{out}/daily_sales")
+        write_table(sales_by_day(clean_part(orders, orders.columns)).orderBy("dt"), f"{out}/daily_sales")
         return [customers, orders]
 
-    (customers, orders), events, *raw_counts = concurrently(
-        spark,
-        sales_side,
-        lambda: write_screened(screen_events(raw[EVENTS]), f"{out}/events"),
-        *(raw[feed].count for feed in FEEDS),
+    (customers, orders), events = concurrently(
+        spark, sales_side, lambda: write_screened(screen_events(raw[EVENTS]), f"{out}/events")
     )
-    reports = map(_outcome_counts, FEEDS, (customers, orders, events), raw_counts)
-    return write_table(union_all(reports), f"{out}/report")
+    reports = map(_outcome_counts, FEEDS, (customers, orders, events), (counters[feed].get["rows"] for feed in FEEDS))
+    order = ["feed", F.desc("row_count"), "outcome"]
+    return write_table(union_all(reports).orderBy(*order), f"{out}/report").orderBy(*order)
 
 
 def clean_and_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The whole cleaning job over CSV: lay the feeds out as files, then run ``clean_folder``."""
+    """The whole cleaning job over CSV: lay the feeds out as files, clean them and report the counts."""
     out = output_folder(spark, out_dir)
-    return clean_folder(spark, export_feeds(Dataset(spark, data_dir), f"{out}/landing"), out)
+    return clean_feeds(Dataset(spark, export_feeds(Dataset(spark, data_dir), f"{out}/landing")), out)
 
 
 def _outcome_counts(feed: Feed, written: DataFrame, raw_rows: int) -> DataFrame:

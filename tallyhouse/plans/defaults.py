@@ -11,3 +11,8 @@ RUN_TIME = datetime(2026, 7, 15, tzinfo=UTC)
 
 # The day on which a sender wrote its order amounts with decimal commas.
 FAULTY_DELIVERY = date(2026, 7, 8)
+# A single upload that was sent in error.
+FAULTY_UPLOAD = 70001
+
+# Inactive customers with no sign of life since then are erased.
+RETENTION_CUTOFF = datetime(2026, 5, 1, tzinfo=UTC)

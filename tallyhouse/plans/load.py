@@ -8,7 +8,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 from contextlib import ExitStack
-from datetime import UTC, datetime
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,12 +20,13 @@ from tallyhouse.feeds import CUSTOMERS, EVENTS, ORDERS
 from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.operators.validation import accepted_rows
 from tallyhouse.plans.clean import export_feeds, screened_orders
-from tallyhouse.plans.defaults import OPENING_TIME, RUN_TIME
+from tallyhouse.plans.defaults import OPENING_TIME, RETENTION_CUTOFF, RUN_TIME
 from tallyhouse.session import concurrently, output_folder
 from tallyhouse.sources.parquet import staged, write_table
 from tallyhouse.warehouse.loads import load_batch, upsert_staged
 from tallyhouse.warehouse.mart import opening_mart, refresh_mart
 from tallyhouse.warehouse.quality import check_tables, report_failures
+from tallyhouse.warehouse.retention import erase_dormant
 from tallyhouse.warehouse.schema import (
     ALL_TABLES,
     DIM_CUSTOMER,
@@ -54,7 +55,10 @@ def take_over(
 def load_into_copy(
     data: Dataset, out_dir: str | None, specs: Sequence[TableSpec], screened: DataFrame, run_time: datetime
 ) -> Warehouse:
-    """Take ``specs`` over while the batch is being screened, and upsert it into the first of them."""
+    """Take ``specs`` over while the batch is being screened, and upsert it into the first of them.
+
+    If the mart is among them, it follows within the same run.
+    """
     target = specs[0]
     with ExitStack() as cleanup:
         batch = staged(accepted_rows(screened).select(target.key, *target.content))
@@ -63,6 +67,8 @@ def load_into_copy(
         )
         with warehouse.exclusive_run():
             upsert_staged(warehouse, target, rows, run_time)
+            if MART_DAILY_SALES in specs:
+                refresh_mart(warehouse)
     return warehouse
 
 
@@ -118,17 +124,6 @@ def load_sales_feeds(warehouse: Warehouse, data: Dataset, run_time: datetime) ->
         load_batch(warehouse, FCT_ORDER, accepted_rows(orders), run_time)
 
 
-def load_folder(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_time: datetime | None = None
-) -> DataFrame:
-    """Load a folder's customers and orders into a warehouse, new or not, and return its mart."""
-    warehouse = Warehouse(spark, f"{output_folder(spark, out_dir)}/warehouse").create()
-    with warehouse.exclusive_run():
-        load_sales_feeds(warehouse, Dataset(spark, data_dir), run_time or datetime.now(UTC))
-        refresh_mart(warehouse)
-    return warehouse.mart.read()
-
-
 def clean_and_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
@@ -139,7 +134,8 @@ def clean_and_load(
         partial(export_feeds, data, f"{out}/landing/{uuid.uuid4().hex}", [CUSTOMERS, ORDERS]),
         partial(take_over, data, out, [DIM_CUSTOMER, FCT_ORDER]),
     )
-    load_sales_feeds(warehouse, Dataset(spark, landing), run_time)
+    with warehouse.exclusive_run():
+        load_sales_feeds(warehouse, Dataset(spark, landing), run_time)
     customers = warehouse.customers.read().select(
         "customer_id", F.lit(True).alias("customer_known"), "country", "email", "is_active"
     )
@@ -152,7 +148,6 @@ def build_daily_mart(
     """Load the orders and keep the mart current by recomputing only the days they touched."""
     data = Dataset(spark, data_dir)
     warehouse = load_into_copy(data, out_dir, [FCT_ORDER, MART_DAILY_SALES], screened_orders(data), run_time)
-    refresh_mart(warehouse)
     return warehouse.mart.read()
 
 
@@ -171,6 +166,18 @@ def data_quality_checks(
     return results
 
 
+def erase_dormant_customers(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: datetime = RETENTION_CUTOFF
+) -> DataFrame:
+    """Erase the addresses and events of customers inactive since before ``cutoff``; the sales figures stay."""
+    warehouse = take_over(Dataset(spark, data_dir), out_dir, LOADED_TABLES)
+    log = erase_dormant(warehouse, cutoff)
+    kept = warehouse.events.read().groupBy("customer_id").agg(F.count("*").alias("events_kept"))
+    customers = warehouse.customers.read().join(log, "customer_id", "left").join(kept, "customer_id", "left")
+    erased = F.col("events_deleted").isNotNull().alias("erased")
+    return customers.select("customer_id", erased, "email", "events_kept", "events_deleted").fillna(0)
+
+
 def _describe(spec: TableSpec, table: DataFrame) -> DataFrame:
     """One row per column of a table as the catalog has it."""
     columns = (

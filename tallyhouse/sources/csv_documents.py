@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.parsing import null_if_missing
+from tallyhouse.functions.parsing import null_if_missing, without_byte_order_mark
 
 # A record runs to the next line end outside quotes, and empty lines match nothing.
 _RECORD = r'(?:[^"\r\n]++|"[^"]*+"|"|\r(?!\n))++'
@@ -21,7 +21,7 @@ _COMMA_AND_FIELD = r',("(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
 
 def header_names(content: Column) -> Column:
     """The names in a file's first record; none for an empty file."""
-    first = F.regexp_extract(_without_byte_order_mark(content), _RECORD, 0)
+    first = F.regexp_extract(without_byte_order_mark(content), _RECORD, 0)
     names = F.transform(F.regexp_extract_all(_with_comma(first), F.lit(_COMMA_AND_FIELD)), _unquote)
     return F.when(first != "", names).otherwise(F.array().cast("array<string>"))
 
@@ -41,7 +41,7 @@ def read_records(files: DataFrame, names: Sequence[str]) -> DataFrame:
         F.size(header).alias("_width"),
         F.array(*(F.array_position(header, name).cast("int") - 1 for name in names)).alias("_places"),
     )
-    all_records = F.regexp_extract_all(_without_byte_order_mark(F.col("content")), F.lit(_RECORD), 0)
+    all_records = F.regexp_extract_all(without_byte_order_mark(F.col("content")), F.lit(_RECORD), 0)
     record = F.col("_record")
     fields = F.when(
         record.contains('"'), F.regexp_extract_all(_with_comma(record), F.lit(_COMMA_AND_FIELD))
@@ -66,10 +66,6 @@ def read_records(files: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
-def _without_byte_order_mark(content: Column) -> Column:
-    return F.when(content.startswith("\N{BYTE ORDER MARK}"), F.substr(content, F.lit(2))).otherwise(content)
-
-
 def _with_comma(record: Column) -> Column:
     return F.concat(F.lit(","), record)
 

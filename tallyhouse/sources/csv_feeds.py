@@ -1,86 +1,211 @@
-"""Feeds as headed CSV files, read as text and in arrival order."""
+"""Feeds as headed CSV files, read as text and in arrival order, by one grammar whatever their size.
+
+Commas part fields, and LF, CRLF or CR ends a record. Blank lines are skipped. A field that starts with a quote is
+quoted up to the next quote that isn't doubled, and text after that is appended. Any other quote, and a backslash, is
+an ordinary character. Each file has its own header, and columns are found by name.
+
+Spark's CSV reader swallows the records after a stray quote and trims over-long ones without a word, so records are cut
+with regular expressions instead. Every quantifier is possessive, which keeps matching linear and off the stack. Each
+record is either sound or comes out with its ``damage``.
+"""
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyhouse.feeds import DELIVERY_SCHEMA, Feed
+from tallyhouse.functions.parsing import without_byte_order_mark
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.validation import require_columns
 from tallyhouse.session import small_table
+from tallyhouse.sources.parquet import stage
+
+UNCLOSED_QUOTE, MISSING_COLUMN, TOO_MANY_FIELDS = "unclosed_quote", "missing_column", "too_many_fields"
 
-# RFC 4180 with every character kept. Spark's defaults would escape with backslashes, trim on
-# writing and cut records at quoted line breaks.
-_DIALECT = {
+# RFC 4180 with every character kept. Spark's defaults would escape with backslashes and trim.
+WRITE_OPTIONS = {
     "header": "true",
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-}
-WRITE_OPTIONS = {
-    **_DIALECT,
     "quoteAll": "true",
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
-READ_OPTIONS = {**_DIALECT, "multiLine": "true", "enforceSchema": "false"}
-
 # Files with quoted line breaks can't be split among tasks, so none should grow large.
 ROWS_PER_FILE = 500_000
-LARGE_FILE_BYTES = 128 << 20
+
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_FIELD = rf'(?:{_QUOTED}[^,\r\n]*+|"[\s\S]*+|[^,\r\n]*+)'
+_CLOSED_FIELD = rf'(?:{_QUOTED}|(?!"))[^,\r\n]*+'
+_RECORD = rf"(?<![^\r\n])(?![ \t]*+(?:[\r\n]|\z)){_FIELD}(?:,{_FIELD})*+"
+_CLOSED_RECORD = rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z"
 _POSITION_BITS = 40
 _TASK_ROW_BITS = 33
 
 
-def write_csv(rows: DataFrame, path: str, *, append: bool = False) -> None:
+def write_csv(rows: DataFrame, path: str) -> None:
     """Write headed CSV files whose names sort in the order of the rows' partitions."""
-    writer = rows.write.options(**WRITE_OPTIONS, maxRecordsPerFile=ROWS_PER_FILE)
-    writer.csv(path, mode="append" if append else "error")
-
+    rows.write.options(**WRITE_OPTIONS, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
-def read_csv_feed(spark: SparkSession, path: str, feed: Feed, large_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
-    """Read a feed from one CSV file or a folder of files that share a header.
 
-    Columns are found by name and extra ones pass through; a file with another header fails the
-    read. Arrival order is the ``seq`` column if the files have one, and otherwise file name, then
-    position in the file. An absent ``batch_date`` or ``delivery_id`` is null.
+def read_csv_feed(spark: SparkSession, path: str, feed: Feed, quoted_line_breaks: bool = True) -> DataFrame:
+    """Read a feed from one CSV file or a folder of files. A damaged record fails the read and is named.
 
-    If a file is large, a first pass looks for quoted line breaks; without any, files are split.
+    Further columns in one file's header pass through. Arrival order is the ``seq`` column if the files have one, and
+    otherwise file name, then position in the file. An absent ``batch_date`` or ``delivery_id`` is null.
     """
-    header = spark.read.options(**READ_OPTIONS).csv(path)
-    require_columns(header, feed.columns, path)
-    declared = {field.name: field for field in DELIVERY_SCHEMA}
-    schema = StructType([declared.get(name, StructField(name, StringType())) for name in header.columns])
-    rows = spark.read.options(**READ_OPTIONS).csv(path, schema, multiLine=not _should_split(spark, path, large_bytes))
-    if "seq" not in schema.names:
-        rows = _number_by_position(rows)
-    unsent = {f.name: F.lit(None).cast(f.dataType) for f in DELIVERY_SCHEMA if f.name not in rows.columns}
-    extra = [f"`{name}`" for name in schema.names if name not in feed.raw_schema.names]
-    return rows.withColumns(unsent).select(*feed.raw_schema.names, *extra)
-
-
-def _should_split(spark: SparkSession, path: str, large_bytes: int) -> bool:
     lines = spark.read.text(path)
-    if lines.where(F.col("_metadata.file_size") > large_bytes).isEmpty():
-        return False
-    return lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
-
-
-def _number_by_position(rows: DataFrame) -> DataFrame:
-    """Derive ``seq`` from each file's place among the file names and each row's place in it."""
-    names = [uri.partition("/")[2].lstrip("/") for uri in sorted(rows.inputFiles(), key=unquote)]
-    files = small_table(rows.sparkSession, _file=names, _place=range(len(names)))
+    first = lines.where(F.col("value").rlike(r"[^ \t]")).select(_values(F.col("value"))).first()
+    header = list(dict.fromkeys(first[0] if first else feed.columns))
+    if lacking := [name for name in feed.columns if name not in header]:
+        raise ValueError(f"{path} lacks the columns {lacking}")
+    extra = [name for name in header if name and name not in feed.raw_schema.names]
+    records = read_records(spark, path, feed, [*DELIVERY_SCHEMA.names, *extra], quoted_line_breaks=quoted_line_breaks)
+    if "seq" not in header:
+        records = in_arrival_order(records, list_files(lines).select("file", "place"))
+    return as_raw_rows(records, feed, extra)
+
+
+def read_records(
+    spark: SparkSession,
+    path: str,
+    feed: Feed,
+    extra: Sequence[str] = (),
+    *,
+    quoted_line_breaks: bool = True,
+    **options: str,
+) -> DataFrame:
+    """``file, record_no, damage, raw_text`` and the struct ``fields`` for each record of the files under ``path``.
+
+    If senders may quote line breaks, only reading from its start tells where a file's records end. A file is then
+    read whole by one task, and must be under 2 GB. If the caller declares that they don't, every line is a record and
+    files of any size are split among tasks; ``record_no`` then ascends with gaps, and an open quote spoils one line.
+    """
+    texts = spark.read.options(**options).text(path, wholetext=quoted_line_breaks)
+    if quoted_line_breaks:
+        return cut_records(texts, feed, extra)
     # A task counts its rows as it reads, and a split has more bytes than its task has rows.
     row_in_task = F.monotonically_increasing_id().bitwiseAND((1 << _TASK_ROW_BITS) - 1)
-    located = rows.withColumns(
+    position = (F.col("_metadata.file_block_start") + row_in_task).alias("record_no")
+    filled = texts.where(F.col("value").rlike(r"[^ \t]"))
+    # Positions depend on how splits are packed into tasks, so they are written down before two readers compare them.
+    lines = stage(filled.select(file_key(), position, F.col("value").alias("raw_text")))
+    headers = lines.groupBy("file").agg(
+        F.min_by("raw_text", "record_no").alias("header"), F.min("record_no").alias("header_no")
+    )
+    records = lookup(lines, _with_layout(headers, feed, extra), ["file"]).where("record_no > header_no")
+    return _with_fields(records, ~F.col("raw_text").rlike(_CLOSED_RECORD), feed, extra)
+
+
+def cut_records(texts: DataFrame, feed: Feed, extra: Sequence[str] = ()) -> DataFrame:
+    """``read_records`` for whole files that are already read, or arrive as a stream, in the column ``value``."""
+    cut = _once(F.regexp_extract_all(without_byte_order_mark(F.col("value")), F.lit(_RECORD), 0), "records")
+    # Only a file's last record can have an open quote, since it takes all that follows.
+    files = texts.select(file_key(), cut).withColumns(
         {
-            "_file": F.regexp_replace("_metadata.file_path", "^[^/]*/+", ""),
-            "_position": F.col("_metadata.file_block_start") + row_in_task,
+            "header": F.get("records", 0),
+            "last": F.size("records") - 1,
+            "ends_open": ~F.try_element_at("records", F.lit(-1)).rlike(_CLOSED_RECORD),
         }
     )
-    seq = F.shiftleft("_place", _POSITION_BITS) + F.col("_position")
-    return lookup(located, files, ["_file"]).withColumn("seq", seq).drop("_file", "_place", "_position")
+    records = _with_layout(files, feed, extra).select("*", F.posexplode("records").alias("number", "raw_text"))
+    is_open = F.col("ends_open") & (F.col("number") == F.col("last"))
+    numbered = records.drop("records").where((F.col("number") > 0) | is_open)
+    numbered = numbered.withColumn("record_no", F.greatest("number", F.lit(1)).cast("long"))
+    return _with_fields(numbered, is_open, feed, extra)
+
+
+def as_raw_rows(records: DataFrame, feed: Feed, extra: Sequence[str] = ()) -> DataFrame:
+    """Records as rows of the feed's raw schema. A damaged one raises an error when any column is read."""
+    problem = F.format_string("record %s of %s is damaged: %s", "record_no", "file", "damage")
+    sound = records.where(F.when(F.col("damage").isNotNull(), F.raise_error(problem)).otherwise(True))
+
+    def column(name: str) -> Column:
+        return F.col(name) if name in records.columns and name == "seq" else F.col("fields")[name]
+
+    declared = (column(field.name).cast(field.dataType).alias(field.name) for field in feed.raw_schema)
+    return sound.select(*declared, *(column(name).alias(name) for name in extra))
+
+
+def file_key() -> Column:
+    """The path of a row's file, spelt as in ``list_files``."""
+    return F.regexp_replace("_metadata.file_path", "^[^/]*/+", "").alias("file")
+
+
+def list_files(rows: DataFrame) -> DataFrame:
+    """``file, folder, file_name, place`` for the files behind a scan, empty ones included.
+
+    Places follow the folders, by value where their names are numbers, and then the file names by code point.
+    """
+
+    def parts(uri: str) -> list[str]:
+        return [unquote(part) for part in uri.split("/")]
+
+    def order(uri: str) -> tuple:
+        *folders, name = parts(uri)
+        return [(0, int(part)) if re.fullmatch("-?[0-9]+", part) else (1, part) for part in folders], name
+
+    uris = sorted(rows.inputFiles(), key=order)
+    columns = {
+        "file": [uri.partition("/")[2].lstrip("/") for uri in uris],
+        "folder": [parts(uri)[-2] for uri in uris],
+        "file_name": [parts(uri)[-1] for uri in uris],
+    }
+    texts = {name: pa.array(values, pa.string()) for name, values in columns.items()}
+    return small_table(rows.sparkSession, **texts, place=pa.array(range(len(uris)), pa.int64()))
+
+
+def in_arrival_order(records: DataFrame, files: DataFrame) -> DataFrame:
+    """Keep the records of the listed ``files``, with the list's other columns and a ``seq``."""
+    seq = F.shiftleft("place", _POSITION_BITS) + F.col("record_no")
+    return lookup(records, files, ["file"], "inner").withColumn("seq", seq).drop("place")
+
+
+def _with_layout(files: DataFrame, feed: Feed, extra: Sequence[str]) -> DataFrame:
+    """Add each file's ``width`` and the ``places`` of the wanted columns in its ``header``."""
+    named = files.select("*", _once(_values(F.col("header")), "names"))
+    places = F.array(*(F.array_position("names", name).cast("int") - 1 for name in (*feed.columns, *extra)))
+    return named.select("*", F.inline(F.array(F.struct(F.size("names").alias("width"), places.alias("places")))))
+
+
+def _with_fields(records: DataFrame, is_open: Column, feed: Feed, extra: Sequence[str]) -> DataFrame:
+    split = records.select("*", _once(_fields(F.col("raw_text")), "split"))
+    damage = (
+        F.when(is_open, UNCLOSED_QUOTE)
+        .when(F.coalesce(F.array_min(F.slice("places", 1, len(feed.columns))) < 0, F.lit(True)), MISSING_COLUMN)
+        .when(F.size("split") > F.col("width"), TOO_MANY_FIELDS)
+    )
+    picked = F.transform("places", lambda place: _unquoted(F.get("split", place)))
+    valued = split.select("file", "record_no", damage.alias("damage"), "raw_text", _once(picked, "values"))
+    fields = (F.nullif(F.get("values", at), F.lit("")).alias(name) for at, name in enumerate((*feed.columns, *extra)))
+    return valued.withColumn("fields", F.struct(*fields)).drop("values")
+
+
+def _once(value: Column, name: str) -> Column:
+    """Through a plain projection, every later filter would get its own copy of the expression."""
+    return F.explode(F.array(value)).alias(name)
+
+
+def _values(record: Column) -> Column:
+    return F.transform(_fields(record), _unquoted)
+
+
+def _fields(record: Column) -> Column:
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"))
+    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
+
+
+def _unquoted(field: Column) -> Column:
+    parts = r'(?s)\A"((?:[^"]++|"")*+)"?(.*+)'
+    inner = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
+    return (
+        F.when(~field.startswith('"'), field)
+        .when(F.locate('"', field, 2) == F.length(field), F.substr(field, F.lit(2), F.length(field) - 2))
+        .otherwise(F.concat(inner, F.regexp_extract(field, parts, 2)))
+    )

@@ -49,6 +49,15 @@ class Files:
             self._system.delete(draft, False)
             raise FileExistsError(path)
 
+    def publish_folder(self, draft: str, path: str) -> None:
+        """Make a finished folder appear under a new name, or raise ``FileExistsError`` if that is taken."""
+        if self.exists(path) or not self._system.rename(self._path(draft), self._path(path)):
+            raise FileExistsError(path)
+
+    def qualified(self, path: str) -> str:
+        """The path as a URI with its scheme, which means the same in every process."""
+        return self._system.makeQualified(self._path(path)).toUri().toString()
+
     def remove(self, path: str) -> None:
         """Delete a file or folder. Only for what the same run has made."""
         self._system.delete(self._path(path), True)

@@ -35,10 +35,10 @@ def stage(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
+def staged(rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
     """Like ``stage``, for readers that all finish inside the block; the files are then removed."""
     folder = new_folder(rows.sparkSession, "stage")
     try:
-        yield write_table(rows, folder)
+        yield write_table(rows, folder, partition_by)
     finally:
         Files(rows.sparkSession, folder).remove(folder)

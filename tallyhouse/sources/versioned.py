@@ -1,63 +1,70 @@
-"""Parquet tables that change wholly or not at all, at a cost that follows the change.
+"""Parquet tables that change wholly or not at all, by swapping the partitions that a write touches.
 
-Spark's own Parquet tables have no ``MERGE``, and overwriting one is neither atomic nor safe
-while it is being read. So every write here goes to a new folder, and one small commit file then
-lists the folders that make up the table::
+Overwriting a Parquet table is neither atomic nor safe while it is being read. So every write goes to a new folder,
+and one small commit file then says which folders hold each period's rows::
 
-    fct_order/data/<folder>/...                a base
-    fct_order/data/<folder>/effect=adds/...    a later write's rows, by what they do
-    fct_order/commits/00000007                 {"label": ..., "base": ..., "changes": [...]}
+    fct_order/data/<write>/period=2947/...     rows, by period of the table's date column
+    fct_order/changes/<write>/...              the changed rows of one write, as its caller gave them
+    fct_order/commits/00000007                 {"parts": {"2947": ["data/<write>/period=2947"], ...}, ...}
 
-A write that dies leaves a folder that no commit names. Nothing is ever deleted, so every earlier
-state can still be read.
+A read is a plain scan of those folders. A write that dies leaves a folder that no commit names.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
-from itertools import islice
-from typing import Any
+from datetime import date
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
+from tallyhouse.functions.dates import SECONDS_PER_DAY
 from tallyhouse.operators.validation import casts, conform
 from tallyhouse.session import no_rows
 from tallyhouse.sources.files import Files
+from tallyhouse.sources.parquet import write_table
 
-# What a written row does. Readers join only against the keys that are replaced or deleted, so a
-# writer that knows a key to be new should say so. A row may also be kept for the record alone.
+# What a written row does. A period is rewritten only if it loses a row, so a writer that knows a key to be new should
+# say so. A row may also be kept for the record alone.
 EFFECT = "effect"
 ADDS, REPLACES, DELETES, NOTHING = "adds", "replaces", "deletes", "nothing"
-# How many commits back a retried step can find its own.
-_RECENT = 50
+PERIOD_DAYS = 7
+_UNDATED = "undated"
+
+
+class Batch(NamedTuple):
+    """Names a write, so that repeating it does nothing. A writer's numbers ascend."""
+
+    writer: str
+    number: int
 
 
 @dataclass(frozen=True)
 class Commit:
-    """One state of a table. ``written`` is the folder that this commit added, if any."""
+    """One state of a table. ``batches`` has each writer's last number and the version that it made."""
 
     version: int
-    label: str
-    base: str | None = None
-    changes: Sequence[str] = ()
-    written: str | None = None
+    period_days: int
+    parts: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    batches: Mapping[str, Sequence[int]] = field(default_factory=dict)
+    changes: str | None = None
     notes: Mapping[str, Any] = field(default_factory=dict)
 
 
 class VersionedTable:
     """A table with a declared schema, whose later rows replace earlier ones of the same ``key``.
 
-    Without a key, rows are appended. ``partitions`` names expressions by which the base and
-    appended rows are divided.
+    Without a key, rows are appended. With ``dated_by``, a date or time column, rows are divided into periods of
+    ``period_days`` UTC days. A table keeps the period length that it was first written with.
     """
 
-    # After this many writes the table is rewritten as one base, which keeps reads quick.
-    max_changes = 16
+    # A period that has been added to this often is written anew as one folder.
+    max_folders = 16
 
     def __init__(
         self,
@@ -65,12 +72,17 @@ class VersionedTable:
         root: str,
         schema: StructType,
         key: Sequence[str] = (),
-        partitions: Mapping[str, Column] | None = None,
+        dated_by: str | None = None,
+        period_days: int = PERIOD_DAYS,
     ):
-        self.spark, self.root, self.schema, self.key = spark, root, schema, list(key)
-        self._partitions = dict(partitions or {})
+        self.spark, self.root, self.schema, self.key, self.dated_by = spark, root, schema, list(key), dated_by
         self._files = Files(spark, root)
-        self._commits = {-1: Commit(-1, "")}
+        self._commits = {-1: Commit(-1, period_days)}
+        self._own_writes: set[str] = set()
+
+    def create(self) -> None:
+        """Make the table's folder, if it is absent."""
+        self._files.make_folder(f"{self.root}/commits")
 
     def latest(self) -> Commit:
         """The current state; that of an empty table if nothing was committed."""
@@ -81,120 +93,173 @@ class VersionedTable:
                 version, stride = version + stride, stride * 2
             else:
                 stride //= 2
-        return self._at(version)
+        return self.at(version)
+
+    def at(self, version: int) -> Commit:
+        """An earlier state; -1 is the empty table."""
+        if version not in self._commits:
+            commit = Commit(**json.loads(self._files.read_text(self._commit_path(version))))
+            self._commits = {**self._commits, version: commit}
+        return self._commits[version]
 
     def history(self) -> Iterator[Commit]:
         """All commits, latest first."""
-        return map(self._at, range(self.latest().version, -1, -1))
+        return map(self.at, range(self.latest().version, -1, -1))
 
-    def find(self, label: str) -> Commit | None:
-        """The recent commit with this label, which tells a retried step that its write went through."""
-        return next((commit for commit in islice(self.history(), _RECENT) if commit.label == label), None)
+    def find(self, batch: Batch) -> Commit | None:
+        """The commit of this batch, however long ago, which tells a retried step that its write went through."""
+        last = self.latest().batches.get(batch.writer)
+        while last and last[0] > batch.number:
+            last = self.at(last[1] - 1).batches.get(batch.writer)
+        return self.at(last[1]) if last and last[0] == batch.number else None
 
     def is_blank(self) -> bool:
-        """Whether no rows were ever written."""
-        return self.latest().written is None
-
-    def read(self, commit: Commit | None = None, where: Column | None = None) -> DataFrame:
-        """The rows as of ``commit``, by default the latest. ``where`` may name partitions to skip folders."""
-        commit = commit or self.latest()
-        rows = self._read_base(commit).withColumn("_version", F.lit(-1))
-        if (live := self._read_changes(commit, ADDS, REPLACES)) is not None:
-            rows = rows.unionByName(live.withColumns(self._partitions))
-        if (superseding := self._read_changes(commit, REPLACES, DELETES)) is not None:
-            rows = self._drop_superseded(rows, superseding)
-        return (rows if where is None else rows.where(where)).select(*self.schema.names)
-
-    def read_before(self, label: str) -> DataFrame:
-        """The rows that the write with this label changed or will change, for a repeatable step."""
-        commit = self.find(label)
-        return self.read(commit and self._at(commit.version - 1))
+        """Whether nothing was ever written."""
+        return self.latest().version < 0
+
+    def periods_of(self, rows: DataFrame, column: str, reach_seconds: int = 0) -> set[str]:
+        """The periods that lie within ``reach_seconds`` of a date or time in ``column``; the calendar bounds them."""
+        if not self.dated_by:
+            return {_UNDATED}
+        reached = rows.select(self._period(rows, column, -reach_seconds), self._period(rows, column, reach_seconds))
+        spans = reached.distinct().collect()
+        dated = {str(period) for first, last in spans if first is not None for period in range(first, last + 1)}
+        return dated | {_UNDATED for first, _ in spans if first is None}
+
+    def read(self, commit: Commit | None = None, periods: Collection[str] | None = None) -> DataFrame:
+        """The rows as of ``commit``, by default the latest. Given ``periods``, no other folder is opened."""
+        parts = (commit or self.latest()).parts
+        wanted = (period for period in parts if periods is None or period in periods)
+        return self._scan([folder for period in wanted for folder in parts[period]])
+
+    def before(self, batch: Batch) -> Commit:
+        """The state that this batch changed or will change, for a repeatable step."""
+        commit = self.find(batch)
+        return self.at(commit.version - 1) if commit else self.latest()
 
     def written_by(self, commit: Commit, extra: str = "") -> DataFrame:
-        """The rows that one commit wrote, with the ``extra`` columns given as DDL."""
-        return self._read_folders([commit.written], extra)
-
-    def replace(self, rows: DataFrame | None, label: str) -> Commit:
-        """Commit ``rows``, or no rows, as the whole table."""
-        previous, folder = self.latest(), None
-        if rows is not None:
-            folder = uuid.uuid4().hex
-            self._write_partitioned(conform(rows, self.schema, self.root), self._data_path(folder))
-        return self._commit(Commit(previous.version + 1, label, folder, (), folder))
-
-    def write(self, rows: DataFrame, label: str, notes: Mapping[str, Any] | None = None) -> Commit:
-        """Commit changed rows, unless ``label`` is committed already.
-
-        Without an ``effect`` column, each row replaces its key. At most one row per key may have an
-        effect. Columns beyond the schema are stored too, for ``written_by``.
+        """The rows that were given to one write, with the ``extra`` columns as DDL."""
+        return self._scan([commit.changes], extra)
+
+    def replace(self, rows: DataFrame) -> Commit:
+        """Commit ``rows`` as the whole table."""
+        previous = self.latest()
+        return self._swap(previous, previous.parts, conform(rows, self.schema, self.root))
+
+    def replace_days(self, days: Collection[date], rows: DataFrame, batch: Batch) -> Commit:
+        """In a table dated by a date, commit ``rows`` in place of those of ``days``, unless ``batch`` is committed."""
+        if done := self.find(batch):
+            return done
+        previous, epoch = self.latest(), date(1970, 1, 1)
+        periods = {str((day - epoch).days // previous.period_days) for day in days}
+        others = self.read(previous, periods).where(~F.col(self.dated_by).isin(list(days)))
+        return self._swap(previous, periods, others.unionByName(conform(rows, self.schema, self.root)), batch)
+
+    def write(self, rows: DataFrame, batch: Batch | None = None, notes: Mapping[str, Any] | None = None) -> Commit:
+        """Commit changed rows, unless ``batch`` is committed already.
+
+        Without an ``effect`` column, each row replaces its key. At most one row per key may have an effect. Columns
+        beyond the schema are kept for ``written_by``. A column ``previous_<dated_by>`` says where the replaced rows
+        are, which saves looking for them.
         """
-        if done := self.find(label):
+        if batch and (done := self.find(batch)):
             return done
-        previous, folder, present = self.latest(), uuid.uuid4().hex, rows.columns
-        path = self._data_path(folder)
-        typed = rows.selectExpr(
-            *casts(self.schema),
-            *(f"`{name}`" for name in present if name not in self.schema.names),
-            f"{previous.version + 1} AS _version",
-        )
-        if not self.key:
-            self._write_partitioned(typed, f"{path}/{EFFECT}={ADDS}")
-        elif EFFECT in present:
-            typed.write.partitionBy(EFFECT).parquet(path)
+        previous, extra = self.latest(), (f"`{name}`" for name in rows.columns if name not in self.schema.names)
+        typed = rows.selectExpr(*casts(self.schema), *extra)
+        if self.key:
+            folder = f"changes/{self._new_write()}"
+            typed = typed if EFFECT in typed.columns else typed.withColumn(EFFECT, F.lit(REPLACES))
+            changes = write_table(typed, f"{self.root}/{folder}")
+            leaving = changes.where(F.col(EFFECT).isin(REPLACES, DELETES))
+            arriving = changes.where(F.col(EFFECT).isin(ADDS, REPLACES)).select(*self.schema.names)
+            periods = self._periods_holding(previous, leaving)
+            staying = self.read(previous, periods).join(leaving.select(*self.key), self.key, "left_anti")
+            commit = self._swap(previous, periods, arriving.unionByName(staying), batch, folder, notes)
         else:
-            typed.write.parquet(f"{path}/{EFFECT}={REPLACES}")
-        changes = [*previous.changes, *(f"{folder}/{name}" for name in self._files.names(path))]
-        commit = self._commit(Commit(previous.version + 1, label, previous.base, changes, folder, notes or {}))
-        if len({change.partition("/")[0] for change in changes}) >= self.max_changes:
-            self.compact()
+            commit = self._swap(previous, (), typed, batch, None, notes, is_append=True)
+        if crowded := [period for period, folders in commit.parts.items() if len(folders) >= self.max_folders]:
+            self._swap(commit, crowded, self.read(commit, crowded))
         return commit
 
-    def compact(self) -> str:
-        """Fold all changes into the base, and return that folder: a plain Parquet table."""
-        commit = self.latest()
-        if commit.changes:
-            commit = self.replace(self.read(commit), f"compaction of {commit.version}")
-        folder = self._data_path(commit.base or "none")
-        self._files.make_folder(folder)
-        return folder
-
-    def _read_base(self, commit: Commit) -> DataFrame:
-        if commit.base and not self._partitions:
-            return self.spark.read.schema(self.schema).parquet(self._data_path(commit.base))
-        empty = no_rows(self.spark, self.schema).withColumns(self._partitions)
-        if not commit.base:
-            return empty
-        return self.spark.read.schema(empty.schema).parquet(self._data_path(commit.base))
-
-    def _read_changes(self, commit: Commit, *effects: str) -> DataFrame | None:
-        folders = [change for change in commit.changes if change.endswith(effects)]
-        return self._read_folders(folders, "_version int") if folders else None
-
-    def _read_folders(self, folders: Sequence[str], extra: str) -> DataFrame:
-        declared = ", ".join(filter(None, [self.schema.toDDL(), extra]))
-        return self.spark.read.schema(declared).parquet(*map(self._data_path, folders), recursiveFileLookup=True)
-
-    def _write_partitioned(self, rows: DataFrame, path: str) -> None:
-        rows.withColumns(self._partitions).write.partitionBy(*self._partitions).parquet(path)
+    def as_one_folder(self) -> str:
+        """A folder with just the present rows, for readers that know only Parquet. It is written if there is none."""
+        live = {folder for folders in self.latest().parts.values() for folder in folders}
+        write = next(iter(live), "data/none/").rpartition("/")[0]
+        if live != {f"{write}/{name}" for name in self._files.names(f"{self.root}/{write}")}:
+            self.replace(self.read())
+            return self.as_one_folder()
+        self._files.make_folder(f"{self.root}/{write}")
+        return f"{self.root}/{write}"
+
+    def superseded(self) -> list[str]:
+        """The folders that the present state doesn't need. Deleting them gives up earlier states and ``written_by``."""
+        live = {folder for folders in self.latest().parts.values() for folder in folders}
+        writes = (f"data/{write}" for write in self._files.names(f"{self.root}/data"))
+        parts = (f"{write}/{name}" for write in writes for name in self._files.names(f"{self.root}/{write}"))
+        changes = (f"changes/{write}" for write in self._files.names(f"{self.root}/changes"))
+        return [f"{self.root}/{folder}" for folder in (*parts, *changes) if folder not in live]
+
+    def expire(self) -> list[str]:
+        """Delete the superseded folders that this object wrote. Return those of other runs, for a retention rule."""
+        for folder in self.superseded():
+            if folder.removeprefix(self.root).split("/")[2] in self._own_writes:
+                self._files.remove(folder)
+        return self.superseded()
+
+    def _periods_holding(self, commit: Commit, leaving: DataFrame) -> set[str]:
+        if not self.dated_by or self.dated_by in self.key:
+            return self.periods_of(leaving, self.dated_by)
+        if (column := f"previous_{self.dated_by}") in leaving.columns:
+            return self.periods_of(leaving, column)
+        return self.periods_of(self.read(commit).join(leaving.select(*self.key), self.key, "left_semi"), self.dated_by)
+
+    def _swap(
+        self,
+        previous: Commit,
+        dropped: Collection[str],
+        rows: DataFrame,
+        batch: Batch | None = None,
+        changes: str | None = None,
+        notes: Mapping[str, Any] | None = None,
+        is_append: bool = False,
+    ) -> Commit:
+        """Commit the state without the ``dropped`` periods and with ``rows`` added to theirs."""
+        version, batches = previous.version + 1, dict(previous.batches)
+        if batch:
+            if batch.number < batches.get(batch.writer, [batch.number])[0]:
+                raise ValueError(f"{self.root} has a later batch than {batch}")
+            batches[batch.writer] = [batch.number, version]
+        folder = f"data/{self._new_write()}"
+        if self.dated_by:
+            period = F.coalesce(self._period(rows, self.dated_by).cast("string"), F.lit(_UNDATED))
+            divided = rows.withColumn("period", period).hint("rebalance", "period")
+            divided.write.partitionBy("period").parquet(f"{self.root}/{folder}")
+        else:
+            rows.write.parquet(f"{self.root}/{folder}/period={_UNDATED}")
+        parts = {period: list(folders) for period, folders in previous.parts.items() if period not in dropped}
+        for name in self._files.names(f"{self.root}/{folder}"):
+            parts.setdefault(name.removeprefix("period="), []).append(f"{folder}/{name}")
+        commit = Commit(version, previous.period_days, parts, batches, folder if is_append else changes, notes or {})
+        # Of two writers that started from the same state, the second fails here.
+        self._files.publish_text(self._commit_path(version), json.dumps(asdict(commit)))
+        return commit
 
-    def _drop_superseded(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        later = changes.selectExpr(*(f"`{name}` AS `_later{name}`" for name in [*self.key, "_version"]))
-        same_key = (f"`{name}` = `_later{name}`" for name in self.key)
-        return rows.join(later, F.expr(" AND ".join([*same_key, "_version < _later_version"])), "left_anti")
+    def _period(self, rows: DataFrame, column: str, shift_seconds: int = 0) -> Column:
+        is_date = isinstance(rows.schema[column].dataType, DateType)
+        seconds = F.unix_date(column).cast("long") * SECONDS_PER_DAY if is_date else F.unix_seconds(column)
+        return F.floor((seconds + shift_seconds) / (self.latest().period_days * SECONDS_PER_DAY))
 
-    def _at(self, version: int) -> Commit:
-        if version not in self._commits:
-            commit = Commit(**json.loads(self._files.read_text(self._commit_path(version))))
-            self._commits = {**self._commits, version: commit}
-        return self._commits[version]
+    def _scan(self, folders: Sequence[str], extra: str = "") -> DataFrame:
+        if not folders:
+            return no_rows(self.spark, self.schema)
+        declared = ", ".join(filter(None, [self.schema.toDDL(), extra]))
+        paths = (f"{self.root}/{folder}" for folder in folders)
+        return self.spark.read.schema(declared).parquet(*paths, recursiveFileLookup=True)
 
-    def _commit(self, commit: Commit) -> Commit:
-        # Of two writers that started from the same state, the second fails here.
-        self._files.publish_text(self._commit_path(commit.version), json.dumps(asdict(commit)))
-        return commit
+    def _new_write(self) -> str:
+        name = uuid.uuid4().hex
+        self._own_writes.add(name)
+        return name
 
     def _commit_path(self, version: int) -> str:
         return f"{self.root}/commits/{version:08d}"
-
-    def _data_path(self, folder: str) -> str:
-        return f"{self.root}/data/{folder}"

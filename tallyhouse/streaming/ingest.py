@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +15,12 @@ from tallyhouse.plans.customers import summarise_customers
 from tallyhouse.plans.load import take_over
 from tallyhouse.session import output_folder
 from tallyhouse.sources.parquet import staged
+from tallyhouse.sources.versioned import Batch
 from tallyhouse.streaming.runner import Landing, process_available, replay
-from tallyhouse.warehouse.daily import Load, apply_load
+from tallyhouse.warehouse.daily import apply_load, prepared
 from tallyhouse.warehouse.schema import ALL_TABLES
 from tallyhouse.warehouse.store import Warehouse
+from tallyhouse.warehouse.withdraw import still_valid
 
 
 def ingest_available(landing: Landing, out_dir: str, warehouse: Warehouse) -> None:
@@ -30,11 +33,14 @@ def ingest_available(landing: Landing, out_dir: str, warehouse: Warehouse) -> No
         raise ValueError("a limit on files would cut through a date's batch")
     stream = union_all(landing.stream(feed).withColumn("feed", F.lit(feed.name)) for feed in FEEDS)
 
-    def handle(batch: DataFrame, label: str) -> None:
-        with staged(batch) as rows:
-            raw = {feed: rows.where(F.col("feed") == feed.name).select(*feed.raw_schema.names) for feed in FEEDS}
-            if dates := batch_dates_of(rows):
-                apply_load(warehouse, Load(label, dates, raw), check_quality=False)
+    def handle(arrived: DataFrame, batch: Batch) -> None:
+        with staged(arrived, ["feed"]) as rows:
+            raw = {feed: rows.where(F.col("feed") == feed.name) for feed in FEEDS}
+            dates = batch_dates_of(rows)
+            with prepared(still_valid(warehouse, raw)) as load_of:
+                for day in dates:
+                    number = batch.number * date.max.toordinal() + day.toordinal()
+                    apply_load(warehouse, load_of(Batch(batch.writer, number), day))
 
     with warehouse.exclusive_run():
         process_available(stream, out_dir, handle)

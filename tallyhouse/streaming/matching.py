@@ -6,7 +6,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallyhouse.cleaning import tag_events
 from tallyhouse.dataset import Dataset
@@ -17,8 +16,8 @@ from tallyhouse.operators.ordered import scan_in_order, smallest
 from tallyhouse.operators.validation import accepted_rows
 from tallyhouse.session import concurrently
 from tallyhouse.sources.parquet import staged
-from tallyhouse.sources.versioned import VersionedTable
-from tallyhouse.streaming.runner import Landing, process_available, replay, stored_for
+from tallyhouse.sources.versioned import Batch
+from tallyhouse.streaming.runner import Landing, daily_state, process_available, replay, stored_for
 
 CONFIRMATION_SECONDS = 3600
 _PURCHASE = ["event_id", "order_id", "event_ts"]
@@ -30,10 +29,10 @@ _MATCHES = "event_id string, order_id bigint, event_ts timestamp, confirmed bool
 def follow_matches(landing: Landing, out_dir: str, within_seconds: int = CONFIRMATION_SECONDS) -> DataFrame:
     """Keep every purchase event with the first paid order row that confirms it, if there is one.
 
-    A micro-batch matches anew all purchases of the orders that it names on either side.
+    A micro-batch matches anew the purchases of the orders that it names, on the days within its reach.
     """
-    payments = VersionedTable(landing.spark, f"{out_dir}/payments", StructType.fromDDL(_PAYMENTS))
-    matches = VersionedTable(landing.spark, f"{out_dir}/purchase_matches", StructType.fromDDL(_MATCHES), _PURCHASE)
+    payments = daily_state(landing.spark, f"{out_dir}/payments", _PAYMENTS, "created_at")
+    matches = daily_state(landing.spark, f"{out_dir}/purchase_matches", _MATCHES, "event_ts", _PURCHASE)
     events = accepted_rows(tag_events(landing.stream(EVENTS)))
     orders = ORDERS.parse(landing.stream(ORDERS), *_PAYMENT, "status")
     both = union_all(
@@ -43,19 +42,22 @@ def follow_matches(landing: Landing, out_dir: str, within_seconds: int = CONFIRM
         ]
     )
 
-    def handle(batch: DataFrame, label: str) -> None:
+    def handle(sent: DataFrame, batch: Batch) -> None:
         is_purchase = F.col("event_id").isNotNull()
-        with staged(batch.distinct()) as arrived:
+        with staged(sent.distinct()) as arrived:
             paid = arrived.where(~is_purchase).select(*_PAYMENT)
-            all_paid = stored_for(payments, arrived, ["order_id"], label).unionByName(paid)
-            earlier = stored_for(matches, arrived, ["order_id"], label).select(*_PURCHASE)
+            times = arrived.select(F.coalesce("event_ts", "created_at").alias("time"))
+            near = matches.periods_of(times, "time", within_seconds)
+            earlier = stored_for(matches, arrived, ["order_id"], batch, near).select(*_PURCHASE)
             purchases = earlier.unionByName(arrived.where(is_purchase).select(*_PURCHASE))
+            confirming = payments.periods_of(purchases, "event_ts", within_seconds)
+            all_paid = stored_for(payments, arrived, ["order_id"], batch, confirming).unionByName(paid)
 
             def match() -> None:
                 with staged(_timeline(purchases, all_paid, within_seconds)) as marks:
-                    matches.write(_confirm(marks), label)
+                    matches.write(_confirm(marks), batch)
 
-            concurrently(landing.spark, match, partial(payments.write, paid, label))
+            concurrently(landing.spark, match, partial(payments.write, paid, batch))
 
     process_available(both, out_dir, handle)
     return matches.read()

@@ -1,28 +1,32 @@
 """What all streaming jobs share: file streams, restartable runs and exactly-once table writes.
 
 Rows may be any number of days late, so there are no watermarks. State that grows with the data
-lives in the target tables, where each micro-batch touches only the keys that it names. A write is
-labelled with its micro-batch, so a batch that is replayed after a crash changes nothing twice.
+lives in the target tables, divided by day, and a micro-batch rewrites only the days that it changes.
+A write names its stream and micro-batch, so a batch that is replayed after a crash changes nothing twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import json
+import uuid
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.dataset import Dataset
-from tallyhouse.feeds import Feed
+from tallyhouse.feeds import DELIVERY_SCHEMA, Feed
 from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.operators.validation import rejected_rows
 from tallyhouse.session import concurrently, output_folder
-from tallyhouse.sources.csv_feeds import READ_OPTIONS, write_csv
+from tallyhouse.sources.csv_feeds import as_raw_rows, cut_records, write_csv
 from tallyhouse.sources.files import Files
-from tallyhouse.sources.versioned import ADDS, EFFECT, REPLACES, VersionedTable
+from tallyhouse.sources.parquet import staged
+from tallyhouse.sources.versioned import ADDS, EFFECT, REPLACES, Batch, VersionedTable
 from tallyhouse.warehouse.store import quarantine_table
 
 Result = TypeVar("Result")
@@ -32,8 +36,8 @@ Result = TypeVar("Result")
 class Landing:
     """Where feed files arrive: one folder per feed under ``root``, as Parquet or headed CSV.
 
-    Files carry the delivery columns. ``files_per_batch`` limits a micro-batch, for the jobs whose
-    result doesn't depend on how the stream is cut.
+    Files carry the delivery columns, and a damaged CSV record stops the stream. ``files_per_batch`` limits a
+    micro-batch, for the jobs whose result doesn't depend on how the stream is cut.
     """
 
     spark: SparkSession
@@ -45,32 +49,42 @@ class Landing:
         """The feed's rows as a stream with its declared text schema."""
         folder = f"{self.root}/{feed.name}"
         Files(self.spark, folder).make_folder(folder)
-        options = dict(READ_OPTIONS) if self.file_format == "csv" else {}
+        reader = self.spark.readStream.option("recursiveFileLookup", True)
         if self.files_per_batch:
-            options["maxFilesPerTrigger"] = str(self.files_per_batch)
-        return self.spark.readStream.load(folder, self.file_format, feed.raw_schema, **options)
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        if self.file_format == "csv":
+            return as_raw_rows(cut_records(reader.text(folder, wholetext=True), feed, DELIVERY_SCHEMA.names), feed)
+        return reader.load(folder, self.file_format, feed.raw_schema)
 
-    def deliver(self, feed: Feed, raw: DataFrame) -> None:
-        """Add rows to the feed's folder as new files."""
+    def deliver(self, feed: Feed, raw: DataFrame, name: str | None = None) -> None:
+        """Add rows to the feed's folder as new files, all at once, unless a delivery of that name is there."""
         rows, folder = raw.select(*feed.raw_schema.names), f"{self.root}/{feed.name}"
+        files, draft = Files(self.spark, folder), f"{self.root}/_drafts/{uuid.uuid4().hex}"
+        if files.exists(path := f"{folder}/{name or uuid.uuid4().hex}"):
+            return
         if self.file_format == "csv":
-            write_csv(rows, folder, append=True)
+            write_csv(rows, draft)
         else:
-            rows.write.save(folder, self.file_format, "append")
+            rows.write.save(draft, self.file_format)
+        files.make_folder(folder)
+        files.publish_folder(draft, path)
 
 
 def process_available(
-    stream: DataFrame, out_dir: str, handle: Callable[[DataFrame, str], None], output_mode: str = "append"
+    stream: DataFrame, out_dir: str, handle: Callable[[DataFrame, Batch], None], output_mode: str = "append"
 ) -> None:
-    """Hand each new micro-batch and its label to ``handle``, then stop. The next call resumes."""
-    query = (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(lambda batch, number: handle(batch, f"micro-batch {number}"))
-        .option("checkpointLocation", f"{out_dir}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    """Hand each new micro-batch and its name to ``handle``, then stop. The next call resumes.
+
+    The name holds the id that Spark keeps in the checkpoint, so a new checkpoint's batches are never taken for done.
+    """
+    checkpoint = f"{out_dir}/checkpoint"
+    files = Files(stream.sparkSession, checkpoint)
+
+    def named(rows: DataFrame, number: int) -> None:
+        handle(rows, Batch(f"stream {json.loads(files.read_text(f'{checkpoint}/metadata'))['id']}", number))
+
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(named).option("checkpointLocation", checkpoint)
+    writer.trigger(availableNow=True).start().awaitTermination()
 
 
 def replay(
@@ -80,31 +94,46 @@ def replay(
     follow: Callable[[Landing, str], Result],
     file_format: str = "parquet",
 ) -> Result:
-    """Stream stored feeds through a job, stopping it half way and resuming from its checkpoint."""
+    """Stream stored feeds through a job, stopping it half way and resuming from its checkpoint.
+
+    Each half lands once, so a second call with the same ``out_dir`` only finishes what the first left undone.
+    """
     out = output_folder(data.spark, out_dir)
     landing = Landing(data.spark, f"{out}/landing", file_format)
     dates = data.batch_dates(feeds)
     is_early = F.col("batch_date") <= dates[(len(dates) - 1) // 2] if dates else F.lit(True)
-    for part in (is_early, ~is_early):
-        concurrently(data.spark, *(partial(landing.deliver, f, data.feed(f).where(part)) for f in feeds))
+    for name, part in (("early", is_early), ("late", ~is_early)):
+        concurrently(data.spark, *(partial(landing.deliver, f, data.feed(f).where(part), name) for f in feeds))
         result = follow(landing, out)
     return result
 
 
-def stored_for(table: VersionedTable, batch: DataFrame, on: Sequence[str], label: str) -> DataFrame:
-    """The rows whose ``on`` columns occur in the batch, as they stood before it was applied."""
-    return lookup(table.read_before(label), batch.select(*on).distinct(), on, "left_semi")
+def daily_state(spark: SparkSession, root: str, ddl: str, dated_by: str, key: Sequence[str] = ()) -> VersionedTable:
+    """A table of stream state, divided by the day of ``dated_by``."""
+    return VersionedTable(spark, root, StructType.fromDDL(ddl), key, dated_by, period_days=1)
+
+
+def stored_for(
+    table: VersionedTable, rows: DataFrame, on: Sequence[str], batch: Batch, periods: Collection[str] | None = None
+) -> DataFrame:
+    """The stored rows whose ``on`` columns occur in ``rows``, as they stood before the batch was applied.
+
+    Only the given ``periods`` are read, or those of ``rows`` if the table's date is among the columns.
+    """
+    if periods is None and table.dated_by in on:
+        periods = table.periods_of(rows, table.dated_by)
+    return lookup(table.read(table.before(batch), periods), rows.select(*on).distinct(), on, "left_semi")
 
 
 def fold_into(
-    table: VersionedTable, batch: DataFrame, label: str, summed: Sequence[str] = (), rank: Column | None = None
+    table: VersionedTable, sent: DataFrame, batch: Batch, summed: Sequence[str] = (), rank: Column | None = None
 ) -> None:
-    """Merge the batch's rows and the stored row of each key into one, and commit it.
+    """Merge the sent rows and the stored row of each key into one, and commit it.
 
     The ``summed`` columns add up. All others come from the row with the greatest ``rank``.
     """
-    rows = batch.select(*table.schema.names)
-    both = [stored_for(table, rows, table.key, label).withColumn("_stored", F.lit(True)), rows]
+    rows = sent.select(*table.schema.names)
+    both = [stored_for(table, rows, table.key, batch).withColumn("_stored", F.lit(True)), rows]
     taken = [name for name in table.schema.names if name not in {*table.key, *summed}]
     winner = F.max(F.struct(rank.alias("_rank"), *taken)) if taken else None
     merged = (
@@ -112,11 +141,12 @@ def fold_into(
         .groupBy(*table.key)
         .agg(
             effect_of(F.bool_or("_stored")),
+            F.max(F.when(F.col("_stored"), F.col(table.dated_by))).alias(f"previous_{table.dated_by}"),
             *(F.sum(name).alias(name) for name in summed),
             *(winner[name].alias(name) for name in taken),
         )
     )
-    table.write(merged, label)
+    table.write(merged, batch)
 
 
 def effect_of(was_stored: Column) -> Column:
@@ -124,15 +154,16 @@ def effect_of(was_stored: Column) -> Column:
     return F.when(was_stored, REPLACES).otherwise(ADDS).alias(EFFECT)
 
 
-def append_unseen(table: VersionedTable, batch: DataFrame, label: str) -> DataFrame:
-    """Append the batch's distinct rows that the table lacks, and return those."""
+def append_unseen(table: VersionedTable, sent: DataFrame, batch: Batch) -> DataFrame:
+    """Append the distinct sent rows that the table lacks, and return those. Only their days are read."""
     columns = table.schema.names
-    rows = batch.select(*columns).distinct()
-    unseen = rows.join(table.read().join(rows, columns, "left_semi"), columns, "left_anti")
-    return table.written_by(table.write(unseen, label))
+    with staged(sent.select(*columns).distinct()) as rows:
+        stored = table.read(periods=table.periods_of(rows, table.dated_by))
+        unseen = rows.join(stored.join(rows, columns, "left_semi"), columns, "left_anti")
+        return table.written_by(table.write(unseen, batch))
 
 
-def set_aside(tagged: DataFrame, feed: Feed, out_dir: str, label: str) -> None:
+def set_aside(tagged: DataFrame, feed: Feed, out_dir: str, batch: Batch) -> None:
     """Append a micro-batch's rejects to the job's quarantine, once."""
     quarantine = quarantine_table(tagged.sparkSession, f"{out_dir}/quarantine", feed)
-    quarantine.write(rejected_rows(tagged).select(*quarantine.schema.names), label)
+    quarantine.write(rejected_rows(tagged).select(*quarantine.schema.names), batch)

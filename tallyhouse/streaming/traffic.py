@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallyhouse.cleaning import event_rules, tag_events
 from tallyhouse.dataset import Dataset
@@ -14,10 +15,11 @@ from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.sessions import SESSION_GAP_SECONDS, merge_pieces, session_pieces
 from tallyhouse.operators.validation import REASON, accepted_rows
 from tallyhouse.sources.parquet import staged
-from tallyhouse.sources.versioned import DELETES, EFFECT, VersionedTable
+from tallyhouse.sources.versioned import DELETES, EFFECT, Batch, VersionedTable
 from tallyhouse.streaming.runner import (
     Landing,
     append_unseen,
+    daily_state,
     effect_of,
     fold_into,
     process_available,
@@ -30,8 +32,9 @@ ALERT_ONE_IN = 10
 SLIDE_SECONDS = 900
 SLIDES_PER_WINDOW = 4
 
-_SIGHTINGS = "member string, event_type string, is_customer boolean, slide bigint"
+_SIGHTINGS = "member string, event_type string, is_customer boolean, slide_start timestamp"
 _WINDOWS = "window_start timestamp, event_type string, events bigint, customers bigint"
+_WINDOW_KEY = ["window_start", "event_type"]
 _SESSION_EVENTS = "event_id string, customer_id bigint, event_ts timestamp, event_type string"
 _SESSIONS = "customer_id bigint, started_at timestamp, ended_at timestamp, events bigint, purchases bigint"
 
@@ -51,11 +54,11 @@ def follow_rejects(landing: Landing, out_dir: str) -> DataFrame:
     )
     table = VersionedTable(landing.spark, f"{out_dir}/reject_monitor", monitor.schema, ["delivery_id"])
 
-    def handle(updated: DataFrame, label: str) -> None:
-        if table.find(label):
+    def handle(updated: DataFrame, batch: Batch) -> None:
+        if table.find(batch):
             # The state store moves on only when the batch is computed, also if it is a replay.
             updated.write.format("noop").mode("append").save()
-        table.write(updated, label)
+        table.write(updated, batch)
 
     process_available(monitor, out_dir, handle, "update")
     return table.read()
@@ -70,24 +73,24 @@ def follow_windows(landing: Landing, out_dir: str) -> DataFrame:
     """Keep exact distinct events and customers per type in sliding windows of event time.
 
     The state is the set of slides in which each event id and customer was seen. A micro-batch
-    adds to the counts only what its unseen entries change.
+    adds to the counts only what its unseen entries change, and reads only the days within a window of them.
     """
-    seen = VersionedTable(landing.spark, f"{out_dir}/seen", StructType.fromDDL(_SIGHTINGS))
-    windows = VersionedTable(
-        landing.spark, f"{out_dir}/event_windows", StructType.fromDDL(_WINDOWS), ["window_start", "event_type"]
-    )
+    seen = daily_state(landing.spark, f"{out_dir}/seen", _SIGHTINGS, "slide_start")
+    windows = daily_state(landing.spark, f"{out_dir}/event_windows", _WINDOWS, "window_start", _WINDOW_KEY)
 
-    def handle(batch: DataFrame, label: str) -> None:
+    def handle(arrived: DataFrame, batch: Batch) -> None:
         members = F.posexplode(F.array("event_id", F.col("customer_id").cast("string"))).alias("place", "member")
+        slide_start = F.timestamp_seconds(period_number("event_ts", SLIDE_SECONDS) * SLIDE_SECONDS)
         sightings = (
-            accepted_rows(tag_events(batch))
-            .select("event_type", members, period_number("event_ts", SLIDE_SECONDS).alias("slide"))
+            accepted_rows(tag_events(arrived))
+            .select("event_type", members, slide_start.alias("slide_start"))
             .withColumn("is_customer", F.col("place") == 1)
         )
-        new = append_unseen(seen, sightings, label)
-        old = stored_for(seen, new, ["member", "event_type", "is_customer"], label)
+        new = append_unseen(seen, sightings, batch)
+        nearby = seen.periods_of(new, "slide_start", SLIDE_SECONDS * SLIDES_PER_WINDOW)
+        old = stored_for(seen, new, ["member", "event_type", "is_customer"], batch, nearby)
         with staged(_count_changes(old, new)) as changes:
-            fold_into(windows, changes, label, summed=["events", "customers"])
+            fold_into(windows, changes, batch, summed=["events", "customers"])
 
     process_available(landing.stream(EVENTS), out_dir, handle)
     window_end = add_seconds("window_start", SLIDE_SECONDS * SLIDES_PER_WINDOW).alias("window_end")
@@ -100,28 +103,32 @@ def stream_event_windows(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def follow_sessions(landing: Landing, out_dir: str, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Keep each customer's sessions. New events merge with stored sessions, never with stored events."""
-    seen = VersionedTable(landing.spark, f"{out_dir}/seen", StructType.fromDDL(_SESSION_EVENTS))
-    sessions = VersionedTable(
-        landing.spark, f"{out_dir}/sessions", StructType.fromDDL(_SESSIONS), ["customer_id", "started_at"]
-    )
+    """Keep each customer's sessions. New events merge with stored sessions, never with stored events.
 
-    def handle(batch: DataFrame, label: str) -> None:
-        new = append_unseen(seen, accepted_rows(tag_events(batch)), label)
-        stored = stored_for(sessions, new, ["customer_id"], label).withColumn("stored_start", F.col("started_at"))
+    Sessions lie under the day of their end. Those that ended more than a gap before a batch's events aren't read.
+    """
+    seen = daily_state(landing.spark, f"{out_dir}/seen", _SESSION_EVENTS, "event_ts")
+    sessions = daily_state(landing.spark, f"{out_dir}/sessions", _SESSIONS, "ended_at", ["customer_id", "started_at"])
+
+    def handle(arrived: DataFrame, batch: Batch) -> None:
+        new = append_unseen(seen, accepted_rows(tag_events(arrived)), batch)
+        earliest = min(map(int, sessions.periods_of(new, "event_ts", gap_seconds)), default=math.inf)
+        open_days = [day for day in sessions.before(batch).parts if int(day) >= earliest]
+        stored = stored_for(sessions, new, ["customer_id"], batch, open_days)
+        stored = stored.withColumn("stored", F.struct("started_at", "ended_at"))
         merged = merge_pieces(
             union_all([stored, session_pieces(new, gap_seconds)]),
             gap_seconds,
-            F.bool_or(F.col("stored_start").isNull()).alias("has_grown"),
-            F.collect_list("stored_start").alias("stored_starts"),
+            F.bool_or(F.col("stored").isNull()).alias("has_grown"),
+            F.map_from_entries(F.collect_list("stored")).alias("stored_ends"),
         )
         # A grown session is written under its start, and deletes those that it has swallowed.
-        starts = F.explode(F.array_union(F.array("started_at"), "stored_starts")).alias("start")
+        starts = F.explode(F.array_union(F.array("started_at"), F.map_keys("stored_ends"))).alias("start")
         changes = merged.where("has_grown").select("*", starts)
-        was_stored = F.array_contains("stored_starts", F.col("start"))
-        effect = F.when(F.col("start") != F.col("started_at"), DELETES).otherwise(effect_of(was_stored))
-        marked = changes.withColumns({EFFECT: effect, "started_at": F.col("start")})
-        sessions.write(marked.select(*sessions.schema.names, EFFECT), label)
+        stored_end = F.try_element_at("stored_ends", "start")
+        effect = F.when(F.col("start") != F.col("started_at"), DELETES).otherwise(effect_of(stored_end.isNotNull()))
+        marked = changes.withColumns({EFFECT: effect, "started_at": F.col("start"), "previous_ended_at": stored_end})
+        sessions.write(marked.select(*sessions.schema.names, EFFECT, "previous_ended_at"), batch)
 
     process_available(landing.stream(EVENTS), out_dir, handle)
     return sessions.read()
@@ -148,6 +155,7 @@ def _count_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     change = F.col("count") * ((age < F.col("now")).cast("int") - (age < F.col("before")).cast("int"))
     return (
         union_all([old.withColumn("is_old", F.lit(True)), new.withColumn("is_old", F.lit(False))])
+        .withColumn("slide", period_number("slide_start", SLIDE_SECONDS))
         .withColumns({"now": windows_since(slide), "before": windows_since(F.when(is_old, slide)) * is_old.cast("int")})
         .where(F.col("now") != F.col("before"))
         .groupBy("event_type", "is_customer", "slide", "now", "before")

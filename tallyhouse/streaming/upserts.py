@@ -9,29 +9,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.cleaning import known_customers, screen_orders, tag_customers, tag_events, tag_orders
+from tallyhouse.cleaning import (
+    known_customers,
+    newest_versions,
+    tag_customers,
+    tag_events,
+    tag_orders,
+    validate_orders,
+    with_customer_known,
+)
 from tallyhouse.dataset import Dataset
 from tallyhouse.feeds import CUSTOMERS, EVENTS, ORDERS, Feed
 from tallyhouse.operators.validation import REASON, accepted_rows
 from tallyhouse.session import concurrently
 from tallyhouse.sources.parquet import stage, staged
-from tallyhouse.sources.versioned import VersionedTable
+from tallyhouse.sources.versioned import Batch, VersionedTable
 from tallyhouse.streaming.runner import Landing, effect_of, fold_into, process_available, replay, set_aside, stored_for
 from tallyhouse.warehouse.mart import refresh_days, touched_days
 from tallyhouse.warehouse.schema import DIM_CUSTOMER, FCT_EVENT, FCT_ORDER, MART_DAILY_SALES, TableSpec
-from tallyhouse.warehouse.store import orders_table
+from tallyhouse.warehouse.store import CUSTOMER_PERIOD_DAYS
 
 
 def follow_customers(landing: Landing, out_dir: str, stored: DataFrame) -> DataFrame:
     """Upsert arriving customers into a copy of ``stored``. The highest ``seq`` wins, whenever it comes."""
     schema = _without_stamp(DIM_CUSTOMER).add("last_seq", "long").add("rows_seen", "long")
-    table = VersionedTable(landing.spark, f"{out_dir}/dim_customer", schema, ["customer_id"])
+    root = f"{out_dir}/dim_customer"
+    table = VersionedTable(landing.spark, root, schema, ["customer_id"], "signup_ts", CUSTOMER_PERIOD_DAYS)
     if table.is_blank():
-        table.replace(stored.withColumns({"last_seq": F.lit(None), "rows_seen": F.lit(0)}), "opening")
+        table.replace(stored.withColumns({"last_seq": F.lit(None), "rows_seen": F.lit(0)}))
 
-    def upsert(valid: DataFrame, label: str) -> None:
+    def upsert(valid: DataFrame, batch: Batch) -> None:
         rows = valid.withColumns({"last_seq": F.col("seq"), "rows_seen": F.lit(1)})
-        fold_into(table, rows, label, summed=["rows_seen"], rank=F.col("last_seq"))
+        fold_into(table, rows, batch, summed=["rows_seen"], rank=F.col("last_seq"))
 
     _follow(landing, CUSTOMERS, out_dir, tag_customers, upsert)
     return table.read()
@@ -46,15 +55,15 @@ def stream_customer_upsert(spark: SparkSession, data_dir: str, out_dir: str | No
 def follow_orders(landing: Landing, out_dir: str, stored: DataFrame, known: DataFrame) -> DataFrame:
     """Upsert each arriving valid order row into a copy of ``stored``, as if it were its own batch."""
     schema = _without_stamp(FCT_ORDER).add("applied_seq", "long")
-    table = VersionedTable(landing.spark, f"{out_dir}/fct_order", schema, ["order_id"])
+    table = VersionedTable(landing.spark, f"{out_dir}/fct_order", schema, ["order_id"], "created_at")
     if table.is_blank():
-        table.replace(stored.withColumn("applied_seq", F.lit(None)), "opening")
+        table.replace(stored.withColumn("applied_seq", F.lit(None)))
 
     # Only the opening rows have nulls here. They win ties, and without a version they always win.
     rank = F.struct(F.isnull("updated_at"), "updated_at", F.isnull("applied_seq"), F.bitwise_not("applied_seq"))
 
-    def upsert(valid: DataFrame, label: str) -> None:
-        fold_into(table, valid.withColumnRenamed("seq", "applied_seq"), label, rank=rank)
+    def upsert(valid: DataFrame, batch: Batch) -> None:
+        fold_into(table, valid.withColumnRenamed("seq", "applied_seq"), batch, rank=rank)
 
     _follow(landing, ORDERS, out_dir, lambda raw: tag_orders(ORDERS.parse(raw), known), upsert)
     return table.read()
@@ -74,21 +83,22 @@ def follow_events(landing: Landing, out_dir: str) -> DataFrame:
     """
     variant_schema = _without_stamp(FCT_EVENT).add("digest", "binary").add("seq", "long").add("copies", "long")
     event_schema = _without_stamp(FCT_EVENT).add("variants", "long").add("copies", "long")
-    variants = VersionedTable(landing.spark, f"{out_dir}/event_variants", variant_schema, ["digest"])
-    events = VersionedTable(landing.spark, f"{out_dir}/events", event_schema, ["event_id"])
+    variants = VersionedTable(landing.spark, f"{out_dir}/event_variants", variant_schema, ["digest"], "event_ts")
+    events = VersionedTable(landing.spark, f"{out_dir}/events", event_schema, ["event_id"], "event_ts")
 
     def tag(raw: DataFrame) -> DataFrame:
         text = F.to_json(F.array(*EVENTS.delivered.values()))
         return tag_events(raw.withColumn("digest", F.unhex(F.sha2(text, 256))))
 
-    def upsert(valid: DataFrame, label: str) -> None:
+    def upsert(valid: DataFrame, batch: Batch) -> None:
         sent = valid.withColumn("copies", F.lit(1)).select(*variant_schema.names, F.lit(False).alias("stored"))
-        stored = stored_for(variants, sent, ["event_id"], label).withColumn("stored", F.lit(True))
+        stored = stored_for(variants, sent, ["event_id"], batch).withColumn("stored", F.lit(True))
         merged = (
             stored.unionByName(sent)
             .groupBy("digest", *EVENTS.columns)
             .agg(
                 F.min("seq").alias("seq"),
+                F.min(F.when(F.col("stored"), F.col("seq"))).alias("stored_seq"),
                 F.sum("copies").alias("copies"),
                 F.bool_or("stored").alias("stored"),
                 F.bool_or(~F.col("stored")).alias("sent"),
@@ -101,9 +111,11 @@ def follow_events(landing: Landing, out_dir: str) -> DataFrame:
                 F.count("*").alias("variants"),
                 F.sum("copies").alias("copies"),
                 effect_of(F.bool_or("stored")),
+                F.max_by("event_ts", "stored_seq").alias("previous_event_ts"),
             )
-            changed = rows.where("sent").select(*variant_schema.names, effect_of(F.col("stored")))
-            writes = partial(variants.write, changed, label), partial(events.write, current.drop("hash"), label)
+            unmoved = F.col("event_ts").alias("previous_event_ts")
+            changed = rows.where("sent").select(*variant_schema.names, effect_of(F.col("stored")), unmoved)
+            writes = partial(variants.write, changed, batch), partial(events.write, current.drop("hash"), batch)
             concurrently(landing.spark, *writes)
 
     _follow(landing, EVENTS, out_dir, tag, upsert)
@@ -119,27 +131,32 @@ def follow_sales(landing: Landing, out_dir: str, known: DataFrame) -> DataFrame:
     """Keep the daily sales mart equal to that of all order rows so far.
 
     The state is each order's newest row. An invalid one is kept without its ``created_at``, so it
-    counts on no day and still holds off older versions.
+    counts on no day and still holds off older versions. An amount too large for the warehouse is
+    kept as null, since a newer version may yet come; the call fails only if such a row still stands.
     """
-    orders = orders_table(landing.spark, f"{out_dir}/order_state", _without_stamp(FCT_ORDER).add("seq", "long"))
+    schema = _without_stamp(FCT_ORDER).add("seq", "long")
+    orders = VersionedTable(landing.spark, f"{out_dir}/order_state", schema, ["order_id"], "created_at")
     mart = VersionedTable(landing.spark, f"{out_dir}/mart_daily_sales", MART_DAILY_SALES.schema, ["dt"])
 
-    def handle(batch: DataFrame, label: str) -> None:
+    def handle(arrived: DataFrame, batch: Batch) -> None:
         counts_on = F.when(F.col(REASON).isNull(), F.col("created_at"))
-        screened = screen_orders(batch, known).dropna(subset="order_id").withColumn("created_at", counts_on)
+        marked = with_customer_known(newest_versions(ORDERS.parse(arrived)), known)
+        screened = validate_orders(marked, strict=False).dropna(subset="order_id").withColumn("created_at", counts_on)
         with staged(screened.select(*orders.schema.names)) as sent:
             version = F.struct("updated_at", "seq")
-            before = stored_for(orders, sent, ["order_id"], label).select(
+            before = stored_for(orders, sent, ["order_id"], batch).select(
                 "order_id", version.alias("previous_version"), F.col("created_at").alias("previous_created_at")
             )
             was_stored = F.col("previous_version").isNotNull()
             newer = sent.join(before, "order_id", "left").where(~was_stored | (version > F.col("previous_version")))
-            commit = orders.write(newer.select("*", effect_of(was_stored)).drop("previous_version"), label)
+            commit = orders.write(newer.select("*", effect_of(was_stored)).drop("previous_version"), batch)
         changes = orders.written_by(commit, "previous_created_at timestamp")
-        refresh_days(mart, orders, touched_days(changes, F.current_timestamp()), label)
+        refresh_days(mart, orders, touched_days(changes, F.current_timestamp()), batch)
 
     process_available(landing.stream(ORDERS), out_dir, handle)
-    return mart.read().drop("updated_at")
+    if oversized := orders.read().where("created_at IS NOT NULL AND amount_eur IS NULL").select("order_id").first():
+        raise ValueError(f"the amount of order {oversized.order_id} does not fit the warehouse")
+    return mart.read().drop("updated_at").orderBy("dt")
 
 
 def stream_daily_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -153,13 +170,13 @@ def _follow(
     feed: Feed,
     out_dir: str,
     tag: Callable[[DataFrame], DataFrame],
-    upsert: Callable[[DataFrame, str], None],
+    upsert: Callable[[DataFrame, Batch], None],
 ) -> None:
     """Validate each micro-batch once, then quarantine its rejects and upsert the rest side by side."""
 
-    def handle(batch: DataFrame, label: str) -> None:
-        with staged(tag(batch)) as tagged:
-            steps = partial(set_aside, tagged, feed, out_dir, label), partial(upsert, accepted_rows(tagged), label)
+    def handle(arrived: DataFrame, batch: Batch) -> None:
+        with staged(tag(arrived)) as tagged:
+            steps = partial(set_aside, tagged, feed, out_dir, batch), partial(upsert, accepted_rows(tagged), batch)
             concurrently(landing.spark, *steps)
 
     process_available(landing.stream(feed), out_dir, handle)

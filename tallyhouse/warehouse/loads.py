@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -26,11 +25,10 @@ UPSERT_RULES = {
 def plan_load(
     spec: TableSpec, stored: DataFrame, batch: DataFrame, loaded_at: Column, step: str | None = None
 ) -> DataFrame:
-    """What a batch does to a table; see ``plan_upsert``. Orders remember the day they move from."""
+    """What a batch does to a table; see ``plan_upsert``. Rows remember the time that they move from."""
     rows = batch.select(spec.key, *spec.content, loaded_at.alias("loaded_at"), *([step] if step else []))
-    remember = ["created_at"] if spec is FCT_ORDER else []
     effect = F.when(~F.col("is_final"), NOTHING).when(F.col("action") == INSERTED, ADDS).otherwise(REPLACES)
-    planned = plan_upsert(stored, rows, spec.key, remember=remember, step=step, **UPSERT_RULES[spec])
+    planned = plan_upsert(stored, rows, spec.key, remember=[spec.dated_by], step=step, **UPSERT_RULES[spec])
     return planned.withColumn(EFFECT, effect)
 
 
@@ -43,7 +41,7 @@ def load_batch(warehouse: Warehouse, spec: TableSpec, batch: DataFrame, run_time
 def upsert_staged(warehouse: Warehouse, spec: TableSpec, rows: DataFrame, run_time: datetime) -> Commit:
     """``load_batch`` for a batch that is already written and so is cheap to read twice."""
     table = warehouse.tables[spec]
-    return table.write(plan_load(spec, table.read(), rows, F.lit(run_time)), f"batch {uuid.uuid4().hex}")
+    return table.write(plan_load(spec, table.read(), rows, F.lit(run_time)))
 
 
 def journal(table: VersionedTable, commit: Commit) -> DataFrame:

@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 from datetime import datetime
-from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import end_of_day, month_number, utc_day
+from tallyhouse.functions.dates import end_of_day, utc_day
 from tallyhouse.functions.money import money_sum, rounded_quotient
 from tallyhouse.operators.upsert import KEPT_STORED
 from tallyhouse.operators.validation import refuse_nulls
 from tallyhouse.session import built_once
-from tallyhouse.sources.versioned import DELETES, EFFECT, REPLACES, VersionedTable
+from tallyhouse.sources.versioned import DELETES, EFFECT, REPLACES, Batch, VersionedTable
 from tallyhouse.warehouse.loads import journal
 from tallyhouse.warehouse.schema import MART_DAILY_SALES
-from tallyhouse.warehouse.store import CREATED_MONTH, Warehouse
+from tallyhouse.warehouse.store import Warehouse
+
+# The mart numbers its refreshes by the version of the order table that they follow.
+_ORDER_LOADS = "orders"
 
 
 def is_paid() -> Column:
@@ -29,10 +31,10 @@ def is_refunded() -> Column:
     return F.col("status") == "refunded"
 
 
-def sales_by_day(orders: DataFrame) -> DataFrame:
-    """The six sales measures for each UTC creation day that has an order of any status."""
+def sales_by_day(orders: DataFrame, *further: Column) -> DataFrame:
+    """The six sales measures, and any ``further`` ones, for each UTC creation day that has an order of any status."""
     dated = orders.where(F.col("created_at").isNotNull())
-    return dated.groupBy(utc_day("created_at").alias("dt")).agg(*_measures())
+    return dated.groupBy(utc_day("created_at").alias("dt")).agg(*_measures(), *further)
 
 
 def opening_mart(orders: DataFrame, built_at: datetime) -> DataFrame:
@@ -51,21 +53,20 @@ def touched_days(changes: DataFrame, changed_at: Column) -> DataFrame:
     )
 
 
-def refresh_days(mart: VersionedTable, orders: VersionedTable, touched: DataFrame, label: str) -> None:
+def refresh_days(mart: VersionedTable, orders: VersionedTable, touched: DataFrame, batch: Batch) -> None:
     """Recompute the touched days from the orders, and remove those left without any.
 
     Distinct buyers don't add up over loads, so a day is always recomputed whole.
     """
-    if mart.find(label):
+    if mart.find(batch):
         return
-    # One row per calendar day at most; as literals, its months prune the scan of the facts.
-    fetched = touched.withColumn(CREATED_MONTH, month_number("dt")).toArrow()
-    days = mart.spark.createDataFrame(fetched.drop_columns(CREATED_MONTH), touched.schema)
-    nearby = orders.read(where=F.col(CREATED_MONTH).isin(fetched[CREATED_MONTH].unique().to_pylist()))
+    # One row per calendar day at most.
+    days = mart.spark.createDataFrame(touched.toArrow(), touched.schema)
+    nearby = orders.read(periods=orders.periods_of(days, "dt"))
     affected = nearby.join(F.broadcast(days), utc_day("created_at") == F.col("dt"), "left_semi")
     measures = refuse_nulls(sales_by_day(affected), MART_DAILY_SALES.required)
     effect = F.when(F.col("paid_orders").isNull(), DELETES).otherwise(REPLACES)
-    mart.write(days.join(measures, "dt", "left").withColumn(EFFECT, effect), label)
+    mart.write(days.join(measures, "dt", "left").withColumn(EFFECT, effect), batch)
 
 
 def refresh_mart(warehouse: Warehouse) -> None:
@@ -74,10 +75,12 @@ def refresh_mart(warehouse: Warehouse) -> None:
     The days are read from what those loads wrote, so this also repairs an interrupted run.
     """
     orders, mart = warehouse.orders, warehouse.mart
-    loads = (commit for commit in orders.history() if commit.written not in (None, commit.base))
-    for load in reversed(list(takewhile(lambda commit: not mart.find(commit.label), loads))):
-        applied = journal(orders, load).where(F.col("action") != KEPT_STORED)
-        refresh_days(mart, orders, touched_days(applied, F.coalesce(end_of_day("batch_date"), "loaded_at")), load.label)
+    seen = mart.latest().batches.get(_ORDER_LOADS, [-1])[0]
+    for load in map(orders.at, range(seen + 1, orders.latest().version + 1)):
+        if load.changes:
+            applied = journal(orders, load).where(F.col("action") != KEPT_STORED)
+            touched = touched_days(applied, F.coalesce(end_of_day("batch_date"), "loaded_at"))
+            refresh_days(mart, orders, touched, Batch(_ORDER_LOADS, load.version))
 
 
 @built_once

@@ -9,11 +9,15 @@ from pyspark.sql.types import DateType, DecimalType, LongType, StringType, Struc
 
 @dataclass(frozen=True, eq=False)
 class TableSpec:
-    """A table whose first column is its key. Neither that nor a ``required`` column may be null."""
+    """A table whose first column is its key. Neither that nor a ``required`` column may be null.
+
+    Its files are divided by the time in ``dated_by``.
+    """
 
     name: str
     schema: StructType
     required: tuple[str, ...] = ()
+    dated_by: str | None = None
 
     @property
     def key(self) -> str:
@@ -35,6 +39,7 @@ DIM_CUSTOMER = TableSpec(
     .add("email", "string")
     .add("is_active", "boolean")
     .add("loaded_at", "timestamp"),
+    dated_by="signup_ts",
 )
 
 FCT_ORDER = TableSpec(
@@ -49,6 +54,7 @@ FCT_ORDER = TableSpec(
     .add("discount_eur", DecimalType(14, 2))
     .add("net_amount_eur", DecimalType(14, 2))
     .add("loaded_at", "timestamp"),
+    dated_by="created_at",
 )
 
 FCT_EVENT = TableSpec(
@@ -61,6 +67,7 @@ FCT_EVENT = TableSpec(
     .add("order_id", "long")
     .add("source", "string")
     .add("loaded_at", "timestamp"),
+    dated_by="event_ts",
 )
 
 MART_DAILY_SALES = TableSpec(

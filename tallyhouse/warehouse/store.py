@@ -3,23 +3,21 @@
 from __future__ import annotations
 
 import logging
-import time
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
+from contextlib import AbstractContextManager
 from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.feeds import Feed
-from tallyhouse.functions.dates import month_number, utc_day
 from tallyhouse.operators.upsert import require_key
 from tallyhouse.operators.validation import REASON, conform, refuse_nulls
 from tallyhouse.session import concurrently
 from tallyhouse.sources.files import Files
-from tallyhouse.sources.versioned import VersionedTable
+from tallyhouse.sources.versioned import PERIOD_DAYS, VersionedTable
+from tallyhouse.warehouse.lock import LEASE, leased
 from tallyhouse.warehouse.schema import (
     ALL_TABLES,
     DIM_CUSTOMER,
@@ -31,38 +29,33 @@ from tallyhouse.warehouse.schema import (
     TableSpec,
 )
 
-CREATED_MONTH = "created_month"
+# Customers change all over their history, and there are few of them, so their periods are long.
+CUSTOMER_PERIOD_DAYS = 91
 _log = logging.getLogger(__name__)
 
 
-class AlreadyRunning(RuntimeError):
-    """Another run holds the warehouse."""
-
-
-def orders_table(spark: SparkSession, root: str, schema: StructType) -> VersionedTable:
-    """A table of orders, divided by creation month so that a mart refresh reads few of them."""
-    return VersionedTable(spark, root, schema, ["order_id"], {CREATED_MONTH: month_number(utc_day("created_at"))})
-
-
 def quarantine_table(spark: SparkSession, root: str, feed: Feed) -> VersionedTable:
     """A feed's rejects, with their delivery columns, parsed values and reason, divided by date."""
     schema = StructType(list(feed.parsed_schema)).add(REASON, "string")
-    return VersionedTable(spark, root, schema, partitions={"delivered_on": F.col("batch_date")})
+    return VersionedTable(spark, root, schema, dated_by="batch_date", period_days=1)
 
 
 class Warehouse:
-    """All state is in the files under ``root``, so any process can take over from another."""
+    """All state is in the files under ``root``, so any process can take over from another.
+
+    New fact tables are divided into periods of ``period_days``; a large shop should choose 1.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, period_days: int = PERIOD_DAYS):
         self.spark, self.root = spark, root.rstrip("/")
         self.files = Files(spark, self.root)
-        self.tables = {spec: self._open(spec) for spec in ALL_TABLES}
+        self.tables = {spec: self._open(spec, period_days) for spec in ALL_TABLES}
         self.customers = self.tables[DIM_CUSTOMER]
         self.orders = self.tables[FCT_ORDER]
         self.events = self.tables[FCT_EVENT]
         self.mart = self.tables[MART_DAILY_SALES]
-        self.run_log = VersionedTable(spark, f"{self.root}/run_log", RUN_LOG)
-        self.quality_results = VersionedTable(spark, f"{self.root}/quality_results", QUALITY_RESULTS)
+        self.run_log = VersionedTable(spark, f"{self.root}/run_log", RUN_LOG, (), "batch_date")
+        self.quality_results = VersionedTable(spark, f"{self.root}/quality_results", QUALITY_RESULTS, (), "batch_date")
         self._quarantines: dict[Feed, VersionedTable] = {}
 
     def quarantine(self, feed: Feed) -> VersionedTable:
@@ -93,43 +86,27 @@ class Warehouse:
             if not self.spark.catalog.tableExists(name):
                 self.spark.sql(
                     f"CREATE TABLE {name} ({spec.schema.toDDL()}) USING parquet OPTIONS (recursiveFileLookup 'true') "
-                    f"LOCATION {_quoted(table.compact())} TBLPROPERTIES (warehouse = {_quoted(self.root)})"
+                    f"LOCATION {_quoted(table.as_one_folder())} TBLPROPERTIES (warehouse = {_quoted(self.root)})"
                 )
             elif self.spark.sql(f"SHOW TBLPROPERTIES {name} (warehouse)").first().value == self.root:
-                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(table.compact())}")
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(table.as_one_folder())}")
             else:
                 _log.warning("%s belongs to someone else and stays as it is", name)
 
-    @contextmanager
-    def exclusive_run(self, lease: timedelta = timedelta(hours=12)) -> Iterator[None]:
-        """Hold the warehouse for one run. The lock of a run that was killed lapses after ``lease``."""
-        folder = f"{self.root}/locks"
-        earlier = self.files.names(folder)
-        lock = f"{folder}/{int(earlier[-1]) + 1 if earlier else 0:08d}"
-        if earlier and float(self.files.read_text(f"{folder}/{earlier[-1]}")) > time.time():
-            raise AlreadyRunning(f"another run holds {folder}/{earlier[-1]}")
-        try:
-            self.files.publish_text(lock, str(time.time() + lease.total_seconds()))
-        except FileExistsError as taken:
-            raise AlreadyRunning(f"another run holds {lock}") from taken
-        try:
-            yield
-        finally:
-            self.files.remove(lock)
-
-    def _open(self, spec: TableSpec) -> VersionedTable:
-        root = f"{self.root}/{spec.name}"
-        if spec is FCT_ORDER:
-            return orders_table(self.spark, root, spec.schema)
-        return VersionedTable(self.spark, root, spec.schema, [spec.key])
+    def exclusive_run(self, lease: timedelta = LEASE) -> AbstractContextManager[None]:
+        """Hold the warehouse for one run, however long. The lock of a run that was killed lapses after ``lease``."""
+        return leased(self.files, f"{self.root}/locks", lease)
+
+    def _open(self, spec: TableSpec, period_days: int) -> VersionedTable:
+        days = CUSTOMER_PERIOD_DAYS if spec is DIM_CUSTOMER else period_days
+        return VersionedTable(self.spark, f"{self.root}/{spec.name}", spec.schema, [spec.key], spec.dated_by, days)
 
     def _create(self, spec: TableSpec, rows: DataFrame | None) -> None:
-        table = self.tables[spec]
+        self.tables[spec].create()
         if rows is not None:
             rows = refuse_nulls(conform(rows, spec.schema, spec.name), spec.required)
             require_key(rows, spec.key, spec.name)
-        if rows is not None or not any(table.history()):
-            table.replace(rows, "opening")
+            self.tables[spec].replace(rows)
 
 
 def _quoted(text: str) -> str:

@@ -49,13 +49,15 @@ def configure(spark):
 
 @pytest.fixture
 def frequent_compaction(monkeypatch):
-    """Compact tables after every other write, as a long-running shop would many times."""
-    monkeypatch.setattr(VersionedTable, "max_changes", 2)
+    """Fold a period's folders after every other write, as a long-running shop would many times."""
+    monkeypatch.setattr(VersionedTable, "max_folders", 2)
 
 
 @pytest.fixture(scope="session")
 def tables():
     """The folder that holds the generated shop at three scales."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

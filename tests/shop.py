@@ -29,6 +29,9 @@ SCHEMAS = {
     **{spec.name: spec.schema for spec in LOADED_TABLES},
     "control_totals": StructType().add("delivery_id", "long").add("batch_date", "date").add("body", "string"),
     "order_files": StructType().add("file_id", "long").add("batch_date", "date").add("content", "string"),
+    "landing_files": (
+        StructType().add("file_id", "long").add("folder_id", "long").add("file_name", "string").add("content", "string")
+    ),
     "fx_rates": (
         StructType()
         .add("rate_id", "long")

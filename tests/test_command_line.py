@@ -29,16 +29,17 @@ def csv_folder(spark, tmp_path, monkeypatch):
         ORDERS: ["7,1,2026-07-01,2026-07-01,paid,10,0,PLN", "8,2,2026-07-01,2026-07-01,paid,10,0,PLN"],
         EVENTS: [],
     }
+    (folder := tmp_path / "in").mkdir()
     for feed, records in lines.items():
-        (tmp_path / feed.file_name).write_text("\n".join([",".join(feed.columns), *records]))
-    return tmp_path
+        (folder / feed.file_name).write_text("\n".join([",".join(feed.columns), *records]))
+    return folder
 
 
 def test_a_folder_of_plain_csv_files_is_cleaned(spark, csv_folder):
-    out = csv_folder / "out"
+    out = csv_folder.parent / "out"
     command_line.main(["clean_folder", str(csv_folder), "--out-dir", str(out)])
-    report = rows_of(spark.read.parquet(str(out / "report")))
-    assert {("customers", "dropped", 1), ("orders", "orphan_customer_id", 1), ("events", "raw", 0)} <= set(report)
+    report = set(rows_of(spark.read.parquet(str(out / "report")), "section", "item", "row_count"))
+    assert {("customers", "dropped", 1), ("order_reasons", "orphan_customer_id", 1), ("events", "raw", 0)} <= report
     assert rows_of(spark.read.parquet(str(out / "customers" / "outcome=clean")), "country") == [("DE",)]
 
 
@@ -48,7 +49,7 @@ def test_a_folder_of_plain_csv_files_is_loaded_into_a_new_database(spark, csv_fo
 
 
 def test_a_folder_of_plain_csv_files_is_loaded_and_reported_on(spark, csv_folder):
-    out, result = csv_folder / "out", str(csv_folder / "result")
+    out, result = csv_folder.parent / "out", str(csv_folder / "result")
     command_line.main(["load_folder", str(csv_folder), "--out-dir", str(out)])
     command_line.main(["top_customers_by_country", str(out / "warehouse"), "--result-dir", result])
     assert rows_of(spark.read.parquet(result)) == [("DE", 1, 1, 1, Decimal("2.30"), 1.0)]

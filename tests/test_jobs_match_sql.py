@@ -1,17 +1,22 @@
 """Every job with an exact result equals its plain SQL statement, and no job needs any rows."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallyhouse.catalog import jobs
 from tallyhouse.operators.ordered import UNCUT_ROWS_SETTING
 from tallyhouse.statements import has_statement
 from tests.shop import write_shop
-from tests.support import assert_matches_statement
+from tests.support import assert_matches_statement, plan_of
 
 JOBS = jobs()
 EXACT_JOBS = [name for name in JOBS if has_statement(name)]
+# These take longest, so they start first.
+SLOW = {"daily_run", "backfill_daily_batches", "resume_after_failure", "withdraw_bad_batch", "stream_ingest_feeds"}
 
 
 @pytest.fixture(scope="class")
@@ -19,8 +24,8 @@ def outcomes(request):
     """Start the class's ``check`` for all its selected jobs. Jobs this small leave most cores idle."""
     check = request.getfixturevalue("check")
     names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
-    pool = ThreadPoolExecutor(max_workers=4)
-    yield {name: pool.submit(check, name) for name in names}
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {name: pool.submit(check, name) for name in sorted(names, key=lambda name: name not in SLOW)}
     pool.shutdown(cancel_futures=True)
 
 
@@ -44,8 +49,16 @@ class TestAwkwardShop:
     @pytest.fixture(scope="class")
     @staticmethod
     def check(spark, awkward_shop):
+        """Also fail every table write, staged or final, whose plan pairs all rows."""
+        write = DataFrameWriter.parquet
+
+        def audited(writer, *args, **options):
+            assert not re.search("CartesianProduct|NestedLoopJoin", plan_of(writer._df))
+            return write(writer, *args, **options)
+
         spark.conf.set(UNCUT_ROWS_SETTING, "10")
-        yield lambda name: compare(spark, awkward_shop, name)
+        with patch.object(DataFrameWriter, "parquet", audited):
+            yield lambda name: compare(spark, awkward_shop, name)
         spark.conf.unset(UNCUT_ROWS_SETTING)
 
     @pytest.mark.parametrize("name", EXACT_JOBS)

@@ -10,7 +10,8 @@ from tallyhouse.dataset import Dataset
 from tallyhouse.feeds import ORDERS
 from tallyhouse.plans.clean import screened_orders
 from tallyhouse.plans.sales import rolling_sales
-from tests.support import plan_of
+from tallyhouse.plans.suspects import find_bursts
+from tests.support import plan_of, recent_plans
 
 REPORTS = [name for name, job in jobs().items() if "out_dir" not in job.__code__.co_varnames]
 
@@ -22,6 +23,22 @@ def test_reports_need_no_pairing_of_all_rows_and_no_python(spark, configure, awk
     assert not re.search("CartesianProduct|NestedLoopJoin|BroadcastExchange|Python|InPandas|InArrow", plan)
 
 
+def test_the_burst_search_splits_a_guests_day_without_special_settings(spark, configure):
+    configure(
+        {
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        }
+    )
+    customer = F.when(F.col("id") % 3 > 0, 0).otherwise(F.col("id"))
+    events = spark.range(30_000).select(customer.alias("customer_id"), F.timestamp_seconds("id").alias("event_ts"))
+    bursts = find_bursts(events)
+    assert len(bursts.collect()) == 1
+    assert any("skew=true" in plan and "LeftSemi" in plan for plan in [plan_of(bursts), *recent_plans(spark, 5)])
+
+
 def test_a_filter_on_parsed_values_does_not_copy_the_parsers(spark, configure, awkward_shop):
     configure({"spark.sql.debug.maxToStringFields": 100})
     parsed = ORDERS.parse(Dataset(spark, awkward_shop).feed(ORDERS))

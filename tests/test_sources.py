@@ -16,12 +16,13 @@ from tallyhouse.sources.csv_documents import read_records
 from tallyhouse.sources.csv_feeds import read_csv_feed, write_csv
 from tallyhouse.sources.database import embedded_database
 from tallyhouse.sources.parquet import staged, write_table
-from tallyhouse.sources.versioned import ADDS, DELETES, EFFECT, NOTHING, REPLACES, VersionedTable
+from tallyhouse.sources.versioned import ADDS, DELETES, EFFECT, NOTHING, REPLACES, Batch, VersionedTable
 from tallyhouse.warehouse.schema import DIM_CUSTOMER
 from tests.support import assert_same_rows, plan_of, rows_of, utc
 
 HEADER = ",".join(CUSTOMERS.columns)
-PAIRS = StructType().add("key", "integer").add("value", "string")
+DATED = StructType().add("key", "integer").add("value", "string").add("day", "date")
+MON, TUE, WED = (date(2026, 7, day) for day in (6, 7, 8))
 
 
 def test_any_text_survives_the_csv_files(spark, tmp_path):
@@ -43,15 +44,35 @@ def test_without_seq_arrival_is_file_name_then_position(spark, tmp_path):
     assert [int(key) for _, key in sorted(rows_of(raw, "seq", "customer_id"))] == list(range(993))
 
 
-@pytest.mark.parametrize("email", ['"a,""b"""', '"two\nlines"'])
-def test_a_large_file_is_split_unless_it_has_quoted_line_breaks(spark, configure, tmp_path, email):
+def test_a_large_file_is_split_if_its_records_are_declared_to_be_lines(spark, configure, tmp_path):
     configure({"spark.sql.files.maxPartitionBytes": 4096})
     for name, ids in (("a.csv", range(3000)), ("b.csv", range(3000, 3300))):
-        (tmp_path / name).write_text("\n".join([HEADER, *(f"{key},,,{email}," for key in ids)]))
-    raw = read_csv_feed(spark, str(tmp_path), CUSTOMERS, large_bytes=4096)
-    rows = sorted(rows_of(raw, "seq", "customer_id", F.spark_partition_id()))
-    assert [int(key) for _, key, _ in rows] == list(range(3300))
-    assert (len({task for *_, task in rows}) > 2) == ("\n" not in email)
+        (tmp_path / name).write_text("\n".join(["\ufeff" + HEADER, *(f'{key},,,"a,""b""",' for key in ids)]))
+    for quoted_line_breaks in (True, False):
+        raw = read_csv_feed(spark, str(tmp_path), CUSTOMERS, quoted_line_breaks)
+        rows = sorted(rows_of(raw, "seq", "customer_id", "email", F.spark_partition_id()))
+        assert [(int(key), email) for _, key, email, _ in rows] == [(key, 'a,"b"') for key in range(3300)]
+        assert (len({task for *_, task in rows}) > 2) != quoted_line_breaks
+
+
+@pytest.mark.parametrize("split_bytes", [64, 1 << 27])
+@pytest.mark.parametrize("quoted_line_breaks", [True, False])
+def test_no_record_is_lost_however_a_file_is_split(spark, configure, tmp_path, split_bytes, quoted_line_breaks):
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes})
+
+    def ids(name, *records):
+        (tmp_path / name).write_bytes("".join([f"{HEADER}\n", *records]).encode())
+        raw = read_csv_feed(spark, str(tmp_path / name), CUSTOMERS, quoted_line_breaks)
+        return [int(key) for _, key in sorted(rows_of(raw, "seq", "customer_id"))]
+
+    hundred = [f"{key},,,,\n" for key in range(100)]
+    assert ids("stray.csv", '0,a"b,"c"d,,\n', *hundred[1:]) == list(range(100))
+    assert ids("mixed.csv", "0,,,,\r\n", "1,,,,\r", "2,,,,\n") == [0, 1, 2]
+    assert ids("blank.csv", "0,,,,\n", " \t \n", "1") == [0, 1]
+    with pytest.raises(Exception, match="damaged: unclosed_quote"):
+        ids("open.csv", '0,"a,,,\n', *hundred[1:])
+    with pytest.raises(Exception, match="damaged: too_many_fields"):
+        ids("long.csv", *hundred, "1,2026-01-01,DE,a,b@c,True\n")
 
 
 def test_csv_columns_are_found_by_name(spark, tmp_path):
@@ -63,7 +84,9 @@ def test_csv_columns_are_found_by_name(spark, tmp_path):
 def test_a_csv_file_with_another_header_is_not_misread(spark, tmp_path):
     (tmp_path / "a.csv").write_text(f"{HEADER}\n1,,,,\n")
     (tmp_path / "b.csv").write_text("signup_ts,customer_id,country,email,is_active\n,2,,,\n")
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+    assert sorted(rows_of(read_csv_feed(spark, str(tmp_path), CUSTOMERS), "customer_id")) == [("1",), ("2",)]
+    (tmp_path / "c.csv").write_text("customer_id\n3\n")
+    with pytest.raises(Exception, match="missing_column|lacks the columns"):
         read_csv_feed(spark, str(tmp_path), CUSTOMERS).collect()
 
 
@@ -103,6 +126,8 @@ def test_control_documents_must_be_objects_of_whole_counts(spark):
         None, "", "null", "{}", '[{"raw_rows": {}}]', '{"raw_rows": [1]}', '{"raw_rows": {"a": 1.5}}',
         '{"raw_rows": {"a": "1"}}', '{"raw_rows": {"a": null}}', '{"raw_rows": {"a": 1}', '{"raw_rows": {"a": 1}}}',
         '{"raw_rows": {"a": 1}} x', "{'raw_rows': {}}", '{"raw_rows": {"a": 1}, "notes": ["cut',
+        '{"raw_rows": {"a": 1}}, "x": 1', '{"raw_rows": {}}, "complete": true} junk', '{"raw_rows": {}}, {}] junk',
+        '{"raw_rows": {}}]', '{"raw_rows": {}}, {"raw_rows": {}}', '{"raw_rows": {"a": 1e19}}',
     ]
     documents = parse_documents(spark.createDataFrame(enumerate(readable + unreadable), "delivery_id int, body string"))
     assert rows_of(documents.where("counts IS NOT NULL"), "delivery_id") == [(0,), (1,)]
@@ -133,43 +158,69 @@ def test_results_never_overwrite_and_stages_clean_up(spark, tmp_path):
 class TestVersionedTable:
     @pytest.fixture
     def table(self, spark, tmp_path):
-        table = VersionedTable(spark, str(tmp_path), PAIRS, ["key"], {"parity": F.col("key") % 2})
-        table.max_changes = 3
-        table.replace(spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], PAIRS), "opening")
+        table = VersionedTable(spark, str(tmp_path), DATED, ["key"], "day", period_days=1)
+        table.replace(spark.createDataFrame([(1, "a", MON), (2, "b", TUE), (3, "c", WED), (4, "d", None)], DATED))
         return table
 
     @staticmethod
     def changes(spark, *rows):
-        return spark.createDataFrame(rows, f"key int, value string, {EFFECT} string")
-
-    def test_every_state_stays_readable_through_compaction(self, spark, table):
-        first = table.write(self.changes(spark, (1, "A", REPLACES), (2, None, DELETES), (3, "x", NOTHING)), "first")
-        table.write(self.changes(spark, (2, "back", ADDS), (4, "d", ADDS)), "second")
-        assert dict(rows_of(table.read(where=F.col("parity") == 0))) == {2: "back", 4: "d"}
-        table.write(spark.createDataFrame([(4, "D")], PAIRS), "third")
-        reopened = VersionedTable(spark, table.root, PAIRS, ["key"], {"parity": F.col("key") % 2})
-        assert not reopened.latest().changes
-        assert sorted(rows_of(reopened.read())) == [(1, "A"), (2, "back"), (3, "c"), (4, "D")]
-        assert sorted(rows_of(reopened.read(first))) == [(1, "A"), (3, "c")]
-
-    def test_a_label_commits_once(self, spark, table):
-        table.write(self.changes(spark, (9, "first", ADDS)), "batch")
-        table.write(self.changes(spark, (9, "again", ADDS)), "batch")
-        assert rows_of(table.read().where("key = 9")) == [(9, "first")]
-        assert "Join" not in plan_of(table.read())
+        return spark.createDataFrame(rows, f"key int, value string, day date, {EFFECT} string")
+
+    @staticmethod
+    def values(rows):
+        return dict(rows_of(rows, "key", "value"))
+
+    def test_a_write_swaps_only_the_periods_that_lose_a_row(self, spark, table):
+        opening = table.latest()
+        changes = [(1, "A", WED, REPLACES), (4, None, None, DELETES), (2, "x", TUE, NOTHING), (5, "e", TUE, ADDS)]
+        table.write(self.changes(spark, *changes))
+        assert self.values(table.read()) == {1: "A", 2: "b", 3: "c", 5: "e"}
+        assert self.values(table.read(opening)) == {1: "a", 2: "b", 3: "c", 4: "d"}
+        untouched = set(table.read(opening).inputFiles()) & set(table.read().inputFiles())
+        assert self.values(spark.read.parquet(*untouched)) == {2: "b", 3: "c"}
+        assert "Join" not in plan_of(table.read()) and "Exchange" not in plan_of(table.read())
+
+    def test_a_read_opens_only_the_periods_asked_for(self, spark, table):
+        late_monday = spark.createDataFrame([(utc("2026-07-06T23:30"),)], "time timestamp")
+        reopened = VersionedTable(spark, table.root, DATED, ["key"], "day", period_days=30)
+        assert self.values(reopened.read(periods=reopened.periods_of(late_monday, "time"))) == {1: "a"}
+        assert len(table.read(periods=table.periods_of(late_monday, "time", 1800)).inputFiles()) == 2
+
+    def test_a_batch_commits_once_however_long_ago(self, spark, tmp_path):
+        log = VersionedTable(spark, str(tmp_path), DATED, dated_by="day")
+        first = spark.createDataFrame([(0, "first", MON)], DATED).coalesce(1)
+        log.write(first, Batch("slow", 7))
+        for number in range(52):
+            log.write(spark.sql(f"SELECT {number} AS key, '' AS value, DATE '{WED}' + 30 AS day"), Batch("busy", number))
+        log.write(first, Batch("slow", 7))
+        log.write(first, Batch("busy", 0))
+        assert log.read().count() == 53 and log.read(log.before(Batch("busy", 0))).count() == 1
+        assert max(map(len, log.latest().parts.values())) < log.max_folders
+        assert set(log.read(log.find(Batch("slow", 7))).inputFiles()) < set(log.read().inputFiles())
+        with pytest.raises(ValueError, match="later batch"):
+            log.write(first, Batch("slow", 6))
+
+    def test_superseded_folders_are_listed_and_a_run_can_expire_its_own(self, spark, table):
+        later_run = VersionedTable(spark, table.root, DATED, ["key"], "day")
+        for value in "AB":
+            later_run.write(self.changes(spark, (1, value, MON, REPLACES)))
+        assert len(later_run.superseded()) == 4
+        [left] = later_run.expire()
+        assert self.values(spark.read.parquet(left)) == {1: "a"} and table.expire() == []
+        assert self.values(table.read()) == {1: "B", 2: "b", 3: "c", 4: "d"}
 
     def test_a_failed_write_changes_nothing(self, spark, table):
-        value = F.when(F.col("id") == 7, F.raise_error("lost")).otherwise("new")
+        value = F.when(F.col("id") == 7, F.raise_error("lost")).otherwise("new").alias("value")
         with pytest.raises(Exception, match="lost"):
-            table.write(spark.range(8, numPartitions=8).select(F.col("id").alias("key"), value.alias("value")), "bad")
-        assert dict(rows_of(table.read())) == {1: "a", 2: "b", 3: "c"}
+            table.write(spark.range(8, numPartitions=8).select(F.col("id").alias("key"), value, F.lit(MON).alias("day")))
+        assert self.values(table.read()) == {1: "a", 2: "b", 3: "c", 4: "d"}
 
     def test_the_slower_of_two_writers_fails(self, spark, table, monkeypatch):
         opening = table.latest()
-        VersionedTable(spark, table.root, PAIRS, ["key"]).write(self.changes(spark, (5, "quick", ADDS)), "quick")
+        VersionedTable(spark, table.root, DATED, ["key"], "day").write(self.changes(spark, (5, "quick", MON, ADDS)))
         monkeypatch.setattr(table, "latest", lambda: opening)
         with pytest.raises(FileExistsError):
-            table.write(self.changes(spark, (6, "slow", ADDS)), "slow")
+            table.write(self.changes(spark, (6, "slow", MON, ADDS)))
 
 
 def test_a_database_upsert_is_whole_or_nothing_and_leaves_no_staging_table(spark):

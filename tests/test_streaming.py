@@ -1,26 +1,32 @@
 """Streams give the same tables however they are cut and ordered, and through crashes."""
 
+import json
 from contextlib import suppress
+from datetime import date
+from decimal import Decimal
 from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from tallyhouse.catalog import jobs
 from tallyhouse.cleaning import known_customers, tag_events
 from tallyhouse.dataset import Dataset
 from tallyhouse.feeds import CUSTOMERS, EVENTS, FEEDS, ORDERS
 from tallyhouse.operators.validation import rejected_rows
 from tallyhouse.plans.load import take_over
 from tallyhouse.sources.files import Files
+from tallyhouse.sources.versioned import VersionedTable
 from tallyhouse.streaming.ingest import ingest_available
 from tallyhouse.streaming.matching import follow_matches
 from tallyhouse.streaming.runner import Landing
 from tallyhouse.streaming.traffic import follow_rejects, follow_sessions, follow_windows
 from tallyhouse.streaming.upserts import follow_customers, follow_events, follow_orders, follow_sales
 from tallyhouse.warehouse.schema import ALL_TABLES, DIM_CUSTOMER, FCT_ORDER
-from tallyhouse.warehouse.store import quarantine_table
-from tests.support import assert_matches_statement, assert_same_rows, rows_of
+from tallyhouse.warehouse.store import Warehouse, quarantine_table
+from tests.shop import DATES, write_shop
+from tests.support import assert_matches_statement, assert_same_rows, raw_feed, rows_of
 
 STREAMS = {
     "stream_customer_upsert": ([CUSTOMERS], lambda data: partial(follow_customers, stored=data.table(DIM_CUSTOMER))),
@@ -48,7 +54,9 @@ def crash_after_commit(monkeypatch):
 
     def publish_then_crash(files, path, text):
         publish(files, path, text)
-        if '"micro-batch 1"' in text and not crashes:
+        batches = json.loads(text)["batches"] if "/commits/" in path else {}
+        numbers = [number for writer, (number, _) in batches.items() if writer.startswith("stream")]
+        if any(number == 1 or number > date.max.toordinal() for number in numbers) and not crashes:
             crashes.append(path)
             raise OSError("connection lost")
 
@@ -83,7 +91,66 @@ def test_ingested_files_give_the_tables_of_a_backfill(spark, awkward_shop, tmp_p
     assert crash_after_commit
     for _ in range(2):
         ingest_available(landing, out, warehouse)
-    assert [commit.label for commit in warehouse.events.history()] == ["micro-batch 1", "micro-batch 0", "opening"]
+    assert [commit.notes.get("date") for commit in warehouse.events.history()] == [*map(str, reversed(DATES)), None]
+    assert warehouse.quality_results.read().count() == 14 * len(DATES)
     assert_matches_statement(warehouse.orders.read(), awkward_shop, "backfill_daily_batches")
     assert_matches_statement(warehouse.mart.read(), awkward_shop, "resume_after_failure")
     assert_matches_statement(warehouse.run_log.read(), awkward_shop, "daily_run")
+
+
+@pytest.mark.parametrize("name", [*STREAMS, "stream_ingest_feeds"])
+def test_a_second_call_on_the_same_folder_changes_nothing(spark, tmp_path, name):
+    delivery = date(2026, 7, 1), 1
+    data_dir = write_shop(
+        tmp_path / "shop",
+        customer_feed=[(1, *delivery, "1", "2026-01-01", None, None, None)],
+        order_feed=[(1, *delivery, "7", "1", "2026-07-01", "2026-07-01", "paid", "5", "0", "EUR")],
+        event_feed=[(1, *delivery, "e", "1", "2026-07-01", "purchase", "7", None)],
+    )
+    first = rows_of(jobs()[name](spark, data_dir, str(tmp_path / "out")))
+    commits = sorted((tmp_path / "out").rglob("commits/0*"))
+    assert first
+    assert_same_rows(rows_of(jobs()[name](spark, data_dir, str(tmp_path / "out"))), first)
+    assert sorted((tmp_path / "out").rglob("commits/0*")) == commits
+
+
+def test_a_new_checkpoint_loses_nothing(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse")).create()
+    for key in (1, 2):
+        landing = Landing(spark, str(tmp_path / f"landing{key}"), "csv")
+        landing.deliver(CUSTOMERS, raw_feed(spark, CUSTOMERS, f"{key},2026-01-01,DE,,true"))
+        ingest_available(landing, str(tmp_path / f"stream{key}"), warehouse)
+    assert sorted(rows_of(warehouse.customers.read(), "customer_id")) == [(1,), (2,)]
+
+
+def test_an_oversized_amount_matters_only_while_it_is_the_newest(spark, tmp_path):
+    landing, known = Landing(spark, str(tmp_path / "landing")), spark.createDataFrame([(1,)], "customer_id long")
+
+    def sales_after(updated_at, amount):
+        landing.deliver(ORDERS, raw_feed(spark, ORDERS, f"7,1,2026-07-01,{updated_at},paid,{amount},0,EUR"))
+        return rows_of(follow_sales(landing, str(tmp_path / "out"), known), "net_revenue_eur")
+
+    assert sales_after("2026-07-02", 10) == sales_after("2026-07-01", "1e13") == [(Decimal(10),)]
+    with pytest.raises(ValueError, match="order 7 does not fit"):
+        sales_after("2026-07-03", "1e13")
+    assert sales_after("2026-07-04", 20) == [(Decimal(20),)]
+
+
+@pytest.mark.parametrize("follow", [follow_windows, follow_sessions])
+def test_a_micro_batch_opens_only_the_state_of_its_own_day(spark, tmp_path, monkeypatch, follow):
+    landing, out = Landing(spark, str(tmp_path / "landing")), str(tmp_path / "out")
+    lines = [f"e{day},1,2026-07-0{day}T12:00,purchase,,web" for day in range(1, 6)]
+    landing.deliver(EVENTS, raw_feed(spark, EVENTS, "\n".join(lines)))
+    follow(landing, out)
+    read, opened = VersionedTable.read, []
+
+    def watched(table, commit=None, periods=None):
+        opened.append(periods)
+        return read(table, commit, periods)
+
+    monkeypatch.setattr(VersionedTable, "read", watched)
+    landing.deliver(EVENTS, raw_feed(spark, EVENTS, "late,1,2026-07-05T12:10,purchase,,web"))
+    assert follow(landing, out).agg(F.max("events")).first()[0] == 2
+    *in_batch, result = opened
+    assert result is None and None not in in_batch
+    assert {period for periods in in_batch for period in periods} == {str((date(2026, 7, 5) - date(1970, 1, 1)).days)}

@@ -1,6 +1,7 @@
 """Loads, the mart and the daily schedule: reruns, interruptions and withdrawals."""
 
 import shutil
+import time
 from datetime import date, timedelta
 from decimal import Decimal
 
@@ -8,30 +9,42 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.dataset import Dataset
-from tallyhouse.feeds import CUSTOMERS, FEEDS, ORDERS
-from tallyhouse.plans.load import build_daily_mart, create_warehouse, data_quality_checks, load_orders, take_over
+from tallyhouse.feeds import FEEDS, ORDERS
+from tallyhouse.plans.load import (
+    build_daily_mart,
+    create_warehouse,
+    data_quality_checks,
+    erase_dormant_customers,
+    load_orders,
+    take_over,
+)
 from tallyhouse.plans.sales import rolling_sales, trailing_sales
-from tallyhouse.plans.schedule import DrillStop
+from tallyhouse.plans.schedule import DrillStop, withdraw_delivery
 from tallyhouse.session import RETRIES, with_retries
 from tallyhouse.sources.files import Files
 from tallyhouse.warehouse.catch_up import Progress, catch_up, run_day
 from tallyhouse.warehouse.loads import load_batch
+from tallyhouse.warehouse.lock import AlreadyRunning
 from tallyhouse.warehouse.mart import sales_by_day
 from tallyhouse.warehouse.quality import QualityError
-from tallyhouse.warehouse.schema import ALL_TABLES, DIM_CUSTOMER, FCT_ORDER
-from tallyhouse.warehouse.store import AlreadyRunning, Warehouse
+from tallyhouse.warehouse.schema import ALL_TABLES, DIM_CUSTOMER, FCT_ORDER, LOADED_TABLES
+from tallyhouse.warehouse.store import Warehouse
 from tallyhouse.warehouse.withdraw import withdraw_orders
 from tests.shop import DATES, write_shop
 from tests.support import assert_matches_statement, assert_same_rows, plan_of, rows_of, utc
 
-SALES_FEEDS = [CUSTOMERS, ORDERS]
-
 
 def contents(warehouse):
-    tables = [*warehouse.tables.values(), warehouse.run_log, *map(warehouse.quarantine, FEEDS)]
+    logs = [warehouse.run_log, warehouse.quality_results]
+    tables = [*warehouse.tables.values(), *logs, *map(warehouse.quarantine, FEEDS)]
     return [sorted(rows_of(table.read()), key=repr) for table in tables]
 
 
+def copy_of(warehouse, folder):
+    shutil.copytree(warehouse.root, folder / "warehouse")
+    return Warehouse(warehouse.spark, str(folder / "warehouse"))
+
+
 @pytest.fixture(scope="module")
 def data(spark, awkward_shop):
     return Dataset(spark, awkward_shop)
@@ -55,20 +68,28 @@ def test_date_by_date_equals_one_range_and_a_repeat_changes_nothing(spark, data,
     assert warehouse.orders.latest() == state
     assert contents(warehouse) == contents(caught_up)
     assert_matches_statement(warehouse.run_log.read(), data.folder, "daily_run")
-    assert warehouse.quality_results.read().count() == 14 * len(DATES)
+    assert dict(rows_of(caught_up.quality_results.read().groupBy("batch_date").count())) == dict.fromkeys(DATES, 14)
+    assert len([commit for commit in caught_up.mart.history() if commit.changes]) == len(DATES)
     with pytest.raises(ValueError, match="already loaded"):
         run_day(warehouse, data, date(2026, 7, 7))
 
 
+def test_a_skipped_range_is_refused(data):
+    warehouse = take_over(data, None, ALL_TABLES)
+    catch_up(warehouse, data, first=DATES[-1])
+    with pytest.raises(ValueError, match="was skipped"):
+        catch_up(warehouse, data, last=DATES[1])
+
+
 def test_a_run_that_is_stopped_before_every_task_ends_like_an_uninterrupted_one(spark, data, caught_up):
     root, stops = take_over(data, None, ALL_TABLES).root, []
 
-    def stop_once(dates, task):
-        if task not in stops:
+    def stop_once(day, task):
+        if day == DATES[-2] and task not in stops:
             stops.append(task)
             raise DrillStop(task)
 
-    while Progress(Warehouse(spark, root)).last_loaded_date() is None:
+    while Progress(Warehouse(spark, root)).last_loaded_date() != DATES[-1]:
         try:
             catch_up(Warehouse(spark, root), data, before_task=stop_once)
         except DrillStop:
@@ -88,7 +109,7 @@ def test_a_task_that_dies_right_after_a_commit_does_nothing_twice(data, caught_u
 
     monkeypatch.setattr(Files, "publish_text", publish_then_crash)
     catch_up(warehouse, data)
-    assert len(crashed) == 9
+    assert len(crashed) == 9 * len(DATES)
     assert contents(warehouse) == contents(caught_up)
 
 
@@ -104,31 +125,87 @@ def test_a_failing_task_is_retried_twice_and_no_more():
     assert len(attempts) == 1 + RETRIES == 3
 
 
-def test_one_run_at_a_time_until_a_dead_run_loses_its_lease(spark, data, tmp_path):
-    warehouse = Warehouse(spark, str(tmp_path))
-    with warehouse.exclusive_run(), pytest.raises(AlreadyRunning):
-        run_day(Warehouse(spark, str(tmp_path)), data, DATES[0])
-    with warehouse.exclusive_run(lease=timedelta(0)), warehouse.exclusive_run():
-        assert len(list((tmp_path / "locks").glob("0*"))) == 2
+def test_a_live_run_keeps_the_warehouse_beyond_its_lease(spark, data, tmp_path):
+    with Warehouse(spark, str(tmp_path)).exclusive_run(lease=timedelta(seconds=3)):
+        time.sleep(3.5)
+        with pytest.raises(AlreadyRunning):
+            run_day(Warehouse(spark, str(tmp_path)), data, DATES[0])
+    assert not list((tmp_path / "locks").glob("0*"))
 
 
-@pytest.mark.usefixtures("frequent_compaction")
-def test_withdrawals_equal_never_having_loaded_those_deliveries(spark, data, tmp_path):
-    withdrawn = [DATES[3], DATES[2]]
-    warehouse = take_over(data, None, ALL_TABLES)
-    catch_up(warehouse, data, days_per_load=2, feeds=SALES_FEEDS, check_quality=False)
-    for day in withdrawn:
-        assert withdraw_orders(warehouse, data, day).count()
-    assert withdraw_orders(warehouse, data, date(2026, 7, 7)).isEmpty()
+def test_a_restart_waits_out_the_lock_of_a_killed_run(spark, tmp_path):
+    warehouse, lapses = Warehouse(spark, str(tmp_path)), time.time() + 1
+    warehouse.files.publish_text(f"{tmp_path}/locks/00000004", str(lapses))
+    with warehouse.exclusive_run():
+        assert time.time() >= lapses
 
-    folder = shutil.copytree(data.folder, tmp_path / "without", ignore=shutil.ignore_patterns("order_feed*"))
-    data.feed(ORDERS).where(~F.col("batch_date").isin(withdrawn)).write.parquet(str(folder / "order_feed.parquet"))
+
+def test_withdrawals_equal_never_having_loaded_those_rows(spark, data, caught_up, tmp_path):
+    warehouse, out, upload, day = copy_of(caught_up, tmp_path / "copy"), str(tmp_path / "copy"), 4, DATES[2]
+    old = {spec: rows_of(warehouse.tables[spec].read()) for spec in LOADED_TABLES}
+    listed = rows_of(withdraw_delivery(spark, data.folder, out, upload), "table_name", "row_key", "side")
+    new = {spec: rows_of(warehouse.tables[spec].read()) for spec in LOADED_TABLES}
+    differing = (("old", old, new), ("new", new, old))
+    assert_same_rows(
+        listed,
+        [(spec.name, str(row[0]), side) for side, a, b in differing for spec in old for row in {*a[spec]} - {*b[spec]}],
+    )
+    assert {name for name, _, _ in listed} == {spec.name for spec in LOADED_TABLES}
+    assert withdraw_orders(warehouse, data, day).count()
+    state = [table.latest() for table in warehouse.tables.values()]
+    withdraw_delivery(spark, data.folder, out, upload)
+    assert [table.latest() for table in warehouse.tables.values()] == state
+    assert withdraw_delivery(spark, data.folder, out, 999).isEmpty()
+
+    folder = shutil.copytree(data.folder, tmp_path / "without", ignore=shutil.ignore_patterns("*_feed*"))
+    for feed in FEEDS:
+        is_gone = (F.col("delivery_id") == upload) | (F.lit(feed is ORDERS) & (F.col("batch_date") == day))
+        data.feed(feed).where(~is_gone).write.parquet(str(folder / f"{feed.table}.parquet"))
     expected = take_over(data, None, ALL_TABLES)
-    catch_up(expected, Dataset(spark, str(folder)), feeds=SALES_FEEDS, check_quality=False)
-    assert_same_rows(rows_of(warehouse.orders.read()), rows_of(expected.orders.read()))
+    catch_up(expected, Dataset(spark, str(folder)))
+    for spec, feed in zip(LOADED_TABLES, FEEDS):
+        assert_same_rows(rows_of(warehouse.tables[spec].read()), rows_of(expected.tables[spec].read()))
+        assert_same_rows(rows_of(warehouse.quarantine(feed).read()), rows_of(expected.quarantine(feed).read()))
     assert_same_rows(rows_of(warehouse.mart.read().drop("updated_at")), rows_of(sales_by_day(expected.orders.read())))
 
 
+def test_later_loads_bring_all_feeds_and_leave_withdrawn_rows_out(data):
+    warehouse = take_over(data, None, ALL_TABLES)
+    assert withdraw_orders(warehouse, data, DATES[0]).isEmpty()
+    run_day(warehouse, data, DATES[0])
+    raw_rows = dict(rows_of(warehouse.run_log.read(), "feed", "raw_rows"))
+    assert raw_rows["orders"] == 0 and raw_rows["events"] > 0 and raw_rows["customers"] > 0
+
+
+def test_erasure_leaves_no_trace_of_dormant_customers_and_nothing_else_changes(spark, tmp_path):
+    old, cutoff = utc("2026-04-30T23:59:59.999999"), utc("2026-05-01")
+    people = [(1, old, False), (2, old, None), (3, cutoff, False), (4, None, False), (5, old, False), (6, None, False)]
+    clicks = [(1, old), (1, None), (5, cutoff), (None, old)]
+    data_dir = write_shop(
+        tmp_path / "shop",
+        dim_customer=[(key, signup, "DE", f"{key % 5}@example.com", active, old) for key, signup, active in people],
+        fct_order=[(10, 1, old, None, *[None] * 5), (11, 4, old, cutoff, *[None] * 5)],
+        fct_event=[(f"e{number}", *click, *[None] * 4) for number, click in enumerate(clicks)],
+    )
+    result = sorted(rows_of(erase_dormant_customers(spark, data_dir, str(tmp_path / "out"))))
+    assert result == [
+        (1, True, None, 0, 2),
+        (2, False, "2@example.com", 0, 0),
+        (3, False, "3@example.com", 0, 0),
+        (4, False, "4@example.com", 0, 0),
+        (5, False, "0@example.com", 1, 0),
+        (6, True, None, 0, 0),
+    ]
+    warehouse = Warehouse(spark, str(tmp_path / "out" / "warehouse"))
+    for table in (warehouse.customers, warehouse.events):
+        on_disk = spark.read.schema(table.schema).parquet(f"{table.root}/data", recursiveFileLookup=True)
+        assert_same_rows(rows_of(on_disk), rows_of(table.read()))
+        assert table.superseded() == []
+    before = contents(warehouse)
+    erase_dormant_customers(spark, data_dir, str(tmp_path / "out"))
+    assert contents(warehouse) == before and warehouse.orders.read().count() == 2
+
+
 def test_loading_the_same_orders_again_changes_nothing(spark, awkward_shop, tmp_path):
     first = rows_of(load_orders(spark, awkward_shop, str(tmp_path)))
     assert_same_rows(rows_of(load_orders(spark, awkward_shop, str(tmp_path), utc("2027-01-01"))), first)
@@ -156,7 +233,10 @@ def test_a_moved_order_empties_its_old_day_and_other_days_are_not_rewritten(spar
         (date(2026, 4, 1), 5, utc("2026-07-01")),
         (date(2026, 5, 1), 7, utc("2026-07-15")),
     ]
-    table = Warehouse(spark, str(tmp_path / "out" / "warehouse")).mart
+    warehouse = Warehouse(spark, str(tmp_path / "out" / "warehouse"))
+    table, orders = warehouse.mart, warehouse.orders
+    untouched = set(orders.read(orders.at(0)).inputFiles()) & set(orders.read().inputFiles())
+    assert rows_of(spark.read.parquet(*untouched), "order_id") == [(2,)]
     assert sorted(rows_of(table.written_by(table.latest()), "dt")) == [(date(2026, 3, 1),), (date(2026, 5, 1),)]
 
 
@@ -190,9 +270,8 @@ def test_reports_can_read_a_warehouse_folder(spark, caught_up):
     assert_same_rows(rows_of(rolling_sales(spark, caught_up.root)), rows_of(expected))
 
 
-def test_a_mart_refresh_skips_the_other_months(caught_up):
-    june = caught_up.orders.read(where=F.col("created_month") == 2026 * 12 + 6)
-    assert "PartitionFilters: [isnotnull(created_month" in plan_of(june)
+def test_loaded_tables_are_plain_scans(caught_up):
+    assert not any("Join" in plan_of(table.read()) for table in caught_up.tables.values())
 
 
 def test_failed_checks_can_be_made_fatal(spark, awkward_shop):
