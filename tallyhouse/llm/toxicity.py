@@ -2,7 +2,7 @@
 
 Over all words, a few insults drown among a text's other rare words, and neighbours would share a topic rather than a
 tone. So the vector space is spanned by the terms that the examples show to be telling (Yang and Pedersen, ICML 1997).
-A term is a word of letters and digits in lower case, or the stem of a longer one.
+A term is a word of letters and digits in lower case, or a stem: the first few letters of a longer word.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -37,13 +38,16 @@ from tallyhouse.llm.words import (
 MAX_EXAMPLES = 50_000
 MAX_TERMS = 2048
 NEIGHBOURS = 15
-STEM_LETTERS = 5
+STEM_LETTERS = (3, 5, 7)
 THRESHOLD = 0.5
 
 # A vote counts by its squared cosine. Doubt votes against with this weight, so that far neighbours convince nobody.
 _DOUBT = 0.25
+# A telling term's toxic share lies at least this far on the way from that of all examples to 1.
+_LIFT = 0.25
 # About so many terms enter a vocabulary by chance.
 _FALSE_TERMS = 0.1
+_VECTORS = "doc_id long, toxic int, terms array<long>, counts array<long>, hits long, words long"
 _SEPARATORS = np.array([byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)], np.uint8)
 _EVIDENCE = pa.struct([("doc_id", pa.int64()), ("similarity", pa.float64()), ("toxic", pa.int32())])
 _SCORED = (
@@ -52,6 +56,23 @@ _SCORED = (
 )
 
 
+class _Counted(NamedTuple):
+    """The telling ``terms`` of some texts in a row, their ``counts``, and per text: how many distinct ones it has, how
+    many of its words are telling, and how many words it has.
+    """
+
+    terms: np.ndarray
+    counts: np.ndarray
+    lengths: np.ndarray
+    hits: np.ndarray
+    words: np.ndarray
+
+    @classmethod
+    def of(cls, vectors: pa.Table | pa.RecordBatch) -> _Counted:
+        (terms, lengths), (counts, _) = list_values(vectors["terms"]), list_values(vectors["counts"])
+        return cls(terms, counts, lengths, vectors["hits"].to_numpy(), vectors["words"].to_numpy())
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """The examples' unit vectors over ``vocabulary``, their labels, and the curve from votes to chances."""
@@ -62,20 +83,22 @@ class ToxicityModel:
     labels: np.ndarray
     neighbours: int
     chance_without_neighbours: float
-    slope: float = 1.0
-    intercept: float = 0.0
+    curve: tuple[float, ...] = (1.0, 0.0, 0.0, 0.0)
 
-    def vote(self, rows: np.ndarray, similarities: np.ndarray) -> float:
-        """The log-odds of the distance-weighted votes of these examples."""
+    def inputs(self, rows: np.ndarray, similarities: np.ndarray, hits: int, words: int) -> list[float]:
+        """What the curve sees: the log-odds of these examples' distance-weighted votes, and how many of the text's
+        words they rest on. A cosine alone can't tell one stray word in a long text from a stream of abuse.
+        """
         weights = similarities**2
         toxic = weights @ self.labels[rows]
-        return math.log((toxic + _DOUBT / 10) / (weights.sum() - toxic + _DOUBT))
+        vote = math.log((toxic + _DOUBT / 10) / (weights.sum() - toxic + _DOUBT))
+        return [vote, 2 * math.log(hits / 2), math.log(words / 256), 1.0]
 
-    def chance(self, rows: np.ndarray, similarities: np.ndarray) -> float:
+    def chance(self, rows: np.ndarray, similarities: np.ndarray, hits: int, words: int) -> float:
         """The calibrated chance that a text with these neighbours is toxic."""
         if not len(rows):
             return self.chance_without_neighbours
-        return 1 / (1 + math.exp(-self.slope * self.vote(rows, similarities) - self.intercept))
+        return 1 / (1 + math.exp(-np.dot(self.curve, self.inputs(rows, similarities, hits, words))))
 
 
 def fit_toxicity(
@@ -103,8 +126,7 @@ def fit_toxicity(
         examples = texts.join(F.broadcast(sample), "doc_id")
         counts = examples.mapInArrow(_term_statistics, "term string, toxic long, clean long, contexts long")
         vocabulary = _telling_terms(rest(_repeated_in_toxic(counts)), (n_toxic + 1) / (n_examples + 2), max_terms)
-        schema = "doc_id long, toxic int, terms array<long>, counts array<long>"
-        vectors = rest(examples.mapInArrow(partial(_example_vectors, vocabulary), schema).dropDuplicates(["doc_id"]))
+        vectors = rest(examples.mapInArrow(partial(_example_vectors, vocabulary), _VECTORS).dropDuplicates(["doc_id"]))
         idf = _inverse_document_frequencies(docs, vocabulary)
         return _calibrated(_indexed(vectors, vocabulary, idf, neighbours, n_examples, n_toxic), vectors)
 
@@ -143,11 +165,11 @@ def _repeated_in_toxic(counts: DataFrame) -> DataFrame:
 
 
 def _telling_terms(counts: DataFrame, prior: float, max_terms: int) -> pa.Array:
-    """The mostly toxic terms whose likelihood ratio against the prior is too high for chance among all terms tried."""
+    """The toxic terms whose likelihood ratio against the prior is too high for chance among all terms tried."""
     toxic, clean = F.col("toxic"), F.col("clean")
     share = toxic / (toxic + clean)
     evidence = toxic * F.log(share / prior) + F.coalesce(clean * F.log((1 - share) / (1 - prior)), F.lit(0.0))
-    telling = counts.where((share > max(prior, 0.5)) & (evidence >= math.log((counts.count() + 1) / _FALSE_TERMS)))
+    telling = counts.where((share > prior + _LIFT * (1 - prior)) & (evidence >= math.log((counts.count() + 1) / _FALSE_TERMS)))
     best = telling.orderBy(evidence.desc(), "term").limit(max_terms)
     return pa.array(sorted(row.term for row in best.collect()), pa.string())
 
@@ -157,7 +179,7 @@ def _inverse_document_frequencies(docs: DataFrame, vocabulary: pa.Array) -> np.n
         # The place after the last term counts all documents.
         totals = np.zeros(len(vocabulary) + 1, np.int64)
         for texts in (batch["text"][cut] for batch in batches for cut in slices(batch["text"])):
-            totals[:-1] += np.bincount(_term_counts(texts, vocabulary)[0], minlength=len(vocabulary))
+            totals[:-1] += np.bincount(_term_counts(texts, vocabulary).terms, minlength=len(vocabulary))
             totals[-1] += len(texts)
         yield pa.record_batch({"term": np.arange(len(totals)), "documents": totals})
 
@@ -175,9 +197,8 @@ def _indexed(
     # Examples with the same terms become neighbours, which makes the blocks' bounds tight.
     keys = list(zip(table["terms"].to_pylist(), table["doc_id"].to_pylist()))
     table = table.take(pa.array(sorted(range(len(keys)), key=keys.__getitem__), pa.int64()))
-    (terms, lengths), (counts, _) = list_values(table["terms"]), list_values(table["counts"])
-    weights = _unit_weights(terms, counts, lengths, idf)
-    index = BlockMaxIndex(table["doc_id"].to_numpy(), terms, weights, lengths, len(vocabulary))
+    counted, ids = _Counted.of(table), table["doc_id"].to_numpy()
+    index = BlockMaxIndex(ids, counted.terms, _unit_weights(counted, idf), counted.lengths, len(vocabulary))
     labels = table["toxic"].to_numpy()
     termless = (n_toxic - int(labels.sum())) / (n_examples - len(labels) + 1)
     return ToxicityModel(vocabulary, idf, index, labels, neighbours, termless)
@@ -189,59 +210,63 @@ def _calibrated(model: ToxicityModel, vectors: DataFrame) -> ToxicityModel:
     def leave_one_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         received = cloudpickle.loads(shipped.value)
         for batch in batches:
-            (terms, lengths), (counts, _) = list_values(batch["terms"]), list_values(batch["counts"])
-            found = _nearest(received, terms, counts, lengths, received.neighbours + 1)
-            votes = []
-            for own, (rows, similarities) in zip(batch["doc_id"].to_pylist(), found):
+            counted, inputs = _Counted.of(batch), []
+            found = _nearest(received, counted, received.neighbours + 1)
+            for own, (rows, cosines), *sizes in zip(batch["doc_id"].to_pylist(), found, counted.hits, counted.words):
                 others = np.flatnonzero(received.index.ids[rows] != own)[: received.neighbours]
-                votes.append(received.vote(rows[others], similarities[others]))
-            yield pa.record_batch({"vote": pa.array(votes, pa.float64()), "toxic": batch["toxic"]})
+                inputs.append(received.inputs(rows[others], cosines[others], *sizes))
+            yield batch.select(["doc_id", "toxic"]).append_column("inputs", pa.array(inputs, pa.list_(pa.float64())))
 
-    votes = vectors.mapInArrow(leave_one_out, "vote double, toxic int").toArrow()
-    votes = votes.sort_by([("vote", "ascending"), ("toxic", "ascending")])
-    slope, intercept = _logistic_curve(votes["vote"].to_numpy(), votes["toxic"].to_numpy())
-    return replace(model, slope=slope, intercept=intercept)
+    scored = vectors.mapInArrow(leave_one_out, "doc_id long, toxic int, inputs array<double>").toArrow()
+    scored = scored.sort_by("doc_id")
+    inputs = list_values(scored["inputs"])[0].reshape(-1, len(model.curve))
+    return replace(model, curve=_logistic_curve(inputs, scored["toxic"].to_numpy(), np.array(model.curve)))
 
 
-def _logistic_curve(votes: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
+def _logistic_curve(inputs: np.ndarray, labels: np.ndarray, start: np.ndarray) -> tuple[float, ...]:
     """Platt scaling by damped Newton steps. A unit prior keeps the curve near the raw votes where examples are few."""
-    inputs, start = np.column_stack([votes, np.ones(len(votes))]), np.array([1.0, 0.0])
     curve = start
     for _ in range(100):
         chances = 1 / (1 + np.exp(-inputs @ curve))
         gradient = inputs.T @ (chances - labels) + curve - start
-        step = np.linalg.solve(inputs.T @ (inputs * (chances * (1 - chances))[:, None]) + np.eye(2), gradient)
+        step = np.linalg.solve(inputs.T @ (inputs * (chances * (1 - chances))[:, None]) + np.eye(len(start)), gradient)
         curve = curve - step / max(1.0, 4 * np.abs(step).max())
-    return float(curve[0]), float(curve[1])
+    return tuple(curve.tolist())
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """Each word's number among the distinct words, and its text. The terms are those words and then their stems."""
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts in a row, and how many each has. An empty one may open or close a text."""
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7F\pL\pM\pN]", " ")
     data, offsets = text_bytes(plain)
-    words = pc.ascii_split_whitespace(texts_from(_SEPARATORS[data], offsets))
-    encoded = words.flatten().dictionary_encode()
-    distinct = encoded.dictionary
-    stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(distinct, 0, STEM_LETTERS), "*", "")
-    terms = [
-        pc.if_else(pc.greater(pc.utf8_length(distinct), shortest), kind, None)
-        for kind, shortest in ((distinct, 0), (stems, STEM_LETTERS))
-    ]
-    return encoded.indices.to_numpy(), owners(np.diff(words.offsets.to_numpy())), pa.concat_arrays(terms)
+    words = pc.ascii_split_whitespace(texts_from(_SEPARATORS.take(data), offsets))
+    return words.flatten(), np.diff(words.offsets.to_numpy())
+
+
+def _terms(words: pa.Array) -> pa.Array:
+    """The words, and then their stems of each length; null where a word is too short."""
+    letters = pc.utf8_length(words)
+    stems = {n: pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, n), "*", "") for n in STEM_LETTERS}
+    return pa.concat_arrays([pc.if_else(pc.greater(letters, n), kind, None) for n, kind in {0: words, **stems}.items()])
 
 
 def _term_statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in (batch[cut] for batch in batches for cut in slices(batch["text"], 1 << 22)):
-        words, row, terms = _tokens(part["text"])
-        data, offsets = text_bytes(terms)
-        hashes = byte_hashes(data, offsets[:-1], offsets[1:])[words]
-        context = np.uint64(1) << (mix(np.roll(hashes, 1) * BASES[0] + np.roll(hashes, -1)) & 63)
-        encoded = terms.dictionary_encode()
+        words, sizes = _words(part["text"])
+        words = words.dictionary_encode()
+        distinct, number = words.dictionary, words.indices.to_numpy()
+        data, offsets = text_bytes(distinct)
+        hashes = byte_hashes(data, offsets[:-1], offsets[1:])[number]
+        row = owners(sizes)
+        before, after = (np.roll(hashes, step) * (np.roll(row, step) == row) for step in (1, -1))
+        context = np.uint64(1) << (mix(before * BASES[0] + after) & 63)
+        encoded = _terms(distinct).dictionary_encode()
         n_terms = len(encoded.dictionary)
-        term = encoded.indices.fill_null(-1).to_numpy().reshape(2, -1)[:, words].ravel()
-        real = np.flatnonzero(term >= 0)
-        _, firsts = np.unique(row[real % len(words)] * n_terms + term[real], return_index=True)
-        term, word = term[real[firsts]], real[firsts] % len(words)
+        # Each text counts once for a term, with the context of the first word that has it.
+        word = np.sort(np.unique(row << 32 | number, return_index=True)[1])
+        term = encoded.indices.fill_null(-1).to_numpy().reshape(1 + len(STEM_LETTERS), -1)[:, number[word]].ravel()
+        term, word = term[term >= 0], np.tile(word, 1 + len(STEM_LETTERS))[term >= 0]
+        _, firsts = np.unique(row[word] << 32 | term, return_index=True)
+        term, word = term[firsts], word[firsts]
         toxic = part["toxic"].to_numpy()[row[word]] == 1
         contexts = np.zeros(n_terms, np.uint64)
         np.bitwise_or.at(contexts, term[toxic], context[word[toxic]])
@@ -255,48 +280,52 @@ def _term_statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         )
 
 
-def _term_counts(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each text's vocabulary terms in a row, how often it has them, and how many distinct ones it has."""
-    words, row, terms = _tokens(texts)
-    known = pc.index_in(terms, vocabulary, skip_nulls=True).fill_null(-1).to_numpy().reshape(2, -1)
-    telling = np.flatnonzero((known >= 0).any(axis=0)[words])
-    term, row = known[:, words[telling]].ravel(), np.tile(row[telling], 2)
+def _term_counts(texts: pa.Array, vocabulary: pa.Array) -> _Counted:
+    def opening(strings: pa.Array) -> pa.Array:
+        return pc.binary_slice(strings.cast(pa.binary()), 0, STEM_LETTERS[0])
+
+    words, sizes = _words(texts)
+    # Only a word that opens like a term can have one, and few do.
+    likely = np.flatnonzero(pc.is_in(opening(words), opening(vocabulary)).to_numpy(zero_copy_only=False))
+    encoded = words.take(likely).dictionary_encode()
+    known = pc.index_in(_terms(encoded.dictionary), vocabulary, skip_nulls=True).fill_null(-1).to_numpy()
+    term = known.reshape(1 + len(STEM_LETTERS), -1)[:, encoded.indices.to_numpy()]
+    row = np.searchsorted(bounds(sizes), likely, "right") - 1
     keys, counts = np.unique((row << 32 | term)[term >= 0], return_counts=True)
-    return keys & 0xFFFFFFFF, counts, np.bincount(keys >> 32, minlength=len(texts))
+    lengths, hits = (np.bincount(rows, minlength=len(texts)) for rows in (keys >> 32, row[(term >= 0).any(axis=0)]))
+    return _Counted(keys & 0xFFFFFFFF, counts, lengths, hits, sizes.astype(np.int64))
 
 
 def _example_vectors(vocabulary: pa.Array, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in (batch[cut] for batch in batches for cut in slices(batch["text"])):
-        terms, counts, lengths = _term_counts(part["text"], vocabulary)
-        vectors = {"terms": lists_from(terms, lengths), "counts": lists_from(counts, lengths)}
-        yield pa.record_batch({"doc_id": part["doc_id"], "toxic": part["toxic"], **vectors}).filter(lengths > 0)
+        terms, counts, lengths, hits, words = _term_counts(part["text"], vocabulary)
+        vectors = [part["doc_id"], part["toxic"], lists_from(terms, lengths), lists_from(counts, lengths), hits, words]
+        yield pa.record_batch(vectors, ["doc_id", "toxic", "terms", "counts", "hits", "words"]).filter(lengths > 0)
 
 
-def _unit_weights(terms: np.ndarray, counts: np.ndarray, lengths: np.ndarray, idf: np.ndarray) -> np.ndarray:
-    weights, row = (1 + np.log(counts)) * idf[terms], owners(lengths)
+def _unit_weights(counted: _Counted, idf: np.ndarray) -> np.ndarray:
+    weights, row = (1 + np.log(counted.counts)) * idf[counted.terms], owners(counted.lengths)
     return weights / np.sqrt(np.bincount(row, weights**2))[row]
 
 
-def _nearest(
-    model: ToxicityModel, terms: np.ndarray, counts: np.ndarray, lengths: np.ndarray, k: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    weights, edges = _unit_weights(terms, counts, lengths, model.idf), bounds(lengths).tolist()
+def _nearest(model: ToxicityModel, counted: _Counted, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    weights, edges = _unit_weights(counted, model.idf), bounds(counted.lengths).tolist()
     nothing = np.empty(0, np.int64), np.empty(0)
     for start, end in zip(edges, edges[1:]):
-        yield model.index.search(terms[start:end], weights[start:end], k) if end > start else nothing
+        yield model.index.search(counted.terms[start:end], weights[start:end], k) if end > start else nothing
 
 
 def _scored(model: ToxicityModel, texts: pa.Array) -> pa.Array:
-    terms, counts, lengths = _term_counts(texts, model.vocabulary)
-    found = list(_nearest(model, terms, counts, lengths, model.neighbours))
-    scores = np.array([model.chance(*nearest) for nearest in found])
+    counted = _term_counts(texts, model.vocabulary)
+    found = list(_nearest(model, counted, model.neighbours))
+    scores = np.array([model.chance(*near, *sizes) for near, *sizes in zip(found, counted.hits, counted.words)])
     rows, similarities = map(np.concatenate, zip(*found))
     evidence = pa.StructArray.from_arrays([model.index.ids[rows], similarities, model.labels[rows]], fields=_EVIDENCE)
     return pa.StructArray.from_arrays(
         [
             scores,
             (scores >= THRESHOLD).astype(np.int32),
-            lists_from(model.vocabulary.take(terms), lengths),
+            lists_from(model.vocabulary.take(counted.terms), counted.lengths),
             lists_from(evidence, np.array([len(nearest) for nearest, _ in found])),
         ],
         ["score", "predicted", "terms", "neighbours"],
