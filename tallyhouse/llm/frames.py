@@ -21,6 +21,11 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").where(F.col("doc_id").isNotNull())
 
 
+def columns_of(rows: DataFrame, but: str | None = None) -> list[Column]:
+    """The table's columns in order, whatever characters their names hold."""
+    return [F.col("`" + name.replace("`", "``") + "`") for name in rows.columns if name != but]
+
+
 def with_fields(rows: DataFrame, value: Column, names: Iterable[str]) -> DataFrame:
     """Evaluate the struct ``value`` once per row, and add or replace a column for each of the named fields."""
     spare = _spare_name(rows)
@@ -39,8 +44,8 @@ def with_match(
 
 def on_own_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Let ``step`` drop rows and change ``text``. All other columns come back as they were, whatever their names."""
-    stepped = step(docs.select("doc_id", "text", F.struct(*_columns(docs, but="text")).alias("others")))
-    return stepped.select("text", "others.*").select(*_columns(docs))
+    stepped = step(docs.select("doc_id", "text", F.struct(*columns_of(docs, but="text")).alias("others")))
+    return stepped.select("text", "others.*").select(*columns_of(docs))
 
 
 def settle(rows: DataFrame) -> DataFrame:
@@ -61,10 +66,6 @@ def scratch() -> Iterator[Rest]:
         yield rest
 
 
-def _columns(rows: DataFrame, but: str | None = None) -> list[Column]:
-    return [F.col("`" + name.replace("`", "``") + "`") for name in rows.columns if name != but]
-
-
 def _spare_name(rows: DataFrame) -> str:
     taken = {name.lower() for name in rows.columns}
     return next(name for number in count() if (name := f"_spare_{number}") not in taken)

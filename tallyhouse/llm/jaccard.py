@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.components import smallest_reachable
 from tallyhouse.llm.divide_skip import InvertedLists
-from tallyhouse.llm.frames import Rest, id_and_text, scratch, settle
+from tallyhouse.llm.frames import Rest, columns_of, id_and_text, scratch, settle
 from tallyhouse.llm.words import Words, bounds, list_values, lists_from, owners, ranges, sequence_hashes, slices
 from tallyhouse.operators.joins import lookup
 
@@ -89,7 +89,7 @@ def drop_near_duplicates(
     """
     later = similarity_classes(docs, shingle_words, similarity).where(F.col("component_id") < F.col("doc_id"))
     firsts = docs.where(F.col("doc_id").isNotNull()).join(later.select("doc_id"), "doc_id", "left_anti")
-    return firsts.dropDuplicates(["doc_id"]).unionByName(docs.where(F.col("doc_id").isNull()))
+    return firsts.dropDuplicates(["doc_id"]).select(*columns_of(docs)).union(docs.where(F.col("doc_id").isNull()))
 
 
 def _sets_that_may_link(texts: DataFrame, shingle_words: int, threshold: Fraction, rest: Rest) -> DataFrame:
