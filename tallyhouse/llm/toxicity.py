@@ -169,7 +169,8 @@ def _telling_terms(counts: DataFrame, prior: float, max_terms: int) -> pa.Array:
     toxic, clean = F.col("toxic"), F.col("clean")
     share = toxic / (toxic + clean)
     evidence = toxic * F.log(share / prior) + F.coalesce(clean * F.log((1 - share) / (1 - prior)), F.lit(0.0))
-    telling = counts.where((share > prior + _LIFT * (1 - prior)) & (evidence >= math.log((counts.count() + 1) / _FALSE_TERMS)))
+    needed = math.log((counts.count() + 1) / _FALSE_TERMS)
+    telling = counts.where((share > prior + _LIFT * (1 - prior)) & (evidence >= needed))
     best = telling.orderBy(evidence.desc(), "term").limit(max_terms)
     return pa.array(sorted(row.term for row in best.collect()), pa.string())
 

@@ -7,7 +7,7 @@ from fractions import Fraction
 
 DOCUMENTS = "doc_id long, text string"
 # Odd texts: none, empty, blank, other white space, characters outside the basic plane, and one endless word.
-ODD_TEXTS = [None, "", " \t\r\n", "one", "no break  wide\x1cgap", "\U0001f6d2 é\x00\x0bÄ\x0c", "x" * 70_000]
+ODD_TEXTS = [None, "", " \t\r\n", "one", "no\u00a0break \u2003wide\x1cgap", "\U0001f6d2 é\x00\x0bÄ\x0c", "x" * 70_000]
 
 
 def words(text):

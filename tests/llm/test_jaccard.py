@@ -57,7 +57,7 @@ def test_the_threshold_itself_links_and_only_ascii_letters_lose_their_case(spark
     numbers = [str(number) for number in range(40)]
     texts = [numbers[:20], numbers[:17], numbers[20:], numbers[20:36], ["Ab"], ["aB"], ["É"], ["é"]]
     classes = similarity_classes(spark.createDataFrame(enumerate(map(" ".join, texts)), DOCUMENTS), 1, 0.85)
-    assert [component for _, component in sorted(rows_of(classes, "doc_id", "component_id"))] == [0, 0, 2, 3, 4, 4, 6, 7]
+    assert dict(rows_of(classes, "doc_id", "component_id")) == dict(enumerate([0, 0, 2, 3, 4, 4, 6, 7]))
 
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):

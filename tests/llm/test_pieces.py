@@ -26,7 +26,8 @@ def whole(model):
 @pytest.fixture(scope="module")
 def texts():
     rng = random.Random(10)
-    parts = [" ", " ", "  ", " " * 19, "▁", "\n", "\t", "the", "Hello", "é", "é", "世界", "\U0001f6d2", "<s>", "�"]
+    parts = [" ", " ", "  ", " " * 19, "▁", "\n", "\t", "the", "Hello", "<s>"]
+    parts += ["é", "e\u0301", "世界", "\U0001f6d2", "\ufffd"]
     mixed = ("".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(600))
     return [*ODD_TEXTS, " ", "▁", "a ", " a", "<0x41>", "the end " * 600_000, *mixed]
 
@@ -36,7 +37,7 @@ def test_any_table_gives_the_ids_and_texts_of_the_model(spark, model, whole, tex
     docs = spark.createDataFrame(enumerate(texts), DOCUMENTS).repartition(4)
     table = chunk_table(docs, model, max_chunks)
     assert len(table) <= max_chunks and (len(table) > 20) == (max_chunks > 20)
-    actual = {key: (ids, text) for key, ids, text in rows_of(round_trip(docs, model, table), "doc_id", "ids", "decoded")}
+    actual = {key: (ids, decoded) for key, _, ids, decoded in rows_of(round_trip(docs, model, table))}
     for key, text in enumerate(texts):
         ids = whole.encode(text or "")
         assert actual[key] == (ids, whole.decode(ids) if ids else "")

@@ -24,8 +24,8 @@ def counted(text):
 
 
 def test_counts_on_odd_repetitive_and_very_long_texts(spark):
-    texts = ["a a a", "a a a a", "a b c 1 a b c", "a b c\x01 a b c", "x\n \nx\nx \n \nx\r\n", "#<é>|", "a b 1\n" * 70_000]
-    rows = [*tangled_corpus(1), *enumerate(texts, start=1000)]
+    texts = ["a a a", "a a a a", "a b c 1 a b c", "a b c\x01 a b c", "x\n \nx\nx \n \nx\r\n", "#<é>|"]
+    rows = [*tangled_corpus(1), *enumerate([*texts, "a b 1\n" * 70_000], start=1000)]
     judged = judge_quality(spark.createDataFrame(rows, DOCUMENTS))
     assert by_id(judged, *COUNTS) == {key: counted(text) for key, text in rows}
 
@@ -51,7 +51,8 @@ def test_the_report_keeps_good_documents_without_a_shuffle_or_python(spark, tabl
     assert not re.search("Exchange|Python|Arrow", plan_of(verdicts))
     assert plan_of(verdicts).count("regexp_extract_all(coalesce") <= 2
     actual, outcomes = by_id(verdicts, *COUNTS, "base_failed", "kept"), Counter()
-    for key, text, good in query_rows(folder, "SELECT doc_id, text, quality FROM documents LEFT JOIN labels USING (doc_id)"):
+    labelled = query_rows(folder, "SELECT doc_id, text, quality FROM documents LEFT JOIN labels USING (doc_id)")
+    for key, text, good in labelled:
         *counts, base_failed, kept = actual[key]
         assert tuple(counts) == counted(text)
         assert base_failed == (counts[0] < 50 or 2 * counts[4] > counts[0]) and not (base_failed and kept)

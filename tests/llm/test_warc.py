@@ -31,7 +31,8 @@ def response(name, body, *http_headers, declared=None):
 
 
 def derived(spark, *records):
-    return derive(spark.createDataFrame([(record,) for record in records], "record binary").withColumn("problem", F.lit(1)))
+    table = spark.createDataFrame([(record,) for record in records], "record binary")
+    return derive(table.withColumn("problem", F.lit(1)))
 
 
 def opened(record):
@@ -81,7 +82,7 @@ def test_encodings_damage_and_other_records(spark):
     assert {row.target_uri: opened(row.record)[1] for row in rows if row.warc_type == "conversion"} == {
         "packed": TEXT,
         "latin": TEXT,
-        "plain": "<a>\r\n\r\nb�",
+        "plain": "<a>\r\n\r\nb\ufffd",
         "empty": "",
         "long": "\n".join(["word"] * 300_000),
         "altered": "x",
