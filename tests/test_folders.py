@@ -14,11 +14,12 @@ from tests.shop import write_shop
 from tests.support import assert_same_rows, query_rows, rows_of
 
 CUSTOMER_HEADER, ORDER_HEADER = (",".join(feed.columns) + "\n" for feed in (CUSTOMERS, ORDERS))
+OUTCOMES = ("raw", "damaged", "dropped", "rejected", "clean")
 
 
 def split_file(content):
     """Each record's text, its fields, and whether its quotes close."""
-    content, at = content.removeprefix("﻿"), 0
+    content, at = content.removeprefix("\ufeff"), 0
     while at < len(content):
         start, fields, quoted, opening = at, [""], False, True
         while at < len(content) and (quoted or content[at] not in "\r\n"):
@@ -57,9 +58,10 @@ def records_of(files, feed):
 
 def test_random_files_are_read_by_the_grammar(spark, tmp_path):
     rng = random.Random(1)
-    headers = [CUSTOMER_HEADER, '﻿ \r\n"email",x,' + CUSTOMER_HEADER, "email\r", ""]
+    headers = [CUSTOMER_HEADER, '\ufeff \r\n"email",x,' + CUSTOMER_HEADER, "email\r", ""]
     bits = ['"', '""', ",", ",", "\n", "\r\n", "\r", " ", "\t", "a", "é\\", " ", "\x0b"]
-    names = ["customers.csv", "customers-10.csv", "customers-2.csv", "Customers.csv", "customers-.csv", "customers.csv\n"]
+    names = ["customers.csv", "customers-10.csv", "customers-2.csv"]
+    names += ["Customers.csv", "customers-.csv", "customers.csv\n"]
     files = [
         (key, rng.randrange(-5, 60), rng.choice(names), rng.choice(headers) + "".join(rng.choices(bits, k=key % 40)))
         for key in range(400)
@@ -94,7 +96,7 @@ def test_the_report_is_that_of_the_sound_records_as_feeds_and_is_in_order(spark,
     expected = []
     for feed, rows in records.items():
         counts[feed.name, "damaged"], counts[feed.name, "raw"] = len(rows) - len(sound[feed.table]), len(rows)
-        expected += [(feed.name, item, counts[feed.name, item]) for item in ("raw", "damaged", "dropped", "rejected", "clean")]
+        expected += [(feed.name, item, counts[feed.name, item]) for item in OUTCOMES]
     for feed, section in (("orders", "order_reasons"), ("events", "event_reasons")):
         reasons = [(section, item, n) for (name, item), n in counts.items() if name == feed and "_" in item]
         expected += sorted(reasons, key=lambda line: (-line[2], line[1]))
@@ -131,12 +133,13 @@ def test_folder_then_name_then_position_decides_and_damage_displaces_nothing(spa
 
 
 def test_each_folder_is_reconciled_with_its_own_control_totals(spark, tmp_path):
-    two = CUSTOMER_HEADER + "1\n\n2"
+    two, control = CUSTOMER_HEADER + "1\n\n2", "control_totals.json"
+    whole = '\ufeff{"raw_rows": {"customers.csv": 2.0, "events.csv": 0}}'
     folders = {
-        1: {"customers.csv": two, "events.csv": "", "control_totals.json": '﻿{"raw_rows": {"customers.csv": 2.0, "events.csv": 0}}'},
-        2: {"customers.csv": two, "customers-1.csv": two, "control_totals.json": '{"raw_rows": {"customers.csv": -1, "a": 1}}'},
-        3: {"customers.csv": two, "orders.csv": 'a\n"', "control_totals.json": '{"raw_rows": {"customers.csv": 2}} x'},
-        4: {"notes.txt": "no feed", "control_totals.json": ""},
+        1: {"customers.csv": two, "events.csv": "", control: whole},
+        2: {"customers.csv": two, "customers-1.csv": two, control: '{"raw_rows": {"customers.csv": -1, "a": 1}}'},
+        3: {"customers.csv": two, "orders.csv": 'a\n"', control: '{"raw_rows": {"customers.csv": 2}} x'},
+        4: {"notes.txt": "no feed", control: ""},
     }
     listed = [(folder, name, content) for folder, files in folders.items() for name, content in files.items()]
     data_dir = write_shop(tmp_path / "shop", landing_files=[(key, *file) for key, file in enumerate(listed)])

@@ -94,7 +94,8 @@ def test_attribution_equals_brute_force(spark, awkward_shop):
 def test_attribution_stays_exact_with_many_sources_and_a_slow_cycle(spark, tmp_path):
     chance, sources = random.Random(2), ["web"] * 200 + ["app"] * 90 + [f"link {n}" for n in range(2000)]
     kinds, instant = ["purchase", "view_product", "add_to_cart", None], utc("2026-06-01")
-    events = [(f"e{n}", n % 900, instant, chance.choice(kinds), None, chance.choice(sources), None) for n in range(9000)]
+    clicks = ((instant, chance.choice(kinds), None, chance.choice(sources), None) for _ in range(9000))
+    events = [(f"e{n}", n % 900, *click) for n, click in enumerate(clicks)]
     events += [(f"r{n:04d}", -1, instant, None, None, f"robot {n % 2}", None) for n in range(3000)]
     events += [("s", -1, instant, "purchase", None, "web", None)]
     data_dir = write_shop(tmp_path / "shop", fct_event=events)

@@ -191,7 +191,7 @@ class TestVersionedTable:
         first = spark.createDataFrame([(0, "first", MON)], DATED).coalesce(1)
         log.write(first, Batch("slow", 7))
         for number in range(52):
-            log.write(spark.sql(f"SELECT {number} AS key, '' AS value, DATE '{WED}' + 30 AS day"), Batch("busy", number))
+            log.write(spark.sql("SELECT 1 AS key, '' AS value, DATE '2026-08-01' AS day"), Batch("busy", number))
         log.write(first, Batch("slow", 7))
         log.write(first, Batch("busy", 0))
         assert log.read().count() == 53 and log.read(log.before(Batch("busy", 0))).count() == 1
@@ -211,8 +211,9 @@ class TestVersionedTable:
 
     def test_a_failed_write_changes_nothing(self, spark, table):
         value = F.when(F.col("id") == 7, F.raise_error("lost")).otherwise("new").alias("value")
+        rows = spark.range(8, numPartitions=8).select(F.col("id").alias("key"), value, F.lit(MON).alias("day"))
         with pytest.raises(Exception, match="lost"):
-            table.write(spark.range(8, numPartitions=8).select(F.col("id").alias("key"), value, F.lit(MON).alias("day")))
+            table.write(rows)
         assert self.values(table.read()) == {1: "a", 2: "b", 3: "c", 4: "d"}
 
     def test_the_slower_of_two_writers_fails(self, spark, table, monkeypatch):

@@ -79,7 +79,8 @@ def test_a_cart_is_saved_by_a_purchase_up_to_a_day_later(check):
 
 def test_the_last_touch_reaches_back_exactly_a_week(check):
     events = [event("a", 1, 0), event("b", 1, 0, source="ads"), event("c", 1, 1, source=""), event("d", 1, 2, PURCHASE)]
-    orders = [order(1, 1, 0), order(2, 1, WEEK), order(3, 1, WEEK + TICK), order(4, None, 0), order(5, 1, 0, status="PAID")]
+    orders = [order(1, 1, 0), order(2, 1, WEEK), order(3, 1, WEEK + TICK), order(4, None, 0)]
+    orders.append(order(5, 1, 0, status="PAID"))
     expected = [(1, 10, "b", "ads", 0.0), (2, 10, "b", "ads", 604_800.0), (3, 10, *[None] * 3), (4, 10, *[None] * 3)]
     check("last_touch_attribution", expected, fct_event=events, fct_order=orders)
 
@@ -92,7 +93,7 @@ def test_activity_includes_the_start_of_the_day_before_but_not_the_order_itself(
 
 def test_a_burst_needs_twenty_events_in_less_than_a_minute(check):
     times = {1: [DAY - 30] * 19 + [DAY + 30 - TICK], 2: [0] * 19 + [60]}
-    events = [event(f"{key} {n}", key, seconds) for key, all_times in times.items() for n, seconds in enumerate(all_times)]
+    events = [event(f"{key} {n}", key, seconds) for key, own in times.items() for n, seconds in enumerate(own)]
     check("event_bursts", [(1, JULY_1, 20, at(DAY - 30), 19, 19)], fct_event=events)
 
 
@@ -135,11 +136,13 @@ def test_the_profile_tells_missing_blank_and_junk_apart(check):
     rows = feed("7,,de,,", "7.0,, DE,,", "NULL,, ,,", " ,,NA,,", "1.5,,,,")
     expected = [("customer_id", 5, 1, 1, 2, 1, 3), ("country", 5, 2, 1, 0, 2, 3)]
     columns = "column_name row_count missing_count blank_count junk_count distinct_count max_length".split()
-    check("feed_column_profile", expected, *columns, where="column_name IN ('customer_id', 'country')", customer_feed=rows)
+    wanted = "column_name IN ('customer_id', 'country')"
+    check("feed_column_profile", expected, *columns, where=wanted, customer_feed=rows)
 
 
 def test_the_merge_preview_gives_each_reason(check):
-    stored = [order(2, 1, 0, updated=-TICK), order(3, 1, 0, 12), order(4, 1, 0, updated=TICK), order(5, 1, 0, updated=None)]
+    stored = [order(2, 1, 0, updated=-TICK), order(3, 1, 0, 12), order(4, 1, 0, updated=TICK)]
+    stored.append(order(5, 1, 0, updated=None))
     sent = feed(*(f"{key},1,2026-07-01,2026-07-01,paid,12,0,EUR" for key in range(1, 6)))
     expected = [
         (1, "insert", None, 12),
@@ -154,7 +157,8 @@ def test_the_merge_preview_gives_each_reason(check):
 
 def test_the_change_set_tells_changing_from_erasing(check):
     sent = feed("1,2026-01-01,de,A@example.com,TRUE", "2,2026-01-01,PL,,true", "4,2026-01-01,,,")
-    expected = [(1, "same", "", ""), (2, "changed", "country,email", "email"), (3, "not_sent", "", ""), (4, "new", "", "")]
+    expected = [(1, "same", "", ""), (2, "changed", "country,email", "email"), (3, "not_sent", "", "")]
+    expected.append((4, "new", "", ""))
     check("customer_change_set", expected, customer_feed=sent, dim_customer=[customer(key) for key in (1, 2, 3)])
 
 
@@ -168,7 +172,8 @@ def test_a_moved_order_restates_only_its_published_day(check):
 
 
 def test_the_dated_rate_is_the_latest_usable_one_of_the_utc_day(check):
-    rates = [(1, "PLN", JULY_1, 0.2), (2, "PLN", JULY_1, 0.25), (3, "PLN", JULY_1, None), (4, "PLN", date(2026, 7, 2), 0.5)]
+    rates = [(1, "PLN", JULY_1, 0.2), (2, "PLN", JULY_1, 0.25), (3, "PLN", JULY_1, None)]
+    rates.append((4, "PLN", date(2026, 7, 2), 0.5))
     created = ["2026-07-02T00:30+01:00", "2026-06-30", "2027-01-01"]
     sent = feed(*(f"{key},1,{time},2026-07-09,paid,0.5,0,PLN" for key, time in enumerate(created)))
     expected = [(0, JULY_1, Decimal("0.12")), (1, None, None), (2, date(2026, 7, 2), Decimal("0.25"))]
