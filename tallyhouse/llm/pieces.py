@@ -54,8 +54,9 @@ def chunk_table(docs: DataFrame, model: bytes, max_chunks: int = TABLE_CHUNKS) -
     """``key, chunk, ids``, ordered by key, for at most ``max_chunks`` chunks: those found in the most slices."""
     seen = docs.select("text").mapInArrow(_distinct_chunks, "chunk string")
     with scratch() as rest:
-        reach = F.least(F.count("*"), F.lit(4096)).alias("reach")
-        recurring = rest(seen.groupBy("chunk").agg(reach).where(F.col("reach") > 1))
+        # On a logarithmic scale, the histogram of reaches has a few hundred steps however large the corpus.
+        reach = F.floor(16 * F.log2(F.count("*"))).alias("reach")
+        recurring = rest(seen.groupBy("chunk").agg(reach).where(F.col("reach") > 0))
         taken, least_reach = 0, float("inf")
         for reach, count in sorted(recurring.groupBy("reach").count().collect(), reverse=True):
             if (taken := taken + count) <= max_chunks:
