@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.cleaning import (
@@ -24,7 +24,7 @@ from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.validation import REASON, rejected_rows
 from tallyhouse.session import concurrently, output_folder
 from tallyhouse.sources.csv_feeds import write_csv
-from tallyhouse.sources.parquet import write_result, write_table
+from tallyhouse.sources.parquet import staged, write_result, write_table
 from tallyhouse.warehouse.mart import sales_by_day
 
 CLEAN, REJECTED = "clean", "rejected"
@@ -120,21 +120,20 @@ def clean_feeds(data: Dataset, out: str) -> DataFrame:
 
     For each feed, raw = clean + rejected + dropped, and each reject reason adds a row. The largest counts come first.
     """
-    spark, counters = data.spark, {feed: Observation() for feed in FEEDS}
-    opened = concurrently(spark, *(partial(data.feed, feed) for feed in FEEDS))
-    raw = {feed: rows.observe(counters[feed], F.count("*").alias("rows")) for feed, rows in zip(FEEDS, opened)}
-
-    def sales_side() -> list[DataFrame]:
-        customers = write_screened(screen_customers(raw[CUSTOMERS]), f"{out}/customers")
-        known = clean_part(customers, ["customer_id"])
-        orders = write_screened(screen_orders(raw[ORDERS], known), f"{out}/orders")
-        write_table(sales_by_day(clean_part(orders, orders.columns)).orderBy("dt"), f"{out}/daily_sales")
+
+    def clean(feed: Feed, screen: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, int]:
+        # Footers give the exact count for nothing; an observed count would double if a lost task ran again.
+        with staged(data.feed(feed)) as raw:
+            return write_screened(screen(raw), f"{out}/{feed.name}"), raw.count()
+
+    def sales_side() -> list[tuple[DataFrame, int]]:
+        customers = clean(CUSTOMERS, screen_customers)
+        orders = clean(ORDERS, partial(screen_orders, known=clean_part(customers[0], ["customer_id"])))
+        write_table(sales_by_day(clean_part(orders[0], orders[0].columns)).orderBy("dt"), f"{out}/daily_sales")
         return [customers, orders]
 
-    (customers, orders), events = concurrently(
-        spark, sales_side, lambda: write_screened(screen_events(raw[EVENTS]), f"{out}/events")
-    )
-    reports = map(_outcome_counts, FEEDS, (customers, orders, events), (counters[feed].get["rows"] for feed in FEEDS))
+    sales, events = concurrently(data.spark, sales_side, partial(clean, EVENTS, screen_events))
+    reports = (_outcome_counts(feed, *cleaned) for feed, cleaned in zip(FEEDS, [*sales, events]))
     order = ["feed", F.desc("row_count"), "outcome"]
     return write_table(union_all(reports).orderBy(*order), f"{out}/report").orderBy(*order)
 

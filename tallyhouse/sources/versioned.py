@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from typing import Any, NamedTuple
@@ -126,6 +126,11 @@ class VersionedTable:
         dated = {str(period) for first, last in spans if first is not None for period in range(first, last + 1)}
         return dated | {_UNDATED for first, _ in spans if first is None}
 
+    def periods_on(self, days: Iterable[date]) -> set[str]:
+        """The periods that these days lie in."""
+        period_days = self.latest().period_days
+        return {str((day - date(1970, 1, 1)).days // period_days) for day in days}
+
     def read(self, commit: Commit | None = None, periods: Collection[str] | None = None) -> DataFrame:
         """The rows as of ``commit``, by default the latest. Given ``periods``, no other folder is opened."""
         parts = (commit or self.latest()).parts
@@ -150,8 +155,7 @@ class VersionedTable:
         """In a table dated by a date, commit ``rows`` in place of those of ``days``, unless ``batch`` is committed."""
         if done := self.find(batch):
             return done
-        previous, epoch = self.latest(), date(1970, 1, 1)
-        periods = {str((day - epoch).days // previous.period_days) for day in days}
+        previous, periods = self.latest(), self.periods_on(days)
         others = self.read(previous, periods).where(~F.col(self.dated_by).isin(list(days)))
         return self._swap(previous, periods, others.unionByName(conform(rows, self.schema, self.root)), batch)
 

@@ -61,8 +61,9 @@ def refresh_days(mart: VersionedTable, orders: VersionedTable, touched: DataFram
     if mart.find(batch):
         return
     # One row per calendar day at most.
-    days = mart.spark.createDataFrame(touched.toArrow(), touched.schema)
-    nearby = orders.read(periods=orders.periods_of(days, "dt"))
+    fetched = touched.toArrow()
+    days = mart.spark.createDataFrame(fetched, touched.schema)
+    nearby = orders.read(periods=orders.periods_on(fetched["dt"].to_pylist()))
     affected = nearby.join(F.broadcast(days), utc_day("created_at") == F.col("dt"), "left_semi")
     measures = refuse_nulls(sales_by_day(affected), MART_DAILY_SALES.required)
     effect = F.when(F.col("paid_orders").isNull(), DELETES).otherwise(REPLACES)

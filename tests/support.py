@@ -66,14 +66,6 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
-def recent_plans(spark, count):
-    """The physical plans of the session's latest executions, writes included."""
-    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-    store = spark._jsparkSession.sharedState().statusStore()
-    executions = store.executionsList(max(store.executionsCount() - count, 0), count)
-    return [executions.apply(number).physicalPlanDescription() for number in range(executions.size())]
-
-
 def _tuples(table):
     def values(column):
         if not pa.types.is_timestamp(column.type):

@@ -7,6 +7,7 @@ from datetime import date
 
 import pytest
 
+from tallyhouse.dataset import Dataset
 from tallyhouse.feeds import CUSTOMERS, FEEDS, ORDERS
 from tallyhouse.plans.clean import clean_and_report, daily_sales
 from tallyhouse.plans.folders import clean_folder, damaged_feed_records, load_folder, open_uploads, reconcile_folder
@@ -67,7 +68,7 @@ def test_random_files_are_read_by_the_grammar(spark, tmp_path):
         for key in range(400)
     ]
     files.append((400, 99, "customers.csv", CUSTOMER_HEADER + '"' + 'x"",\n' * 100_000 + '"!,2\n'))
-    uploads = open_uploads(spark, write_shop(tmp_path / "shop", landing_files=files), str(tmp_path / "out"))
+    uploads = open_uploads(Dataset(spark, write_shop(tmp_path / "shop", landing_files=files)), str(tmp_path / "out"))
     assert rows_of(uploads.records(CUSTOMERS).orderBy("seq").drop("seq")) == list(records_of(files, CUSTOMERS))
 
 

@@ -11,7 +11,7 @@ from tallyhouse.feeds import ORDERS
 from tallyhouse.plans.clean import screened_orders
 from tallyhouse.plans.sales import rolling_sales
 from tallyhouse.plans.suspects import find_bursts
-from tests.support import plan_of, recent_plans
+from tests.support import plan_of
 
 REPORTS = [name for name, job in jobs().items() if "out_dir" not in job.__code__.co_varnames]
 
@@ -28,6 +28,7 @@ def test_the_burst_search_splits_a_guests_day_without_special_settings(spark, co
         {
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
             "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
         }
@@ -36,7 +37,7 @@ def test_the_burst_search_splits_a_guests_day_without_special_settings(spark, co
     events = spark.range(30_000).select(customer.alias("customer_id"), F.timestamp_seconds("id").alias("event_ts"))
     bursts = find_bursts(events)
     assert len(bursts.collect()) == 1
-    assert any("skew=true" in plan and "LeftSemi" in plan for plan in [plan_of(bursts), *recent_plans(spark, 5)])
+    assert re.search(r"skew=true.*LeftSemi", plan_of(bursts))
 
 
 def test_a_filter_on_parsed_values_does_not_copy_the_parsers(spark, configure, awkward_shop):
