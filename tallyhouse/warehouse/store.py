@@ -29,6 +29,7 @@ from tallyhouse.warehouse.schema import (
     TableSpec,
 )
 
+PERIOD_DAYS_SETTING = "spark.tallyhouse.periodDays"
 # Customers change all over their history, and there are few of them, so their periods are long.
 CUSTOMER_PERIOD_DAYS = 91
 _log = logging.getLogger(__name__)
@@ -43,13 +44,13 @@ def quarantine_table(spark: SparkSession, root: str, feed: Feed) -> VersionedTab
 class Warehouse:
     """All state is in the files under ``root``, so any process can take over from another.
 
-    New fact tables are divided into periods of ``period_days``; a large shop should choose 1.
+    New fact tables are divided into periods of a week. A large shop should set ``PERIOD_DAYS_SETTING`` to 1.
     """
 
-    def __init__(self, spark: SparkSession, root: str, period_days: int = PERIOD_DAYS):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
         self.files = Files(spark, self.root)
-        self.tables = {spec: self._open(spec, period_days) for spec in ALL_TABLES}
+        self.tables = {spec: self._open(spec) for spec in ALL_TABLES}
         self.customers = self.tables[DIM_CUSTOMER]
         self.orders = self.tables[FCT_ORDER]
         self.events = self.tables[FCT_EVENT]
@@ -97,8 +98,9 @@ class Warehouse:
         """Hold the warehouse for one run, however long. The lock of a run that was killed lapses after ``lease``."""
         return leased(self.files, f"{self.root}/locks", lease)
 
-    def _open(self, spec: TableSpec, period_days: int) -> VersionedTable:
-        days = CUSTOMER_PERIOD_DAYS if spec is DIM_CUSTOMER else period_days
+    def _open(self, spec: TableSpec) -> VersionedTable:
+        fact_days = int(self.spark.conf.get(PERIOD_DAYS_SETTING, str(PERIOD_DAYS)))
+        days = CUSTOMER_PERIOD_DAYS if spec is DIM_CUSTOMER else fact_days
         return VersionedTable(self.spark, f"{self.root}/{spec.name}", spec.schema, [spec.key], spec.dated_by, days)
 
     def _create(self, spec: TableSpec, rows: DataFrame | None) -> None:

@@ -28,7 +28,7 @@ from tallyhouse.warehouse.lock import AlreadyRunning
 from tallyhouse.warehouse.mart import sales_by_day
 from tallyhouse.warehouse.quality import QualityError
 from tallyhouse.warehouse.schema import ALL_TABLES, DIM_CUSTOMER, FCT_ORDER, LOADED_TABLES
-from tallyhouse.warehouse.store import Warehouse
+from tallyhouse.warehouse.store import PERIOD_DAYS_SETTING, Warehouse
 from tallyhouse.warehouse.withdraw import withdraw_orders
 from tests.shop import DATES, write_shop
 from tests.support import assert_matches_statement, assert_same_rows, plan_of, rows_of, utc
@@ -217,20 +217,22 @@ def test_single_jobs_can_follow_each_other_on_one_warehouse(spark, awkward_shop,
     assert_matches_statement(build_daily_mart(spark, awkward_shop, str(tmp_path)), awkward_shop, "build_daily_mart")
 
 
-def test_a_moved_order_empties_its_old_day_and_other_days_are_not_rewritten(spark, tmp_path):
+def test_a_moved_order_empties_its_old_day_and_other_days_are_not_rewritten(spark, configure, tmp_path):
+    configure({PERIOD_DAYS_SETTING: 1})
+
     def stored(key, day):
         return key, 1, utc(day), utc(day), "paid", Decimal(5), Decimal(0), Decimal(5), None
 
     delivery = 1, DATES[0], 1
     data_dir = write_shop(
         tmp_path / "shop",
-        fct_order=[stored(1, "2026-03-01"), stored(2, "2026-04-01")],
+        fct_order=[stored(1, "2026-03-01"), stored(2, "2026-03-02")],
         customer_feed=[(*delivery, "1", "2026-01-01", None, None, None)],
         order_feed=[(*delivery, "1", "1", "2026-05-01", "2026-07-01", "paid", "7", "0", "EUR")],
     )
     mart = build_daily_mart(spark, data_dir, str(tmp_path / "out"))
     assert sorted(rows_of(mart, "dt", "net_revenue_eur", "updated_at")) == [
-        (date(2026, 4, 1), 5, utc("2026-07-01")),
+        (date(2026, 3, 2), 5, utc("2026-07-01")),
         (date(2026, 5, 1), 7, utc("2026-07-15")),
     ]
     warehouse = Warehouse(spark, str(tmp_path / "out" / "warehouse"))
