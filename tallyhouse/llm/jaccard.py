@@ -6,8 +6,10 @@ A document of n shingles can only link with one that stands in T = ceil(similari
 2. Documents with equal sets become one class, so copies are never paired.
 3. The index is divided by document, and near copies tend to get the same home. Two linked documents share one of
    their n - T + 1 rarest shingles, so a document only visits the homes that those shortest lists lead to.
-4. Each home answers its visitors by DivideSkip. A crowded home is cut into cells of bounded size. A cell counts links
-   and returns a spanning forest instead of pairs.
+4. In a crowded home, the documents close to its centre all link with each other, by the triangle inequality. That
+   core is counted instead of compared, so a crowd of near copies costs no more than its size.
+5. Each home answers its visitors by DivideSkip, in cells of bounded size. A cell counts links and returns a spanning
+   forest instead of pairs.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.components import smallest_reachable
 from tallyhouse.llm.divide_skip import InvertedLists
+from tallyhouse.llm.expressions import let
 from tallyhouse.llm.frames import Rest, columns_of, id_and_text, scratch, settle
 from tallyhouse.llm.words import Words, bounds, list_values, lists_from, owners, ranges, sequence_hashes, slices
 from tallyhouse.operators.joins import lookup
@@ -60,8 +63,10 @@ def similarity_classes(
         copies = rest(_copies(members))
         classes = rest(sets.select("doc_id", "shingles").join(copies.drop("digest"), "doc_id"))
         visits = rest(_visits(rest(_shortest_lists(classes, threshold))))
-        cells = _cells(visits, classes, cell_documents).groupBy("home", "shelf", "queue")
-        found = rest(cells.applyInArrow(lambda cell: _search(cell, threshold), "doc_id long, root long, n_links long"))
+        cores = rest(_cores(rest(_crowds(visits, classes, cell_documents)), threshold))
+        cells = _cells(visits, cores, classes, cell_documents).groupBy("home", "shelf", "queue")
+        searched = cells.applyInArrow(lambda cell: _search(cell, threshold), "doc_id long, root long, n_links long")
+        found = rest(searched.unionByName(_links_inside(cores)))
 
         components = smallest_reachable(found.select("doc_id", "root"), rest).toDF("doc_id", "component")
         links = found.groupBy("doc_id").agg(F.sum("n_links").alias("to_others"))
@@ -135,23 +140,75 @@ def _visits(rarest: DataFrame) -> DataFrame:
     return reached.select("doc_id", "size", F.col("visited").alias("home"), lives_there).distinct()
 
 
-def _cells(visits: DataFrame, classes: DataFrame, cell_documents: int) -> DataFrame:
-    """Deal each home's residents onto shelves and its visitors into queues. Every shelf meets every queue once."""
-    load = F.greatest(F.lit(1 / cell_documents), F.least(F.col("size") / CELL_SHINGLES, F.lit(1.0)))
-    homes = visits.groupBy("home").agg(
-        F.ceil(F.sum(F.when(F.col("resident"), load))).alias("shelves"), F.ceil(F.sum(load)).alias("queues")
+def _load(cell_documents: int) -> Column:
+    """The share of a shelf or queue that a class takes."""
+    return F.greatest(F.lit(1 / cell_documents), F.least(F.col("size") / CELL_SHINGLES, F.lit(1.0)))
+
+
+def _crowds(visits: DataFrame, classes: DataFrame, cell_documents: int) -> DataFrame:
+    """The visits, with their sets, to the homes that need more than one cell."""
+    load = F.sum(_load(cell_documents)).alias("load")
+    homes = visits.groupBy("home").agg(F.count_if("resident").alias("residents"), load)
+    return lookup(visits, homes.where(F.col("load") > 1).drop("load"), ["home"], "inner").join(classes, "doc_id")
+
+
+def _cores(crowds: DataFrame, threshold: Fraction) -> DataFrame:
+    """The visitors within half the allowed Jaccard distance of their home's centre, so that any two of them link.
+
+    The centre is the shingles that most residents have, which makes it at most twice as large as their mean set.
+    """
+    held = crowds.where("resident").select("home", "residents", F.explode("shingles").alias("shingle"))
+    common = held.groupBy(*held.columns).count().where(2 * F.col("count") > F.col("residents"))
+    centres = common.groupBy("home").agg(F.collect_list("shingle").alias("centre"))
+    needed = (1 + threshold) / 2
+
+    def is_close(overlap: Column) -> Column:
+        return overlap * needed.denominator >= (F.size("centre") - overlap + F.col("size")) * needed.numerator
+
+    close = let(F.size(F.array_intersect("shingles", "centre")).cast("long"), is_close)
+    return lookup(crowds, centres, ["home"], "inner").where(close).select("home", "doc_id", "resident", "copies")
+
+
+def _links_inside(cores: DataFrame) -> DataFrame:
+    """What ``_search`` would return for a whole core: each member links with all of its other residents."""
+    housed = F.when(F.col("resident"), F.col("copies")).otherwise(0)
+    whole = cores.groupBy("home").agg(F.min("doc_id").alias("root"), F.sum(housed).alias("housed"))
+    return lookup(cores, whole, ["home"], "inner").select("doc_id", "root", (F.col("housed") - housed).alias("n_links"))
+
+
+def _cells(visits: DataFrame, cores: DataFrame, classes: DataFrame, cell_documents: int) -> DataFrame:
+    """Deal each home's residents onto shelves and its visitors into queues. Every shelf meets every queue once.
+
+    The core has shelves and queues of its own, with negative numbers, and those don't meet.
+    """
+    resident, in_core = F.col("resident"), F.col("in_core")
+    marks = cores.select("home", "doc_id", F.lit(True).alias("in_core"))
+    marked = visits.join(marks, ["home", "doc_id"], "left").fillna(False, ["in_core"])
+    users = {
+        "shelves": resident & ~in_core,
+        "core_shelves": resident & in_core,
+        "queues": ~in_core,
+        "core_queues": in_core,
+    }
+    homes = marked.groupBy("home").agg(
+        *(F.ceil(F.sum(F.when(using, _load(cell_documents)).otherwise(0))).alias(name) for name, using in users.items())
     )
-    placed = lookup(visits, homes, ["home"], "inner").join(classes, "doc_id")
-    own_shelf, own_queue = (F.pmod(F.xxhash64("doc_id"), F.col(count)) for count in ("shelves", "queues"))
+    placed = lookup(marked, homes, ["home"], "inner").join(classes, "doc_id")
+
+    def own(kind: str) -> Column:
+        outer, inner = (F.pmod(F.xxhash64("doc_id"), F.greatest(count, F.lit(1))) for count in (kind, f"core_{kind}"))
+        return F.when(in_core, -1 - inner).otherwise(outer)
+
+    def met(kind: str) -> Column:
+        first = F.when(in_core, 0).otherwise(-F.col(f"core_{kind}"))
+        return F.filter(F.sequence(first, F.col(kind)), lambda number: number < F.col(kind))
 
     def cell(shelf: Column, queue: Column) -> Column:
         return F.struct(shelf.alias("shelf"), queue.alias("queue"))
 
-    def numbers(count: str) -> Column:
-        return F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
-
-    asking = F.transform(numbers("shelves"), lambda shelf: cell(shelf, own_queue))
-    others = F.filter(numbers("queues"), lambda queue: F.col("resident") & (queue != own_queue))
+    own_shelf, own_queue = own("shelves"), own("queues")
+    asking = F.transform(met("shelves"), lambda shelf: cell(shelf, own_queue))
+    others = F.filter(met("queues"), lambda queue: resident & (queue != own_queue))
     dealt = placed.select("*", F.inline(F.concat(asking, F.transform(others, lambda queue: cell(own_shelf, queue)))))
     return dealt.select(
         "home",
@@ -160,7 +217,7 @@ def _cells(visits: DataFrame, classes: DataFrame, cell_documents: int) -> DataFr
         "doc_id",
         "copies",
         "shingles",
-        (F.col("resident") & (F.col("shelf") == own_shelf)).alias("indexed"),
+        (resident & (F.col("shelf") == own_shelf)).alias("indexed"),
         (F.col("queue") == own_queue).alias("asks"),
     )
 

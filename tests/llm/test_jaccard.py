@@ -9,6 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tallyhouse.llm import jaccard
 from tallyhouse.llm.components import smallest_reachable
 from tallyhouse.llm.divide_skip import InvertedLists, merge_skip
 from tallyhouse.llm.frames import scratch
@@ -53,6 +54,27 @@ def test_a_crowd_of_near_copies_and_a_very_long_pair(spark):
     assert by_id(classes, *RESULT) == corpus.similarity_classes(rows, 5, 0.8)
 
 
+def test_a_tight_crowd_is_counted_without_being_compared(spark, monkeypatch):
+    def refuse(cell, threshold):
+        raise AssertionError(f"a cell of {len(cell)} documents was searched")
+
+    monkeypatch.setattr(jaccard, "_search", refuse)
+    base = " ".join(prose(random.Random(5), 120))
+    rows = [(key, f"{base} own{key // 2}") for key in range(3000)]
+    classes = similarity_classes(spark.createDataFrame(rows, DOCUMENTS), cell_documents=50)
+    assert by_id(classes, *RESULT) == dict.fromkeys(range(3000), (117, 0, 2999))
+
+
+def test_a_core_with_members_on_its_edge_and_strays_beyond_it(spark):
+    rng = random.Random(6)
+    base = [f"w{number}" for number in range(40)]
+    # Losing four words of forty is exactly half the distance that a similarity of 0.8 allows.
+    texts = [rng.sample(base, 40 - rng.randrange(7)) + prose(rng, rng.choice([0, 0, 1, 5])) for _ in range(150)]
+    rows = list(enumerate(map(" ".join, texts + texts[:20])))
+    classes = similarity_classes(spark.createDataFrame(rows, DOCUMENTS), 1, 0.8, cell_documents=12)
+    assert by_id(classes, *RESULT) == corpus.similarity_classes(rows, 1, 0.8)
+
+
 def test_the_threshold_itself_links_and_only_ascii_letters_lose_their_case(spark):
     numbers = [str(number) for number in range(40)]
     texts = [numbers[:20], numbers[:17], numbers[20:], numbers[20:36], ["Ab"], ["aB"], ["É"], ["é"]]
