@@ -3,10 +3,16 @@
 Each stage takes ``(spark, docs, sf_dir)``, works on all that its predecessor kept, and is written as Parquet before
 the next one starts. All but the last return the columns that they were given, with ``n_chars`` following ``text``.
 Null and empty texts pass through every stage and end without a batch. An empty table gives empty tables.
+
+From a shell: ``spark-submit corpus_pipeline.py DATA_DIR OUT_DIR``.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +20,8 @@ from tallyhouse.dataset import Dataset
 from tallyhouse.llm import jaccard, packing, pieces, secret_scan, substrings, toxicity
 from tallyhouse.llm.frames import on_own_columns, scratch, settle
 from tallyhouse.llm.queries import training_labels
+from tallyhouse.llm.run_folder import RunFolder
+from tallyhouse.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,7 +65,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents.parquet`` in ``sf_dir``, with the ``labels.parquet`` beside it.
 
     The tables between the stages lie in the shared checkpoint folder while the run lasts. To keep the cleaned texts,
-    call the stages in turn and write their results where you want them.
+    call ``run_into``.
     """
     docs = Dataset(spark, sf_dir).read("documents")
     *cleaning, (_, last) = STAGES
@@ -67,7 +75,35 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return settle(last(spark, docs, sf_dir))
 
 
+def run_into(spark: SparkSession, sf_dir: str, out_dir: str) -> dict[str, DataFrame]:
+    """Like ``run``, but keep each stage's table in ``out_dir`` under the stage's name, and return them all.
+
+    ``secrets`` holds the finished texts and ``packing`` their batches. Called again, it goes on after the last
+    finished stage. It raises ``ValueError`` if the input files have changed in between.
+    """
+    data = Dataset(spark, sf_dir)
+    folder = RunFolder(spark, out_dir, {name: data.read(name) for name in ("documents", "labels")})
+    docs, tables = data.read("documents"), {}
+    for name, stage in STAGES:
+        docs = tables[name] = folder.table(name, partial(stage, spark, docs, sf_dir))
+    return tables
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and say how many rows each stage left."""
+    parser = argparse.ArgumentParser(description="Clean a corpus and plan its training batches.")
+    parser.add_argument("data_dir", help="folder of documents.parquet and labels.parquet")
+    parser.add_argument("out_dir", help="folder for one table per stage; give the same one to resume")
+    options = parser.parse_args(argv)
+    for name, table in run_into(build_session(), options.data_dir, options.out_dir).items():
+        print(f"{name}: {table.count()} rows")
+
+
 def _remeasured(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+if __name__ == "__main__":
+    main()

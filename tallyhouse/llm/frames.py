@@ -50,7 +50,7 @@ def on_own_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> D
 
 def settle(rows: DataFrame) -> DataFrame:
     """Write rows to the shared checkpoint folder, where they outlive executors, and free the shuffles behind them."""
-    with _freeing_shuffles(rows.sparkSession):
+    with freeing_shuffles(rows.sparkSession):
         return stage(rows)
 
 
@@ -60,22 +60,23 @@ def scratch() -> Iterator[Rest]:
     with ExitStack() as tables:
 
         def rest(rows: DataFrame) -> DataFrame:
-            with _freeing_shuffles(rows.sparkSession):
+            with freeing_shuffles(rows.sparkSession):
                 return tables.enter_context(staged(rows))
 
         yield rest
 
 
-def _spare_name(rows: DataFrame) -> str:
-    taken = {name.lower() for name in rows.columns}
-    return next(name for number in count() if (name := f"_spare_{number}") not in taken)
-
-
 @contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let the queries that run inside the block remove their shuffle files as they end."""
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def _spare_name(rows: DataFrame) -> str:
+    taken = {name.lower() for name in rows.columns}
+    return next(name for number in count() if (name := f"_spare_{number}") not in taken)

@@ -61,3 +61,44 @@ def test_the_stages_catch_what_was_planted_and_leave_the_rest_alone(spark, tmp_p
 
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, [], [])).collect() == []
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    folder, out = write_folder(spark, tmp_path, [(1, "a"), (2, "b"), (3, None)], [(1, 0)]), tmp_path / "out"
+    calls = []
+
+    def drop_first(spark, docs, sf_dir):
+        calls.append("first")
+        return docs.where("doc_id > 1")
+
+    def fail_once(spark, docs, sf_dir):
+        calls.append("second")
+        return docs.withColumn("text", F.raise_error("stopped").cast("string") if len(calls) == 2 else F.upper("text"))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", drop_first), ("second", fail_once)])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run_into(spark, folder, str(out))
+    assert (out / "first").exists() and not (out / "second").exists()
+
+    for _ in range(2):
+        tables = corpus_pipeline.run_into(spark, folder, str(out))
+        assert_same_rows(rows_of(tables["second"], "doc_id", "text"), [(2, "B"), (3, None)])
+    assert calls == ["first", "second", "second"]
+
+
+@pytest.mark.parametrize("changed", ["documents", "labels"])
+def test_a_run_is_not_resumed_on_changed_input(spark, tmp_path, monkeypatch, changed):
+    folder, out = write_folder(spark, tmp_path, [(1, "a")], [(1, 0)]), str(tmp_path / "out")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("all", lambda spark, docs, sf_dir: docs)])
+    corpus_pipeline.run_into(spark, folder, out)
+    path = f"{folder}/{changed}.parquet"
+    spark.read.parquet(path).withColumn("doc_id", F.col("doc_id") + 1).write.mode("append").parquet(path)
+    with pytest.raises(ValueError, match="other input files"):
+        corpus_pipeline.run_into(spark, folder, out)
+
+
+def test_the_command_line_keeps_every_stage_of_an_empty_corpus(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
+    corpus_pipeline.main([write_folder(spark, tmp_path, [], []), str(tmp_path / "out")])
+    assert capsys.readouterr().out.splitlines() == [f"{name}: 0 rows" for name, _ in corpus_pipeline.STAGES]
+    assert spark.read.parquet(str(tmp_path / "out" / "secrets")).dtypes == spark.createDataFrame([], SCHEMA).dtypes
