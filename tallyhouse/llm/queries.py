@@ -6,8 +6,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.dataset import Dataset
-from tallyhouse.llm import jaccard, packing, pieces, quality, secret_scan, substrings, top_k, toxicity, url_filter
+from tallyhouse.llm import (
+    jaccard,
+    main_text,
+    packing,
+    pieces,
+    prefix_trie,
+    quality,
+    secret_scan,
+    substrings,
+    top_k,
+    toxicity,
+    url_filter,
+    whitening,
+)
+from tallyhouse.llm.digests import member_digests
 from tallyhouse.llm.expressions import single_spaced
+from tallyhouse.llm.frames import settle
 
 URL_RULES = (
     (url_filter.ALLOW, "com", "/"),
@@ -101,6 +116,44 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict", "blocked_through")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's main text and its length in code points."""
+    extracted = main_text.extract_main_text(Dataset(spark, data_dir).read("pages").select("page_id", "url", "html"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "title")
+
+
+def trie_report(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Every node of the conversations' prefix trie, with a digest of the ids of those that stop there."""
+    nodes, ends = prefix_trie.build_trie(turns, conversations)
+    name = ["conv_id", "depth"]
+    digest = F.coalesce("sha256", _sha256(F.lit(""))).alias("ends_sha256")
+    facts = ["parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens"]
+    return nodes.join(member_digests(ends, name, "member"), name, "left").select(*name, *facts, digest)
+
+
+def whitening_report(vectors: DataFrame, components: int = 8) -> DataFrame:
+    """One row per ``vec_id`` and component of its whitened integer ``embedding``, with figures to audit the fit by.
+
+    ``deviation`` is the squared distance from the mean times n squared, which is a whole number; it is null where that
+    exceeds 64 bits. ``explained`` is the component's share of all variance.
+    """
+    vectors = settle(vectors.select("vec_id", "embedding"))
+    model = whitening.fit_whitening(vectors, components=components)
+    n, totals = F.lit(model.count).cast("long"), F.lit(list(model.totals)).cast("array<long>")
+    offsets = F.zip_with("embedding", totals, lambda entry, total: F.try_subtract(F.try_multiply(n, entry), total))
+    deviation = F.aggregate(offsets, n - n, lambda so_far, offset: F.try_add(so_far, F.try_multiply(offset, offset)))
+    rows = whitening.whiten(vectors.withColumn("deviation", deviation), model)
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), F.col("at")).alias("explained"),
+        F.lit(whitening.identity_error(vectors, model)).alias("identity_error"),
+    )
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return Dataset(spark, data_dir).read("documents").select("doc_id", "text")
 
