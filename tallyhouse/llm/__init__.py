@@ -1,7 +1,8 @@
 """Operators that prepare a text corpus for training language models.
 
-Documents are DataFrames with an integer ``doc_id`` and a string ``text``. An id names one text, though its row may
-be repeated. Operators that add columns keep all others, and replace those that have a result's name.
+Documents are DataFrames with an integer ``doc_id`` and a string ``text``. An id should name one text; each operator
+says what it makes of rows that share one. Operators that add columns keep all others, and replace those that have a
+result's name.
 """
 
 import sys

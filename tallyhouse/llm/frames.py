@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Iterator
 from contextlib import ExitStack, contextmanager
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.parquet import stage, staged
@@ -21,6 +21,13 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").where(F.col("doc_id").isNotNull())
 
 
+def one_per_id(docs: DataFrame) -> DataFrame:
+    """Of rows that share a ``doc_id``, one with the greatest ``text``."""
+    place = spare_name(docs)
+    numbered = docs.withColumn(place, F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("text"))))
+    return numbered.where(F.col(place) == 1).drop(place)
+
+
 def columns_of(rows: DataFrame, but: str | None = None) -> list[Column]:
     """The table's columns in order, whatever characters their names hold."""
     return [F.col("`" + name.replace("`", "``") + "`") for name in rows.columns if name != but]
@@ -28,7 +35,7 @@ def columns_of(rows: DataFrame, but: str | None = None) -> list[Column]:
 
 def with_fields(rows: DataFrame, value: Column, names: Iterable[str]) -> DataFrame:
     """Evaluate the struct ``value`` once per row, and add or replace a column for each of the named fields."""
-    spare = _spare_name(rows)
+    spare = spare_name(rows)
     return rows.withColumn(spare, value).withColumns({name: F.col(spare)[name] for name in names}).drop(spare)
 
 
@@ -36,7 +43,7 @@ def with_match(
     rows: DataFrame, results: DataFrame, key: str, value: Callable[[Column], Column], names: Iterable[str]
 ) -> DataFrame:
     """Like ``with_fields``, where ``value`` sees the one row of ``results`` with the same key, or null."""
-    spare = _spare_name(rows)
+    spare = spare_name(rows)
     match = F.col(spare)
     joined = rows.join(results.select(F.struct("*").alias(spare)), F.col(key) == match[key], "left")
     return with_fields(joined, value(match), names).drop(spare)
@@ -77,6 +84,7 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
-def _spare_name(rows: DataFrame) -> str:
+def spare_name(rows: DataFrame) -> str:
+    """A column name that the table doesn't use."""
     taken = {name.lower() for name in rows.columns}
     return next(name for number in count() if (name := f"_spare_{number}") not in taken)

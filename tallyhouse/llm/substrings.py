@@ -3,14 +3,18 @@
 Winnowing (Schleimer, Wilkerson and Aiken, SIGMOD 2003) picks from every window of ``min_words`` words the short
 phrase with the smallest hash. Equal windows pick the same anchor, so joining documents on anchors misses no repeat.
 Each occurrence of an anchor is paired with its first occurrence alone, never with all others, and the match is
-extended both ways. A window that disagrees with that first occurrence may still agree with another one; those
-windows are few, and are settled among themselves by 128-bit fingerprints.
+extended both ways.
+
+Windows that disagree with that first occurrence may still agree with each other. They stay together as one span per
+occurrence, the first of those spans becomes the source, and the others are extended again. What still disagrees grows
+its anchor up to the differing word, so the groups split and shrink until no two documents share one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +23,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.expressions import let
-from tallyhouse.llm.frames import id_and_text, scratch, settle, with_match
+from tallyhouse.llm.frames import id_and_text, scratch, settle, spare_name, with_fields
 from tallyhouse.llm.words import (
     BASES,
     Words,
     bounds,
     list_values,
+    mix,
     owners,
     ranges,
     sequence_hashes,
@@ -32,58 +37,63 @@ from tallyhouse.llm.words import (
     texts_from,
     true_runs,
 )
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, union_all
 
 MIN_WORDS = 50
 ANCHOR_WORDS = 20
 
 _BLOCK_BYTES = 2048
-_ANCHORS = "anchor long, doc_id long, position int, first int, last int, byte_start int, byte_end int"
-_EXTENDED = "doc_id long, start int, end int, source_id long, mark long, second_mark long"
+# A document is its id and the hash of its text, which keeps rows apart that wrongly share an id.
+_DOCUMENT = ["doc_id", "text_hash"]
+_ANCHORS = "doc_id long, text_hash int, anchor long, position int, first int, last int, byte_start int, byte_end int"
+# The words from first to end match a source. Or else they are unmatched, and come as text with their anchor.
+_SPANS = "doc_id long, text_hash int, first int, end int, source_id long, anchor long, position int, ours string"
 
 
 def find_repeats(docs: DataFrame, min_words: int = MIN_WORDS, anchor_words: int = ANCHOR_WORDS) -> DataFrame:
-    """Return ``doc_id, start, end, source_id``: the maximal stretches of words that earlier documents already have.
+    """Return ``doc_id, text_hash, start, end, source_id``: the maximal stretches that earlier documents already have.
 
     A word is in a stretch if it lies in ``min_words`` consecutive words that also stand in a document with a smaller
     id. Positions count words from 0 and ``end`` is exclusive. ``source_id`` is the smallest document that has part of
     the stretch. Words are compared as they are, and white space between them doesn't matter. ``anchor_words`` only
     affects speed.
 
-    Repeats inside one document, or between repeated rows of one id, don't count. Rows with a null id, null texts and
-    texts shorter than ``min_words`` take no part. An empty table gives an empty one.
+    Repeats inside one document, or between rows of one id, don't count. Repeated rows are one document; rows of one id
+    with different texts each have their own stretches, under ``hash(text)``. Rows with a null id, null texts and texts
+    shorter than ``min_words`` take no part. An empty table gives an empty one.
     """
     if not 1 <= anchor_words <= min_words:
         raise ValueError("anchor_words must be between 1 and min_words")
-    texts = id_and_text(docs)
+    texts = id_and_text(docs).withColumn("text_hash", F.hash("text"))
     with scratch() as rest:
         anchors = rest(texts.mapInArrow(partial(_winnow, min_words, anchor_words), _ANCHORS))
         chains = rest(_chains(_seeds(anchors)))
-        extended = rest(_with_excerpts(chains, texts).mapInArrow(partial(_extend, min_words), _EXTENDED))
-        matched = extended.where(F.col("source_id") < F.col("doc_id")).drop("mark", "second_mark")
-        return settle(_maximal(matched.unionByName(_match_leftovers(extended))))
+        found = [rest(_with_excerpts(chains, texts).mapInArrow(partial(_extend, min_words, anchor_words), _SPANS))]
+        while not (unmatched := found[-1].where(F.col("anchor").isNotNull())).isEmpty():
+            found.append(rest(_with_new_sources(unmatched).mapInArrow(partial(_extend_again, min_words), _SPANS)))
+        return settle(_maximal(union_all(found).where(F.col("source_id") < F.col("doc_id"))))
 
 
 def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, anchor_words: int = ANCHOR_WORDS) -> DataFrame:
-    """Cut what ``find_repeats`` finds out of ``text``, and add ``n_words`` (before the cut) and ``n_removed``.
+    """Cut what ``find_repeats`` finds out of ``text``; add or replace ``n_words`` (before the cut) and ``n_removed``.
 
     Every row stays, with its other columns, even if no word is left. A stretch goes with the white space after it;
     all else stays byte for byte. A null text stays null and has 0 words.
     """
-    spans = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
-    per_document = find_repeats(docs, min_words, anchor_words).groupBy("doc_id").agg(spans)
-    cut = F.arrow_udf(_cut, "text string, n_words long, n_removed long").asNondeterministic()
-
-    def result(match: Column) -> Column:
-        return cut(F.col("text"), match["spans"]["start"], match["spans"]["end"])
-
+    name = spare_name(docs)
+    spans, match = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"), F.col(name)
+    found = find_repeats(docs, min_words, anchor_words).groupBy(*_DOCUMENT).agg(spans).select(F.struct("*").alias(name))
+    is_own = (F.col("doc_id") == match["doc_id"]) & (F.hash("text") == match["text_hash"])
     # Spans are tiny beside texts, so they are hashed and the texts are never sorted.
-    return with_match(docs, per_document.hint("shuffle_hash"), "doc_id", result, ["text", "n_words", "n_removed"])
+    joined = docs.join(found.hint("shuffle_hash"), is_own, "left")
+    cut = F.arrow_udf(_cut, "text string, n_words long, n_removed long").asNondeterministic()
+    result = cut(F.col("text"), match["spans"]["start"], match["spans"]["end"])
+    return with_fields(joined, result, ["text", "n_words", "n_removed"]).drop(name)
 
 
 def _seeds(anchors: DataFrame) -> DataFrame:
     """Pair each occurrence of an anchor that several documents have with its first occurrence."""
-    place = F.struct("doc_id", "position", "first", "byte_start", "byte_end")
+    place = F.struct(*_DOCUMENT, "position", "first", "byte_start", "byte_end")
     firsts = anchors.groupBy("anchor").agg(F.min(place).alias("source"), F.max("doc_id").alias("last_id"))
     shared = firsts.where(F.col("source.doc_id") < F.col("last_id")).drop("last_id")
     return lookup(anchors, shared, ["anchor"], "inner").where(place != F.col("source"))
@@ -92,15 +102,17 @@ def _seeds(anchors: DataFrame) -> DataFrame:
 def _chains(seeds: DataFrame) -> DataFrame:
     """Unite neighbouring seeds that point into one source at one distance, so that they are extended together."""
     diagonal = F.struct(
-        F.col("source.doc_id").alias("source_id"), (F.col("source.position") - F.col("position")).alias("shift")
+        F.col("source.doc_id").alias("source_id"),
+        F.col("source.text_hash").alias("source_hash"),
+        (F.col("source.position") - F.col("position")).alias("shift"),
     )
-    along = Window.partitionBy("doc_id").orderBy("first")
+    along = Window.partitionBy(*_DOCUMENT).orderBy("first")
     continues = (F.lag("diagonal").over(along) == F.col("diagonal")) & (F.col("first") <= F.lag("last").over(along) + 1)
     return (
         seeds.withColumn("diagonal", diagonal)
         .withColumn("opens", F.when(continues, 0).otherwise(1))
         .withColumn("chain", F.sum("opens").over(along))
-        .groupBy("doc_id", "chain", "diagonal.source_id", "diagonal.shift")
+        .groupBy(*_DOCUMENT, "chain", "diagonal.source_id", "diagonal.source_hash", "diagonal.shift")
         .agg(
             F.min("first").alias("first"),
             F.min("byte_start").alias("byte_start"),
@@ -126,12 +138,17 @@ def _with_excerpts(chains: DataFrame, texts: DataFrame) -> DataFrame:
         around = F.array_join(F.slice("blocks", first + 1, further + 1), "").cast("binary")
         return F.substring(around, skipped + 1, length)
 
-    # Both joins read the same shuffle of the texts.
-    contents = texts.select(F.col("doc_id").alias("holder"), let(F.col("text").cast("binary"), blocks).alias("blocks"))
-    sourced = chains.join(contents, F.col("source_id") == F.col("holder"))
-    sourced = sourced.withColumn("theirs", excerpt("source_start", "source_end")).drop("holder", "blocks")
-    return sourced.join(contents, F.col("doc_id") == F.col("holder")).select(
-        "doc_id",
+    def holds(doc_id: str, text_hash: str) -> Column:
+        return (F.col(doc_id) == F.col("holder")) & (F.col(text_hash) == F.col("held_hash"))
+
+    # Both joins read the same shuffle of the texts, whose order also serves to skip repeated rows.
+    is_repeat = F.lag(F.lit(True), default=False).over(Window.partitionBy("holder", "held_hash").orderBy("held_hash"))
+    distinct = texts.toDF("holder", "text", "held_hash").withColumn("is_repeat", is_repeat).where(~F.col("is_repeat"))
+    contents = distinct.select("holder", "held_hash", let(F.col("text").cast("binary"), blocks).alias("blocks"))
+    sourced = chains.join(contents, holds("source_id", "source_hash"))
+    sourced = sourced.withColumn("theirs", excerpt("source_start", "source_end")).drop(*contents.columns)
+    return sourced.join(contents, holds(*_DOCUMENT)).select(
+        *_DOCUMENT,
         "source_id",
         "first",
         (F.col("first") + F.col("shift") - F.col("source_first")).alias("lead"),
@@ -140,22 +157,27 @@ def _with_excerpts(chains: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
-def _match_leftovers(extended: DataFrame) -> DataFrame:
-    marks = ["mark", "second_mark"]
-    windows = extended.where(F.col("source_id").isNull()).drop("source_id")
-    holders = windows.groupBy(*marks).agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id"))
-    shared = holders.where(F.col("source_id") < F.col("last_id")).drop("last_id")
-    return lookup(windows, shared, marks, "inner").where(F.col("source_id") < F.col("doc_id")).drop(*marks)
+def _with_new_sources(spans: DataFrame) -> DataFrame:
+    """Pair each unmatched span, that one included, with the first of its anchor, if several documents have any."""
+    own = F.struct(*_DOCUMENT, "position", "first", "ours")
+    firsts = spans.groupBy("anchor").agg(F.min(own).alias("source"), F.max("doc_id").alias("last_id"))
+    shared = firsts.where(F.col("source.doc_id") < F.col("last_id")).drop("last_id")
+    lead = (F.col("source.position") - F.col("source.first")) - (F.col("position") - F.col("first"))
+    return (
+        lookup(spans, shared, ["anchor"], "inner")
+        .withColumns({"source_id": F.col("source.doc_id"), "lead": lead, "theirs": F.col("source.ours")})
+        .drop("source")
+    )
 
 
 def _maximal(matches: DataFrame) -> DataFrame:
-    along = Window.partitionBy("doc_id").orderBy("start", "end")
+    along = Window.partitionBy(*_DOCUMENT).orderBy("first", "end")
     reached = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        matches.withColumn("opens", F.when(F.col("start") <= reached, 0).otherwise(1))
+        matches.withColumn("opens", F.when(F.col("first") <= reached, 0).otherwise(1))
         .withColumn("stretch", F.sum("opens").over(along))
-        .groupBy("doc_id", "stretch")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("source_id").alias("source_id"))
+        .groupBy(*_DOCUMENT, "stretch")
+        .agg(F.min("first").alias("start"), F.max("end").alias("end"), F.min("source_id").alias("source_id"))
         .drop("stretch")
     )
 
@@ -165,13 +187,9 @@ def _winnow(min_words: int, anchor_words: int, batches: Iterator[pa.RecordBatch]
     for part in (batch[cut] for batch in batches for cut in slices(batch["text"])):
         words = Words(part["text"])
         windows = words.windows(min_words)
-        if not len(windows):
-            continue
-        starts = np.arange(len(words.starts) - anchor_words + 1)
-        phrases = sequence_hashes(words.hashes(), starts, starts + anchor_words)
-        picked = _leftmost_minima(phrases, min_words - anchor_words + 1)[windows]
-        opens = np.flatnonzero(np.diff(picked, prepend=-1))
-        position, first, last = picked[opens], windows[opens], windows[np.append(opens[1:], len(windows)) - 1]
+        picked, anchors = _picked_anchors(words.hashes(), windows, min_words, anchor_words)
+        opens, closes = _runs(windows, picked)
+        position, first, last = picked[opens], windows[opens], windows[closes]
         row = np.searchsorted(words.first, position, "right") - 1
         word_zero, byte_zero = words.first[row], words.origins[row]
         places = {
@@ -181,10 +199,27 @@ def _winnow(min_words: int, anchor_words: int, batches: Iterator[pa.RecordBatch]
             "byte_start": words.starts[first] - byte_zero,
             "byte_end": words.ends[last + min_words - 1] - byte_zero,
         }
-        named = {"anchor": phrases[position].view(np.int64), "doc_id": part["doc_id"].take(row)}
+        named = {name: part[name].take(row) for name in _DOCUMENT} | {"anchor": anchors[opens].view(np.int64)}
         yield pa.record_batch(named | {name: values.astype(np.int32) for name, values in places.items()})
 
 
+def _picked_anchors(
+    hashes: np.ndarray, windows: np.ndarray, min_words: int, anchor_words: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Where each window's anchor begins, and its hash."""
+    starts = np.arange(len(hashes) - anchor_words + 1 if len(windows) else 0)
+    phrases = sequence_hashes(hashes, starts, starts + anchor_words)
+    picked = _leftmost_minima(phrases, min_words - anchor_words + 1)[windows]
+    return picked, phrases[picked]
+
+
+def _runs(windows: np.ndarray, *labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first and the last of each run of consecutive windows whose labels are equal."""
+    breaks = np.ones(len(windows) + 1, bool)
+    breaks[1:-1] = np.any([np.diff(windows) != 1, *(label[1:] != label[:-1] for label in labels)], axis=0)
+    return np.flatnonzero(breaks[:-1]), np.flatnonzero(breaks[1:])
+
+
 def _leftmost_minima(hashes: np.ndarray, width: int) -> np.ndarray:
     """For every ``width`` consecutive hashes, the index of the first that is smallest in its upper half."""
     ranked = (hashes >> 32 << 32) | np.arange(len(hashes), dtype=np.uint64)
@@ -195,38 +230,79 @@ def _leftmost_minima(hashes: np.ndarray, width: int) -> np.ndarray:
     return (ranked & 0xFFFFFFFF).astype(np.int64)
 
 
-def _extend(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Follow each chain's seeds both ways to the first differing word.
+class _Extension(NamedTuple):
+    """The ``words`` of some excerpts, each one's ``hashes`` and ``row``, and whether it ``agrees`` with its source.
 
-    Matches of at least ``min_words`` come out with their source, and windows outside them with their fingerprint.
+    Matches reach from ``starts`` to ``ends``, and ``unmatched`` has the first word of each window outside them.
     """
-    for part in (batch[cut] for batch in batches for cut in slices(batch["ours"])):
-        ours, theirs = Words(part["ours"]), Words(part["theirs"])
-        hashes, chain = ours.hashes(), owners(ours.counts)
-        opposite = ranges(part["lead"].to_numpy(), ours.counts)
-        agrees = (opposite >= 0) & (opposite < theirs.counts[chain])
-        agrees[agrees] = hashes[agrees] == theirs.hashes()[(opposite + theirs.first[chain])[agrees]]
+
+    words: Words
+    hashes: np.ndarray
+    row: np.ndarray
+    agrees: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    unmatched: np.ndarray
+
+    @classmethod
+    def of(cls, pairs: pa.RecordBatch, min_words: int) -> _Extension:
+        """Follow the seeds both ways to the first differing word. Our word 0 faces their word ``lead``."""
+        ours, theirs = Words(pairs["ours"]), Words(pairs["theirs"])
+        hashes, row = ours.hashes(), owners(ours.counts)
+        opposite = ranges(pairs["lead"].to_numpy(), ours.counts)
+        agrees = (opposite >= 0) & (opposite < theirs.counts[row])
+        agrees[agrees] = hashes[agrees] == theirs.hashes()[(opposite + theirs.first[row])[agrees]]
         starts, ends = true_runs(agrees, ours.first)
         long_enough = ends - starts >= min_words
         starts, ends = starts[long_enough], ends[long_enough]
-
         unmatched = np.zeros(len(hashes), bool)
         unmatched[ours.windows(min_words)] = True
         unmatched[ranges(starts, ends - starts - min_words + 1)] = False
-        left = np.flatnonzero(unmatched)
-        marks = [sequence_hashes(hashes, left, left + min_words, base).view(np.int64) for base in BASES]
-
-        to_document = part["first"].to_numpy() - ours.first[:-1]
-        no_marks = [pa.nulls(len(starts), pa.int64())] * len(BASES)
-        for begin, end, source, fingerprint in (
-            (starts, ends, part["source_id"].take(chain[starts]), no_marks),
-            (left, left + min_words, pa.nulls(len(left), pa.int64()), marks),
-        ):
-            span = [(edge + to_document[chain[begin]]).astype(np.int32) for edge in (begin, end)]
-            yield pa.record_batch(
-                [part["doc_id"].take(chain[begin]), *span, source, *fingerprint],
-                names=["doc_id", "start", "end", "source_id", "mark", "second_mark"],
-            )
+        return cls(ours, hashes, row, agrees, starts, ends, np.flatnonzero(unmatched))
+
+    def spans(
+        self, pairs: pa.RecordBatch, min_words: int, positions: np.ndarray, anchors: np.ndarray
+    ) -> Iterator[pa.RecordBatch]:
+        """The matches, and then the unmatched windows, united where they have one anchor at one position."""
+        to_document = pairs["first"].to_numpy() - self.words.first[:-1]
+
+        def rows(first: np.ndarray, end: np.ndarray, position: np.ndarray, *others: pa.Array) -> pa.RecordBatch:
+            row, (source_id, anchor, text) = self.row[first], others
+            first, end, position = ((place + to_document[row]).astype(np.int32) for place in (first, end, position))
+            columns = [*(pairs[name].take(row) for name in _DOCUMENT), first, end, source_id, anchor, position, text]
+            return pa.record_batch(columns, [field.split()[0] for field in _SPANS.split(",")])
+
+        no_anchors, no_texts = (pa.nulls(len(self.starts), kind) for kind in (pa.int64(), pa.string()))
+        sources = pairs["source_id"].take(self.row[self.starts])
+        yield rows(self.starts, self.ends, self.starts, sources, no_anchors, no_texts)
+        opens, closes = _runs(self.unmatched, positions, anchors)
+        first, end = self.unmatched[opens], self.unmatched[closes] + min_words
+        no_sources, texts = pa.nulls(len(first), pa.int64()), self.words.texts(first, end)
+        yield rows(first, end, positions[opens], no_sources, anchors[opens].view(np.int64), texts)
+
+
+def _extend(min_words: int, anchor_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for pairs in (batch[cut] for batch in batches for cut in slices(batch["ours"])):
+        found = _Extension.of(pairs, min_words)
+        positions, anchors = _picked_anchors(found.hashes, found.unmatched, min_words, anchor_words)
+        yield from found.spans(pairs, min_words, positions, anchors)
+
+
+def _extend_again(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """An unmatched window grows its anchor leftwards if a word there differs, and else rightwards.
+
+    That depends on the window's own words and the source alone, so equal windows keep equal anchors.
+    """
+    for pairs in (batch[cut] for batch in batches for cut in slices(batch["ours"])):
+        found = _Extension.of(pairs, min_words)
+        row, differing = found.row[found.unmatched], np.flatnonzero(~found.agrees)
+        positions = (found.words.first[:-1] + pairs["position"].to_numpy() - pairs["first"].to_numpy())[row]
+        following = np.searchsorted(differing, positions)
+        leftwards = (following > 0) & (differing[following - 1] >= found.unmatched)
+        reached = differing[following - leftwards]
+        growth = sequence_hashes(found.hashes, np.minimum(reached, positions), np.maximum(reached, positions) + 1)
+        anchors = mix(pairs["anchor"].to_numpy()[row].view(np.uint64) * BASES[1] + growth + leftwards)
+        yield from found.spans(pairs, min_words, positions, anchors)
 
 
 def _cut(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:

@@ -36,6 +36,11 @@ class Words:
         """The first word of every ``width`` consecutive words that lie in one text."""
         return ranges(self.first[:-1], np.maximum(self.counts - width + 1, 0))
 
+    def texts(self, first: np.ndarray, end: np.ndarray) -> pa.Array:
+        """The text of each range of words, with the white space between them."""
+        sizes = self.ends[end - 1] - self.starts[first]
+        return texts_from(self.data[ranges(self.starts[first], sizes)], bounds(sizes))
+
 
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut an array between texts into parts of about ``limit`` bytes. A longer text is never cut."""

@@ -6,9 +6,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.llm import substrings
 from tallyhouse.llm.queries import repeated_passages
 from tallyhouse.llm.substrings import find_repeats, remove_repeats
-from tests.llm.corpus import DOCUMENTS, by_id, prose, tangled_corpus, without_repeats, words
+from tests.llm.corpus import DOCUMENTS, by_id, edited, prose, tangled_corpus, without_repeats, words
 from tests.support import query_rows, rows_of
 
 
@@ -32,6 +33,21 @@ def test_a_tiny_vocabulary_where_every_anchor_has_many_contexts(spark):
     assert_cut_like_brute_force(spark, rows, width=11, anchor=3)
 
 
+def test_near_copies_of_an_edited_first_text_are_extended_again_as_spans(spark, monkeypatch):
+    rng, pair, joined = random.Random(7), substrings._with_new_sources, []
+    base = prose(rng, 300)
+
+    def counted(spans):
+        joined.append(pair(spans).count())
+        return pair(spans)
+
+    monkeypatch.setattr(substrings, "_with_new_sources", counted)
+    texts = [[*base[:150], "changed", *base[151:]], *(edited(rng, base, 1) for _ in range(499))]
+    assert_cut_like_brute_force(spark, list(enumerate(map(" ".join, texts))))
+    # Up to a hundred windows of each copy disagree with the first text.
+    assert 0 < sum(joined) < 10 * len(texts) and joined[-1] < len(texts) / 5
+
+
 def test_a_very_long_text_is_compared_to_its_end(spark):
     long = prose(random.Random(2), 200_000)
     assert_cut_like_brute_force(spark, [(1, " ".join(long[-50:])), (2, " ".join(long)), (3, " ".join(long[::-1]))])
@@ -40,7 +56,7 @@ def test_a_very_long_text_is_compared_to_its_end(spark):
 def test_stretches_are_maximal_and_name_their_first_source(spark):
     rows = [(1, "a b c d"), (2, "c d e f"), (3, "x a b c d e f y a b"), (4, "p q r p q r")]
     repeats = find_repeats(spark.createDataFrame(rows, DOCUMENTS), min_words=3, anchor_words=2)
-    assert rows_of(repeats) == [(3, 1, 7, 1)]
+    assert rows_of(repeats.drop("text_hash")) == [(3, 1, 7, 1)]
 
 
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
@@ -54,6 +70,12 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
     ]
 
 
+def test_different_texts_under_one_id_lose_only_their_own_repeats(spark):
+    rows = [(1, "a b c"), (1, "p q r"), (2, "x a b c y"), (2, "p q r s t"), (2, "r s t u v")]
+    cleaned = remove_repeats(spark.createDataFrame(rows, DOCUMENTS), 3, 2)
+    assert sorted(rows_of(cleaned, "doc_id", "text")) == [*rows[:2], (2, "r s t u v"), (2, "s t"), (2, "x y")]
+
+
 def test_an_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], DOCUMENTS)).collect() == []
 
