@@ -50,14 +50,14 @@ STOP_WORDS = (
 
 
 def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Iterable[str] = STOP_WORDS) -> DataFrame:
-    """Add the ``COUNTS``, the ``RATIOS``, the names of the ``failed_rules`` in table order, and ``kept``.
+    """Add or replace the ``COUNTS``, the ``RATIOS``, the names of the ``failed_rules`` in table order, and ``kept``.
 
     ``word_chars`` counts code points in words. Lines count if they have a word; ``n_dup_lines`` are those equal to an
     earlier one. ``n_repeat_words`` are the words in three-word windows that the text has twice or more. Stop words
     count in lower case and capitalised.
 
     Each row is judged by its whole text alone, without a shuffle, so ids, ties and repeated rows don't matter. A null
-    text is an empty one: all its counts and ratios are 0.
+    text is an empty one: all its counts and ratios are 0. An empty table gives an empty one.
     """
     if unknown := {rule.measure for rule in rules} - {*COUNTS, *RATIOS}:
         raise ValueError(f"unknown measures: {sorted(unknown)}")

@@ -2,7 +2,8 @@
 
 A key is drawn uniformly from an alphabet; a word, path or identifier is not. Every long token is given the smallest
 encoding that fits it, and tested against such a draw: chi-squared on its characters and on their classes, a runs test,
-and serial correlation. Tokens that the tests expose as patterned are cleared, and the others are reported.
+and serial correlation. Tokens that the tests expose as patterned are cleared, and the others are reported. A key may
+be part of a URL or follow a prefix, so a token that isn't reported whole is tested again between its separators.
 
 Clearing a real key is the costly error, and a corpus has millions of tokens. So tokens are cleared by the
 Benjamini-Hochberg procedure, over the whole corpus, separately for each encoding and doubling of length. The tests
@@ -44,34 +45,39 @@ ENCODINGS = {
     "base64": "+/" + digits + ascii_uppercase + ascii_lowercase,
     "base64url": "-" + digits + ascii_uppercase + "_" + ascii_lowercase,
 }
-_CLASSES = ("[0-9]", "[A-Z]", "[a-z]", "[-+/_]")
+# Small vowels are a class of their own, since they give away the words inside identifiers.
+_CLASSES = ("[0-9]", "[A-Z]", "[aeiou]", "[b-df-hj-np-tv-z]", "[-+/_]")
+# The characters of a token, and of its ever finer parts.
+_TOKEN, _PARTS = "[A-Za-z0-9+/_-]", ("[A-Za-z0-9+_-]", "[A-Za-z0-9]")
 # Plain words and numbers are no candidates: a token needs letters and digits, or a capital after a small letter.
 _MIXED = "[0-9][-+/_]*[A-Za-z]|[A-Za-z][-+/_]*[0-9]|[a-z][A-Z]"
 # P-values are counted in steps of a quarter of a halving, rounded up, down to the last step.
 _STEPS_PER_HALVING, _LAST_STEP = 4, 240
-_SPANS = "array<struct<start: int, rank: int, end: int>>"
 
 
 def find_secrets(
     docs: DataFrame, min_token_length: int = MIN_TOKEN_LENGTH, false_discovery_rate: float = FALSE_DISCOVERY_RATE
 ) -> DataFrame:
-    """Add ``secrets``: an array of ``kind, start, end``, by start and then in the order of ``FORMS`` and ``RANDOM``.
+    """Add or replace ``secrets``: an array of ``kind, start, end``, by start and then as in ``FORMS`` and ``RANDOM``.
 
     Positions are code points from 0, ``end`` is exclusive, and spans of different kinds may overlap. Each form's
     matches are leftmost and don't overlap; those that are too short are dropped. The corpus is read once here, for a
     small histogram of p-values, and the result is a projection without a shuffle.
 
-    Whole texts are scanned. A null text has no secrets. Ids don't matter, and repeated rows get the same spans.
+    Whole texts are scanned. A null text has no secrets. Ids don't matter, repeated rows get the same spans, and an
+    empty table gives an empty one.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    token = f"[A-Za-z0-9+/_-]{{{min_token_length},}}"
+    token = f"{_TOKEN}{{{min_token_length},}}"
     cleared_from = _clearing_steps(docs, token, min_token_length, false_discovery_rate)
 
-    def random_span(match: Column, end: Column) -> Column:
-        def is_random(tested: Column) -> Column:
-            return tested["step"] < F.coalesce(F.try_element_at(cleared_from, tested["stratum"]), F.lit(_LAST_STEP + 1))
+    def random_spans(match: Column, end: Column) -> Column:
+        def is_random(part: Column) -> Column:
+            return part["step"] < F.coalesce(F.try_element_at(cleared_from, part["stratum"]), F.lit(_LAST_STEP + 1))
 
-        return F.when(let(_tested(match, min_token_length), is_random), _span(len(FORMS), end, F.length(match)))
+        cuts = F.transform(_tested_cuts(match, min_token_length), lambda parts: F.filter(parts, is_random))
+        coarsest = F.get(F.filter(cuts, lambda parts: F.size(parts) > 0), 0)
+        return F.transform(coarsest, lambda part: _span(len(FORMS), end - part["after"], part["length"]))
 
     def form_span(rank: int, pattern: str, group: int, shortest: int) -> Callable[[Column, Column], Column]:
         def span(match: Column, end: Column) -> Column:
@@ -81,7 +87,7 @@ def find_secrets(
         return span
 
     known = [_located(text, form[1], form_span(rank, *form[1:])) for rank, form in enumerate(FORMS)]
-    spans = F.sort_array(F.concat(*known, _located(text, token, random_span)))
+    spans = F.sort_array(F.concat(*known, F.flatten(_located(text, token, random_spans))))
     kinds = F.lit([*(kind for kind, *_ in FORMS), RANDOM])
 
     def named(span: Column) -> Column:
@@ -158,8 +164,27 @@ def _upper_tail(score: Column) -> Column:
     return let(F.greatest(score, F.lit(0.0)), tail)
 
 
-def _tested(token: Column, min_token_length: int) -> Column:
-    """A candidate's ``stratum``, ``doublings`` of length and ``step`` of its p-value; null for other tokens."""
+def _tested_cuts(token: Column, min_token_length: int) -> Column:
+    """The distinct ways of cutting a token into long parts, from whole to fine, with each part ``_tested``."""
+
+    def cuts(length: Column) -> Column:
+        def part(text: Column, end: Column) -> Column:
+            return F.struct(text.alias("text"), (length - end).alias("after"))
+
+        finer = (_located(token, f"{characters}{{{min_token_length},}}", part) for characters in _PARTS)
+        return F.array_distinct(F.array(F.array(part(token, length)), *finer))
+
+    def tested(parts: Column) -> Column:
+        return F.transform(parts, lambda part: _tested(part["text"], part["after"], min_token_length))
+
+    return F.transform(let(F.length(token), cuts), tested)
+
+
+def _tested(token: Column, after: Column, min_token_length: int) -> Column:
+    """A candidate's ``stratum``, ``doublings`` of length and ``step`` of its p-value; null for other tokens.
+
+    Its ``length``, and the characters that come ``after`` it in the whole token, say where it is.
+    """
     alphabets = list(ENCODINGS.values())
     fitting = (F.when(token.rlike(f"^[{alphabet}]+$"), number) for number, alphabet in enumerate(alphabets))
     doublings = F.floor(F.log2(F.length(token) / min_token_length)).cast("int")
@@ -168,7 +193,8 @@ def _tested(token: Column, min_token_length: int) -> Column:
         chance = let(F.get(F.lit(alphabets), encoding), lambda alphabet: randomness(token, alphabet))
         step = F.least(F.floor(-_STEPS_PER_HALVING * F.log2(chance)), F.lit(_LAST_STEP)).cast("int")
         stratum = (doublings * len(alphabets) + encoding).alias("stratum")
-        return F.when(encoding.isNotNull(), F.struct(stratum, doublings.alias("doublings"), step.alias("step")))
+        place = F.length(token).alias("length"), after.alias("after")
+        return F.when(encoding.isNotNull(), F.struct(stratum, doublings.alias("doublings"), step.alias("step"), *place))
 
     return let(F.when(token.rlike(_MIXED), F.coalesce(*fitting)), test)
 
@@ -176,7 +202,7 @@ def _tested(token: Column, min_token_length: int) -> Column:
 def _clearing_steps(docs: DataFrame, token: str, min_token_length: int, false_discovery_rate: float) -> Column:
     """A map from each stratum to the step of p-values from which on its tokens are cleared."""
     tokens = docs.select(F.explode(F.regexp_extract_all("text", F.lit(token), 0)).alias("token"))
-    tested = tokens.select(F.inline(F.array(_tested(F.col("token"), min_token_length))))
+    tested = tokens.select(F.inline(F.flatten(_tested_cuts(F.col("token"), min_token_length))))
     histogram = tested.where(F.col("stratum").isNotNull()).groupBy("stratum", "doublings", "step").count()
     stratum = Window.partitionBy("stratum")
     share = F.sum("count").over(stratum.orderBy(F.desc("step"))) / F.sum("count").over(stratum)
@@ -197,6 +223,6 @@ def _located(text: Column, pattern: str, span: Callable[[Column, Column], Column
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
         ends = running(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)), add)
         spans = F.filter(F.zip_with(matches, ends, span), lambda found: found.isNotNull())
-        return F.when(F.size(matches) > 0, spans).otherwise(F.array().cast(_SPANS))
+        return F.when(F.size(matches) > 0, spans).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
