@@ -12,9 +12,10 @@ BLOCKS = (
     "head header hr li main nav ol option p pre section table td th title tr ul"
 ).split()
 
-_INSIDE_TAG = r"""(?:[^<>="']++|=\s*+"[^"<]*+"|=\s*+'[^'<]*+'|[="'])*+"""
-_UNSEEN = re.compile(r"<(?:!--.*?(?:-->|\Z)|(script|style|template)\b.*?(?:</\1\s*>|\Z))", re.I | re.S)
-_TAG = re.compile(rf"<(/?[A-Za-z][^\s/<>]*+|[!?])({_INSIDE_TAG})>")
+_INSIDE_TAG = r"""(?:[^<>="']++|=\s*+"[^"]*+"|=\s*+'[^']*+'|[="'])*+"""
+_UNSEEN = r"!--.*?(?:-->|\Z)|(script|style|template)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
+# A tag that lacks its end matches too, and is put back as text. So no stretch is ever scanned twice.
+_MARKUP = re.compile(rf"<(?:{_UNSEEN}|(/?[A-Za-z][^\s/<>]*+|[!?])({_INSIDE_TAG})(>?))", re.I | re.S)
 _ATTRIBUTE = re.compile(r"""([^\s="'/]++)\s*+(?:=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _LINE_BREAKERS = frozenset(closing + name for name in BLOCKS for closing in ("", "/"))
 _LINK_ATTRIBUTES = {"a": "href", "area": "href", "link": "href", "img": "src", "iframe": "src", "form": "action"}
@@ -31,10 +32,12 @@ class Page(NamedTuple):
 
 def read_page(html: str) -> Page:
     """Comments, scripts and styles are dropped, entities resolved, and each block becomes a single-spaced line."""
-    first, *rest = _TAG.split(_UNSEEN.sub("", html))
+    first, *rest = _MARKUP.split(html)
     lines, title, metas, links, anchor = [[first]], None, [], [], None
-    for name, attributes, text in zip(rest[::3], rest[1::3], rest[2::3]):
-        name = name.lower()
+    for name, attributes, end, text in zip(*(rest[at::5] for at in range(1, 5))):
+        if name and not end:
+            text = f"<{name}{attributes}{text}"
+        name = end and name.lower()
         if name in _LINE_BREAKERS:
             lines.append([])
         lines[-1].append(text)

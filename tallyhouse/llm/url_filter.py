@@ -23,7 +23,7 @@ ALLOW, BLOCK = "allow", "block"
 TRACKING_PARAMETERS = "utm_[a-z]+|gclid|fbclid|msclkid"
 
 _PARTS = r"(?s)^(.*?)://([^/?#]*)([^?#]*)([^#]*)"
-_NOT_MARKUP = r"(?is)<!--.*?(?:-->|\z)|<script\b.*?(?:</script\s*>|\z)"
+_NOT_MARKUP = r"(?is)<!--.*?(?:-->|\z)|<script(?=[\s/>]).*?(?:</script\s*>|\z)"
 
 
 def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
@@ -59,7 +59,7 @@ def page_links(pages: DataFrame) -> DataFrame:
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFrame:
-    """Add ``host``, ``path``, ``rule``, ``verdict`` and ``blocked_through`` to ``pages``, by their ``url``.
+    """Add or replace ``host``, ``path``, ``rule``, ``verdict`` and ``blocked_through`` to ``pages``, by their ``url``.
 
     ``rules`` has ``action, host, path``. A rule fits its host and all subdomains, if the URL's path starts with its
     own. The longest wins, and of equally long ones an allowing one. A URL's own rule always decides, so an explicit
@@ -70,7 +70,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFram
     are fine. URLs that differ only in scheme, case of the host, fragment or tracking parameters are aliases anyway.
 
     A null URL, or one without a host, is allowed and is nobody's alias. Rules and links with a null are ignored.
-    Every row stays, and repeated URLs get the same verdict.
+    Every row stays, repeated URLs get the same verdict, and an empty table gives an empty one.
     """
     with scratch() as rest:
         links = rest(links.select("url", "target").dropna())

@@ -13,6 +13,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from typing import BinaryIO
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +23,8 @@ from tallyhouse.llm.html_text import Page, read_page
 from tallyhouse.llm.words import slices
 
 RECORD_END = b"\r\n\r\n"
-# A compressed body that would grow beyond this is reported as a problem instead of exhausting a task's memory.
-MAX_INFLATED_BYTES = 1 << 27
+# A compressed body that would grow beyond this stops the job, by name, before it exhausts a task's memory.
+MAX_INFLATED_BYTES = 1 << 29
 
 _DERIVED = pa.schema(
     [
@@ -56,7 +57,7 @@ def write_warc(records: DataFrame, path: str, compression: str = "gzip") -> None
     present.write.text(path, compression=compression, lineSep=RECORD_END.decode())
 
 
-def derive(records: DataFrame) -> DataFrame:
+def derive(records: DataFrame, max_inflated_bytes: int = MAX_INFLATED_BYTES) -> DataFrame:
     """Turn the responses among the serialised WARC records in ``record`` into their derivatives, without a shuffle.
 
     Every response gives a ``metadata`` record: JSON with all its WARC and HTTP headers in order, its declared and
@@ -67,9 +68,11 @@ def derive(records: DataFrame) -> DataFrame:
 
     ``problem`` is null, or says what was wrong with the response: ``truncated``, ``digest_mismatch``, ``not_http`` or
     ``undecodable_body``. A null or unreadable record gives one row with the problem ``not_warc`` and nothing else.
-    Records of other types give nothing, and other columns are ignored.
+    Records of other types and an empty table give nothing, and other columns are ignored. No sound body is skipped: one
+    that inflates to more than ``max_inflated_bytes`` raises an error that names its record.
     """
-    return records.select(F.col("record").cast("binary")).mapInArrow(_derive_all, _DERIVED_DDL)
+    serialised = records.select(F.col("record").cast("binary"))
+    return serialised.mapInArrow(partial(_derive_all, max_inflated_bytes), _DERIVED_DDL)
 
 
 def serialise(headers: Headers, block: bytes) -> bytes:
@@ -95,13 +98,13 @@ def split_message(message: bytes) -> tuple[str, Headers, bytes]:
     return first, [(name.strip(), value.strip()) for name, colon, value in fields if colon], b"".join(rest)
 
 
-def _derive_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _derive_all(max_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for records in (batch["record"][cut] for batch in batches for cut in slices(batch["record"])):
-        rows = [row for record in records.to_pylist() for row in _derivatives(record or b"")]
+        rows = [row for record in records.to_pylist() for row in _derivatives(record or b"", max_bytes)]
         yield pa.RecordBatch.from_pylist(rows, _DERIVED)
 
 
-def _derivatives(record: bytes) -> Iterator[dict]:
+def _derivatives(record: bytes, max_bytes: int) -> Iterator[dict]:
     version, headers, rest = split_message(record)
     source = _by_name(headers)
     length = source.get("content-length", "")
@@ -115,7 +118,10 @@ def _derivatives(record: bytes) -> Iterator[dict]:
     status, http_headers, payload = split_message(block)
     if not status.startswith("HTTP/"):
         status, http_headers, payload = None, [], block
-    page, problem = _page(_by_name(http_headers), payload) if status else (None, "not_http")
+    try:
+        page, problem = _page(_by_name(http_headers), payload, max_bytes) if status else (None, "not_http")
+    except OverflowError as error:
+        raise OverflowError(f"the body of {source.get('warc-record-id')} {error}") from None
     declared = source.get("warc-block-digest"), source.get("warc-payload-digest")
     actual = digest(block), digest(payload)
     if len(block) < int(length):
@@ -175,12 +181,13 @@ def _contradicts(declared: str | None, content: bytes) -> bool:
     return value != actual.hex() and value.rstrip("=") != base64.b32encode(actual).decode().lower().rstrip("=")
 
 
-def _page(http: dict[str, str], payload: bytes) -> tuple[Page | None, str | None]:
+def _page(http: dict[str, str], payload: bytes, max_bytes: int) -> tuple[Page | None, str | None]:
     content_type = http.get("content-type", "text/html").lower()
     if not content_type.startswith(("text/html", "application/xhtml", "text/plain")):
         return None, None
     body = _unchunked(payload) if "chunked" in http.get("transfer-encoding", "").lower() else payload
-    if http.get("content-encoding", "").lower() not in ("", "identity") and (body := _inflated(body)) is None:
+    is_compressed = http.get("content-encoding", "").lower() not in ("", "identity")
+    if is_compressed and (body := _inflated(body, max_bytes)) is None:
         return None, "undecodable_body"
     text = _decoded(body, content_type)
     return (Page(text, None, [], []) if content_type.startswith("text/plain") else read_page(text)), None
@@ -195,13 +202,15 @@ def _unchunked(payload: bytes) -> bytes:
     return b"".join(chunks) if chunks or line else payload
 
 
-def _inflated(body: bytes) -> bytes | None:
+def _inflated(body: bytes, max_bytes: int) -> bytes | None:
     for window in (zlib.MAX_WBITS | 32, -zlib.MAX_WBITS):
         inflater = zlib.decompressobj(window)
         try:
-            content = inflater.decompress(body, MAX_INFLATED_BYTES)
+            content = inflater.decompress(body, max_bytes + 1)
         except zlib.error:
             continue
+        if len(content) > max_bytes:
+            raise OverflowError(f"inflates to more than max_inflated_bytes, which is {max_bytes}")
         return content if inflater.eof else None
     return None
 

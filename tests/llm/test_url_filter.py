@@ -80,3 +80,17 @@ def test_the_report_on_the_generated_pages(spark, tables):
     folder = str(tables / "sf0.01")
     expected = [(key, *ruled(url)) for key, url in query_rows(folder, "SELECT page_id, url FROM pages")]
     assert_same_rows(rows_of(url_verdicts(spark, folder), "page_id", "host", "path", "rule", "verdict"), expected)
+
+
+def test_a_block_travels_from_the_html_of_pages_to_their_aliases(spark):
+    refresh = '<meta http-equiv="refresh" content="0; url=//mirror.org/b">'
+    rows = [
+        ("http://short.org/a", f"<script-loader></script-loader>{refresh}"),
+        ("https://mirror.org/b", '<link rel="canonical" href="https://site.net/es/c">'),
+        ("http://shop.com/d", refresh),
+        ("http://quoting.org/e", f"<script>'{refresh}'</script>"),
+    ]
+    pages = spark.createDataFrame(rows, "url string, html string")
+    judged = judge_urls(pages, rule_table(spark, URL_RULES), page_links(pages))
+    verdicts = [("block", "https://site.net/es/c")] * 2 + [("allow", None)] * 2
+    assert_same_rows(rows_of(judged, "url", "verdict", "blocked_through"), [(r[0], *v) for r, v in zip(rows, verdicts)])

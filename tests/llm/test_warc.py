@@ -2,11 +2,15 @@
 
 import gzip
 import json
+import random
+from email import message_from_bytes
+from html.parser import HTMLParser
 
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.html_text import read_page
+from tallyhouse.llm.html_text import BLOCKS, read_page
 from tallyhouse.llm.warc import derive, digest, read_warc, serialise, split_message, write_warc
 from tests.support import assert_same_rows, rows_of
 
@@ -36,8 +40,8 @@ def derived(spark, *records):
 
 
 def opened(record):
-    _, headers, rest = split_message(bytes(record))
-    headers = dict(headers)
+    head, _, rest = bytes(record).removeprefix(b"WARC/1.1\r\n").partition(b"\r\n\r\n")
+    headers = message_from_bytes(head)
     assert rest[int(headers["Content-Length"]) :] == b"\r\n\r\n" and headers["WARC-Block-Digest"] == digest(rest[:-4])
     return headers, rest[:-4].decode()
 
@@ -93,7 +97,36 @@ def test_encodings_damage_and_other_records(spark):
     ]
 
 
-@pytest.mark.parametrize("broken", ["<a b='", "<!--", "<script>", "<a ", '<a "=', "<"])
+def test_a_large_compressed_body_is_converted_or_stops_the_job_by_name(spark):
+    source = response("large", gzip.compress(b"<p>a" + b" " * 140_000_000 + b"z", 1), "Content-Encoding: gzip")
+    assert opened(derived(spark, source).collect()[1].record)[1] == "a z"
+    with pytest.raises(PythonException, match="<urn:test:large> inflates to more than"):
+        derive(spark.createDataFrame([(source,)], "record binary"), max_inflated_bytes=1000).collect()
+
+
+class VisibleText(HTMLParser):
+    text = ""
+
+    def handle_starttag(self, tag, attributes=None):
+        self.text += "\0" * (tag in BLOCKS)
+
+    handle_endtag = handle_starttag
+
+    def handle_data(self, data):
+        self.text += data * (self.cdata_elem is None)
+
+
+def test_the_text_is_that_of_the_standard_parser():
+    rng = random.Random(15)
+    parts = "<p>|</P>|<br/>|<b>|</b>|<style-guide>|</style-guide>|<scripted>|one|two |&amp;|&#233;|\n| 1 < 2".split("|")
+    parts += ['<a title="x < y > z">', "<img alt='<!--'>", "<script>'<p>'</script>", "<style\n>a</style>", "<!--<p>-->"]
+    for page in ("".join(rng.choices(parts, k=30)) for _ in range(500)):
+        parser = VisibleText()
+        parser.feed(page + "\n")
+        assert read_page(page).text == "\n".join(filter(None, (" ".join(n.split()) for n in parser.text.split("\0"))))
+
+
+@pytest.mark.parametrize("broken", ["<a b='", "<!--", "<script>", "<a ", '<a "=', "<", '<a " b="'])
 def test_broken_markup_takes_linear_time(broken):
     assert read_page("start" + broken * 200_000).text.startswith("start")
 
