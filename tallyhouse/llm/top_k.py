@@ -8,6 +8,7 @@ weighted postings into a dense array of scores, and a partition picks the best.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -44,11 +45,11 @@ def top_k(
     """Return ``query_id, rank, id, score``: each query's ``k`` best candidates, or all if there are fewer.
 
     Ranks count from 1, and ties go to the smaller id. A candidate without a common term scores 0 and takes part.
-    Scores are 64-bit integers if both sides have integer weights, and ``OverflowError`` is raised rather than a wrong
-    one given; otherwise they are doubles. ``exclude_self`` skips the candidate with the query's id.
+    Scores are 64-bit integers if both sides have integer weights, and ``OverflowError`` is raised if one doesn't
+    fit; otherwise they are doubles. ``exclude_self`` skips the candidate with the query's id.
 
-    Rows with a null id, null arrays or null elements take no part, repeated rows count once, and other columns are
-    ignored. If either side is empty, so is the result.
+    Rows with a null id, null arrays or null elements take no part, and other columns are ignored. Rows of one id count
+    once; if they differ, as the one whose terms and then weights sort last. If either side is empty, so is the result.
     """
     if k < 1:
         raise ValueError("k must be positive")
@@ -84,12 +85,32 @@ def _parts(rows: DataFrame, block_postings: int) -> int:
     return (rows.agg(F.sum(F.size("terms") + 1)).first()[0] or 0) // block_postings + 1
 
 
-def _by_id(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct ids in ascending order, and row, term and weight of all their entries."""
-    ids, firsts = np.unique(rows["id"].to_numpy(), return_index=True)
-    rows = rows.take(firsts)
+class _Entries(NamedTuple):
+    """Distinct ids in ascending order, and row, term and weight of all their entries."""
+
+    ids: np.ndarray
+    rows: np.ndarray
+    terms: np.ndarray
+    weights: np.ndarray
+
+    def norms(self) -> np.ndarray:
+        return np.sqrt(np.bincount(self.rows, self.weights.astype(float) ** 2))
+
+    def exact(self, row: int) -> dict[int, int]:
+        own = slice(*np.searchsorted(self.rows, [row, row + 1]))
+        return dict(zip(self.terms[own].tolist(), self.weights[own].tolist()))
+
+
+def _by_id(rows: pa.Table) -> _Entries:
+    ids, counts = np.unique(rows["id"].to_numpy(), return_counts=True)
+    rows, chosen = rows.sort_by("id"), bounds(counts)[:-1]
+    for repeated in np.flatnonzero(counts > 1):
+        rivals = rows.slice(chosen[repeated], counts[repeated])
+        contents = list(zip(rivals["terms"].to_pylist(), rivals["weights"].to_pylist()))
+        chosen[repeated] += contents.index(max(contents))
+    rows = rows.take(chosen)
     terms, lengths = list_values(rows["terms"])
-    return ids, owners(lengths), terms, list_values(rows["weights"])[0]
+    return _Entries(ids, owners(lengths), terms, list_values(rows["weights"])[0])
 
 
 def _by_term(rows: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -100,10 +121,10 @@ def _by_term(rows: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> Iterat
 
 
 def _best_in_shard(block: pa.Table, shard: pa.Table, k: int, exclude_self: bool) -> pa.Table:
-    query_ids, query_rows, query_terms, query_weights = _by_id(block)
-    ids, rows, terms, weights = _by_id(shard)
-    if weights.dtype.kind == "i" and _largest_norm(query_rows, query_weights) * _largest_norm(rows, weights) >= 2.0**63:
-        raise OverflowError("scores might not fit 64 bits; use a smaller scale, or weights of type double")
+    query_ids, query_rows, query_terms, query_weights = asking = _by_id(block)
+    ids, rows, terms, weights = searched = _by_id(shard)
+    if weights.dtype.kind == "i":
+        _refuse_overflow(asking, searched, exclude_self)
     index = {term: _postings(holders, values, len(ids)) for term, holders, values in _by_term(rows, terms, weights)}
 
     picked = [(query_ids[:0], ids[:0], weights[:0])]
@@ -121,8 +142,15 @@ def _best_in_shard(block: pa.Table, shard: pa.Table, k: int, exclude_self: bool)
     return pa.table(list(map(np.concatenate, zip(*picked))), names=["query_id", "id", "score"])
 
 
-def _largest_norm(rows: np.ndarray, weights: np.ndarray) -> float:
-    return float(np.sqrt(np.bincount(rows, weights.astype(float) ** 2).max(initial=0)))
+def _refuse_overflow(queries: _Entries, candidates: _Entries, exclude_self: bool) -> None:
+    """Sums that wrap around on the way still end right if the score fits. Only large norms leave any doubt."""
+    query_norms, norms = queries.norms(), candidates.norms()
+    for query in np.flatnonzero(query_norms * norms.max(initial=0) >= 2.0**62):
+        asked = queries.exact(query)
+        for row in np.flatnonzero(query_norms[query] * norms >= 2.0**62):
+            score = sum(weight * asked.get(term, 0) for term, weight in candidates.exact(row).items())
+            if not -(2**63) <= score < 2**63 and not (exclude_self and queries.ids[query] == candidates.ids[row]):
+                raise OverflowError("a score doesn't fit 64 bits; use a smaller scale, or weights of type double")
 
 
 def _postings(rows: np.ndarray, weights: np.ndarray, n_rows: int) -> tuple[np.ndarray | None, np.ndarray]:

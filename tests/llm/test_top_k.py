@@ -51,6 +51,17 @@ def test_a_score_beyond_64_bits_is_refused(spark):
         top_k(rows, rows, 1).collect()
 
 
+def test_large_norms_are_no_reason_to_refuse_scores_that_fit(spark):
+    rows = [(0, [0, 1], [2**40, 2**40]), (1, [0], [256]), (2, [0, 1], [2**40, 1 - 2**40])]
+    table = spark.createDataFrame(rows, SPARSE.format("long"))
+    assert sorted(rows_of(top_k(table.where("id = 0"), table, 5))) == [(0, 1, 1, 2**48), (0, 2, 2, 2**40)]
+
+
+def test_of_different_rows_under_one_id_the_last_in_order_counts(spark):
+    table = spark.createDataFrame([(0, [0], [1]), (1, [0], [2]), (1, [0], [7]), (1, [0], [3])], SPARSE.format("long"))
+    assert sorted(rows_of(top_k(table, table, 5))) == [(0, 1, 1, 7), (1, 1, 0, 7)]
+
+
 def test_the_report_on_the_generated_embeddings(spark, tables):
     folder = str(tables / "sf0.01")
     rows = query_rows(folder, "SELECT vec_id, embedding FROM embeddings")
