@@ -55,12 +55,14 @@ def plan_batches(
     buckets: int = BUCKETS,
     batch_tokens: int = BATCH_TOKENS,
     seed: int = 0,
+    tokens: str | None = None,
 ) -> DataFrame:
     """Place documents (``doc_id``, ``n_tokens``) in batches of at most ``batch_tokens``, padding included.
 
     Returns one row per sequence: ``doc_id, token_start, n_tokens, bucket, padded_length, batch_id, slot``. A document
     longer than ``max_length`` is cut into several sequences, so no token is lost. Each bucket is shuffled by ``seed``,
-    and all its batches but the last are full. Batch ids have no gaps, and nothing depends on the partitioning.
+    and all its batches but the last are full. Batch ids have no gaps, and nothing depends on the partitioning. If
+    ``tokens`` names the column of the documents' ids, each sequence also gets its part of them as ``token_ids``.
 
     A document with no tokens, or a null count, keeps one row with 0 tokens and no bucket or batch. Repeated rows and
     rows with a null id are packed like any others. Other columns are dropped, and an empty table gives an empty one.
@@ -69,17 +71,18 @@ def plan_batches(
         raise ValueError("there must be a bucket, and max_length must be between 1 and batch_tokens")
     size = F.greatest(F.col("n_tokens").cast("long"), F.lit(0))
     starts = F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(size - 1, F.lit(0)), F.lit(max_length)))
-    pieces = settle(lengths.select("doc_id", size.alias("n_tokens"))).select("*", starts.alias("token_start"))
-    sequences = pieces.select(
-        "doc_id", "token_start", F.least(size - F.col("token_start"), F.lit(max_length)).alias("n_tokens")
-    )
+    carried = {"token_ids": F.col(tokens)} if tokens else {}
+    documents = settle(lengths.withColumns({"n_tokens": size, **carried}).select("doc_id", "n_tokens", *carried))
+    start, length = F.col("token_start"), F.least(size - F.col("token_start"), F.lit(max_length))
+    parts = (F.slice(name, start.cast("int") + 1, length.cast("int")).alias(name) for name in carried)
+    sequences = documents.withColumn("token_start", starts).select("doc_id", start, length.alias("n_tokens"), *parts)
     filled = sequences.where(F.col("n_tokens") > 0)
     boundaries = optimal_boundaries(dict(filled.groupBy("n_tokens").count().collect()), buckets)
 
     luck = F.xxhash64(F.lit(seed), "doc_id", "token_start")
     bucket = F.size(F.filter(F.lit(boundaries).cast("array<long>"), lambda boundary: boundary < F.col("n_tokens")))
     dealt = filled.withColumns({"bucket": bucket, "range": F.shiftright(luck, 64 - _RANGE_BITS)})
-    shuffled = Window.partitionBy("bucket", "range").orderBy(luck, "doc_id", "token_start", "n_tokens")
+    shuffled = Window.partitionBy("bucket", "range").orderBy(luck, "doc_id", "token_start", "n_tokens", *carried)
     offsets = F.broadcast(_range_offsets(dealt, boundaries, batch_tokens))
     ranked = dealt.withColumn("place", F.row_number().over(shuffled) - 1).join(offsets, ["bucket", "range"])
     rank, capacity = F.col("before") + F.col("place"), F.col("capacity")
@@ -91,20 +94,22 @@ def plan_batches(
         "padded_length",
         (F.col("first_batch") + F.call_function("div", rank, capacity)).alias("batch_id"),
         (rank % capacity).alias("slot"),
+        *carried,
     )
     return batched.unionByName(sequences.where(F.col("n_tokens") == 0), allowMissingColumns=True)
 
 
-def fill_batches(plan: DataFrame, encoded: DataFrame, pad_id: int = 0) -> DataFrame:
+def fill_batches(plan: DataFrame, encoded: DataFrame | None = None, pad_id: int = 0) -> DataFrame:
     """One row per batch of ``plan``: ``batch_id, doc_ids, lengths`` and the matrix ``input_ids``, padded on the right.
 
-    ``encoded`` has ``doc_id`` and ``ids``. Sequences whose id is null or isn't found there are left out.
+    A plan without ``token_ids`` needs ``encoded``, with ``doc_id`` and ``ids``. Sequences whose id is null or isn't
+    found there are then left out.
     """
-    tokens = encoded.select("doc_id", "ids").dropDuplicates(["doc_id"])
-    sequences = plan.where(F.col("batch_id").isNotNull()).join(tokens, "doc_id")
-    length = F.col("n_tokens").cast("int")
-    own = F.slice("ids", F.col("token_start").cast("int") + 1, length)
-    padded = F.concat(own, F.array_repeat(F.lit(pad_id), F.col("padded_length").cast("int") - length))
+    sequences, length = plan.where(F.col("batch_id").isNotNull()), F.col("n_tokens").cast("int")
+    if encoded is not None:
+        sequences = sequences.join(encoded.groupBy("doc_id").agg(F.max("ids").alias("ids")), "doc_id")
+        sequences = sequences.withColumn("token_ids", F.slice("ids", F.col("token_start").cast("int") + 1, length))
+    padded = F.concat("token_ids", F.array_repeat(F.lit(pad_id), F.col("padded_length").cast("int") - length))
     rows = F.sort_array(F.collect_list(F.struct("slot", "doc_id", "n_tokens", padded.alias("ids")))).alias("rows")
     return (
         sequences.groupBy("batch_id")

@@ -7,9 +7,12 @@ from itertools import combinations
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
-from tallyhouse.llm.packing import fill_batches, optimal_boundaries, plan_batches
-from tests.support import assert_same_rows, rows_of
+from tallyhouse.llm.packing import BATCH_TOKENS, MAX_LENGTH, fill_batches, optimal_boundaries, plan_batches
+from tallyhouse.llm.pieces import read_model
+from tallyhouse.llm.queries import length_batches
+from tests.support import assert_same_rows, query_rows, rows_of
 
 LENGTHS = "doc_id long, n_tokens long"
 
@@ -66,3 +69,15 @@ def test_filled_batches_give_the_documents_back(spark):
         (1, 4, [1, 2, 3, 4]),
         (2, 2, [6, 7, -1, -1]),
     ]
+
+
+def test_the_generated_documents_are_packed_by_their_real_token_counts(spark, tables):
+    folder, processor = str(tables / "sf0.01"), SentencePieceProcessor(model_proto=read_model())
+    sizes = {key: len(processor.encode(text)) for key, text in query_rows(folder, "SELECT doc_id, text FROM documents")}
+    expected = [(key, at, min(n - at, MAX_LENGTH)) for key, n in sizes.items() for at in range(0, n or 1, MAX_LENGTH)]
+    plan, loads = length_batches(spark, folder).collect(), Counter()
+    assert sorted(row[:3] for row in plan) == sorted(expected)
+    for row in plan:
+        loads[row.batch_id] += row.padded_length
+    assert all(row.n_tokens <= row.padded_length for row in plan) and max(loads.values()) <= BATCH_TOKENS
+    assert sorted(loads) == list(range(len(loads))) and len({row[-2:] for row in plan}) == len(plan)
