@@ -2,52 +2,93 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+from typing import NamedTuple
+
 import numpy as np
 
 from tallyhouse.llm.words import bounds, owners, ranges
 
-BLOCK_ROWS = 64
+BLOCK_ROWS = 512
+# A list that holds more than this share of its block's rows is added up by a matrix product.
+_LONG_SHARE = 1 / 16
 # Scores are rounded, so that sums that are equal on paper tie in floating point too.
-_DIGITS = 12
+_STEPS = 10**12
+
+
+class Rows(NamedTuple):
+    """Sparse rows of positive weights: each has the next so many distinct ``terms`` as its length says."""
+
+    terms: np.ndarray
+    weights: np.ndarray
+    lengths: np.ndarray
 
 
 class BlockMaxIndex:
-    """Sparse rows of positive weights. Each term's postings are cut into blocks that know their largest weight."""
-
-    def __init__(self, ids: np.ndarray, terms: np.ndarray, weights: np.ndarray, lengths: np.ndarray, n_terms: int):
-        """Row ``r`` has the next ``lengths[r]`` terms and weights. Similar rows should be neighbours."""
-        self.ids, self._blocks = ids, -(-len(ids) // BLOCK_ROWS)
-        rows = owners(lengths)
-        cells = terms.astype(np.int64) * self._blocks + rows // BLOCK_ROWS
-        order = np.argsort(cells, kind="stable")
-        self._rows, self._weights = rows[order], weights[order]
-        self._starts = bounds(np.bincount(cells, minlength=n_terms * self._blocks))
-        maxima = np.zeros(n_terms * self._blocks)
-        np.maximum.at(maxima, cells, weights)
-        self._maxima = maxima.reshape(n_terms, self._blocks)
-
-    def search(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` rows with the highest positive score, best first and ties to the smaller id, and their scores.
-
-        Blocks are scored in growing waves from the highest bound down, until no bound reaches the k-th score.
+    """Rows in blocks. A block has inverted lists for the terms that occur in it, and knows their largest weights."""
+
+    def __init__(self, ids: np.ndarray, rows: Rows, block_rows: int = BLOCK_ROWS):
+        """Similar rows should be neighbours, which makes the blocks' bounds tight."""
+        self.ids, self._by_rank, self._blocks = ids, np.argsort(ids)[::-1], []
+        ranks, edges = np.argsort(self._by_rank), bounds(rows.lengths)
+        for first in range(0, len(ids), block_rows):
+            own = slice(first, min(first + block_rows, len(ids)))
+            entries = slice(edges[own.start], edges[own.stop])
+            self._blocks.append(_Block(ranks[own], Rows(rows.terms[entries], rows.weights[entries], rows.lengths[own])))
+
+    def search(self, queries: Rows, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Per query, the ``k`` best rows and their scores: best first, ties to the smaller id. A score of 0 is no row.
+
+        Each query begins in the block with its highest bound, and skips those whose bound is below its k-th score.
         """
-        ceilings = weights @ self._maxima[terms]
-        waiting = np.argsort(-ceilings, kind="stable")[: np.count_nonzero(ceilings)]
-        rows, scores, wave = np.empty(0, np.int64), np.empty(0), 4
-        while len(waiting):
-            new_rows, new_scores = self._score(terms, weights, waiting[:wave])
-            rows, scores = np.concatenate([rows, new_rows]), np.concatenate([scores, new_scores])
-            best = np.lexsort((self.ids[rows], -scores))[:k]
-            rows, scores, waiting, wave = rows[best], scores[best], waiting[wave:], wave * 8
-            if len(rows) == k:
-                waiting = waiting[ceilings[waiting] + 10.0**-_DIGITS >= scores[-1]]
-        return rows, scores
-
-    def _score(self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        cells = (terms[:, None].astype(np.int64) * self._blocks + blocks).ravel()
-        counts = self._starts[cells + 1] - self._starts[cells]
-        postings, cell = ranges(self._starts[cells], counts), owners(counts)
-        slots = cell % len(blocks) * BLOCK_ROWS + self._rows[postings] % BLOCK_ROWS
-        sums = np.bincount(slots, self._weights[postings] * weights[cell // len(blocks)])
-        hit = np.flatnonzero(sums)
-        return blocks[hit // BLOCK_ROWS] * BLOCK_ROWS + hit % BLOCK_ROWS, sums[hit].round(_DIGITS)
+        query, size = owners(queries.lengths), max(len(self.ids), 1)
+        terms, term = np.unique(queries.terms, return_inverse=True)
+        ceilings = np.zeros((len(self._blocks) + 1, len(queries.lengths)))
+        for block, ceiling in zip(self._blocks, ceilings):
+            ceiling += np.bincount(query, queries.weights * block.maxima[block.lists_of(terms)][term], len(ceiling))
+        # A score and its row's rank share one integer, so that one partition orders by both.
+        best, starts = np.zeros((len(queries.lengths), k), np.int64), ceilings.argmax(axis=0)
+        for is_start in (True, False):
+            for number, (block, ceiling) in enumerate(zip(self._blocks, ceilings)):
+                due = ((starts == number) == is_start) & (ceiling > 0) & (ceiling * _STEPS + 1 >= best[:, 0] // size)
+                if due.any():
+                    asked, places, lists = due[query], np.cumsum(due) - 1, block.lists_of(terms)
+                    scores = block.score(places[query[asked]], lists[term[asked]], queries.weights[asked])
+                    keys = np.rint(scores * _STEPS).astype(np.int64) * size + block.ranks
+                    best[due] = np.partition(np.hstack([keys, best[due]]), -k)[:, -k:]
+        steps, ranks = np.divmod(np.sort(best)[:, ::-1], size)
+        return self._by_rank[ranks] if len(self.ids) else ranks, steps / _STEPS
+
+
+class _Block:
+    def __init__(self, ranks: np.ndarray, rows: Rows):
+        order = np.argsort(rows.terms, kind="stable")
+        self.ranks, self._rows, self._weights = ranks, owners(rows.lengths)[order].astype(np.int16), rows.weights[order]
+        terms, lengths = np.unique(rows.terms, return_counts=True)
+        # A last, empty list stands for every term that the block lacks.
+        self._terms, self._lengths = np.append(terms, -1).astype(np.int32), np.append(lengths, 0).astype(np.int16)
+        self.maxima = np.append(np.maximum.reduceat(self._weights, bounds(lengths)[:-1]), 0)
+
+    def lists_of(self, terms: np.ndarray) -> np.ndarray:
+        places = np.searchsorted(self._terms[:-1], terms)
+        return np.where(self._terms[places] == terms, places, len(self._terms) - 1)
+
+    def score(self, query: np.ndarray, lists: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """The inner products with all rows, for the ascending query numbers that ask for these lists."""
+        (starts, slots, long_lists), n_queries, n_rows = self._layout, query[-1] + 1, len(self.ranks)
+        asked, slot = np.zeros((n_queries, len(long_lists) + 1)), slots[lists]
+        asked[query, slot] = weights
+        counts = np.where(slot < 0, self._lengths[lists], 0)
+        postings = ranges(starts[lists], counts)
+        cells = np.repeat(query * n_rows, counts) + self._rows[postings]
+        short = np.bincount(cells, np.repeat(weights, counts) * self._weights[postings], n_queries * n_rows)
+        return asked[:, :-1] @ long_lists + short.reshape(n_queries, n_rows)
+
+    @cached_property
+    def _layout(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where each list starts, its slot among the long lists or -1, and those lists with their zeros."""
+        starts, long = bounds(self._lengths), np.flatnonzero(self._lengths > _LONG_SHARE * len(self.ranks))
+        slots, filled = np.full(len(self._lengths), -1), np.zeros((len(long), len(self.ranks)))
+        slots[long], postings = np.arange(len(long)), ranges(starts[long], self._lengths[long])
+        filled[owners(self._lengths[long]), self._rows[postings]] = self._weights[postings]
+        return starts, slots, filled

@@ -1,8 +1,9 @@
 """Toxicity from the nearest labelled examples, by exact TF-IDF cosine.
 
-Over all words, a few insults drown among a text's other rare words, and neighbours would share a topic rather than a
-tone. So the vector space is spanned by the terms that the examples show to be telling (Yang and Pedersen, ICML 1997).
-A term is a word of letters and digits in lower case, or a stem: the first few letters of a longer word.
+Every example is indexed over all its words: runs of letters and digits, in lower case. With equal weights, a few
+insults would drown among a text's other rare words, and neighbours would share a topic rather than a tone. So the terms
+that the examples show to be telling (Yang and Pedersen, ICML 1997) weigh more, and their repeats count in full. Stems,
+the first few letters of longer words, become further terms where they are telling, since insults are inflected.
 """
 
 from __future__ import annotations
@@ -10,8 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import partial
-from typing import NamedTuple
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +20,10 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.block_max import BlockMaxIndex
-from tallyhouse.llm.frames import id_and_text, scratch, with_fields
+from tallyhouse.llm.block_max import BlockMaxIndex, Rows
+from tallyhouse.llm.frames import id_and_text, one_per_id, scratch, with_fields
 from tallyhouse.llm.words import (
     BASES,
-    bounds,
     byte_hashes,
     list_values,
     lists_from,
@@ -35,19 +34,20 @@ from tallyhouse.llm.words import (
     texts_from,
 )
 
-MAX_EXAMPLES = 50_000
-MAX_TERMS = 2048
-NEIGHBOURS = 15
+MAX_EXAMPLES = 5_000
+# So many neighbours vote, and the nearest few of them are given as evidence.
+NEIGHBOURS, EVIDENCE_NEIGHBOURS = 100, 15
 STEM_LETTERS = (3, 5, 7)
+TELLING_WEIGHT = 2
 THRESHOLD = 0.5
 
-# A vote counts by its squared cosine. Doubt votes against with this weight, so that far neighbours convince nobody.
-_DOUBT = 0.25
+# A vote counts by its squared cosine. Both sides start with this much, so that far neighbours convince nobody.
+_DOUBT = 0.05
 # A telling term's toxic share lies at least this far on the way from that of all examples to 1.
 _LIFT = 0.25
-# About so many terms enter a vocabulary by chance.
+# About so many terms are taken for telling by chance.
 _FALSE_TERMS = 0.1
-_VECTORS = "doc_id long, toxic int, terms array<long>, counts array<long>, hits long, words long"
+_VECTORS = "doc_id long, toxic int, terms array<int>, counts array<int>"
 _SEPARATORS = np.array([byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)], np.uint8)
 _EVIDENCE = pa.struct([("doc_id", pa.int64()), ("similarity", pa.float64()), ("toxic", pa.int32())])
 _SCORED = (
@@ -56,66 +56,80 @@ _SCORED = (
 )
 
 
-class _Counted(NamedTuple):
-    """The telling ``terms`` of some texts in a row, their ``counts``, and per text: how many distinct ones it has, how
-    many of its words are telling, and how many words it has.
-    """
-
-    terms: np.ndarray
-    counts: np.ndarray
-    lengths: np.ndarray
-    hits: np.ndarray
-    words: np.ndarray
-
-    @classmethod
-    def of(cls, vectors: pa.Table | pa.RecordBatch) -> _Counted:
-        (terms, lengths), (counts, _) = list_values(vectors["terms"]), list_values(vectors["counts"])
-        return cls(terms, counts, lengths, vectors["hits"].to_numpy(), vectors["words"].to_numpy())
+@dataclass(frozen=True)
+class Vocabulary:
+    """The ``terms`` that span the vector space. The first ``n_telling`` are the telling ones, in ascending order."""
+
+    terms: pa.Array
+    n_telling: int
+
+    def counts(self, texts: pa.Array) -> Rows:
+        """How often each text has each term. Words that no example has lie outside the space."""
+        words, sizes = _words(texts)
+        encoded = words.dictionary_encode()
+        word, row = encoded.indices.to_numpy(), owners(sizes)
+        stems = pc.index_in(_terms(encoded.dictionary), self.terms[: self.n_telling], skip_nulls=True)
+        known = stems.fill_null(-1).to_numpy().reshape(1 + len(STEM_LETTERS), -1)[1:]
+        found = (terms[word] for terms in (self._numbers(encoded.dictionary), *known))
+        keys, counts = np.unique(np.concatenate([(row << 32 | term)[term >= 0] for term in found]), return_counts=True)
+        return Rows(keys.astype(np.int32), counts.astype(np.int32), np.bincount(keys >> 32, minlength=len(texts)))
+
+    def unit_vectors(self, counts: Rows, idf: np.ndarray) -> Rows:
+        """TF-IDF vectors of length 1. Term frequency is logarithmic, except that of the telling terms."""
+        frequency = np.where(counts.terms < self.n_telling, TELLING_WEIGHT * counts.weights, 1 + np.log(counts.weights))
+        weights, row = frequency * idf[counts.terms], owners(counts.lengths)
+        return counts._replace(weights=weights / np.sqrt(np.bincount(row, weights**2))[row])
+
+    def _numbers(self, words: pa.Array) -> np.ndarray:
+        (hashes, numbers), wanted = self._by_hash, _hashes(words)
+        places = np.searchsorted(hashes[:-1], wanted)
+        return np.where(hashes[places] == wanted, numbers[places], -1)
+
+    @cached_property
+    def _by_hash(self) -> tuple[np.ndarray, np.ndarray]:
+        hashes = _hashes(self.terms)
+        return np.append(np.sort(hashes), np.uint64(0)), np.append(np.argsort(hashes), -1)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The examples' unit vectors over ``vocabulary``, their labels, and the curve from votes to chances."""
+    """The examples' unit vectors in an ``index``, their labels, and the curve from votes to chances."""
 
-    vocabulary: pa.Array
+    vocabulary: Vocabulary
     idf: np.ndarray
     index: BlockMaxIndex
     labels: np.ndarray
     neighbours: int
-    chance_without_neighbours: float
-    curve: tuple[float, ...] = (1.0, 0.0, 0.0, 0.0)
+    curve: tuple[float, ...] = (1.0, -1.0, -2.0)
 
-    def inputs(self, rows: np.ndarray, similarities: np.ndarray, hits: int, words: int) -> list[float]:
-        """What the curve sees: the log-odds of these examples' distance-weighted votes, and how many of the text's
-        words they rest on. A cosine alone can't tell one stray word in a long text from a stream of abuse.
-        """
-        weights = similarities**2
-        toxic = weights @ self.labels[rows]
-        vote = math.log((toxic + _DOUBT / 10) / (weights.sum() - toxic + _DOUBT))
-        return [vote, 2 * math.log(hits / 2), math.log(words / 256), 1.0]
+    def nearest(self, counts: Rows, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's ``k`` nearest examples and their cosines; a cosine of 0 is no example."""
+        return self.index.search(self.vocabulary.unit_vectors(counts, self.idf), k)
 
-    def chance(self, rows: np.ndarray, similarities: np.ndarray, hits: int, words: int) -> float:
-        """The calibrated chance that a text with these neighbours is toxic."""
-        if not len(rows):
-            return self.chance_without_neighbours
-        return 1 / (1 + math.exp(-np.dot(self.curve, self.inputs(rows, similarities, hits, words))))
+    def votes(self, rows: np.ndarray, cosines: np.ndarray) -> np.ndarray:
+        """What the curve sees of each text: the logarithms of its toxic and its clean votes, and a constant."""
+        toxic = (cosines**2 * self.labels[rows]).sum(axis=1)
+        clean = (cosines**2).sum(axis=1) - toxic
+        return np.column_stack([np.log(toxic + _DOUBT), np.log(clean + _DOUBT), np.ones(len(rows))])
+
+    def chances(self, rows: np.ndarray, cosines: np.ndarray) -> np.ndarray:
+        """The calibrated chance that each text with these neighbours is toxic."""
+        if not len(self.labels):
+            return np.zeros(len(rows))
+        return (cosines[:, 0] > 0) / (1 + np.exp(-self.votes(rows, cosines) @ self.curve))
 
 
 def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_examples: int = MAX_EXAMPLES,
-    max_terms: int = MAX_TERMS,
-    neighbours: int = NEIGHBOURS,
+    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, neighbours: int = NEIGHBOURS
 ) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, ``toxic`` as 0 or 1), with document frequencies from all of ``docs``.
 
-    The examples are a repeatable sample of at most ``max_examples`` labelled documents, and the vocabulary has at most
-    ``max_terms`` terms. These two bound the model, which is sent to every executor. Each example is then scored by the
-    others, and a logistic curve through those votes calibrates them.
+    The examples are a repeatable sample of at most ``max_examples`` labelled documents, with their whole texts. That
+    alone bounds the model, which is sent to every executor. Each example is then scored by the others, and a logistic
+    curve through those votes calibrates them.
 
-    Null labels and ids, and labels without a document, are ignored. Of conflicting labels the toxic one counts, and
-    repeated rows are one example. Without examples, every text gets the score 0.
+    Null labels and ids, and labels without a document, are ignored. Of conflicting labels the toxic one counts. Rows of
+    one id are one example, with the greatest of their texts. Without examples, every text gets the score 0.
     """
     texts = id_and_text(docs)
     marked = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int")).where(F.col("toxic").isin(0, 1))
@@ -123,20 +137,21 @@ def fit_toxicity(
     with scratch() as rest:
         sample = rest(marked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
         n_examples, n_toxic = sample.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
-        examples = texts.join(F.broadcast(sample), "doc_id")
-        counts = examples.mapInArrow(_term_statistics, "term string, toxic long, clean long, contexts long")
-        vocabulary = _telling_terms(rest(_repeated_in_toxic(counts)), (n_toxic + 1) / (n_examples + 2), max_terms)
-        vectors = rest(examples.mapInArrow(partial(_example_vectors, vocabulary), _VECTORS).dropDuplicates(["doc_id"]))
-        idf = _inverse_document_frequencies(docs, vocabulary)
-        return _calibrated(_indexed(vectors, vocabulary, idf, neighbours, n_examples, n_toxic), vectors)
+        examples = rest(one_per_id(texts.join(F.broadcast(sample), "doc_id")))
+        counts = rest(examples.mapInArrow(_term_statistics, "term string, toxic long, clean long, contexts long"))
+        vocabulary = _vocabulary(counts, (n_toxic + 1) / (n_examples + 2))
+        shipped = _shipped(docs, vocabulary)
+        idf = _inverse_document_frequencies(docs, shipped, len(vocabulary.terms))
+        vectors = rest(examples.mapInArrow(partial(_example_vectors, shipped), _VECTORS))
+        return _calibrated(ToxicityModel(vocabulary, idf, *_indexed(vectors, vocabulary, idf), neighbours), vectors)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``score`` (the chance of being toxic), ``predicted`` (1 from 0.5 on) and the evidence for them.
+    """Add or replace ``score`` (the chance of being toxic), ``predicted`` (1 from 0.5 on) and the evidence for them.
 
     The evidence is the text's telling ``terms`` and its ``neighbours``: id, cosine and label of the nearest examples,
-    ties to the smaller id. Only the whole text is looked at, so repeated rows score alike. A text without a telling
-    term, also a null or empty one, has no neighbours and gets the toxic share of such examples.
+    ties to the smaller id. Only the whole text is looked at, so repeated rows score alike. A text that shares no word
+    with any example, also a null or empty one, has no neighbours and scores 0. An empty table gives an empty one.
     """
     shipped = _shipped(docs, model)
 
@@ -148,8 +163,15 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return with_fields(docs, scored, ["score", "predicted", "terms", "neighbours"])
 
 
-def _shipped(docs: DataFrame, model: ToxicityModel) -> Broadcast:
-    return docs.sparkSession.sparkContext.broadcast(cloudpickle.dumps(model))
+def _shipped(docs: DataFrame, value: Vocabulary | ToxicityModel) -> Broadcast:
+    return docs.sparkSession.sparkContext.broadcast(cloudpickle.dumps(value))
+
+
+def _vocabulary(counts: DataFrame, prior: float) -> Vocabulary:
+    telling = _telling_terms(_repeated_in_toxic(counts), prior)
+    words = counts.select("term").where(~F.col("term").endswith("*")).distinct().toArrow()["term"].combine_chunks()
+    others = words.filter(pc.invert(pc.is_in(words, telling))).sort()
+    return Vocabulary(pa.concat_arrays([telling, others]), len(telling))
 
 
 def _repeated_in_toxic(counts: DataFrame) -> DataFrame:
@@ -164,45 +186,38 @@ def _repeated_in_toxic(counts: DataFrame) -> DataFrame:
     return summed.select("term", F.least(F.col("toxic"), contexts).alias("toxic"), "clean").where(F.col("toxic") >= 3)
 
 
-def _telling_terms(counts: DataFrame, prior: float, max_terms: int) -> pa.Array:
+def _telling_terms(counts: DataFrame, prior: float) -> pa.Array:
     """The toxic terms whose likelihood ratio against the prior is too high for chance among all terms tried."""
     toxic, clean = F.col("toxic"), F.col("clean")
     share = toxic / (toxic + clean)
     evidence = toxic * F.log(share / prior) + F.coalesce(clean * F.log((1 - share) / (1 - prior)), F.lit(0.0))
     needed = math.log((counts.count() + 1) / _FALSE_TERMS)
     telling = counts.where((share > prior + _LIFT * (1 - prior)) & (evidence >= needed))
-    best = telling.orderBy(evidence.desc(), "term").limit(max_terms)
-    return pa.array(sorted(row.term for row in best.collect()), pa.string())
+    return telling.select("term").toArrow()["term"].combine_chunks().sort()
 
 
-def _inverse_document_frequencies(docs: DataFrame, vocabulary: pa.Array) -> np.ndarray:
+def _inverse_document_frequencies(docs: DataFrame, vocabulary: Broadcast, n_terms: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The place after the last term counts all documents.
-        totals = np.zeros(len(vocabulary) + 1, np.int64)
+        received, totals = cloudpickle.loads(vocabulary.value), np.zeros(n_terms + 1, np.int64)
         for texts in (batch["text"][cut] for batch in batches for cut in slices(batch["text"])):
-            totals[:-1] += np.bincount(_term_counts(texts, vocabulary).terms, minlength=len(vocabulary))
+            totals[:-1] += np.bincount(received.counts(texts).terms, minlength=n_terms)
             totals[-1] += len(texts)
-        yield pa.record_batch({"term": np.arange(len(totals)), "documents": totals})
+        yield pa.record_batch({"term": np.flatnonzero(totals), "documents": totals[totals > 0]})
 
     counted = docs.select("text").mapInArrow(count, "term long, documents long").groupBy("term").sum("documents")
-    totals = np.zeros(len(vocabulary) + 1)
-    for term, documents in counted.collect():
-        totals[term] = documents
+    totals, (term, documents) = np.zeros(n_terms + 1), counted.toArrow().columns
+    totals[term.to_numpy()] = documents.to_numpy()
     return np.log((1 + totals[-1]) / (1 + totals[:-1])) + 1
 
 
-def _indexed(
-    vectors: DataFrame, vocabulary: pa.Array, idf: np.ndarray, neighbours: int, n_examples: int, n_toxic: int
-) -> ToxicityModel:
-    table = vectors.toArrow()
-    # Examples with the same terms become neighbours, which makes the blocks' bounds tight.
-    keys = list(zip(table["terms"].to_pylist(), table["doc_id"].to_pylist()))
-    table = table.take(pa.array(sorted(range(len(keys)), key=keys.__getitem__), pa.int64()))
-    counted, ids = _Counted.of(table), table["doc_id"].to_numpy()
-    index = BlockMaxIndex(ids, counted.terms, _unit_weights(counted, idf), counted.lengths, len(vocabulary))
-    labels = table["toxic"].to_numpy()
-    termless = (n_toxic - int(labels.sum())) / (n_examples - len(labels) + 1)
-    return ToxicityModel(vocabulary, idf, index, labels, neighbours, termless)
+def _indexed(vectors: DataFrame, vocabulary: Vocabulary, idf: np.ndarray) -> tuple[BlockMaxIndex, np.ndarray]:
+    # Examples of one label and, going by their commonest word, of one language share their blocks.
+    commonest = F.get("terms", F.array_position("counts", F.array_max("counts")).cast("int") - 1)
+    table = vectors.orderBy("toxic", commonest, "doc_id").toArrow()
+    (terms, lengths), (counts, _) = list_values(table["terms"]), list_values(table["counts"])
+    rows = vocabulary.unit_vectors(Rows(terms, counts, lengths), idf)
+    return BlockMaxIndex(table["doc_id"].to_numpy(), rows), table["toxic"].to_numpy()
 
 
 def _calibrated(model: ToxicityModel, vectors: DataFrame) -> ToxicityModel:
@@ -211,17 +226,17 @@ def _calibrated(model: ToxicityModel, vectors: DataFrame) -> ToxicityModel:
     def leave_one_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         received = cloudpickle.loads(shipped.value)
         for batch in batches:
-            counted, inputs = _Counted.of(batch), []
-            found = _nearest(received, counted, received.neighbours + 1)
-            for own, (rows, cosines), *sizes in zip(batch["doc_id"].to_pylist(), found, counted.hits, counted.words):
-                others = np.flatnonzero(received.index.ids[rows] != own)[: received.neighbours]
-                inputs.append(received.inputs(rows[others], cosines[others], *sizes))
-            yield batch.select(["doc_id", "toxic"]).append_column("inputs", pa.array(inputs, pa.list_(pa.float64())))
-
-    scored = vectors.mapInArrow(leave_one_out, "doc_id long, toxic int, inputs array<double>").toArrow()
+            (terms, lengths), (counts, _) = list_values(batch["terms"]), list_values(batch["counts"])
+            rows, cosines = received.nearest(Rows(terms, counts, lengths), received.neighbours + 1)
+            is_own = received.index.ids[rows] == batch["doc_id"].to_numpy()[:, None]
+            others = np.argsort(is_own, kind="stable")[:, :-1]
+            votes = received.votes(*(np.take_along_axis(found, others, 1) for found in (rows, cosines)))
+            yield batch.select(["doc_id", "toxic"]).append_column("votes", pa.array(votes.tolist()))
+
+    scored = vectors.mapInArrow(leave_one_out, "doc_id long, toxic int, votes array<double>").toArrow()
     scored = scored.sort_by("doc_id")
-    inputs = list_values(scored["inputs"])[0].reshape(-1, len(model.curve))
-    return replace(model, curve=_logistic_curve(inputs, scored["toxic"].to_numpy(), np.array(model.curve)))
+    votes = list_values(scored["votes"])[0].reshape(-1, len(model.curve))
+    return replace(model, curve=_logistic_curve(votes, scored["toxic"].to_numpy(), np.array(model.curve)))
 
 
 def _logistic_curve(inputs: np.ndarray, labels: np.ndarray, start: np.ndarray) -> tuple[float, ...]:
@@ -255,9 +270,7 @@ def _term_statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         words, sizes = _words(part["text"])
         words = words.dictionary_encode()
         distinct, number = words.dictionary, words.indices.to_numpy()
-        data, offsets = text_bytes(distinct)
-        hashes = byte_hashes(data, offsets[:-1], offsets[1:])[number]
-        row = owners(sizes)
+        hashes, row = _hashes(distinct)[number], owners(sizes)
         before, after = (np.roll(hashes, step) * (np.roll(row, step) == row) for step in (1, -1))
         context = np.uint64(1) << (mix(before * BASES[0] + after) & 63)
         encoded = _terms(distinct).dictionary_encode()
@@ -281,53 +294,32 @@ def _term_statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         )
 
 
-def _term_counts(texts: pa.Array, vocabulary: pa.Array) -> _Counted:
-    def opening(strings: pa.Array) -> pa.Array:
-        return pc.binary_slice(strings.cast(pa.binary()), 0, STEM_LETTERS[0])
-
-    words, sizes = _words(texts)
-    # Only a word that opens like a term can have one, and few do.
-    likely = np.flatnonzero(pc.is_in(opening(words), opening(vocabulary)).to_numpy(zero_copy_only=False))
-    encoded = words.take(likely).dictionary_encode()
-    known = pc.index_in(_terms(encoded.dictionary), vocabulary, skip_nulls=True).fill_null(-1).to_numpy()
-    term = known.reshape(1 + len(STEM_LETTERS), -1)[:, encoded.indices.to_numpy()]
-    row = np.searchsorted(bounds(sizes), likely, "right") - 1
-    keys, counts = np.unique((row << 32 | term)[term >= 0], return_counts=True)
-    lengths, hits = (np.bincount(rows, minlength=len(texts)) for rows in (keys >> 32, row[(term >= 0).any(axis=0)]))
-    return _Counted(keys & 0xFFFFFFFF, counts, lengths, hits, sizes.astype(np.int64))
+def _hashes(words: pa.Array) -> np.ndarray:
+    data, offsets = text_bytes(words)
+    return byte_hashes(data, offsets[:-1], offsets[1:])
 
 
-def _example_vectors(vocabulary: pa.Array, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _example_vectors(vocabulary: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    received = cloudpickle.loads(vocabulary.value)
     for part in (batch[cut] for batch in batches for cut in slices(batch["text"])):
-        terms, counts, lengths, hits, words = _term_counts(part["text"], vocabulary)
-        vectors = [part["doc_id"], part["toxic"], lists_from(terms, lengths), lists_from(counts, lengths), hits, words]
-        yield pa.record_batch(vectors, ["doc_id", "toxic", "terms", "counts", "hits", "words"]).filter(lengths > 0)
-
-
-def _unit_weights(counted: _Counted, idf: np.ndarray) -> np.ndarray:
-    weights, row = (1 + np.log(counted.counts)) * idf[counted.terms], owners(counted.lengths)
-    return weights / np.sqrt(np.bincount(row, weights**2))[row]
-
-
-def _nearest(model: ToxicityModel, counted: _Counted, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    weights, edges = _unit_weights(counted, model.idf), bounds(counted.lengths).tolist()
-    nothing = np.empty(0, np.int64), np.empty(0)
-    for start, end in zip(edges, edges[1:]):
-        yield model.index.search(counted.terms[start:end], weights[start:end], k) if end > start else nothing
+        terms, counts, lengths = received.counts(part["text"])
+        vectors = [part["doc_id"], part["toxic"], lists_from(terms, lengths), lists_from(counts, lengths)]
+        yield pa.record_batch(vectors, ["doc_id", "toxic", "terms", "counts"])
 
 
 def _scored(model: ToxicityModel, texts: pa.Array) -> pa.Array:
-    counted = _term_counts(texts, model.vocabulary)
-    found = list(_nearest(model, counted, model.neighbours))
-    scores = np.array([model.chance(*near, *sizes) for near, *sizes in zip(found, counted.hits, counted.words)])
-    rows, similarities = map(np.concatenate, zip(*found))
-    evidence = pa.StructArray.from_arrays([model.index.ids[rows], similarities, model.labels[rows]], fields=_EVIDENCE)
+    counts = model.vocabulary.counts(texts)
+    rows, cosines = model.nearest(counts, model.neighbours)
+    scores, found, telling = model.chances(rows, cosines), cosines > 0, counts.terms < model.vocabulary.n_telling
+    found[:, EVIDENCE_NEIGHBOURS:] = False
+    evidence = [model.index.ids[rows[found]], cosines[found], model.labels[rows[found]]]
+    n_telling = np.bincount(owners(counts.lengths)[telling], minlength=len(texts))
     return pa.StructArray.from_arrays(
         [
             scores,
             (scores >= THRESHOLD).astype(np.int32),
-            lists_from(model.vocabulary.take(counted.terms), counted.lengths),
-            lists_from(evidence, np.array([len(nearest) for nearest, _ in found])),
+            lists_from(model.vocabulary.terms.take(counts.terms[telling]), n_telling),
+            lists_from(pa.StructArray.from_arrays(evidence, fields=_EVIDENCE), found.sum(axis=1)),
         ],
         ["score", "predicted", "terms", "neighbours"],
     )

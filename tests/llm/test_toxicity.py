@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.block_max import BlockMaxIndex
+from tallyhouse.llm import block_max
+from tallyhouse.llm.block_max import BlockMaxIndex, Rows
 from tallyhouse.llm.queries import toxicity_scores
 from tallyhouse.llm.toxicity import fit_toxicity, score_toxicity
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, by_id, edited, prose
@@ -38,33 +39,53 @@ def model(spark, labelled):
     return fit_toxicity(docs, spark.createDataFrame([*labels, *labels[:9], (None, 1), (301, None), (999, 1)], LABELS))
 
 
-def test_block_max_search_equals_scoring_every_row():
+def sparse(dense):
+    return Rows(dense.nonzero()[1], dense[dense > 0], np.count_nonzero(dense, axis=1))
+
+
+def telling_terms(model):
+    return model.vocabulary.terms[: model.vocabulary.n_telling].to_pylist()
+
+
+@pytest.mark.parametrize("block_rows", [64, 512])
+def test_block_max_search_equals_scoring_every_row(block_rows):
     rng = np.random.default_rng(0)
-    dense = rng.integers(1, 4, (3000, 40)) * (rng.random((3000, 40)) < 0.08) / 4
-    ids, (rows, terms) = rng.permutation(3000), dense.nonzero()
-    index = BlockMaxIndex(ids, terms, dense[rows, terms], np.count_nonzero(dense, axis=1), 40)
-    for query in dense[:300]:
-        scores = dense @ query
+    dense, ids = rng.integers(1, 4, (3000, 40)) * (rng.random((3000, 40)) < 0.06) / 4, rng.permutation(3000)
+    found, similarities = BlockMaxIndex(ids, sparse(dense), block_rows).search(sparse(dense[:300]), 10)
+    for scores, rows, values in zip(dense[:300] @ dense.T, found, similarities, strict=True):
         best = [row for row in np.lexsort((ids, -scores))[:10] if scores[row]]
-        found, similarities = index.search(query.nonzero()[0], query[query > 0], 10)
-        assert found.tolist() == best and similarities.tolist() == scores[best].tolist()
+        assert rows[values > 0].tolist() == best and values[values > 0].tolist() == scores[best].tolist()
+
 
+def test_blocks_that_cannot_reach_the_best_scores_are_skipped(monkeypatch):
+    dense, score, scored = np.repeat(np.eye(10), 8, axis=0) + 0.01, block_max._Block.score, []
+    monkeypatch.setattr(block_max._Block, "score", lambda *asked: scored.append(1) or score(*asked))
+    found, _ = BlockMaxIndex(np.arange(80), sparse(dense), 8).search(sparse(dense[40:41]), 3)
+    assert found.tolist() == [[40, 41, 42]] and len(scored) == 1
 
-def test_neighbours_are_the_nearest_by_tf_idf_cosine(spark, labelled, model):
-    assert model.vocabulary.to_pylist() == sorted(terms_of(INSULTS))
-    counts = {key: Counter(terms_of(word for word in text.split() if word in INSULTS)) for key, text, _ in labelled}
-    idf = {term: math.log(401 / (1 + sum(term in own for own in counts.values()))) + 1 for term in terms_of(INSULTS)}
-    weights = {key: {term: (1 + math.log(n)) * idf[term] for term, n in own.items()} for key, own in counts.items()}
+
+def test_neighbours_are_the_nearest_by_tf_idf_cosine_over_all_words(spark, labelled, model):
+    assert telling_terms(model) == sorted(terms_of(INSULTS))
+    stems = {word: [f"{word[:3]}*"] for word in INSULTS}
+    counts = {key: Counter(t for w in text.split() for t in (w, *stems.get(w, []))) for key, text, _ in labelled}
+    known, spread = set().union(*map(counts.get, range(300))), Counter(term for own in counts.values() for term in own)
+    idf = {term: math.log(401 / (1 + spread[term])) + 1 for term in known}
+
+    def weight(term, count):
+        return (2 * count if term in terms_of(INSULTS) else 1 + math.log(count)) * idf.get(term, 0)
+
+    weights = {key: {term: weight(term, count) for term, count in own.items()} for key, own in counts.items()}
 
     def cosine(a, b):
         norms = math.prod(math.hypot(*weights[key].values()) for key in (a, b))
-        return round(sum(weight * weights[b].get(term, 0) for term, weight in weights[a].items()) / (norms or 1), 9)
+        return round(sum(weight * weights[b].get(term, 0) for term, weight in weights[a].items()) / (norms or 1), 12)
 
     unseen = spark.createDataFrame([(key, text) for key, text, _ in labelled[300:]], DOCUMENTS)
     for key, (predicted, found) in by_id(score_toxicity(unseen, model), "predicted", "neighbours").items():
         nearest = sorted((-cosine(key, other), other) for other in range(300) if cosine(key, other))[:15]
-        assert [(-round(row.similarity, 9), row.doc_id) for row in found] == nearest
-        assert predicted == labelled[key][2]
+        assert [row.doc_id for row in found] == [other for _, other in nearest]
+        assert [-row.similarity for row in found] == pytest.approx([distance for distance, _ in nearest], abs=1e-11)
+        assert predicted == labelled[key][2] and len(found) == 15
 
 
 def test_odd_texts_repeated_rows_and_clashing_columns(spark, model):
@@ -81,7 +102,13 @@ def test_near_copies_of_one_toxic_text_do_not_taint_its_other_words(spark, label
     spam = [f"rare{number}" for number in range(200)] + INSULTS[:3]
     rows = [*labelled, *((key, " ".join(edited(rng, spam, 2)), 1) for key in range(400, 440))]
     table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    assert not [term for term in fit_toxicity(table, table).vocabulary.to_pylist() if term[4:].isdigit()]
+    assert not [term for term in telling_terms(fit_toxicity(table, table)) if term[4:].isdigit()]
+
+
+def test_rows_of_one_id_are_one_example_with_the_greatest_text(spark):
+    table = spark.createDataFrame([(1, "a", 1), (1, "b", 0), (1, "b", 0), (2, None, 0)], f"{DOCUMENTS}, toxic int")
+    fitted = fit_toxicity(table, table)
+    assert fitted.vocabulary.terms.to_pylist() == ["b"] and dict(zip(fitted.index.ids, fitted.labels)) == {1: 1, 2: 0}
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "text")]])
