@@ -6,8 +6,8 @@ A document of n shingles can only link with one that stands in T = ceil(similari
 2. Documents with equal sets become one class, so copies are never paired.
 3. The index is divided by document, and near copies tend to get the same home. Two linked documents share one of
    their n - T + 1 rarest shingles, so a document only visits the homes that those shortest lists lead to.
-4. In a crowded home, the documents close to its centre all link with each other, by the triangle inequality. That
-   core is counted instead of compared, so a crowd of near copies costs no more than its size.
+4. A crowded home indexes only how its documents differ from its centre. Most of their links follow from the sizes of
+   those differences, and are counted without a search; see ``crowds``.
 5. Each home answers its visitors by DivideSkip, in cells of bounded size. A cell counts links and returns a spanning
    forest instead of pairs.
 """
@@ -24,10 +24,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.llm import crowds
 from tallyhouse.llm.components import smallest_reachable
 from tallyhouse.llm.divide_skip import InvertedLists
-from tallyhouse.llm.expressions import let
-from tallyhouse.llm.frames import Rest, columns_of, id_and_text, scratch, settle
+from tallyhouse.llm.frames import Rest, columns_of, id_and_text, one_per_id, scratch, settle
 from tallyhouse.llm.words import Words, bounds, list_values, lists_from, owners, ranges, sequence_hashes, slices
 from tallyhouse.operators.joins import lookup
 
@@ -36,6 +36,9 @@ SIMILARITY = 0.8
 # A cell holds about this many indexed documents or shingles, whichever is reached first, and as many visiting ones.
 CELL_DOCUMENTS = 512
 CELL_SHINGLES = 1 << 20
+# Differences from a centre overlap far less than whole sets, so a cell searches this many in a document's place.
+_DIFFERENCES_PER_DOCUMENT = 32
+_FOUND = "home long, doc_id long, root long, n_links long"
 
 
 def similarity_classes(
@@ -51,8 +54,9 @@ def similarity_classes(
     ``similarity``, in exact arithmetic. ``n_links`` counts the other documents that one links with, copies included,
     and ``component_id`` is the smallest id that links lead to, or its own.
 
-    Null texts and those without words have no shingles and no links. Repeated rows are one document, rows with a
-    null id are left out, and an empty table gives an empty one. ``cell_documents`` never changes the result.
+    Null texts and those without words have no shingles and no links. Rows of one id are one document, with the greatest
+    of their texts. Rows with a null id are left out, other columns are ignored, and an empty table gives an empty one.
+    ``cell_documents`` never changes the result.
     """
     threshold = Fraction(str(similarity))
     if shingle_words < 1 or not 0 < threshold <= 1:
@@ -63,10 +67,8 @@ def similarity_classes(
         copies = rest(_copies(members))
         classes = rest(sets.select("doc_id", "shingles").join(copies.drop("digest"), "doc_id"))
         visits = rest(_visits(rest(_shortest_lists(classes, threshold))))
-        cores = rest(_cores(rest(_crowds(visits, classes, cell_documents)), threshold))
-        cells = _cells(visits, cores, classes, cell_documents).groupBy("home", "shelf", "queue")
-        searched = cells.applyInArrow(lambda cell: _search(cell, threshold), "doc_id long, root long, n_links long")
-        found = rest(searched.unionByName(_links_inside(cores)))
+        guests = rest(lookup(visits, _crowded_homes(visits, cell_documents), ["home"]).join(classes, "doc_id"))
+        found = rest(_links(guests, threshold, cell_documents, rest))
 
         components = smallest_reachable(found.select("doc_id", "root"), rest).toDF("doc_id", "component")
         links = found.groupBy("doc_id").agg(F.sum("n_links").alias("to_others"))
@@ -90,11 +92,11 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep, with all its columns, one row of each component of ``similarity_classes``: that with the smallest id.
 
-    Of repeated rows one stays. Rows with a null id can't be compared, and all stay.
+    Of rows with one id, one with the greatest text stays. Rows with a null id can't be compared, and all stay.
     """
     later = similarity_classes(docs, shingle_words, similarity).where(F.col("component_id") < F.col("doc_id"))
     firsts = docs.where(F.col("doc_id").isNotNull()).join(later.select("doc_id"), "doc_id", "left_anti")
-    return firsts.dropDuplicates(["doc_id"]).select(*columns_of(docs)).union(docs.where(F.col("doc_id").isNull()))
+    return one_per_id(firsts).select(*columns_of(docs)).union(docs.where(F.col("doc_id").isNull()))
 
 
 def _sets_that_may_link(texts: DataFrame, shingle_words: int, threshold: Fraction, rest: Rest) -> DataFrame:
@@ -107,7 +109,10 @@ def _sets_that_may_link(texts: DataFrame, shingle_words: int, threshold: Fractio
     shingles = texts.mapInArrow(partial(_shingles_in, shingle_words, part), "shingle long, doc_id long")
     holders = shingles.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last_id"))
     unshared = rest(holders.where(F.col("doc_id") == F.col("last_id")).groupBy("doc_id").count())
-    counted = texts.join(unshared, "doc_id", "left").fillna(0, ["count"]).dropDuplicates(["doc_id"])
+    # The count of an id with different texts is that of them all, and proves nothing.
+    count = F.when(F.min(F.xxhash64("text")) == F.max(F.xxhash64("text")), F.max("count"))
+    counted = texts.join(unshared, "doc_id", "left").groupBy("doc_id")
+    counted = counted.agg(F.max("text").alias("text"), F.coalesce(count, F.lit(0)).alias("count"))
     schema = "doc_id long, n_shingles long, shingles array<long>"
     sets = counted.mapInArrow(partial(_sets, shingle_words, threshold), schema)
     digest = F.struct(F.xxhash64("shingles").alias("a"), F.xxhash64("n_shingles", "shingles").alias("b"))
@@ -121,15 +126,21 @@ def _copies(members: DataFrame) -> DataFrame:
 
 
 def _shortest_lists(classes: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each class's n - T + 1 rarest shingles, less those only it has, and its home: the first class on their lists."""
+    """Each class's n - T + 1 rarest shingles, less those only it has, and its home.
+
+    The home is the first class on the longer of their lists. The many classes of a long list thus gather in few homes,
+    whatever else each of them shares with a few others.
+    """
     postings = classes.select("doc_id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
     lists = postings.groupBy("shingle").agg(F.count("*").alias("length"), F.min("doc_id").alias("leader"))
     shared = lookup(postings, lists.where(F.col("length") > 1), ["shingle"], "inner")
     # Counted from the commonest shingle down, the rarest n - T + 1 are those from place T on.
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("length"), "shingle"))
     is_rare = F.col("place") * threshold.denominator >= F.col("size").cast("long") * threshold.numerator
-    rarest = shared.withColumn("place", place.cast("long")).where(is_rare)
-    return rarest.select("doc_id", "size", "shingle", F.min("leader").over(Window.partitionBy("doc_id")).alias("home"))
+    own = Window.partitionBy("doc_id")
+    rarest = shared.withColumn("place", place.cast("long")).where(is_rare).withColumn("most", F.max("length").over(own))
+    home = F.min(F.when(2 * F.col("length") > F.col("most"), F.col("leader"))).over(own)
+    return rarest.select("doc_id", "size", "shingle", home.alias("home"))
 
 
 def _visits(rarest: DataFrame) -> DataFrame:
@@ -140,112 +151,88 @@ def _visits(rarest: DataFrame) -> DataFrame:
     return reached.select("doc_id", "size", F.col("visited").alias("home"), lives_there).distinct()
 
 
-def _load(cell_documents: int) -> Column:
-    """The share of a shelf or queue that a class takes."""
-    return F.greatest(F.lit(1 / cell_documents), F.least(F.col("size") / CELL_SHINGLES, F.lit(1.0)))
-
-
-def _crowds(visits: DataFrame, classes: DataFrame, cell_documents: int) -> DataFrame:
-    """The visits, with their sets, to the homes that need more than one cell."""
-    load = F.sum(_load(cell_documents)).alias("load")
-    homes = visits.groupBy("home").agg(F.count_if("resident").alias("residents"), load)
-    return lookup(visits, homes.where(F.col("load") > 1).drop("load"), ["home"], "inner").join(classes, "doc_id")
+def _load(size: Column, cell_documents: int) -> Column:
+    """The share of a shelf or queue that an entry of this size takes."""
+    return F.greatest(F.lit(1 / cell_documents), F.least(size / CELL_SHINGLES, F.lit(1.0)))
 
 
-def _cores(crowds: DataFrame, threshold: Fraction) -> DataFrame:
-    """The visitors within half the allowed Jaccard distance of their home's centre, so that any two of them link.
+def _crowded_homes(visits: DataFrame, cell_documents: int) -> DataFrame:
+    """The homes that would need more than one cell, with their number of ``residents``."""
+    load = F.sum(_load(F.col("size"), cell_documents)).alias("load")
+    return visits.groupBy("home").agg(F.count_if("resident").alias("residents"), load).where("load > 1").drop("load")
 
-    The centre is the shingles that most residents have, which makes it at most twice as large as their mean set.
-    """
-    held = crowds.where("resident").select("home", "residents", F.explode("shingles").alias("shingle"))
-    common = held.groupBy(*held.columns).count().where(2 * F.col("count") > F.col("residents"))
-    centres = common.groupBy("home").agg(F.collect_list("shingle").alias("centre"))
-    needed = (1 + threshold) / 2
-
-    def is_close(overlap: Column) -> Column:
-        return overlap * needed.denominator >= (F.size("centre") - overlap + F.col("size")) * needed.numerator
-
-    close = let(F.size(F.array_intersect("shingles", "centre")).cast("long"), is_close)
-    return lookup(crowds, centres, ["home"], "inner").where(close).select("home", "doc_id", "resident", "copies")
 
+def _links(guests: DataFrame, threshold: Fraction, cell_documents: int, rest: Rest) -> DataFrame:
+    """``doc_id, root, n_links``: edges that span the components, and parts of each class's number of links."""
+    size = F.col("size").cast("long")
+    p, q = threshold.as_integer_ratio()
+    limits = {"needed": F.expr(f"(size * {p}L + {q - 1}) div {q}"), "largest": F.expr(f"size * {q}L div {p}")}
+    guests = guests.withColumns(limits)
+    whole_sets = guests.where(F.col("residents").isNull()).withColumns(
+        {
+            "tokens": F.col("shingles"),
+            "weight": crowds.weight(size, F.lit(0), F.lit(0), threshold),
+            "load": _load(size, cell_documents),
+        }
+    )
 
-def _links_inside(cores: DataFrame) -> DataFrame:
-    """What ``_search`` would return for a whole core: each member links with all of its other residents."""
-    housed = F.when(F.col("resident"), F.col("copies")).otherwise(0)
-    whole = cores.groupBy("home").agg(F.min("doc_id").alias("root"), F.sum(housed).alias("housed"))
-    return lookup(cores, whole, ["home"], "inner").select("doc_id", "root", (F.col("housed") - housed).alias("n_links"))
+    def search(entries: DataFrame) -> DataFrame:
+        cells = _cells(entries.select(*crowds.ENTRY, "load")).groupBy("home", "shelf", "queue")
+        return cells.applyInArrow(lambda cell: _search(cell, threshold), _FOUND)
 
+    if (crowded := guests.where(F.col("residents").isNotNull())).isEmpty():
+        return search(whole_sets).drop("home")
+    members = crowds.members(crowded, threshold, rest)
+    kinds = rest(crowds.kinds(members, rest))
+    load = _load(F.size("tokens"), cell_documents * _DIFFERENCES_PER_DOCUMENT)
+    searched = rest(search(kinds.where("is_doubtful").withColumn("load", load)))
+    return search(whole_sets).drop("home").unionByName(crowds.links(members, kinds, searched, threshold))
 
-def _cells(visits: DataFrame, cores: DataFrame, classes: DataFrame, cell_documents: int) -> DataFrame:
-    """Deal each home's residents onto shelves and its visitors into queues. Every shelf meets every queue once.
 
-    The core has shelves and queues of its own, with negative numbers, and those don't meet.
-    """
-    resident, in_core = F.col("resident"), F.col("in_core")
-    marks = cores.select("home", "doc_id", F.lit(True).alias("in_core"))
-    marked = visits.join(marks, ["home", "doc_id"], "left").fillna(False, ["in_core"])
-    users = {
-        "shelves": resident & ~in_core,
-        "core_shelves": resident & in_core,
-        "queues": ~in_core,
-        "core_queues": in_core,
-    }
-    homes = marked.groupBy("home").agg(
-        *(F.ceil(F.sum(F.when(using, _load(cell_documents)).otherwise(0))).alias(name) for name, using in users.items())
+def _cells(entries: DataFrame) -> DataFrame:
+    """Deal each home's residents onto shelves and its visitors into queues. Every shelf meets every queue once."""
+    resident, load = F.col("resident"), F.col("load")
+    homes = entries.groupBy("home").agg(
+        F.ceil(F.sum(F.when(resident, load))).alias("shelves"), F.ceil(F.sum(load)).alias("queues")
     )
-    placed = lookup(marked, homes, ["home"], "inner").join(classes, "doc_id")
-
-    def own(kind: str) -> Column:
-        outer, inner = (F.pmod(F.xxhash64("doc_id"), F.greatest(count, F.lit(1))) for count in (kind, f"core_{kind}"))
-        return F.when(in_core, -1 - inner).otherwise(outer)
-
-    def met(kind: str) -> Column:
-        first = F.when(in_core, 0).otherwise(-F.col(f"core_{kind}"))
-        return F.filter(F.sequence(first, F.col(kind)), lambda number: number < F.col(kind))
+    placed = lookup(entries, homes.where("shelves > 0"), ["home"], "inner")
+    own_shelf, own_queue = (F.pmod(F.xxhash64("doc_id"), F.col(count)) for count in ("shelves", "queues"))
+    shelves, queues = (F.sequence(F.lit(0), F.col(count) - 1) for count in ("shelves", "queues"))
 
     def cell(shelf: Column, queue: Column) -> Column:
         return F.struct(shelf.alias("shelf"), queue.alias("queue"))
 
-    own_shelf, own_queue = own("shelves"), own("queues")
-    asking = F.transform(met("shelves"), lambda shelf: cell(shelf, own_queue))
-    others = F.filter(met("queues"), lambda queue: resident & (queue != own_queue))
+    asking = F.transform(shelves, lambda shelf: cell(shelf, own_queue))
+    others = F.filter(queues, lambda queue: resident & (queue != own_queue))
     dealt = placed.select("*", F.inline(F.concat(asking, F.transform(others, lambda queue: cell(own_shelf, queue)))))
-    return dealt.select(
-        "home",
-        "shelf",
-        "queue",
-        "doc_id",
-        "copies",
-        "shingles",
-        (resident & (F.col("shelf") == own_shelf)).alias("indexed"),
-        (F.col("queue") == own_queue).alias("asks"),
-    )
+    roles = {"indexed": resident & (F.col("shelf") == own_shelf), "asks": F.col("queue") == own_queue}
+    return dealt.withColumns(roles).drop("resident", "load", "shelves", "queues")
 
 
 def _search(cell: pa.Table, threshold: Fraction) -> pa.Table:
-    """For each linked class of a cell, the smallest it reaches there and the indexed documents it links with."""
-    ids, copies, indexed, asks = (cell[name].to_numpy() for name in ("doc_id", "copies", "indexed", "asks"))
-    shingles, sizes = list_values(cell["shingles"])
-    sets, shelved = np.split(shingles, bounds(sizes)[1:-1]), np.flatnonzero(indexed)
+    """For each linked entry of a cell, the smallest it reaches there and the indexed documents it links with.
+
+    Links that the weights alone prove are left out, as they are counted elsewhere.
+    """
+    names = ("doc_id", "copies", "weight", "needed", "largest", "indexed", "asks")
+    ids, copies, weights, needed, largest, indexed, asks = (cell[name].to_numpy() for name in names)
+    tokens, sizes = list_values(cell["tokens"])
+    sets, shelved, unit = np.split(tokens, bounds(sizes)[1:-1]), np.flatnonzero(indexed), crowds.unit(threshold)
     roots, n_links = ids.copy(), np.zeros(len(ids), np.int64)
     if len(shelved) and len(ids) > 1:
         index = InvertedLists([sets[row] for row in shelved])
-        for row in np.flatnonzero(asks):
-            size = int(sizes[row])
-            found, overlaps = index.search(sets[row], _overlap_needed(size, threshold), size // threshold)
+        needed = np.maximum(needed, -(-(weights + weights[shelved].min()) // unit))
+        for row in np.flatnonzero(asks & (needed <= sizes)):
+            found, overlaps = index.search(sets[row], int(needed[row]), int(largest[row]))
             found = shelved[found]
-            unions = size + sizes[found] - overlaps
-            linked = found[(overlaps * threshold.denominator >= unions * threshold.numerator) & (found != row)]
+            together = weights[row] + weights[found]
+            linked = found[(together > 0) & (together <= overlaps * unit) & (found != row)]
             n_links[row] = copies[linked].sum()
             if (roots[linked] != roots[row]).any():
                 merged = np.append(roots[linked], roots[row])
                 roots[np.isin(roots, merged)] = merged.min()
-    telling = (roots != ids) | (n_links > 0)
-    return pa.table({"doc_id": ids[telling], "root": roots[telling], "n_links": n_links[telling]})
-
-
-def _overlap_needed(size: int | np.ndarray, threshold: Fraction) -> int | np.ndarray:
-    return -(-size * threshold.numerator // threshold.denominator)
+    found = cell.select(["home", "doc_id"]).append_column("root", [roots]).append_column("n_links", [n_links])
+    return found.filter((roots != ids) | (n_links > 0))
 
 
 def _shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -272,6 +259,6 @@ def _sets(shingle_words: int, threshold: Fraction, batches: Iterator[pa.RecordBa
         distinct = np.ones(len(hashes), bool)
         distinct[1:] = (hashes[1:] != hashes[:-1]) | (row[1:] != row[:-1])
         sizes = np.bincount(row[distinct], minlength=len(rows))
-        may_link = sizes - rows["count"].to_numpy() >= _overlap_needed(sizes, threshold)
+        may_link = (sizes - rows["count"].to_numpy()) * threshold.denominator >= sizes * threshold.numerator
         shingles = lists_from(hashes[distinct & may_link[row]], sizes * may_link)
         yield pa.record_batch({"doc_id": rows["doc_id"], "n_shingles": sizes, "shingles": shingles})

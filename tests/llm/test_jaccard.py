@@ -65,16 +65,51 @@ def test_a_tight_crowd_is_counted_without_being_compared(spark, monkeypatch):
     assert by_id(classes, *RESULT) == dict.fromkeys(range(3000), (117, 0, 2999))
 
 
-def test_a_core_with_members_on_its_edge_and_strays_beyond_it(spark):
+@pytest.mark.parametrize("cell", [1, 12])
+def test_a_crowd_with_members_on_the_edge_of_sure_links_and_strays_beyond_it(spark, cell):
     rng = random.Random(6)
     base = [f"w{number}" for number in range(40)]
     # Losing four words of forty is exactly half the distance that a similarity of 0.8 allows.
     texts = [rng.sample(base, 40 - rng.randrange(7)) + prose(rng, rng.choice([0, 0, 1, 5])) for _ in range(150)]
     rows = list(enumerate(map(" ".join, texts + texts[:20])))
-    classes = similarity_classes(spark.createDataFrame(rows, DOCUMENTS), 1, 0.8, cell_documents=12)
+    classes = similarity_classes(spark.createDataFrame(rows, DOCUMENTS), 1, 0.8, cell_documents=cell)
     assert by_id(classes, *RESULT) == corpus.similarity_classes(rows, 1, 0.8)
 
 
+@pytest.fixture
+def dealt(monkeypatch):
+    """How many entries each search has sent to its cells."""
+    deal, counts = jaccard._cells, []
+    monkeypatch.setattr(jaccard, "_cells", lambda entries: counts.append(deal(entries).count()) or deal(entries))
+    return counts
+
+
+def test_a_loose_crowd_sends_each_difference_to_few_cells(spark, dealt):
+    rng = random.Random(8)
+    base = prose(rng, 200)
+    rows = [(key, " ".join(edited(rng, base, 4))) for key in range(800)]
+    classes = similarity_classes(spark.createDataFrame(rows, DOCUMENTS), 4, 0.85, cell_documents=32)
+    assert by_id(classes, *RESULT) == corpus.similarity_classes(rows, 4, 0.85)
+    assert 0 < sum(dealt) < 4 * len(rows)
+
+
+def test_pages_of_one_template_that_quote_different_articles_share_a_home(spark, dealt):
+    rng = random.Random(9)
+    template, articles = prose(rng, 200), [prose(rng, 40) for _ in range(150)]
+    texts = [*articles, *(article + ["again"] for article in articles), *(template + own[:20] for own in articles)]
+    rows = list(enumerate(map(" ".join, texts)))
+    classes = similarity_classes(spark.createDataFrame(rows, DOCUMENTS))
+    assert by_id(classes, *RESULT) == corpus.similarity_classes(rows, 5, 0.8)
+    assert sum(dealt) <= 2 * len(rows)
+
+
+def test_of_different_texts_under_one_id_the_greatest_counts(spark):
+    rng = random.Random(10)
+    text = " ".join(["z", *prose(rng, 30)])
+    rows = [(1, " ".join(prose(rng, 300))), (1, text), (1, None), (2, text + " more")]
+    assert rows_of(drop_near_duplicates(spark.createDataFrame(rows, DOCUMENTS))) == [(1, text)]
+
+
 def test_the_threshold_itself_links_and_only_ascii_letters_lose_their_case(spark):
     numbers = [str(number) for number in range(40)]
     texts = [numbers[:20], numbers[:17], numbers[20:], numbers[20:36], ["Ab"], ["aB"], ["É"], ["é"]]
