@@ -1,4 +1,4 @@
-"""From raw documents to a plan of training batches, in five stages.
+"""From raw documents to token sequences in training batches, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)``, works on all that its predecessor kept, and is written as Parquet before
 the next one starts. All but the last return the columns that they were given, with ``n_chars`` following ``text``.
@@ -48,8 +48,12 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every token sequence its place in a batch of its length bucket. Long documents are split, not cut off."""
-    return packing.plan_batches(pieces.count_tokens(docs.select("doc_id", "text"), pieces.read_model()))
+    """Give every sequence its ``token_ids`` and its place in a batch. Long documents are split, not cut off.
+
+    The result stands without the texts: ``packing.fill_batches`` turns it into padded matrices.
+    """
+    encoded = pieces.encode(docs.select("doc_id", "text"), pieces.read_model())
+    return packing.plan_batches(encoded.withColumn("n_tokens", F.size("ids")), tokens="ids")
 
 
 STAGES = [
