@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tallyhouse.llm import packing, pieces
 from tallyhouse.llm.frames import settle
 from tests.llm.corpus import ODD_TEXTS, by_id, edited, prose
 from tests.support import assert_same_rows, rows_of
@@ -56,6 +57,11 @@ def test_the_stages_catch_what_was_planted_and_leave_the_rest_alone(spark, tmp_p
     plan = corpus_pipeline.run(spark, folder)
     assert_same_rows(rows_of(plan), rows_of(corpus_pipeline.pack(spark, docs, folder)))
     assert {key for [key] in rows_of(plan.where("batch_id IS NULL"), "doc_id")} == {300, 301}
+    decoded = pieces.decode(plan.where("doc_id < 300").withColumnRenamed("token_ids", "ids"), pieces.read_model())
+    assert dict(rows_of(decoded, "doc_id", "decoded")) == {key: expected[key] for key in range(300) if key in expected}
+    assert sum(sum(sizes) for [sizes] in rows_of(packing.fill_batches(plan), "lengths")) == sum(
+        len(ids) for [ids] in rows_of(plan, "token_ids")
+    )
     assert all(Path(name.removeprefix("file://")).is_relative_to(shared) for name in plan.inputFiles())
 
 
