@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
+from tallyhouse.session import parallel_tasks
 
 # Session setting: a group of up to this many rows is never cut.
 UNCUT_ROWS_SETTING = "spark.tallyhouse.uncutGroupRows"
@@ -78,11 +79,7 @@ class Slices:
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slices:
         """Choose the cuts. This counts and samples ``rows``, so they should be cheap to read."""
         spark = rows.sparkSession
-        tasks = max(
-            int(spark.conf.get("spark.sql.shuffle.partitions")),
-            spark.sparkContext.defaultParallelism,
-        )
-        size = rows.count()
+        size, tasks = rows.count(), parallel_tasks(spark)
         share = max(int(spark.conf.get(UNCUT_ROWS_SETTING, str(_UNCUT_ROWS))), math.ceil(size / tasks))
         if size <= share:
             return cls(keys, order)

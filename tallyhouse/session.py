@@ -5,8 +5,9 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import ExitStack
 from functools import cache, wraps
 from typing import Any, TypeVar
 
@@ -24,12 +25,16 @@ TUNING = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A catch-up runs the same few hundred generated classes once per date.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A few hundred folders are listed sooner than a job could be started for them.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
 }
 RETRIES = 2
 
 Built = TypeVar("Built")
+Item = TypeVar("Item")
+Step = Callable[[Item], None]
 _log = logging.getLogger(__name__)
 
 
@@ -45,6 +50,11 @@ def is_local(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def parallel_tasks(spark: SparkSession) -> int:
+    """Among how many tasks work should be divided."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, named by ``spark.checkpoint.dir``."""
     context = spark.sparkContext
@@ -94,6 +104,28 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     return [future.result() for future in futures]
 
 
+def pipelined(spark: SparkSession, items: Iterable[Item], steps: Mapping[Step, Sequence[Step]]) -> None:
+    """Take the items through all steps in order. A step waits for those it maps to, but not for the rest of an item.
+
+    All steps end before the first failure is raised. What would have followed a failed step is left out.
+    """
+
+    def run(step: Step, item: Item, awaited: list[Future]) -> None:
+        for future in awaited:
+            future.result()
+        step(item)
+
+    latest: dict[Step, Future] = {}
+    with ExitStack() as lanes:
+        lane = {step: lanes.enter_context(ThreadPoolExecutor(max_workers=1)) for step in steps}
+        for item in items:
+            for step, needs in steps.items():
+                awaited = [latest[other] for other in (step, *needs) if other in latest]
+                latest[step] = lane[step].submit(inheritable_thread_target(spark)(run), step, item, awaited)
+    for future in latest.values():
+        future.result()
+
+
 def with_retries(what: str, work: Callable[[], None]) -> None:
     """Run ``work``, and after a failure try it at most ``RETRIES`` more times."""
     for retries_left in range(RETRIES, -1, -1):

@@ -1,31 +1,34 @@
 """Feeds as headed CSV files, read as text and in arrival order, by one grammar whatever their size.
 
-Commas part fields, and LF, CRLF or CR ends a record. Blank lines are skipped. A field that starts with a quote is
-quoted up to the next quote that isn't doubled, and text after that is appended. Any other quote, and a backslash, is
-an ordinary character. Each file has its own header, and columns are found by name.
-
-Spark's CSV reader swallows the records after a stray quote and trims over-long ones without a word, so records are cut
-with regular expressions instead. Every quantifier is possessive, which keeps matching linear and off the stack. Each
-record is either sound or comes out with its ``damage``.
+Each file has its own header, and columns are found by name. Each record is either sound or comes out with its
+``damage``. Spark's CSV reader can't do this: it swallows the records after a stray quote, trims over-long ones without
+a word, and gives a file with quoted line breaks to a single task. So Spark lists the files and deals out ranges of
+bytes, which its tasks read as ``csv_ranges`` describes. Only a few numbers per range are shuffled.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from functools import partial
 from urllib.parse import unquote
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyhouse.feeds import DELIVERY_SCHEMA, Feed
-from tallyhouse.functions.parsing import without_byte_order_mark
+from tallyhouse.functions.parsing import null_if_missing
 from tallyhouse.operators.joins import lookup
-from tallyhouse.session import small_table
-from tallyhouse.sources.parquet import stage
+from tallyhouse.session import parallel_tasks, small_table
+from tallyhouse.sources import csv_grammar, csv_ranges
+from tallyhouse.sources.parquet import write_table
 
-UNCLOSED_QUOTE, MISSING_COLUMN, TOO_MANY_FIELDS = "unclosed_quote", "missing_column", "too_many_fields"
+# Session setting: the bytes of a file that a task holds at a time. It never changes a result.
+RANGE_BYTES_SETTING = "spark.tallyhouse.csvRangeBytes"
+_RANGE_BYTES = 1 << 22
 
 # RFC 4180 with every character kept. Spark's defaults would escape with backslashes and trim.
 WRITE_OPTIONS = {
@@ -37,16 +40,14 @@ WRITE_OPTIONS = {
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
-# Files with quoted line breaks can't be split among tasks, so none should grow large.
+# Most readers can't split a file with quoted line breaks among tasks, so none should grow large.
 ROWS_PER_FILE = 500_000
 
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD = rf'(?:{_QUOTED}[^,\r\n]*+|"[\s\S]*+|[^,\r\n]*+)'
-_CLOSED_FIELD = rf'(?:{_QUOTED}|(?!"))[^,\r\n]*+'
-_RECORD = rf"(?<![^\r\n])(?![ \t]*+(?:[\r\n]|\z)){_FIELD}(?:,{_FIELD})*+"
-_CLOSED_RECORD = rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z"
 _POSITION_BITS = 40
-_TASK_ROW_BITS = 33
+
+# Task code travels with its tasks, so executors need NumPy and PyArrow but not this package.
+cloudpickle.register_pickle_by_value(csv_grammar)
+cloudpickle.register_pickle_by_value(csv_ranges)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -54,71 +55,69 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**WRITE_OPTIONS, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
-def read_csv_feed(spark: SparkSession, path: str, feed: Feed, quoted_line_breaks: bool = True) -> DataFrame:
+def files_under(spark: SparkSession, path: str) -> DataFrame:
+    """One row for the file at ``path``, or for each under it. Their ``content`` is read only if it is selected."""
+    return spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+
+
+def arriving_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """``files_under`` as a stream. A file that is moved in counts as new, however long ago it was written."""
+    schema = "path string, modificationTime timestamp, length long, content binary"
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.load(folder, "binaryFile", schema, recursiveFileLookup=True, maxFileAge="36500d", **limit)
+
+
+def read_csv_feed(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     """Read a feed from one CSV file or a folder of files. A damaged record fails the read and is named.
 
-    Further columns in one file's header pass through. Arrival order is the ``seq`` column if the files have one, and
-    otherwise file name, then position in the file. An absent ``batch_date`` or ``delivery_id`` is null.
+    Further columns in the first file's header pass through. Arrival order is the ``seq`` column if the files have one,
+    and otherwise file name, then position in the file. An absent ``batch_date`` or ``delivery_id`` is null.
     """
-    lines = spark.read.text(path)
-    first = lines.where(F.col("value").rlike(r"[^ \t]")).select(_values(F.col("value"))).first()
-    header = list(dict.fromkeys(first[0] if first else feed.columns))
+    files = files_under(spark, path)
+    header = _first_header(files) or feed.columns
     if lacking := [name for name in feed.columns if name not in header]:
         raise ValueError(f"{path} lacks the columns {lacking}")
-    extra = [name for name in header if name and name not in feed.raw_schema.names]
-    records = read_records(spark, path, feed, [*DELIVERY_SCHEMA.names, *extra], quoted_line_breaks=quoted_line_breaks)
+    extra = [name for name in header if name not in feed.raw_schema.names]
+    records = read_records(files, feed, [*DELIVERY_SCHEMA.names, *extra])
     if "seq" not in header:
-        records = in_arrival_order(records, list_files(lines).select("file", "place"))
+        records = in_arrival_order(records, list_files(files).select("file", "place"))
     return as_raw_rows(records, feed, extra)
 
 
-def read_records(
-    spark: SparkSession,
-    path: str,
-    feed: Feed,
-    extra: Sequence[str] = (),
-    *,
-    quoted_line_breaks: bool = True,
-    **options: str,
-) -> DataFrame:
-    """``file, record_no, damage, raw_text`` and the struct ``fields`` for each record of the files under ``path``.
-
-    If senders may quote line breaks, only reading from its start tells where a file's records end. A file is then
-    read whole by one task, and must be under 2 GB. If the caller declares that they don't, every line is a record and
-    files of any size are split among tasks; ``record_no`` then ascends with gaps, and an open quote spoils one line.
+def stage_file(spark: SparkSession, path: str, feed: Feed, target: str) -> DataFrame:
+    """Take in one CSV file of any size as a new raw table at ``target``, and return its sound rows as written.
+
+    They have ``record_no`` and the text of the feed's and any further columns, with missing values as null. Damaged
+    records keep their number, and lie with their ``damage`` and ``raw_text`` under ``damaged=true``.
     """
-    texts = spark.read.options(**options).text(path, wholetext=quoted_line_breaks)
-    if quoted_line_breaks:
-        return cut_records(texts, feed, extra)
-    # A task counts its rows as it reads, and a split has more bytes than its task has rows.
-    row_in_task = F.monotonically_increasing_id().bitwiseAND((1 << _TASK_ROW_BITS) - 1)
-    position = (F.col("_metadata.file_block_start") + row_in_task).alias("record_no")
-    filled = texts.where(F.col("value").rlike(r"[^ \t]"))
-    # Positions depend on how splits are packed into tasks, so they are written down before two readers compare them.
-    lines = stage(filled.select(file_key(), position, F.col("value").alias("raw_text")))
-    headers = lines.groupBy("file").agg(
-        F.min_by("raw_text", "record_no").alias("header"), F.min("record_no").alias("header_no")
-    )
-    records = lookup(lines, _with_layout(headers, feed, extra), ["file"]).where("record_no > header_no")
-    return _with_fields(records, ~F.col("raw_text").rlike(_CLOSED_RECORD), feed, extra)
-
-
-def cut_records(texts: DataFrame, feed: Feed, extra: Sequence[str] = ()) -> DataFrame:
-    """``read_records`` for whole files that are already read, or arrive as a stream, in the column ``value``."""
-    cut = _once(F.regexp_extract_all(without_byte_order_mark(F.col("value")), F.lit(_RECORD), 0), "records")
-    # Only a file's last record can have an open quote, since it takes all that follows.
-    files = texts.select(file_key(), cut).withColumns(
-        {
-            "header": F.get("records", 0),
-            "last": F.size("records") - 1,
-            "ends_open": ~F.try_element_at("records", F.lit(-1)).rlike(_CLOSED_RECORD),
-        }
+    files, own = files_under(spark, path), ["record_no", "damage", "raw_text"]
+    if len(files.inputFiles()) != 1:
+        raise ValueError(f"{path} is not one file")
+    extra = [name for name in _first_header(files) if name.lower() not in {*feed.columns, *own, "damaged"}]
+    values = (null_if_missing(F.col("fields")[name]).alias(name) for name in (*feed.columns, *extra))
+    records = read_records(files, feed, extra).select(*own, *values, F.isnotnull("damage").alias("damaged"))
+    return write_table(records, target, ["damaged"]).where(~F.col("damaged")).drop(*own[1:], "damaged")
+
+
+def read_records(files: DataFrame, feed: Feed, extra: Sequence[str] = ()) -> DataFrame:
+    """``file, record_no, damage, raw_text`` and the struct ``fields`` for each record of a scan or a stream of files.
+
+    Records are numbered from 1 in each file, without gaps. Empty fields are null.
+    """
+    spark, size = files.sparkSession, F.col("size")
+    step, tasks = int(spark.conf.get(RANGE_BYTES_SETTING, str(_RANGE_BYTES))), parallel_tasks(spark)
+    ranges = (
+        files.select(F.col("_metadata.file_path").alias("uri"), F.col("length").alias("size"))
+        .where(size > 0)
+        .withColumn("start", F.explode(F.sequence(F.lit(0), size - 1, F.lit(step))))
+        .withColumn("end", F.least(F.col("start") + step, size))
     )
-    records = _with_layout(files, feed, extra).select("*", F.posexplode("records").alias("number", "raw_text"))
-    is_open = F.col("ends_open") & (F.col("number") == F.col("last"))
-    numbered = records.drop("records").where((F.col("number") > 0) | is_open)
-    numbered = numbered.withColumn("record_no", F.greatest("number", F.lit(1)).cast("long"))
-    return _with_fields(numbered, is_open, feed, extra)
+    surveys = ranges.repartition(tasks).mapInArrow(csv_ranges.survey, csv_ranges.SURVEYS)
+    pieces = surveys.repartition("uri").mapInArrow(csv_ranges.resolve, csv_ranges.PIECES)
+    fields = StructType([StructField(name, StringType()) for name in (*feed.columns, *extra)])
+    schema = StructType.fromDDL("uri string, record_no long, damage string, raw_text string").add("fields", fields)
+    records = pieces.repartition(tasks).mapInArrow(partial(csv_ranges.parse, feed.columns, list(extra)), schema)
+    return records.select(file_key("uri"), *schema.names[1:])
 
 
 def as_raw_rows(records: DataFrame, feed: Feed, extra: Sequence[str] = ()) -> DataFrame:
@@ -133,13 +132,13 @@ def as_raw_rows(records: DataFrame, feed: Feed, extra: Sequence[str] = ()) -> Da
     return sound.select(*declared, *(column(name).alias(name) for name in extra))
 
 
-def file_key() -> Column:
-    """The path of a row's file, spelt as in ``list_files``."""
-    return F.regexp_replace("_metadata.file_path", "^[^/]*/+", "").alias("file")
+def file_key(uri: str) -> Column:
+    """The path in the column ``uri``, spelt as in ``list_files``."""
+    return F.ltrim(F.substr(uri, F.locate("/", uri)), F.lit("/")).alias("file")
 
 
 def list_files(rows: DataFrame) -> DataFrame:
-    """``file, folder, file_name, place`` for the files behind a scan, empty ones included.
+    """``file, file_name, place`` for the files behind a scan, empty ones included.
 
     Places follow the folders, by value where their names are numbers, and then the file names by code point.
     """
@@ -154,7 +153,6 @@ def list_files(rows: DataFrame) -> DataFrame:
     uris = sorted(rows.inputFiles(), key=order)
     columns = {
         "file": [uri.partition("/")[2].lstrip("/") for uri in uris],
-        "folder": [parts(uri)[-2] for uri in uris],
         "file_name": [parts(uri)[-1] for uri in uris],
     }
     texts = {name: pa.array(values, pa.string()) for name, values in columns.items()}
@@ -167,45 +165,6 @@ def in_arrival_order(records: DataFrame, files: DataFrame) -> DataFrame:
     return lookup(records, files, ["file"], "inner").withColumn("seq", seq).drop("place")
 
 
-def _with_layout(files: DataFrame, feed: Feed, extra: Sequence[str]) -> DataFrame:
-    """Add each file's ``width`` and the ``places`` of the wanted columns in its ``header``."""
-    named = files.select("*", _once(_values(F.col("header")), "names"))
-    places = F.array(*(F.array_position("names", name).cast("int") - 1 for name in (*feed.columns, *extra)))
-    return named.select("*", F.inline(F.array(F.struct(F.size("names").alias("width"), places.alias("places")))))
-
-
-def _with_fields(records: DataFrame, is_open: Column, feed: Feed, extra: Sequence[str]) -> DataFrame:
-    split = records.select("*", _once(_fields(F.col("raw_text")), "split"))
-    damage = (
-        F.when(is_open, UNCLOSED_QUOTE)
-        .when(F.coalesce(F.array_min(F.slice("places", 1, len(feed.columns))) < 0, F.lit(True)), MISSING_COLUMN)
-        .when(F.size("split") > F.col("width"), TOO_MANY_FIELDS)
-    )
-    picked = F.transform("places", lambda place: _unquoted(F.get("split", place)))
-    valued = split.select("file", "record_no", damage.alias("damage"), "raw_text", _once(picked, "values"))
-    fields = (F.nullif(F.get("values", at), F.lit("")).alias(name) for at, name in enumerate((*feed.columns, *extra)))
-    return valued.withColumn("fields", F.struct(*fields)).drop("values")
-
-
-def _once(value: Column, name: str) -> Column:
-    """Through a plain projection, every later filter would get its own copy of the expression."""
-    return F.explode(F.array(value)).alias(name)
-
-
-def _values(record: Column) -> Column:
-    return F.transform(_fields(record), _unquoted)
-
-
-def _fields(record: Column) -> Column:
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"))
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
-
-
-def _unquoted(field: Column) -> Column:
-    parts = r'(?s)\A"((?:[^"]++|"")*+)"?(.*+)'
-    inner = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
-    return (
-        F.when(~field.startswith('"'), field)
-        .when(F.locate('"', field, 2) == F.length(field), F.substr(field, F.lit(2), F.length(field) - 2))
-        .otherwise(F.concat(inner, F.regexp_extract(field, parts, 2)))
-    )
+def _first_header(files: DataFrame) -> list[str]:
+    headers = filter(None, map(csv_ranges.header_of, sorted(files.inputFiles())))
+    return [name for name in dict.fromkeys(next(headers, [])) if name]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -18,6 +19,15 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return written.select(*rows.columns) if partition_by else written
 
 
+def write_once(rows: DataFrame, path: str) -> DataFrame:
+    """Make a table appear whole, unless an earlier call has, and return the rows that are there."""
+    files, draft = Files(rows.sparkSession, path), f"{path.rpartition('/')[0]}/_draft_{uuid.uuid4().hex}"
+    if not files.exists(path):
+        rows.write.parquet(draft)
+        files.publish_folder(draft, path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def write_result(
     rows: DataFrame, out_dir: str | None, name: str, partition_by: Sequence[str] = ()
 ) -> DataFrame:

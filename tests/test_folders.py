@@ -5,12 +5,15 @@ import re
 from collections import Counter
 from datetime import date
 
+import pyarrow as pa
 import pytest
 
 from tallyhouse.dataset import Dataset
 from tallyhouse.feeds import CUSTOMERS, FEEDS, ORDERS
 from tallyhouse.plans.clean import clean_and_report, daily_sales
 from tallyhouse.plans.folders import clean_folder, damaged_feed_records, load_folder, open_uploads, reconcile_folder
+from tallyhouse.sources import csv_ranges
+from tallyhouse.sources.csv_feeds import RANGE_BYTES_SETTING
 from tests.shop import write_shop
 from tests.support import assert_same_rows, query_rows, rows_of
 
@@ -39,11 +42,15 @@ def split_file(content):
         at += 1
 
 
+def is_file_of(feed, name):
+    return re.fullmatch(rf"{feed.name}(-[0-9]{{1,9}})?\.csv", name)
+
+
 def records_of(files, feed):
     """Origin, text columns, damage and damaged text of a feed's records, in arrival order."""
     current = {(folder, name): content for _, folder, name, content in sorted(files)}
     for (folder, name), content in sorted(current.items()):
-        records = list(split_file(content)) if re.fullmatch(rf"{feed.name}(-[0-9]{{1,9}})?\.csv", name) else []
+        records = list(split_file(content)) if is_file_of(feed, name) else []
         header = records.pop(0)[1] if records and records[0][2] else []
         for number, (text, fields, closed) in enumerate(records, start=1):
             damage = (
@@ -57,7 +64,35 @@ def records_of(files, feed):
             yield folder, name, number, *values, damage, damage and text
 
 
-def test_random_files_are_read_by_the_grammar(spark, tmp_path):
+def read_in_ranges(path, step):
+    """The three steps of the reader, as one task would take them."""
+    uri, size = path.as_uri(), path.stat().st_size
+    ranges = [{"uri": uri, "size": size, "start": at, "end": min(at + step, size)} for at in range(0, size, step)]
+    pieces = csv_ranges.resolve(csv_ranges.survey([pa.RecordBatch.from_pylist(ranges[::-1])]))
+    rows = (row for batch in csv_ranges.parse(CUSTOMERS.columns, [], pieces) for row in batch.to_pylist())
+    return [(row["record_no"], *row["fields"].values(), row["damage"], row["raw_text"]) for row in rows]
+
+
+def test_a_cut_at_any_byte_changes_no_record(tmp_path):
+    rng, path = random.Random(2), tmp_path / "customers.csv"
+    for _ in range(300):
+        opening = rng.choice([CUSTOMER_HEADER, '\ufeff\n"a\nb",' + CUSTOMER_HEADER, "\ufeff"])
+        content = opening + "".join(rng.choices(['"', '"', ",", "\n", "\r", " ", "é"], k=rng.randrange(30)))
+        path.write_bytes(content.encode())
+        expected = [row[2:] for row in records_of([(0, 0, path.name, content)], CUSTOMERS)]
+        assert all(read_in_ranges(path, step) == expected for step in (1, 2, 7, 1000))
+
+
+def test_a_record_too_long_for_a_task_is_named(tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_ranges, "MAX_RECORD_BYTES", 1000)
+    (tmp_path / "open.csv").write_text(CUSTOMER_HEADER + '1,"' + "never closed\n" * 100)
+    with pytest.raises(ValueError, match="open.csv has a record of about 1000 bytes"):
+        read_in_ranges(tmp_path / "open.csv", 100)
+
+
+@pytest.mark.parametrize("range_bytes", [37, 1 << 22])
+def test_random_files_are_read_by_the_grammar(spark, configure, tmp_path, range_bytes):
+    configure({RANGE_BYTES_SETTING: range_bytes})
     rng = random.Random(1)
     headers = [CUSTOMER_HEADER, '\ufeff \r\n"email",x,' + CUSTOMER_HEADER, "email\r", ""]
     bits = ['"', '""', ",", ",", "\n", "\r\n", "\r", " ", "\t", "a", "é\\", " ", "\x0b"]
