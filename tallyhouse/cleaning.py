@@ -83,18 +83,20 @@ def screen_customers(raw: DataFrame, per: Sequence[str] = (), feed: Feed = CUSTO
     return keep_last_valid(tag_customers(raw, feed), [*per, "customer_id"])
 
 
-def sent_customers(raw: DataFrame) -> DataFrame:
-    """Each validly sent ``customer_id``, with the first day on which it came as ``known_from``."""
+def sent_customers(raw: DataFrame, step: str = "batch_date") -> DataFrame:
+    """Each validly sent ``customer_id``, with the first day, or other ``step``, on which it came as ``known_from``."""
     tagged = tag_rejects(CUSTOMERS.parse(raw, "customer_id", "signup_ts"), customer_rules())
-    return accepted_rows(tagged).groupBy("customer_id").agg(F.min("batch_date").alias("known_from"))
+    return accepted_rows(tagged).groupBy("customer_id").agg(F.min(step).alias("known_from"))
 
 
-def known_customers(raw: DataFrame, stored: DataFrame | None = None, *, dated: bool = False) -> DataFrame:
+def known_customers(
+    raw: DataFrame, stored: DataFrame | None = None, *, dated: bool = False, step: str = "batch_date"
+) -> DataFrame:
     """The customers that orders may name: the validly sent ones and any ``stored`` ones.
 
-    If ``dated``, those that aren't stored count only from the day on which they came.
+    If ``dated``, those that aren't stored count only from the day, or other ``step``, on which they came.
     """
-    known = sent_customers(raw)
+    known = sent_customers(raw, step)
     if stored is not None:
         newcomers = known.join(stored, "customer_id", "left_anti")
         known = stored.select("customer_id").unionByName(newcomers, allowMissingColumns=True)
@@ -108,11 +110,11 @@ def newest_versions(
     return keep_last(parsed, [*per, "order_id"], ["updated_at", *arrival])
 
 
-def with_customer_known(parsed: DataFrame, known: DataFrame) -> DataFrame:
+def with_customer_known(parsed: DataFrame, known: DataFrame, step: str = "batch_date") -> DataFrame:
     """Add ``customer_known``, and any further columns of ``known``; see ``known_customers``."""
     found = F.col("customer_known").isNotNull()
     if "known_from" in known.columns:
-        found &= F.coalesce(F.col("known_from") <= F.col("batch_date"), F.lit(True))
+        found &= F.coalesce(F.col("known_from") <= F.col(step), F.lit(True))
     marked = known.withColumn("customer_known", F.lit(True))
     return lookup(parsed, marked, ["customer_id"]).withColumn("customer_known", found)
 

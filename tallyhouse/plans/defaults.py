@@ -16,3 +16,7 @@ FAULTY_UPLOAD = 70001
 
 # Inactive customers with no sign of life since then are erased.
 RETENTION_CUTOFF = datetime(2026, 5, 1, tzinfo=UTC)
+
+# The date after whose load they were erased, and an earlier one that then turned out to be faulty in all feeds.
+ERASURE_DATE = date(2026, 7, 7)
+FAULTY_DATE = date(2026, 7, 1)

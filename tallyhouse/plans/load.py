@@ -23,7 +23,7 @@ from tallyhouse.plans.clean import export_feeds, screened_orders
 from tallyhouse.plans.defaults import OPENING_TIME, RETENTION_CUTOFF, RUN_TIME
 from tallyhouse.session import concurrently, output_folder
 from tallyhouse.sources.parquet import staged, write_table
-from tallyhouse.warehouse.loads import load_batch, upsert_staged
+from tallyhouse.warehouse.loads import load_batch, upsert
 from tallyhouse.warehouse.mart import opening_mart, refresh_mart
 from tallyhouse.warehouse.quality import check_tables, report_failures
 from tallyhouse.warehouse.retention import erase_dormant
@@ -66,7 +66,7 @@ def load_into_copy(
             data.spark, partial(take_over, data, out_dir, specs), partial(cleanup.enter_context, batch)
         )
         with warehouse.exclusive_run():
-            upsert_staged(warehouse, target, rows, run_time)
+            upsert(warehouse, target, rows, F.lit(run_time))
             if MART_DAILY_SALES in specs:
                 refresh_mart(warehouse)
     return warehouse
@@ -82,7 +82,7 @@ def create_warehouse(
     data, out = Dataset(spark, data_dir), output_folder(spark, out_dir)
     namespace = namespace or f"shop_{uuid.uuid4().hex}"
     for _ in range(2):
-        take_over(data, out, LOADED_TABLES).publish(namespace)
+        take_over(data, out, LOADED_TABLES).publish(namespace, with_day=False)
     return union_all(_describe(spec, spark.table(f"`{namespace}`.`{spec.name}`")) for spec in ALL_TABLES)
 
 
@@ -119,7 +119,7 @@ def load_sales_feeds(warehouse: Warehouse, data: Dataset, run_time: datetime) ->
     An order is an orphan unless its customer is among this folder's clean customers.
     """
     with staged(accepted_rows(screen_customers(data.feed(CUSTOMERS)))) as customers:
-        upsert_staged(warehouse, DIM_CUSTOMER, customers, run_time)
+        upsert(warehouse, DIM_CUSTOMER, customers, F.lit(run_time))
         orders = screen_orders(data.feed(ORDERS), customers.select("customer_id"))
         load_batch(warehouse, FCT_ORDER, accepted_rows(orders), run_time)
 

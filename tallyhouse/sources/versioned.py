@@ -1,21 +1,23 @@
-"""Parquet tables that change wholly or not at all, by swapping the partitions that a write touches.
+"""Parquet tables that change wholly or not at all, by swapping the files that a write touches.
 
 Overwriting a Parquet table is neither atomic nor safe while it is being read. So every write goes to a new folder,
-and one small commit file then says which folders hold each period's rows::
+and one small commit file then says which folders or files hold each period's rows::
 
     fct_order/data/<write>/period=2947/...     rows, by period of the table's date column
     fct_order/changes/<write>/...              the changed rows of one write, as its caller gave them
     fct_order/commits/00000007                 {"parts": {"2947": ["data/<write>/period=2947"], ...}, ...}
 
-A read is a plain scan of those folders. A write that dies leaves a folder that no commit names.
+A read is a plain scan of those paths. A write that dies leaves a folder that no commit names. Keys are found with
+Parquet's own means: files are sorted by key, and each row group has a Bloom filter.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import uuid
-from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from typing import Any, NamedTuple
 
@@ -23,18 +25,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
-from tallyhouse.functions.dates import SECONDS_PER_DAY
+from tallyhouse.functions.dates import SECONDS_PER_DAY, utc_day
 from tallyhouse.operators.validation import casts, conform
 from tallyhouse.session import no_rows
 from tallyhouse.sources.files import Files
 from tallyhouse.sources.parquet import write_table
 
-# What a written row does. A period is rewritten only if it loses a row, so a writer that knows a key to be new should
+# What a written row does. A file is rewritten only if it loses a row, so a writer that knows a key to be new should
 # say so. A row may also be kept for the record alone.
 EFFECT = "effect"
 ADDS, REPLACES, DELETES, NOTHING = "adds", "replaces", "deletes", "nothing"
+# The file that holds a stored row, and the UTC day that is stored beside a dated one.
+FILE, DAY = "stored_in", "dt"
 PERIOD_DAYS = 7
-_UNDATED = "undated"
+UNDATED = "undated"
+# Up to so many keys are sent to the scan as a filter. With the Bloom filters' error rate, all of them together open
+# few row groups in vain. A filter takes five to ten bytes a row.
+PROBE_KEYS = 2048
+_BLOOM_ERROR_RATE, _ROW_GROUP_ROWS = 1e-6, 200_000
+
+Transform = Callable[[DataFrame], DataFrame]
 
 
 class Batch(NamedTuple):
@@ -60,7 +70,8 @@ class VersionedTable:
     """A table with a declared schema, whose later rows replace earlier ones of the same ``key``.
 
     Without a key, rows are appended. With ``dated_by``, a date or time column, rows are divided into periods of
-    ``period_days`` UTC days. A table keeps the period length that it was first written with.
+    ``period_days`` UTC days. A table keeps the period length that it was first written with. Its owner may
+    ``publish`` the commit files in its place, to refuse a commit or to follow it.
     """
 
     # A period that has been added to this often is written anew as one folder.
@@ -74,9 +85,11 @@ class VersionedTable:
         key: Sequence[str] = (),
         dated_by: str | None = None,
         period_days: int = PERIOD_DAYS,
+        publish: Callable[[str, str], None] | None = None,
     ):
         self.spark, self.root, self.schema, self.key, self.dated_by = spark, root, schema, list(key), dated_by
         self._files = Files(spark, root)
+        self._publish = publish or self._files.publish_text
         self._commits = {-1: Commit(-1, period_days)}
         self._own_writes: set[str] = set()
 
@@ -106,6 +119,10 @@ class VersionedTable:
         """All commits, latest first."""
         return map(self.at, range(self.latest().version, -1, -1))
 
+    def last_note(self, name: str) -> Any:
+        """The latest note of this name that a writer has left, or None."""
+        return next((commit.notes[name] for commit in self.history() if name in commit.notes), None)
+
     def find(self, batch: Batch) -> Commit | None:
         """The commit of this batch, however long ago, which tells a retried step that its write went through."""
         last = self.latest().batches.get(batch.writer)
@@ -120,11 +137,11 @@ class VersionedTable:
     def periods_of(self, rows: DataFrame, column: str, reach_seconds: int = 0) -> set[str]:
         """The periods that lie within ``reach_seconds`` of a date or time in ``column``; the calendar bounds them."""
         if not self.dated_by:
-            return {_UNDATED}
+            return {UNDATED}
         reached = rows.select(self._period(rows, column, -reach_seconds), self._period(rows, column, reach_seconds))
         spans = reached.distinct().collect()
         dated = {str(period) for first, last in spans if first is not None for period in range(first, last + 1)}
-        return dated | {_UNDATED for first, _ in spans if first is None}
+        return dated | {UNDATED for first, _ in spans if first is None}
 
     def periods_on(self, days: Iterable[date]) -> set[str]:
         """The periods that these days lie in."""
@@ -133,9 +150,27 @@ class VersionedTable:
 
     def read(self, commit: Commit | None = None, periods: Collection[str] | None = None) -> DataFrame:
         """The rows as of ``commit``, by default the latest. Given ``periods``, no other folder is opened."""
-        parts = (commit or self.latest()).parts
-        wanted = (period for period in parts if periods is None or period in periods)
-        return self._scan([folder for period in wanted for folder in parts[period]])
+        return self._scan(_paths(commit or self.latest(), periods))
+
+    def probe(
+        self,
+        rows: DataFrame,
+        commit: Commit | None = None,
+        periods: Collection[str] | None = None,
+        key_only: bool = False,
+    ) -> DataFrame:
+        """Like ``read``, with each row's ``FILE``, but sure to have only the rows whose first key is in ``rows``.
+
+        For a few keys it skips the row groups that their Bloom filters rule out. For many it looks through the key
+        column and skips the files without any, unless that is the only column wanted.
+        """
+        key, paths = self.key[0], _paths(commit or self.latest(), periods)
+        keys, stored = rows.select(key).dropna(), with_file(self._scan(paths))
+        if not paths:
+            return stored
+        if len(few := keys.limit(PROBE_KEYS + 1).toArrow()[key]) <= PROBE_KEYS:
+            return stored.where(_among(key, few.to_pylist()))
+        return stored if key_only else with_file(self._scan(_files_of(stored.join(keys, key, "left_semi"))))
 
     def before(self, batch: Batch) -> Commit:
         """The state that this batch changed or will change, for a repeatable step."""
@@ -149,7 +184,15 @@ class VersionedTable:
     def replace(self, rows: DataFrame) -> Commit:
         """Commit ``rows`` as the whole table."""
         previous = self.latest()
-        return self._swap(previous, previous.parts, conform(rows, self.schema, self.root))
+        return self._swap(previous, _paths(previous), conform(rows, self.schema, self.root))
+
+    def amend(self, pick: Transform, change: Transform, batch: Batch) -> Commit:
+        """Pass the files in which ``pick`` finds any row through ``change``, unless ``batch`` is committed."""
+        if done := self.find(batch):
+            return done
+        previous = self.latest()
+        files = _files_of(pick(with_file(self.read(previous))))
+        return self._swap(previous, files, conform(change(self._scan(files)), self.schema, self.root), batch)
 
     def replace_days(self, days: Collection[date], rows: DataFrame, batch: Batch) -> Commit:
         """In a table dated by a date, commit ``rows`` in place of those of ``days``, unless ``batch`` is committed."""
@@ -157,14 +200,15 @@ class VersionedTable:
             return done
         previous, periods = self.latest(), self.periods_on(days)
         others = self.read(previous, periods).where(~F.col(self.dated_by).isin(list(days)))
-        return self._swap(previous, periods, others.unionByName(conform(rows, self.schema, self.root)), batch)
+        rows = others.unionByName(conform(rows, self.schema, self.root))
+        return self._swap(previous, _paths(previous, periods), rows, batch)
 
     def write(self, rows: DataFrame, batch: Batch | None = None, notes: Mapping[str, Any] | None = None) -> Commit:
         """Commit changed rows, unless ``batch`` is committed already.
 
         Without an ``effect`` column, each row replaces its key. At most one row per key may have an effect. Columns
-        beyond the schema are kept for ``written_by``. A column ``previous_<dated_by>`` says where the replaced rows
-        are, which saves looking for them.
+        beyond the schema are kept for ``written_by``. The column ``FILE``, or else ``previous_<dated_by>``, says where
+        the replaced rows are, which saves looking for them.
         """
         if batch and (done := self.find(batch)):
             return done
@@ -175,47 +219,46 @@ class VersionedTable:
             typed = typed if EFFECT in typed.columns else typed.withColumn(EFFECT, F.lit(REPLACES))
             changes = write_table(typed, f"{self.root}/{folder}")
             leaving = changes.where(F.col(EFFECT).isin(REPLACES, DELETES))
-            arriving = changes.where(F.col(EFFECT).isin(ADDS, REPLACES)).select(*self.schema.names)
-            periods = self._periods_holding(previous, leaving)
-            staying = self.read(previous, periods).join(leaving.select(*self.key), self.key, "left_anti")
-            commit = self._swap(previous, periods, arriving.unionByName(staying), batch, folder, notes)
+            written = changes.where(F.col(EFFECT).isin(ADDS, REPLACES)).select(*self.schema.names)
+            if losing := self._paths_holding(previous, leaving):
+                written = written.unionByName(self._scan(losing).join(leaving.select(*self.key), self.key, "left_anti"))
+            commit = self._swap(previous, losing, written, batch, folder, notes)
         else:
             commit = self._swap(previous, (), typed, batch, None, notes, is_append=True)
-        if crowded := [period for period, folders in commit.parts.items() if len(folders) >= self.max_folders]:
-            self._swap(commit, crowded, self.read(commit, crowded))
+        folders = {period: set(map(folder_of, paths)) for period, paths in commit.parts.items()}
+        if crowded := [period for period in folders if len(folders[period]) >= self.max_folders]:
+            self._swap(commit, _paths(commit, crowded), self.read(commit, crowded))
         return commit
 
-    def as_one_folder(self) -> str:
-        """A folder with just the present rows, for readers that know only Parquet. It is written if there is none."""
-        live = {folder for folders in self.latest().parts.values() for folder in folders}
-        write = next(iter(live), "data/none/").rpartition("/")[0]
-        if live != {f"{write}/{name}" for name in self._files.names(f"{self.root}/{write}")}:
-            self.replace(self.read())
-            return self.as_one_folder()
-        self._files.make_folder(f"{self.root}/{write}")
-        return f"{self.root}/{write}"
+    def touch(self) -> None:
+        """Commit the same state again, so that any write that was begun on it fails."""
+        previous = self.latest()
+        self._commit(replace(previous, version=previous.version + 1, changes=None, notes={}))
 
     def superseded(self) -> list[str]:
-        """The folders that the present state doesn't need. Deleting them gives up earlier states and ``written_by``."""
-        live = {folder for folders in self.latest().parts.values() for folder in folders}
-        writes = (f"data/{write}" for write in self._files.names(f"{self.root}/data"))
-        parts = (f"{write}/{name}" for write in writes for name in self._files.names(f"{self.root}/{write}"))
-        changes = (f"changes/{write}" for write in self._files.names(f"{self.root}/changes"))
-        return [f"{self.root}/{folder}" for folder in (*parts, *changes) if folder not in live]
+        """The paths that the present state doesn't need. Deleting them gives up earlier states and ``written_by``."""
+        live = set(_paths(self.latest()))
+        in_part = set(map(folder_of, live)) - live
+        folders = (folder for write in self._inside("data") for folder in self._inside(write))
+        paths = (path for folder in folders for path in (self._inside(folder) if folder in in_part else [folder]))
+        return [f"{self.root}/{path}" for path in (*paths, *self._inside("changes")) if path not in live]
 
     def expire(self) -> list[str]:
-        """Delete the superseded folders that this object wrote. Return those of other runs, for a retention rule."""
-        for folder in self.superseded():
-            if folder.removeprefix(self.root).split("/")[2] in self._own_writes:
-                self._files.remove(folder)
+        """Delete the superseded paths that this object wrote. Return those of other runs, for a retention rule."""
+        for path in self.superseded():
+            if path.removeprefix(self.root).split("/")[2] in self._own_writes:
+                self._files.remove(path)
         return self.superseded()
 
-    def _periods_holding(self, commit: Commit, leaving: DataFrame) -> set[str]:
-        if not self.dated_by or self.dated_by in self.key:
-            return self.periods_of(leaving, self.dated_by)
-        if (column := f"previous_{self.dated_by}") in leaving.columns:
-            return self.periods_of(leaving, column)
-        return self.periods_of(self.read(commit).join(leaving.select(*self.key), self.key, "left_semi"), self.dated_by)
+    def _paths_holding(self, commit: Commit, leaving: DataFrame) -> list[str]:
+        if not self.dated_by or not commit.parts:
+            return _paths(commit)
+        if FILE in leaving.columns:
+            return _files_of(leaving)
+        column = self.dated_by if self.dated_by in self.key else f"previous_{self.dated_by}"
+        if column in leaving.columns:
+            return _paths(commit, self.periods_of(leaving, column))
+        return _files_of(self.probe(leaving, commit, key_only=True).join(leaving, self.key, "left_semi"))
 
     def _swap(
         self,
@@ -227,27 +270,44 @@ class VersionedTable:
         notes: Mapping[str, Any] | None = None,
         is_append: bool = False,
     ) -> Commit:
-        """Commit the state without the ``dropped`` periods and with ``rows`` added to theirs."""
+        """Commit the state without the ``dropped`` folders and files, and with ``rows`` added to their periods."""
         version, batches = previous.version + 1, dict(previous.batches)
         if batch:
             if batch.number < batches.get(batch.writer, [batch.number])[0]:
                 raise ValueError(f"{self.root} has a later batch than {batch}")
             batches[batch.writer] = [batch.number, version]
-        folder = f"data/{self._new_write()}"
-        if self.dated_by:
-            period = F.coalesce(self._period(rows, self.dated_by).cast("string"), F.lit(_UNDATED))
-            divided = rows.withColumn("period", period).hint("rebalance", "period")
-            divided.write.partitionBy("period").parquet(f"{self.root}/{folder}")
-        else:
-            rows.write.parquet(f"{self.root}/{folder}/period={_UNDATED}")
-        parts = {period: list(folders) for period, folders in previous.parts.items() if period not in dropped}
-        for name in self._files.names(f"{self.root}/{folder}"):
-            parts.setdefault(name.removeprefix("period="), []).append(f"{folder}/{name}")
-        commit = Commit(version, previous.period_days, parts, batches, folder if is_append else changes, notes or {})
+        in_part = set(map(folder_of, dropped)).difference(dropped)
+        paths = {path for whole in _paths(previous) for path in (self._inside(whole) if whole in in_part else [whole])}
+        if not paths.issuperset(dropped):
+            raise FileNotFoundError(f"{self.root} has changed since this write looked for its rows")
+        folder, parts = self._write_rows(rows), {}
+        for path in (*sorted(paths.difference(dropped)), *self._inside(folder)):
+            parts.setdefault(path.split("/")[2].removeprefix("period="), []).append(path)
+        changes = folder if is_append else changes
+        return self._commit(Commit(version, previous.period_days, parts, batches, changes, notes or {}))
+
+    def _commit(self, commit: Commit) -> Commit:
         # Of two writers that started from the same state, the second fails here.
-        self._files.publish_text(self._commit_path(version), json.dumps(asdict(commit)))
+        self._publish(self._commit_path(commit.version), json.dumps(asdict(commit)))
         return commit
 
+    def _write_rows(self, rows: DataFrame) -> str:
+        """Write a new folder. Adaptive execution cuts a large period into files of its advisory partition size."""
+        folder = f"data/{self._new_write()}"
+        if not self.dated_by:
+            rows.write.parquet(f"{self.root}/{folder}/period={UNDATED}")
+            return folder
+        added = {"period": F.coalesce(self._period(rows, self.dated_by).cast("string"), F.lit(UNDATED))}
+        if not isinstance(self.schema[self.dated_by].dataType, DateType):
+            added[DAY] = utc_day(self.dated_by)
+        divided = rows.withColumns(added).hint("rebalance", "period").sortWithinPartitions("period", *self.key)
+        options = _bloom_filter(self.key[0]) if self.key and self.dated_by not in self.key else {}
+        divided.write.options(**options).partitionBy("period").parquet(f"{self.root}/{folder}")
+        return folder
+
+    def _inside(self, folder: str) -> list[str]:
+        return [f"{folder}/{name}" for name in self._files.names(f"{self.root}/{folder}")]
+
     def _period(self, rows: DataFrame, column: str, shift_seconds: int = 0) -> Column:
         is_date = isinstance(rows.schema[column].dataType, DateType)
         seconds = F.unix_date(column).cast("long") * SECONDS_PER_DAY if is_date else F.unix_seconds(column)
@@ -267,3 +327,44 @@ class VersionedTable:
 
     def _commit_path(self, version: int) -> str:
         return f"{self.root}/commits/{version:08d}"
+
+
+def with_file(scan: DataFrame) -> DataFrame:
+    """Add ``FILE`` to what ``read`` has returned."""
+    path = F.col("_metadata.file_path") if scan.inputFiles() else F.lit("")
+    return scan.withColumn(FILE, F.substring_index(path, "/", -4))
+
+
+def folder_of(path: str) -> str:
+    """The folder ``data/<write>/period=<number>`` that a commit's path is, or lies in."""
+    return "/".join(path.split("/")[:3])
+
+
+def _paths(commit: Commit, periods: Collection[str] | None = None) -> list[str]:
+    return [path for period, paths in commit.parts.items() if periods is None or period in periods for path in paths]
+
+
+def _files_of(rows: DataFrame) -> list[str]:
+    return [row[FILE] for row in rows.select(FILE).distinct().collect()]
+
+
+def _among(key: str, values: Sequence[int | str]) -> str:
+    """The condition as SQL, since building it from columns would take a call to the JVM for each value."""
+
+    def literal(value: int | str) -> str:
+        if isinstance(value, int):
+            return str(value)
+        return f"'{value}'" if re.fullmatch(r"[\w .:-]*", value) else f"string(X'{value.encode().hex()}')"
+
+    return f"`{key}` IN ({', '.join(map(literal, values))})" if values else "false"
+
+
+def _bloom_filter(column: str) -> dict[str, str]:
+    """Parquet's options for a filter per row group, of the smallest of nine sizes that fits its keys."""
+    return {
+        "parquet.block.row.count.limit": str(_ROW_GROUP_ROWS),
+        "parquet.bloom.filter.adaptive.enabled": "true",
+        f"parquet.bloom.filter.enabled#{column}": "true",
+        f"parquet.bloom.filter.fpp#{column}": str(_BLOOM_ERROR_RATE),
+        f"parquet.bloom.filter.candidates.number#{column}": "9",
+    }

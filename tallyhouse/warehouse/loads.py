@@ -7,9 +7,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.upsert import INSERTED, plan_upsert
+from tallyhouse.operators.upsert import plan_upsert
 from tallyhouse.sources.parquet import staged
-from tallyhouse.sources.versioned import ADDS, EFFECT, NOTHING, REPLACES, Commit, VersionedTable
+from tallyhouse.sources.versioned import ADDS, EFFECT, FILE, NOTHING, REPLACES, Batch, Commit, VersionedTable
 from tallyhouse.warehouse.schema import DIM_CUSTOMER, FCT_EVENT, FCT_ORDER, TableSpec
 from tallyhouse.warehouse.store import Warehouse
 
@@ -25,25 +25,49 @@ UPSERT_RULES = {
 def plan_load(
     spec: TableSpec, stored: DataFrame, batch: DataFrame, loaded_at: Column, step: str | None = None
 ) -> DataFrame:
-    """What a batch does to a table; see ``plan_upsert``. Rows remember the time that they move from."""
+    """What a batch does to a table; see ``plan_upsert``. Each row has the stored one as ``old``, and its ``FILE``.
+
+    A row that ends up equal to the stored one still counts as updated, but has no effect.
+    """
     rows = batch.select(spec.key, *spec.content, loaded_at.alias("loaded_at"), *([step] if step else []))
-    effect = F.when(~F.col("is_final"), NOTHING).when(F.col("action") == INSERTED, ADDS).otherwise(REPLACES)
-    planned = plan_upsert(stored, rows, spec.key, remember=[spec.dated_by], step=step, **UPSERT_RULES[spec])
-    return planned.withColumn(EFFECT, effect)
+    rules, whole = UPSERT_RULES[spec], F.struct(*spec.schema.names)
+    keep = [*rules.get("keep", []), "old", *([FILE] if FILE in stored.columns else [])]
+    planned = plan_upsert(stored.withColumn("old", whole), rows, spec.key, step=step, **{**rules, "keep": keep})
+    is_idle = ~F.col("is_final") | F.col("old").eqNullSafe(whole)
+    return planned.withColumn(EFFECT, F.when(is_idle, NOTHING).when(F.isnull("old"), ADDS).otherwise(REPLACES))
+
+
+def upsert(
+    warehouse: Warehouse,
+    spec: TableSpec,
+    rows: DataFrame,
+    loaded_at: Column,
+    step: str | None = None,
+    batch: Batch | None = None,
+    **notes: str,
+) -> Commit:
+    """Upsert clean rows, which should be cheap to read twice, unless ``batch`` is committed.
+
+    Only row groups that may hold their keys are read, and only files in which a row really changes are rewritten.
+    """
+    table = warehouse.tables[spec]
+    if batch and (done := table.find(batch)):
+        return done
+    return table.write(plan_load(spec, table.probe(rows), rows, loaded_at, step), batch, notes)
 
 
 def load_batch(warehouse: Warehouse, spec: TableSpec, batch: DataFrame, run_time: datetime) -> Commit:
     """Upsert one clean batch. Null or repeated keys fail the load and leave the table as it was."""
     with staged(batch.select(spec.key, *spec.content)) as rows:
-        return upsert_staged(warehouse, spec, rows, run_time)
+        return upsert(warehouse, spec, rows, F.lit(run_time))
 
 
-def upsert_staged(warehouse: Warehouse, spec: TableSpec, rows: DataFrame, run_time: datetime) -> Commit:
-    """``load_batch`` for a batch that is already written and so is cheap to read twice."""
-    table = warehouse.tables[spec]
-    return table.write(plan_load(spec, table.read(), rows, F.lit(run_time)))
+def journal(table: VersionedTable, commit: Commit) -> DataFrame:
+    """The rows of one load, each with its ``action``, ``effect`` and ``old`` row, and its date if it was daily."""
+    old = table.schema.simpleString()
+    return table.written_by(commit, f"action string, {EFFECT} string, old {old}, batch_date date")
 
 
-def journal(table: VersionedTable, commit: Commit) -> DataFrame:
-    """The rows of one load, each with its ``action``, and its ``batch_date`` if it was daily."""
-    return table.written_by(commit, "action string, batch_date date, previous_created_at timestamp")
+def changed_rows(table: VersionedTable, commit: Commit) -> DataFrame:
+    """The rows of the ``journal`` that had an effect."""
+    return journal(table, commit).where(F.col(EFFECT) != NOTHING)

@@ -1,11 +1,17 @@
-"""One run at a time, by a short lease that its holder keeps renewing."""
+"""One run at a time, by a short lease that its holder keeps renewing, and a fence against a holder that has lost it.
+
+A lease alone isn't enough: a run that is paused beyond it wakes up believing that it still holds the lock. So every
+run also takes the next run number, and may commit only while no higher one exists.
+"""
 
 from __future__ import annotations
 
+import logging
 import threading
 import time
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import timedelta
 
 from py4j.protocol import Py4JJavaError
@@ -13,40 +19,68 @@ from py4j.protocol import Py4JJavaError
 from tallyhouse.sources.files import Files
 
 LEASE = timedelta(seconds=30)
+_ENDED = ".ended"
+_log = logging.getLogger(__name__)
 
 
 class AlreadyRunning(RuntimeError):
     """Another run holds the warehouse."""
 
 
+@dataclass(frozen=True)
+class Fence:
+    """A run's number. It ``took_over`` if the run before it never ended, and so may still be alive."""
+
+    files: Files
+    folder: str
+    number: int
+    took_over: bool
+
+    def check(self) -> None:
+        """Raise ``AlreadyRunning`` if a later run has begun, even one that has ended since."""
+        if self.files.exists(_path(self.folder, self.number + 1)):
+            raise AlreadyRunning(f"run {self.number} has been replaced by {_path(self.folder, self.number + 1)}")
+
+
 @contextmanager
-def leased(files: Files, folder: str, lease: timedelta = LEASE) -> Iterator[None]:
-    """Hold the lock in ``folder``, or raise ``AlreadyRunning`` if a live run has it.
+def leased(files: Files, root: str, lease: timedelta = LEASE) -> Iterator[Fence]:
+    """Hold the lock under ``root``, or raise ``AlreadyRunning`` if a live run has it.
 
-    The lock is the file with the highest number, and says when it lapses. Taking or renewing it publishes the next
-    number, which only one run can do. A killed run stops renewing, so a restart waits out the rest of one lease.
+    The lock is the file with the highest number in ``locks``, and says when it lapses. Taking or renewing it publishes
+    the next number, which only one run can do. A killed run stops renewing, so a restart waits out the rest of one
+    lease. Run numbers are files in ``runs``, and are never removed.
     """
+    folder = f"{root}/locks"
     held = [_publish(files, folder, _await_lapse(files, folder) + 1, lease)]
-    done, lost = threading.Event(), []
+    fence, done = _next_run(files, f"{root}/runs"), threading.Event()
 
     def renew() -> None:
-        while not lost and not done.wait(lease.total_seconds() / 3):
+        while not done.wait(lease.total_seconds() / 3):
             try:
+                fence.check()
                 held.append(_publish(files, folder, held[-1] + 1, lease))
                 files.remove(_path(folder, held.pop(0)))
-            except (AlreadyRunning, Py4JJavaError) as error:
-                lost.append(error)
+            except AlreadyRunning:
+                return
+            except Py4JJavaError:
+                _log.warning("could not renew the lease in %s", folder, exc_info=True)
 
     renewer = threading.Thread(target=renew, daemon=True)
     renewer.start()
     try:
-        yield
+        yield fence
+        fence.check()
     finally:
         done.set()
         renewer.join()
+        files.publish_text(_path(fence.folder, fence.number) + _ENDED, "")
         files.remove(_path(folder, held[-1]))
-    if lost:
-        raise AlreadyRunning(f"the lease in {folder} was lost during the run") from lost[0]
+
+
+def _next_run(files: Files, folder: str) -> Fence:
+    last = max(files.names(folder), default=f"-1{_ENDED}")
+    number = _publish(files, folder, int(last.removesuffix(_ENDED)) + 1, timedelta())
+    return Fence(files, folder, number, took_over=not last.endswith(_ENDED))
 
 
 def _await_lapse(files: Files, folder: str) -> int:

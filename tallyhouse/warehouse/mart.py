@@ -12,8 +12,8 @@ from tallyhouse.functions.money import money_sum, rounded_quotient
 from tallyhouse.operators.upsert import KEPT_STORED
 from tallyhouse.operators.validation import refuse_nulls
 from tallyhouse.session import built_once
-from tallyhouse.sources.versioned import DELETES, EFFECT, REPLACES, Batch, VersionedTable
-from tallyhouse.warehouse.loads import journal
+from tallyhouse.sources.versioned import DELETES, EFFECT, REPLACES, Batch, Commit, VersionedTable
+from tallyhouse.warehouse.loads import changed_rows
 from tallyhouse.warehouse.schema import MART_DAILY_SALES
 from tallyhouse.warehouse.store import Warehouse
 
@@ -53,8 +53,8 @@ def touched_days(changes: DataFrame, changed_at: Column) -> DataFrame:
     )
 
 
-def refresh_days(mart: VersionedTable, orders: VersionedTable, touched: DataFrame, batch: Batch) -> None:
-    """Recompute the touched days from the orders, and remove those left without any.
+def refresh_days(mart: VersionedTable, orders: VersionedTable, as_of: Commit, touched: DataFrame, batch: Batch) -> None:
+    """Recompute the touched days from the orders ``as_of`` a commit, and remove those left without any.
 
     Distinct buyers don't add up over loads, so a day is always recomputed whole.
     """
@@ -63,25 +63,31 @@ def refresh_days(mart: VersionedTable, orders: VersionedTable, touched: DataFram
     # One row per calendar day at most.
     fetched = touched.toArrow()
     days = mart.spark.createDataFrame(fetched, touched.schema)
-    nearby = orders.read(periods=orders.periods_on(fetched["dt"].to_pylist()))
+    nearby = orders.read(as_of, orders.periods_on(fetched["dt"].to_pylist()))
     affected = nearby.join(F.broadcast(days), utc_day("created_at") == F.col("dt"), "left_semi")
     measures = refuse_nulls(sales_by_day(affected), MART_DAILY_SALES.required)
     effect = F.when(F.col("paid_orders").isNull(), DELETES).otherwise(REPLACES)
     mart.write(days.join(measures, "dt", "left").withColumn(EFFECT, effect), batch)
 
 
-def refresh_mart(warehouse: Warehouse) -> None:
-    """Apply the order loads that the mart hasn't seen; touched days get the time of their load.
+def refresh_mart(warehouse: Warehouse, up_to: Commit | None = None) -> None:
+    """Apply the order loads that the mart hasn't seen, all or ``up_to`` one; touched days get the time of their load.
 
     The days are read from what those loads wrote, so this also repairs an interrupted run.
     """
     orders, mart = warehouse.orders, warehouse.mart
     seen = mart.latest().batches.get(_ORDER_LOADS, [-1])[0]
-    for load in map(orders.at, range(seen + 1, orders.latest().version + 1)):
+    for load in map(orders.at, range(seen + 1, (up_to or orders.latest()).version + 1)):
         if load.changes:
-            applied = journal(orders, load).where(F.col("action") != KEPT_STORED)
-            touched = touched_days(applied, F.coalesce(end_of_day("batch_date"), "loaded_at"))
-            refresh_days(mart, orders, touched, Batch(_ORDER_LOADS, load.version))
+            applied = changed_rows(orders, load).where(F.col("action") != KEPT_STORED)
+            moved = applied.withColumn("previous_created_at", F.col("old.created_at"))
+            touched = touched_days(moved, F.coalesce(end_of_day("batch_date"), "loaded_at"))
+            refresh_days(mart, orders, load, touched, Batch(_ORDER_LOADS, load.version))
+
+
+def mart_after(warehouse: Warehouse, load: Commit) -> DataFrame:
+    """The mart as it stood when it had followed this load of orders."""
+    return warehouse.mart.read(warehouse.mart.find(Batch(_ORDER_LOADS, load.version)))
 
 
 @built_once

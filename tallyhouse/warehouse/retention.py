@@ -1,21 +1,38 @@
-"""Erasing the addresses and the clickstream of customers who have long been inactive."""
+"""Erasing the addresses and the clickstream of customers who have long been inactive, for good.
+
+An erasure is first entered in a ledger: the ids, and the date after whose load it came. Tables, quarantines and change
+feed then follow the ledger, so any run can finish an erasure that was stopped. Raw feeds still hold what was erased,
+so every replay of them applies the ledger too, each erasure at its place among the dates.
+"""
 
 from __future__ import annotations
 
-import logging
 import uuid
-from datetime import datetime
+from datetime import date, datetime
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.feeds import CUSTOMERS, EVENTS, Feed
 from tallyhouse.operators.joins import lookup, union_all
-from tallyhouse.sources.parquet import write_table
-from tallyhouse.sources.versioned import DELETES, EFFECT
-from tallyhouse.warehouse.schema import FCT_EVENT
+from tallyhouse.session import concurrently
+from tallyhouse.sources.versioned import DELETES, EFFECT, REPLACES, Batch, with_file
+from tallyhouse.warehouse.changes import append_changes
+from tallyhouse.warehouse.progress import Progress, date_of
+from tallyhouse.warehouse.schema import DIM_CUSTOMER, FCT_EVENT, TableSpec
 from tallyhouse.warehouse.store import Warehouse
 
-_log = logging.getLogger(__name__)
+_ERASURES = "erasure"
+_PERSONAL = {CUSTOMERS: DIM_CUSTOMER, EVENTS: FCT_EVENT}
+
+
+class ErasureUnfinished(RuntimeError):
+    """No table shows the erased data any more, but ``paths`` that earlier runs wrote may still hold it."""
+
+    def __init__(self, paths: list[str], listed_in: str):
+        super().__init__(f"{len(paths)} paths of earlier runs may hold erased data; delete those in {listed_in}")
+        self.paths = paths
 
 
 def dormant_customers(customers: DataFrame, orders: DataFrame, events: DataFrame, cutoff: datetime) -> DataFrame:
@@ -31,24 +48,104 @@ def dormant_customers(customers: DataFrame, orders: DataFrame, events: DataFrame
 def erase_dormant(warehouse: Warehouse, cutoff: datetime) -> DataFrame:
     """Null the dormant customers' emails and delete their events. Orders stay, and a second run changes nothing.
 
-    Returns this run's log, ``customer_id, events_deleted``, which is written under ``erasures/`` first. Superseded
-    files that this run wrote are deleted. Those of earlier runs still hold the data: they are listed in the log's
-    ``_superseded.txt`` for the retention rule that owns them.
+    Returns this run's entries in the ledger, ``customer_id, events_deleted``. Superseded files that this run wrote are
+    deleted. Those of earlier runs aren't its own to delete: while any are left, it raises ``ErasureUnfinished``.
     """
-    customers, events = warehouse.customers, warehouse.events
-    folder = f"{warehouse.root}/erasures/{uuid.uuid4().hex}"
+    customers, events, ledger = warehouse.customers, warehouse.events, warehouse.erasures
     with warehouse.exclusive_run():
+        Progress(warehouse).require_finished()
+        finish_erasure(warehouse)
         dormant = dormant_customers(customers.read(), warehouse.orders.read(), events.read(), cutoff)
         clicks = events.read().groupBy("customer_id").agg(F.count("*").alias("events_deleted"))
-        log = write_table(dormant.join(clicks, "customer_id", "left").fillna(0, ["events_deleted"]), folder)
-
-        doomed = lookup(events.read(), log.select("customer_id"), ["customer_id"], "left_semi")
-        blanks = {name: F.lit(None) for name in FCT_EVENT.schema.names[1:]}
-        events.write(doomed.withColumns({"previous_event_ts": F.col("event_ts"), EFFECT: F.lit(DELETES), **blanks}))
-        addressed = customers.read().where(F.col("email").isNotNull()).join(log, "customer_id", "left_semi")
-        customers.write(addressed.withColumns({"previous_signup_ts": F.col("signup_ts"), "email": F.lit(None)}))
-
-        if remaining := [*events.expire(), *customers.expire()]:
-            warehouse.files.publish_text(f"{folder}/_superseded.txt", "\n".join(remaining) + "\n")
-            _log.warning("%d folders of earlier runs may hold erased data; see %s", len(remaining), folder)
-    return log
+        place = F.lit(max(filter(None, map(date_of, customers.history())), default=None))
+        log = dormant.join(clicks, "customer_id", "left").fillna(0, ["events_deleted"])
+        entered = ledger.write(log.withColumn("erased_after", place), Batch(_ERASURES, ledger.latest().version + 1))
+        finish_erasure(warehouse)
+        _expire(warehouse)
+    return ledger.written_by(entered).drop("erased_after")
+
+
+def finish_erasure(warehouse: Warehouse) -> None:
+    """Apply the ledger's last erasure wherever it isn't applied yet. A run calls this before it changes anything."""
+    number, _ = warehouse.erasures.latest().batches.get(_ERASURES, (None, None))
+    if number is None or warehouse.changes.find(batch := Batch(_ERASURES, number)):
+        return
+    erased = warehouse.erasures.written_by(warehouse.erasures.find(batch)).select("customer_id", "erased_after")
+
+    def theirs(rows: DataFrame) -> DataFrame:
+        """The erased customers' rows that hold an address or an event."""
+        if "email" in rows.columns:
+            rows = rows.dropna(how="all", subset=[name for name in ("email", "event_id") if name in rows.columns])
+        return lookup(rows, erased.withColumnRenamed("erased_after", "place"), ["customer_id"], "inner")
+
+    def erase(spec: TableSpec, **outcome: str | None) -> None:
+        table, logged = warehouse.tables[spec], {"old": F.struct(*spec.schema.names), "batch_date": F.col("place")}
+        rows = theirs(with_file(table.read()))
+        table.write(rows.withColumns({**logged, **{name: F.lit(value) for name, value in outcome.items()}}), batch)
+
+    def scrub_rejects(feed: Feed) -> None:
+        warehouse.quarantine(feed).amend(theirs, partial(without_erased_rejects, warehouse, feed), batch)
+
+    concurrently(
+        warehouse.spark,
+        partial(erase, FCT_EVENT, **{EFFECT: DELETES}),
+        partial(erase, DIM_CUSTOMER, email=None, **{EFFECT: REPLACES}),
+        *(partial(scrub_rejects, feed) for feed in _PERSONAL),
+    )
+    append_changes(warehouse)
+    warehouse.changes.amend(theirs, partial(_scrubbed, erased), batch)
+
+
+def erasure_dates(warehouse: Warehouse) -> list[date]:
+    """The dates after whose load customers were erased, ascending."""
+    return sorted(day for [day] in warehouse.erasures.read().select("erased_after").dropna().distinct().collect())
+
+
+def erase_again(warehouse: Warehouse, spec: TableSpec, rows: DataFrame, day: date) -> DataFrame:
+    """Replayed rows of a table after the erasures that followed ``day``. Nobody is judged anew.
+
+    A row whose own ``erased_after`` is that day has been restored from the change feed without its values, and goes.
+    """
+    erased = warehouse.erasures.read().where(F.col("erased_after") == day).select("customer_id").distinct()
+    marked = lookup(rows, erased.withColumn("_erased", F.lit(True)), ["customer_id"])
+    return _suppressed(spec, marked, F.col("_erased") | (F.col("erased_after") == day)).drop("_erased")
+
+
+def without_erased_rejects(warehouse: Warehouse, feed: Feed, rejects: DataFrame) -> DataFrame:
+    """A feed's rejects without the addresses and events that were delivered before their customer's erasure."""
+    if feed not in _PERSONAL:
+        return rejects
+    latest = warehouse.erasures.read().groupBy("customer_id").agg(F.max("erased_after").alias("erased_after"))
+    marked = lookup(rejects, latest, ["customer_id"])
+    return _suppressed(_PERSONAL[feed], marked, F.col("batch_date") <= F.col("erased_after")).drop("erased_after")
+
+
+def _suppressed(spec: TableSpec, rows: DataFrame, is_erased: Column) -> DataFrame:
+    stays = ~F.coalesce(is_erased, F.lit(False))
+    if spec is DIM_CUSTOMER:
+        return rows.withColumn("email", F.when(stays, F.col("email")))
+    return rows.where(stays) if spec is FCT_EVENT else rows
+
+
+def _scrubbed(erased: DataFrame, changes: DataFrame) -> DataFrame:
+    """The feed without the erased addresses. Of their events only key and load time stay, so copies can delete them."""
+    marked = lookup(changes, erased.select("customer_id", F.struct("erased_after").alias("erasure")), ["customer_id"])
+    stays = F.col("erasure").isNull()
+    is_erased_event = ~stays & (F.col("table_name") == FCT_EVENT.name)
+    return marked.withColumns(
+        {
+            "email": F.when(stays, F.col("email")),
+            **{name: F.when(~is_erased_event, F.col(name)) for name in FCT_EVENT.content},
+            "erased_after": F.when(is_erased_event, F.col("erasure.erased_after")).otherwise(F.col("erased_after")),
+        }
+    )
+
+
+def _expire(warehouse: Warehouse) -> None:
+    tables = (warehouse.customers, warehouse.events, warehouse.changes, *map(warehouse.quarantine, _PERSONAL))
+    uploads = (f"{warehouse.root}/uploads/{name}" for name in warehouse.files.names(f"{warehouse.root}/uploads"))
+    remaining = [*(path for table in tables for path in table.expire()), *uploads]
+    if remaining and not warehouse.erasures.read().isEmpty():
+        listing = f"erasures/to_delete/{uuid.uuid4().hex}.txt"
+        warehouse.record(listing, "\n".join(remaining) + "\n")
+        raise ErasureUnfinished(remaining, f"{warehouse.root}/{listing}")

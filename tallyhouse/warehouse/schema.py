@@ -86,6 +86,9 @@ MART_DAILY_SALES = TableSpec(
 
 LOADED_TABLES = (DIM_CUSTOMER, FCT_ORDER, FCT_EVENT)
 ALL_TABLES = (*LOADED_TABLES, MART_DAILY_SALES)
+# The columns of all three tables under one layout.
+_FIELDS = {field.name: field for spec in LOADED_TABLES for field in spec.schema[:-1]}
+ANY_ROW = StructType([*_FIELDS.values(), DIM_CUSTOMER.schema["loaded_at"]])
 
 RUN_LOG = StructType(
     [StructField("batch_date", DateType()), StructField("feed", StringType())]
@@ -103,3 +106,30 @@ QUALITY_RESULTS = (
     .add("violations", "long")
     .add("passed", "boolean")
 )
+
+# ``version`` is that of the changed table. An entry with ``erased_after`` has lost its values to that date's erasure.
+CHANGE_FEED = StructType(
+    [
+        StructField("batch_date", DateType()),
+        *(StructField(name, StringType()) for name in ("table_name", "row_key", "change")),
+        *ANY_ROW,
+        StructField("version", LongType()),
+        StructField("erased_after", DateType()),
+    ]
+)
+
+# An orphan's incident is ``waiting_for`` a key of the table ``parent``.
+INCIDENTS = (
+    StructType()
+    .add("table_name", "string")
+    .add("check_name", "string")
+    .add("row_key", "string")
+    .add("incident_no", "long")
+    .add("opened_on", "date")
+    .add("closed_on", "date")
+    .add("parent", "string")
+    .add("waiting_for", "string")
+)
+
+# ``erased_after`` is the last date that was loaded before the erasure, if any was.
+ERASURE_LOG = StructType().add("customer_id", "long").add("events_deleted", "long").add("erased_after", "date")

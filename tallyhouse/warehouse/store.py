@@ -2,27 +2,34 @@
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Mapping
-from contextlib import AbstractContextManager
+import json
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from datetime import timedelta
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyhouse.feeds import Feed
+from tallyhouse.feeds import FEEDS, Feed
 from tallyhouse.operators.upsert import require_key
 from tallyhouse.operators.validation import REASON, conform, refuse_nulls
 from tallyhouse.session import concurrently
+from tallyhouse.sources.catalog_tables import CatalogTable
 from tallyhouse.sources.files import Files
-from tallyhouse.sources.versioned import PERIOD_DAYS, VersionedTable
-from tallyhouse.warehouse.lock import LEASE, leased
+from tallyhouse.sources.versioned import PERIOD_DAYS, Batch, Commit, VersionedTable
+from tallyhouse.warehouse.lock import LEASE, Fence, leased
 from tallyhouse.warehouse.schema import (
     ALL_TABLES,
+    CHANGE_FEED,
     DIM_CUSTOMER,
+    ERASURE_LOG,
     FCT_EVENT,
     FCT_ORDER,
+    INCIDENTS,
+    LOADED_TABLES,
     MART_DAILY_SALES,
     QUALITY_RESULTS,
     RUN_LOG,
@@ -32,13 +39,16 @@ from tallyhouse.warehouse.schema import (
 PERIOD_DAYS_SETTING = "spark.tallyhouse.periodDays"
 # Customers change all over their history, and there are few of them, so their periods are long.
 CUSTOMER_PERIOD_DAYS = 91
-_log = logging.getLogger(__name__)
+_INCIDENT_KEY = ["row_key", "table_name", "check_name", "incident_no"]
 
+# One commit of each loaded table.
+State = Mapping[TableSpec, Commit]
 
-def quarantine_table(spark: SparkSession, root: str, feed: Feed) -> VersionedTable:
+
+def quarantine_table(spark: SparkSession, root: str, feed: Feed, **options: Any) -> VersionedTable:
     """A feed's rejects, with their delivery columns, parsed values and reason, divided by date."""
     schema = StructType(list(feed.parsed_schema)).add(REASON, "string")
-    return VersionedTable(spark, root, schema, dated_by="batch_date", period_days=1)
+    return VersionedTable(spark, root, schema, dated_by="batch_date", period_days=1, **options)
 
 
 class Warehouse:
@@ -55,17 +65,32 @@ class Warehouse:
         self.orders = self.tables[FCT_ORDER]
         self.events = self.tables[FCT_EVENT]
         self.mart = self.tables[MART_DAILY_SALES]
-        self.run_log = VersionedTable(spark, f"{self.root}/run_log", RUN_LOG, (), "batch_date")
-        self.quality_results = VersionedTable(spark, f"{self.root}/quality_results", QUALITY_RESULTS, (), "batch_date")
+        self.run_log = self._table("run_log", RUN_LOG, (), "batch_date")
+        self.quality_results = self._table("quality_results", QUALITY_RESULTS, (), "batch_date")
+        self.incidents = self._table("incidents", INCIDENTS, _INCIDENT_KEY, "closed_on")
+        self.changes = self._table("change_feed", CHANGE_FEED, (), "batch_date", period_days=1)
+        self.erasures = self._table("erasures", ERASURE_LOG)
         self._quarantines: dict[Feed, VersionedTable] = {}
+        self._fence: Fence | None = None
+        self._published: dict[str, list[CatalogTable]] = {}
+        self._publishing = threading.Lock()
 
     def quarantine(self, feed: Feed) -> VersionedTable:
         """The rows of a feed that daily loads have rejected."""
         if feed not in self._quarantines:
             root = f"{self.root}/quarantine/{feed.name}"
-            self._quarantines[feed] = quarantine_table(self.spark, root, feed)
+            self._quarantines[feed] = quarantine_table(self.spark, root, feed, publish=self._commit)
         return self._quarantines[feed]
 
+    def state(self, batch: Batch | None = None) -> State:
+        """The loaded tables as ``batch`` left them, or as they are now."""
+        tables = {spec: self.tables[spec] for spec in LOADED_TABLES}
+        return {spec: table.find(batch) if batch else table.latest() for spec, table in tables.items()}
+
+    def state_before(self, batch: Batch) -> State:
+        """The loaded tables as ``batch`` found them."""
+        return {spec: self.tables[spec].before(batch) for spec in LOADED_TABLES}
+
     def create(self, opening: Mapping[TableSpec, DataFrame] | None = None) -> Warehouse:
         """Create the absent tables, and fill those that never held rows with their ``opening`` rows.
 
@@ -76,32 +101,67 @@ class Warehouse:
         concurrently(self.spark, *(partial(self._create, spec, (opening or {}).get(spec)) for spec in blank))
         return self
 
-    def publish(self, namespace: str) -> None:
-        """Register the tables' present state in Spark's catalog, for use from SQL.
+    def publish(self, namespace: str, with_day: bool = True) -> None:
+        """Make the four tables readable by name in a namespace of Spark's catalog, and keep them current from now on.
+
+        Each later commit, of any process, shows there at once, and no row is copied for it. ``with_day`` adds the UTC
+        day ``dt`` to the dated tables, by which a query reads only that day's partitions. A table of the same name that
+        this warehouse didn't register is left as it is.
+        """
+        if not self.files.exists(path := f"{self.root}/published/{namespace}"):
+            self.files.publish_text(path, json.dumps({"with_day": with_day}))
+        self._update_catalog()
+
+    @contextmanager
+    def exclusive_run(self, lease: timedelta = LEASE) -> Iterator[None]:
+        """Hold the warehouse for one run, however long. The lock of a run that was killed lapses after ``lease``.
 
-        A table of the same name that this warehouse didn't register is left as it is.
+        A run that another has replaced commits nothing more, not even a write that it had all but finished.
         """
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}` LOCATION {_quoted(f'{self.root}/catalog')}")
-        for spec, table in self.tables.items():
-            name = f"`{namespace}`.`{spec.name}`"
-            if not self.spark.catalog.tableExists(name):
-                self.spark.sql(
-                    f"CREATE TABLE {name} ({spec.schema.toDDL()}) USING parquet OPTIONS (recursiveFileLookup 'true') "
-                    f"LOCATION {_quoted(table.as_one_folder())} TBLPROPERTIES (warehouse = {_quoted(self.root)})"
-                )
-            elif self.spark.sql(f"SHOW TBLPROPERTIES {name} (warehouse)").first().value == self.root:
-                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(table.as_one_folder())}")
-            else:
-                _log.warning("%s belongs to someone else and stays as it is", name)
-
-    def exclusive_run(self, lease: timedelta = LEASE) -> AbstractContextManager[None]:
-        """Hold the warehouse for one run, however long. The lock of a run that was killed lapses after ``lease``."""
-        return leased(self.files, f"{self.root}/locks", lease)
+        with leased(self.files, self.root, lease) as self._fence:
+            try:
+                if self._fence.took_over:
+                    logs = (self.run_log, self.quality_results, self.incidents, self.changes, self.erasures)
+                    for table in (*self.tables.values(), *logs, *map(self.quarantine, FEEDS)):
+                        if not table.is_blank():
+                            table.touch()
+                self._update_catalog()
+                yield
+                self._update_catalog()
+            finally:
+                self._fence = None
+
+    def record(self, path: str, text: str) -> None:
+        """Make a small file appear under the root, unless this run has been replaced."""
+        self._commit(f"{self.root}/{path}", text)
+
+    def _commit(self, path: str, text: str) -> None:
+        if self._fence:
+            self._fence.check()
+        self.files.publish_text(path, text)
+
+    def _commit_and_show(self, path: str, text: str) -> None:
+        self._commit(path, text)
+        self._update_catalog()
+
+    def _update_catalog(self) -> None:
+        with self._publishing:
+            for namespace in self.files.names(f"{self.root}/published"):
+                if namespace not in self._published:
+                    options = json.loads(self.files.read_text(f"{self.root}/published/{namespace}"))
+                    named = (CatalogTable(own, namespace, spec.name, **options) for spec, own in self.tables.items())
+                    self._published[namespace] = list(named)
+                for table in self._published[namespace]:
+                    table.update()
+
+    def _table(self, name: str, schema: StructType, *layout: Any, **options: Any) -> VersionedTable:
+        options.setdefault("publish", self._commit)
+        return VersionedTable(self.spark, f"{self.root}/{name}", schema, *layout, **options)
 
     def _open(self, spec: TableSpec) -> VersionedTable:
         fact_days = int(self.spark.conf.get(PERIOD_DAYS_SETTING, str(PERIOD_DAYS)))
         days = CUSTOMER_PERIOD_DAYS if spec is DIM_CUSTOMER else fact_days
-        return VersionedTable(self.spark, f"{self.root}/{spec.name}", spec.schema, [spec.key], spec.dated_by, days)
+        return self._table(spec.name, spec.schema, [spec.key], spec.dated_by, days, publish=self._commit_and_show)
 
     def _create(self, spec: TableSpec, rows: DataFrame | None) -> None:
         self.tables[spec].create()
@@ -109,7 +169,3 @@ class Warehouse:
             rows = refuse_nulls(conform(rows, spec.schema, spec.name), spec.required)
             require_key(rows, spec.key, spec.name)
             self.tables[spec].replace(rows)
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -66,6 +66,12 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(scan):
+    """How many rows the Parquet reader hands to a plain, filtered scan."""
+    scan.collect()
+    return scan._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
 def _tuples(table):
     def values(column):
         if not pa.types.is_timestamp(column.type):

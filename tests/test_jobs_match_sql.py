@@ -16,7 +16,7 @@ from tests.support import assert_matches_statement, plan_of
 JOBS = jobs()
 EXACT_JOBS = [name for name in JOBS if has_statement(name)]
 # These take longest, so they start first.
-SLOW = {"daily_run", "backfill_daily_batches", "resume_after_failure", "withdraw_bad_batch", "stream_ingest_feeds"}
+SLOW = {name for name, job in JOBS.items() if job.__module__.endswith(("schedule", "ingest"))}
 
 
 @pytest.fixture(scope="class")

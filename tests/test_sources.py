@@ -5,15 +5,17 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.dataset import Dataset
 from tallyhouse.feeds import CUSTOMERS
 from tallyhouse.plans.history import export_sorted_change_log
+from tallyhouse.sources import versioned
 from tallyhouse.sources.control_totals import listed_counts, parse_documents
 from tallyhouse.sources.csv_documents import read_records
-from tallyhouse.sources.csv_feeds import read_csv_feed, write_csv
+from tallyhouse.sources.csv_feeds import RANGE_BYTES_SETTING, read_csv_feed, stage_file, write_csv
 from tallyhouse.sources.database import embedded_database
 from tallyhouse.sources.parquet import staged, write_table
 from tallyhouse.sources.versioned import ADDS, DELETES, EFFECT, NOTHING, REPLACES, Batch, VersionedTable
@@ -44,25 +46,33 @@ def test_without_seq_arrival_is_file_name_then_position(spark, tmp_path):
     assert [int(key) for _, key in sorted(rows_of(raw, "seq", "customer_id"))] == list(range(993))
 
 
-def test_a_large_file_is_split_if_its_records_are_declared_to_be_lines(spark, configure, tmp_path):
-    configure({"spark.sql.files.maxPartitionBytes": 4096})
+def test_a_file_with_quoted_line_breaks_is_split_among_tasks(spark, configure, tmp_path):
+    configure({RANGE_BYTES_SETTING: 4096})
     for name, ids in (("a.csv", range(3000)), ("b.csv", range(3000, 3300))):
-        (tmp_path / name).write_text("\n".join(["\ufeff" + HEADER, *(f'{key},,,"a,""b""",' for key in ids)]))
-    for quoted_line_breaks in (True, False):
-        raw = read_csv_feed(spark, str(tmp_path), CUSTOMERS, quoted_line_breaks)
-        rows = sorted(rows_of(raw, "seq", "customer_id", "email", F.spark_partition_id()))
-        assert [(int(key), email) for _, key, email, _ in rows] == [(key, 'a,"b"') for key in range(3300)]
-        assert (len({task for *_, task in rows}) > 2) != quoted_line_breaks
+        (tmp_path / name).write_text("\n".join(["\ufeff" + HEADER, *(f'{key},,,"a,\n1,""b""",' for key in ids)]))
+    raw = read_csv_feed(spark, str(tmp_path), CUSTOMERS)
+    rows = sorted(rows_of(raw, "seq", "customer_id", "email", F.spark_partition_id()))
+    assert [(int(key), email) for _, key, email, _ in rows] == [(key, 'a,\n1,"b"') for key in range(3300)]
+    assert len({task for *_, task in rows[:3000]}) > 4
 
 
-@pytest.mark.parametrize("split_bytes", [64, 1 << 27])
-@pytest.mark.parametrize("quoted_line_breaks", [True, False])
-def test_no_record_is_lost_however_a_file_is_split(spark, configure, tmp_path, split_bytes, quoted_line_breaks):
-    configure({"spark.sql.files.maxPartitionBytes": split_bytes})
+def test_one_file_is_staged_with_its_positions_further_columns_and_damage(spark, configure, tmp_path):
+    configure({RANGE_BYTES_SETTING: 16})
+    (tmp_path / "é #1.csv").write_bytes(f'note,{HEADER}\r"x\r\ny", 7 ,NA\r\r,,,,,,\r'.encode() + b"\xff,8")
+    rows = stage_file(spark, str(tmp_path / "é #1.csv"), CUSTOMERS, str(tmp_path / "raw"))
+    assert rows.columns == ["record_no", *CUSTOMERS.columns, "note"]
+    assert sorted(rows_of(rows)) == [(1, " 7 ", *[None] * 4, "x\r\ny"), (3, "8", *[None] * 4, "\ufffd")]
+    damaged = spark.read.parquet(str(tmp_path / "raw" / "damaged=true"))
+    assert rows_of(damaged, "record_no", "damage", "raw_text") == [(2, "too_many_fields", ",,,,,,")]
+
+
+@pytest.mark.parametrize("range_bytes", [64, 1 << 22])
+def test_no_record_is_lost_however_a_file_is_split(spark, configure, tmp_path, range_bytes):
+    configure({RANGE_BYTES_SETTING: range_bytes})
 
     def ids(name, *records):
         (tmp_path / name).write_bytes("".join([f"{HEADER}\n", *records]).encode())
-        raw = read_csv_feed(spark, str(tmp_path / name), CUSTOMERS, quoted_line_breaks)
+        raw = read_csv_feed(spark, str(tmp_path / name), CUSTOMERS)
         return [int(key) for _, key in sorted(rows_of(raw, "seq", "customer_id"))]
 
     hundred = [f"{key},,,,\n" for key in range(100)]
@@ -186,6 +196,15 @@ class TestVersionedTable:
         assert self.values(reopened.read(periods=reopened.periods_of(late_monday, "time"))) == {1: "a"}
         assert len(table.read(periods=table.periods_of(late_monday, "time", 1800)).inputFiles()) == 2
 
+    @pytest.mark.parametrize("probe_keys", [2, 100])
+    def test_a_probe_finds_keys_of_any_spelling(self, spark, tmp_path, monkeypatch, probe_keys):
+        monkeypatch.setattr(versioned, "PROBE_KEYS", probe_keys)
+        texts = ["", "it's", "back\\", "${env:HOME}", "é\U0001f6d2\n\0", "plain"]
+        table = VersionedTable(spark, str(tmp_path), DATED, ["value"], "day", period_days=1)
+        table.replace(spark.createDataFrame([*((0, text, MON) for text in texts), (1, "other", TUE)], DATED))
+        asked = spark.createDataFrame([(text,) for text in (*texts, "absent", None)], "value string")
+        assert sorted(text for [text] in rows_of(table.probe(asked), "value")) == sorted(texts)
+
     def test_a_batch_commits_once_however_long_ago(self, spark, tmp_path):
         log = VersionedTable(spark, str(tmp_path), DATED, dated_by="day")
         first = spark.createDataFrame([(0, "first", MON)], DATED).coalesce(1)
@@ -239,3 +258,19 @@ def test_a_database_upsert_is_whole_or_nothing_and_leaves_no_staging_table(spark
         stored = rows_of(database.read(DIM_CUSTOMER), "customer_id", "country", "email", "loaded_at")
         assert sorted(stored) == [(-2, "DE ", long_text, None), (1, "DE ", None, early), (3, "DE ", "", late)]
         assert not database.has_table("staging%")
+
+
+def test_a_staging_task_that_runs_again_costs_only_its_own_rows(spark, monkeypatch):
+    write, written = DataFrameWriter.jdbc, []
+
+    def with_reruns(writer, *args):
+        for rows in (writer._df, *[writer._df.where(F.spark_partition_id() == 1)] * 2):
+            written.append(rows.count())
+            write(rows.write, *args)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", with_reruns)
+    blanks = {name: F.lit(None) for name in DIM_CUSTOMER.schema.names[1:]}
+    with embedded_database(spark) as database:
+        database.create_table(DIM_CUSTOMER, spark.range(40, numPartitions=4).toDF("customer_id").withColumns(blanks))
+        assert sorted(rows_of(database.read(DIM_CUSTOMER), "customer_id")) == [(key,) for key in range(40)]
+    assert written == [40, 10, 10]

@@ -22,11 +22,14 @@ from tallyhouse.plans.sales import rolling_sales, trailing_sales
 from tallyhouse.plans.schedule import DrillStop, withdraw_delivery
 from tallyhouse.session import RETRIES, with_retries
 from tallyhouse.sources.files import Files
-from tallyhouse.warehouse.catch_up import Progress, catch_up, run_day
+from tallyhouse.sources.versioned import Batch
+from tallyhouse.warehouse.catch_up import catch_up, run_day
+from tallyhouse.warehouse.changes import apply_changes, changes_on
 from tallyhouse.warehouse.loads import load_batch
 from tallyhouse.warehouse.lock import AlreadyRunning
-from tallyhouse.warehouse.mart import sales_by_day
-from tallyhouse.warehouse.quality import QualityError
+from tallyhouse.warehouse.mart import mart_after, sales_by_day
+from tallyhouse.warehouse.progress import Progress
+from tallyhouse.warehouse.quality import QualityError, check_tables
 from tallyhouse.warehouse.schema import ALL_TABLES, DIM_CUSTOMER, FCT_ORDER, LOADED_TABLES
 from tallyhouse.warehouse.store import PERIOD_DAYS_SETTING, Warehouse
 from tallyhouse.warehouse.withdraw import withdraw_orders
@@ -35,9 +38,9 @@ from tests.support import assert_matches_statement, assert_same_rows, plan_of, r
 
 
 def contents(warehouse):
-    logs = [warehouse.run_log, warehouse.quality_results]
+    logs = [warehouse.run_log, warehouse.quality_results, warehouse.incidents, warehouse.changes]
     tables = [*warehouse.tables.values(), *logs, *map(warehouse.quarantine, FEEDS)]
-    return [sorted(rows_of(table.read()), key=repr) for table in tables]
+    return [sorted(rows_of(table.read().drop("version")), key=repr) for table in tables]
 
 
 def copy_of(warehouse, folder):
@@ -74,6 +77,22 @@ def test_date_by_date_equals_one_range_and_a_repeat_changes_nothing(spark, data,
         run_day(warehouse, data, date(2026, 7, 7))
 
 
+def test_each_dates_counts_are_those_of_checking_the_whole_tables(caught_up):
+    for day in DATES:
+        state = caught_up.state(Batch("daily", day.toordinal()))
+        tables = (caught_up.tables[spec].read(commit) for spec, commit in state.items())
+        expected = check_tables(*tables, mart_after(caught_up, state[FCT_ORDER]))
+        counted = caught_up.quality_results.read().where(F.col("batch_date") == day)
+        assert_same_rows(rows_of(counted.drop("batch_date")), rows_of(expected))
+
+
+def test_a_copy_that_applies_the_change_feed_ends_as_the_warehouse(data, caught_up):
+    earlier, latest = caught_up.changes.read().where(F.col("batch_date") < DATES[-1]), changes_on(caught_up, DATES[-1])
+    for spec in LOADED_TABLES:
+        copy = apply_changes(spec, apply_changes(spec, data.table(spec), earlier), latest)
+        assert_same_rows(rows_of(apply_changes(spec, copy, latest)), rows_of(caught_up.tables[spec].read()))
+
+
 def test_a_skipped_range_is_refused(data):
     warehouse = take_over(data, None, ALL_TABLES)
     catch_up(warehouse, data, first=DATES[-1])
@@ -94,7 +113,7 @@ def test_a_run_that_is_stopped_before_every_task_ends_like_an_uninterrupted_one(
             catch_up(Warehouse(spark, root), data, before_task=stop_once)
         except DrillStop:
             continue
-    assert len(stops) == 6
+    assert len(stops) == 8
     assert contents(Warehouse(spark, root)) == contents(caught_up)
 
 
@@ -109,7 +128,7 @@ def test_a_task_that_dies_right_after_a_commit_does_nothing_twice(data, caught_u
 
     monkeypatch.setattr(Files, "publish_text", publish_then_crash)
     catch_up(warehouse, data)
-    assert len(crashed) == 9 * len(DATES)
+    assert len(crashed) == 1 + 11 * len(DATES)
     assert contents(warehouse) == contents(caught_up)
 
 
@@ -140,6 +159,31 @@ def test_a_restart_waits_out_the_lock_of_a_killed_run(spark, tmp_path):
         assert time.time() >= lapses
 
 
+@pytest.mark.parametrize("is_about_to_commit", [False, True])
+def test_a_run_that_was_replaced_while_it_slept_commits_nothing(spark, data, monkeypatch, is_about_to_commit):
+    stale, publish = take_over(data, None, [DIM_CUSTOMER]), Files.publish_text
+    batch = data.table(DIM_CUSTOMER).withColumn("email", F.lit("stale@example.com"))
+
+    def sleep_through_another_run():
+        stale.files.publish_text(f"{stale.root}/locks/00000001", "0")
+        with Warehouse(spark, stale.root).exclusive_run():
+            pass
+
+    def sleep_before_publishing(files, path, text):
+        monkeypatch.setattr(Files, "publish_text", publish)
+        sleep_through_another_run()
+        publish(files, path, text)
+
+    with pytest.raises(FileExistsError if is_about_to_commit else AlreadyRunning):
+        with stale.exclusive_run(lease=timedelta(hours=1)):
+            if is_about_to_commit:
+                monkeypatch.setattr(Files, "publish_text", sleep_before_publishing)
+            else:
+                sleep_through_another_run()
+            load_batch(stale, DIM_CUSTOMER, batch, utc("2026-07-15"))
+    assert_same_rows(rows_of(stale.customers.read()), rows_of(data.table(DIM_CUSTOMER)))
+
+
 def test_withdrawals_equal_never_having_loaded_those_rows(spark, data, caught_up, tmp_path):
     warehouse, out, upload, day = copy_of(caught_up, tmp_path / "copy"), str(tmp_path / "copy"), 4, DATES[2]
     old = {spec: rows_of(warehouse.tables[spec].read()) for spec in LOADED_TABLES}
