@@ -1,13 +1,15 @@
 """What all streaming jobs share: file streams, restartable runs and exactly-once table writes.
 
-Rows may be any number of days late, so there are no watermarks. State that grows with the data
-lives in the target tables, divided by day, and a micro-batch rewrites only the days that it changes.
-A write names its stream and micro-batch, so a batch that is replayed after a crash changes nothing twice.
+Rows may be any number of days late, so there are no watermarks. Rows that grow with the data live in the target tables,
+divided by date, and a micro-batch rewrites only the files that it changes. What Spark's state store holds is kept in
+RocksDB, off the heap, and checkpointed as a log of changes. A write names its stream and micro-batch, so a batch that
+is replayed after a crash changes nothing twice.
 """
 
 from __future__ import annotations
 
 import json
+import threading
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
@@ -23,21 +25,30 @@ from tallyhouse.feeds import DELIVERY_SCHEMA, Feed
 from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.operators.validation import rejected_rows
 from tallyhouse.session import concurrently, output_folder
-from tallyhouse.sources.csv_feeds import as_raw_rows, cut_records, write_csv
+from tallyhouse.sources.csv_feeds import arriving_files, as_raw_rows, read_records, write_csv
 from tallyhouse.sources.files import Files
 from tallyhouse.sources.parquet import staged
-from tallyhouse.sources.versioned import ADDS, EFFECT, REPLACES, Batch, VersionedTable
+from tallyhouse.sources.versioned import ADDS, EFFECT, FILE, REPLACES, Batch, VersionedTable, with_file
 from tallyhouse.warehouse.store import quarantine_table
 
 Result = TypeVar("Result")
 
+# A stream starts with these settings, unless the session has its own.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Landing:
     """Where feed files arrive: one folder per feed under ``root``, as Parquet or headed CSV.
 
-    Files carry the delivery columns, and a damaged CSV record stops the stream. ``files_per_batch`` limits a
-    micro-batch, for the jobs whose result doesn't depend on how the stream is cut.
+    Files carry the delivery columns; for plain files see ``follow_uploads``. ``files_per_batch`` limits a micro-batch,
+    for the jobs whose result doesn't depend on how the stream is cut.
     """
 
     spark: SparkSession
@@ -46,19 +57,22 @@ class Landing:
     files_per_batch: int | None = None
 
     def stream(self, feed: Feed) -> DataFrame:
-        """The feed's rows as a stream with its declared text schema."""
-        folder = f"{self.root}/{feed.name}"
-        Files(self.spark, folder).make_folder(folder)
+        """The feed's rows as a stream with its declared text schema. A damaged CSV record raises an error."""
+        if self.file_format == "csv":
+            return as_raw_rows(self.records(feed), feed)
         reader = self.spark.readStream.option("recursiveFileLookup", True)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        if self.file_format == "csv":
-            return as_raw_rows(cut_records(reader.text(folder, wholetext=True), feed, DELIVERY_SCHEMA.names), feed)
-        return reader.load(folder, self.file_format, feed.raw_schema)
+        return reader.load(self._folder(feed), self.file_format, feed.raw_schema)
+
+    def records(self, feed: Feed) -> DataFrame:
+        """The records of the feed's CSV files as a stream, for a job that sets the damaged ones aside."""
+        files = arriving_files(self.spark, self._folder(feed), self.files_per_batch)
+        return read_records(files, feed, DELIVERY_SCHEMA.names)
 
     def deliver(self, feed: Feed, raw: DataFrame, name: str | None = None) -> None:
         """Add rows to the feed's folder as new files, all at once, unless a delivery of that name is there."""
-        rows, folder = raw.select(*feed.raw_schema.names), f"{self.root}/{feed.name}"
+        rows, folder = raw.select(*feed.raw_schema.names), self._folder(feed)
         files, draft = Files(self.spark, folder), f"{self.root}/_drafts/{uuid.uuid4().hex}"
         if files.exists(path := f"{folder}/{name or uuid.uuid4().hex}"):
             return
@@ -66,9 +80,12 @@ class Landing:
             write_csv(rows, draft)
         else:
             rows.write.save(draft, self.file_format)
-        files.make_folder(folder)
         files.publish_folder(draft, path)
 
+    def _folder(self, feed: Feed) -> str:
+        Files(self.spark, self.root).make_folder(folder := f"{self.root}/{feed.name}")
+        return folder
+
 
 def process_available(
     stream: DataFrame, out_dir: str, handle: Callable[[DataFrame, Batch], None], output_mode: str = "append"
@@ -84,7 +101,17 @@ def process_available(
         handle(rows, Batch(f"stream {json.loads(files.read_text(f'{checkpoint}/metadata'))['id']}", number))
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(named).option("checkpointLocation", checkpoint)
-    writer.trigger(availableNow=True).start().awaitTermination()
+    settings = stream.sparkSession.conf
+    with _starting:
+        unset = [name for name in STATE_STORE if settings.get(name, None) is None]
+        try:
+            for name in unset:
+                settings.set(name, STATE_STORE[name])
+            query = writer.trigger(availableNow=True).start()
+        finally:
+            for name in unset:
+                settings.unset(name)
+    query.awaitTermination()
 
 
 def replay(
@@ -116,32 +143,36 @@ def daily_state(spark: SparkSession, root: str, ddl: str, dated_by: str, key: Se
 def stored_for(
     table: VersionedTable, rows: DataFrame, on: Sequence[str], batch: Batch, periods: Collection[str] | None = None
 ) -> DataFrame:
-    """The stored rows whose ``on`` columns occur in ``rows``, as they stood before the batch was applied.
+    """The stored rows whose ``on`` columns occur in ``rows``, with their ``FILE``, as they stood before the batch.
 
     Only the given ``periods`` are read, or those of ``rows`` if the table's date is among the columns.
     """
     if periods is None and table.dated_by in on:
         periods = table.periods_of(rows, table.dated_by)
-    return lookup(table.read(table.before(batch), periods), rows.select(*on).distinct(), on, "left_semi")
+    return lookup(with_file(table.read(table.before(batch), periods)), rows.select(*on).distinct(), on, "left_semi")
 
 
 def fold_into(
-    table: VersionedTable, sent: DataFrame, batch: Batch, summed: Sequence[str] = (), rank: Column | None = None
+    table: VersionedTable,
+    sent: DataFrame,
+    stored: DataFrame,
+    batch: Batch,
+    summed: Sequence[str] = (),
+    rank: Column | None = None,
 ) -> None:
-    """Merge the sent rows and the stored row of each key into one, and commit it.
+    """Merge the sent rows and the ``stored`` row of each of their keys into one, and commit it.
 
     The ``summed`` columns add up. All others come from the row with the greatest ``rank``.
     """
-    rows = sent.select(*table.schema.names)
-    both = [stored_for(table, rows, table.key, batch).withColumn("_stored", F.lit(True)), rows]
+    both = [stored, sent.select(*table.schema.names)]
     taken = [name for name in table.schema.names if name not in {*table.key, *summed}]
     winner = F.max(F.struct(rank.alias("_rank"), *taken)) if taken else None
     merged = (
         union_all(both)
         .groupBy(*table.key)
         .agg(
-            effect_of(F.bool_or("_stored")),
-            F.max(F.when(F.col("_stored"), F.col(table.dated_by))).alias(f"previous_{table.dated_by}"),
+            effect_of(F.max(FILE).isNotNull()),
+            F.max(FILE).alias(FILE),
             *(F.sum(name).alias(name) for name in summed),
             *(winner[name].alias(name) for name in taken),
         )

@@ -90,7 +90,8 @@ def follow_windows(landing: Landing, out_dir: str) -> DataFrame:
         nearby = seen.periods_of(new, "slide_start", SLIDE_SECONDS * SLIDES_PER_WINDOW)
         old = stored_for(seen, new, ["member", "event_type", "is_customer"], batch, nearby)
         with staged(_count_changes(old, new)) as changes:
-            fold_into(windows, changes, batch, summed=["events", "customers"])
+            stored = stored_for(windows, changes, _WINDOW_KEY, batch)
+            fold_into(windows, changes, stored, batch, summed=["events", "customers"])
 
     process_available(landing.stream(EVENTS), out_dir, handle)
     window_end = add_seconds("window_start", SLIDE_SECONDS * SLIDES_PER_WINDOW).alias("window_end")

@@ -1,4 +1,7 @@
-"""Streams that keep a keyed table current. No result depends on how a stream is cut or ordered."""
+"""Streams that keep a keyed table current. No result depends on how a stream is cut or ordered.
+
+Each knows from its ``key_index`` which keys of a micro-batch are stored and where, so none scans its table.
+"""
 
 from __future__ import annotations
 
@@ -20,11 +23,13 @@ from tallyhouse.cleaning import (
 )
 from tallyhouse.dataset import Dataset
 from tallyhouse.feeds import CUSTOMERS, EVENTS, ORDERS, Feed
+from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.validation import REASON, accepted_rows
 from tallyhouse.session import concurrently
 from tallyhouse.sources.parquet import stage, staged
-from tallyhouse.sources.versioned import Batch, VersionedTable
-from tallyhouse.streaming.runner import Landing, effect_of, fold_into, process_available, replay, set_aside, stored_for
+from tallyhouse.sources.versioned import FILE, Batch, VersionedTable
+from tallyhouse.streaming.key_index import Stored, follow_keys
+from tallyhouse.streaming.runner import Landing, effect_of, fold_into, replay, set_aside
 from tallyhouse.warehouse.mart import refresh_days, touched_days
 from tallyhouse.warehouse.schema import DIM_CUSTOMER, FCT_EVENT, FCT_ORDER, MART_DAILY_SALES, TableSpec
 from tallyhouse.warehouse.store import CUSTOMER_PERIOD_DAYS
@@ -38,11 +43,11 @@ def follow_customers(landing: Landing, out_dir: str, stored: DataFrame) -> DataF
     if table.is_blank():
         table.replace(stored.withColumns({"last_seq": F.lit(None), "rows_seen": F.lit(0)}))
 
-    def upsert(valid: DataFrame, batch: Batch) -> None:
+    def upsert(valid: DataFrame, stored_in: Stored, batch: Batch) -> None:
         rows = valid.withColumns({"last_seq": F.col("seq"), "rows_seen": F.lit(1)})
-        fold_into(table, rows, batch, summed=["rows_seen"], rank=F.col("last_seq"))
+        fold_into(table, rows, stored_in(table, rows), batch, summed=["rows_seen"], rank=F.col("last_seq"))
 
-    _follow(landing, CUSTOMERS, out_dir, tag_customers, upsert)
+    _follow(landing, CUSTOMERS, out_dir, table, tag_customers, upsert)
     return table.read()
 
 
@@ -62,10 +67,10 @@ def follow_orders(landing: Landing, out_dir: str, stored: DataFrame, known: Data
     # Only the opening rows have nulls here. They win ties, and without a version they always win.
     rank = F.struct(F.isnull("updated_at"), "updated_at", F.isnull("applied_seq"), F.bitwise_not("applied_seq"))
 
-    def upsert(valid: DataFrame, batch: Batch) -> None:
-        fold_into(table, valid.withColumnRenamed("seq", "applied_seq"), batch, rank=rank)
+    def upsert(valid: DataFrame, stored_in: Stored, batch: Batch) -> None:
+        fold_into(table, valid.withColumnRenamed("seq", "applied_seq"), stored_in(table, valid), batch, rank=rank)
 
-    _follow(landing, ORDERS, out_dir, lambda raw: tag_orders(ORDERS.parse(raw), known), upsert)
+    _follow(landing, ORDERS, out_dir, table, lambda raw: tag_orders(ORDERS.parse(raw), known), upsert)
     return table.read()
 
 
@@ -83,42 +88,41 @@ def follow_events(landing: Landing, out_dir: str) -> DataFrame:
     """
     variant_schema = _without_stamp(FCT_EVENT).add("digest", "binary").add("seq", "long").add("copies", "long")
     event_schema = _without_stamp(FCT_EVENT).add("variants", "long").add("copies", "long")
-    variants = VersionedTable(landing.spark, f"{out_dir}/event_variants", variant_schema, ["digest"], "event_ts")
+    variant_key = ["event_id", "digest"]
+    variants = VersionedTable(landing.spark, f"{out_dir}/event_variants", variant_schema, variant_key, "event_ts")
     events = VersionedTable(landing.spark, f"{out_dir}/events", event_schema, ["event_id"], "event_ts")
 
     def tag(raw: DataFrame) -> DataFrame:
         text = F.to_json(F.array(*EVENTS.delivered.values()))
         return tag_events(raw.withColumn("digest", F.unhex(F.sha2(text, 256))))
 
-    def upsert(valid: DataFrame, batch: Batch) -> None:
-        sent = valid.withColumn("copies", F.lit(1)).select(*variant_schema.names, F.lit(False).alias("stored"))
-        stored = stored_for(variants, sent, ["event_id"], batch).withColumn("stored", F.lit(True))
+    def upsert(valid: DataFrame, stored_in: Stored, batch: Batch) -> None:
+        sent = valid.withColumn("copies", F.lit(1)).select(*variant_schema.names)
         merged = (
-            stored.unionByName(sent)
+            union_all([stored_in(variants, sent), sent])
             .groupBy("digest", *EVENTS.columns)
             .agg(
                 F.min("seq").alias("seq"),
-                F.min(F.when(F.col("stored"), F.col("seq"))).alias("stored_seq"),
                 F.sum("copies").alias("copies"),
-                F.bool_or("stored").alias("stored"),
-                F.bool_or(~F.col("stored")).alias("sent"),
+                F.max(FILE).alias(FILE),
+                F.bool_or(F.isnull(FILE)).alias("sent"),
             )
         )
         with staged(merged) as rows:
-            last = F.max(F.struct("seq", *FCT_EVENT.content))
-            current = rows.groupBy(F.xxhash64("event_id").alias("hash"), "event_id").agg(
+            last, places = F.max(F.struct("seq", *FCT_EVENT.content)), stored_in(events, sent).select("event_id", FILE)
+            by_event = union_all([rows.drop(FILE), places]).groupBy(F.xxhash64("event_id").alias("hash"), "event_id")
+            current = by_event.agg(
                 *(last[name].alias(name) for name in FCT_EVENT.content),
-                F.count("*").alias("variants"),
+                F.count("digest").alias("variants"),
                 F.sum("copies").alias("copies"),
-                effect_of(F.bool_or("stored")),
-                F.max_by("event_ts", "stored_seq").alias("previous_event_ts"),
+                effect_of(F.max(FILE).isNotNull()),
+                F.max(FILE).alias(FILE),
             )
-            unmoved = F.col("event_ts").alias("previous_event_ts")
-            changed = rows.where("sent").select(*variant_schema.names, effect_of(F.col("stored")), unmoved)
+            changed = rows.where("sent").select(*variant_schema.names, effect_of(F.isnotnull(FILE)), FILE)
             writes = partial(variants.write, changed, batch), partial(events.write, current.drop("hash"), batch)
             concurrently(landing.spark, *writes)
 
-    _follow(landing, EVENTS, out_dir, tag, upsert)
+    _follow(landing, EVENTS, out_dir, variants, tag, upsert)
     return events.read()
 
 
@@ -138,22 +142,22 @@ def follow_sales(landing: Landing, out_dir: str, known: DataFrame) -> DataFrame:
     orders = VersionedTable(landing.spark, f"{out_dir}/order_state", schema, ["order_id"], "created_at")
     mart = VersionedTable(landing.spark, f"{out_dir}/mart_daily_sales", MART_DAILY_SALES.schema, ["dt"])
 
-    def handle(arrived: DataFrame, batch: Batch) -> None:
+    def handle(parsed: DataFrame, stored_in: Stored, batch: Batch) -> None:
         counts_on = F.when(F.col(REASON).isNull(), F.col("created_at"))
-        marked = with_customer_known(newest_versions(ORDERS.parse(arrived)), known)
+        marked = with_customer_known(newest_versions(parsed), known)
         screened = validate_orders(marked, strict=False).dropna(subset="order_id").withColumn("created_at", counts_on)
         with staged(screened.select(*orders.schema.names)) as sent:
             version = F.struct("updated_at", "seq")
-            before = stored_for(orders, sent, ["order_id"], batch).select(
-                "order_id", version.alias("previous_version"), F.col("created_at").alias("previous_created_at")
+            before = stored_in(orders, sent).select(
+                "order_id", version.alias("previous_version"), F.col("created_at").alias("previous_created_at"), FILE
             )
             was_stored = F.col("previous_version").isNotNull()
             newer = sent.join(before, "order_id", "left").where(~was_stored | (version > F.col("previous_version")))
             commit = orders.write(newer.select("*", effect_of(was_stored)).drop("previous_version"), batch)
         changes = orders.written_by(commit, "previous_created_at timestamp")
-        refresh_days(mart, orders, touched_days(changes, F.current_timestamp()), batch)
+        refresh_days(mart, orders, commit, touched_days(changes, F.current_timestamp()), batch)
 
-    process_available(landing.stream(ORDERS), out_dir, handle)
+    follow_keys(landing, ORDERS, out_dir, orders, ORDERS.parse, handle)
     if oversized := orders.read().where("created_at IS NOT NULL AND amount_eur IS NULL").select("order_id").first():
         raise ValueError(f"the amount of order {oversized.order_id} does not fit the warehouse")
     return mart.read().drop("updated_at").orderBy("dt")
@@ -169,17 +173,17 @@ def _follow(
     landing: Landing,
     feed: Feed,
     out_dir: str,
+    table: VersionedTable,
     tag: Callable[[DataFrame], DataFrame],
-    upsert: Callable[[DataFrame, Batch], None],
+    upsert: Callable[[DataFrame, Stored, Batch], None],
 ) -> None:
     """Validate each micro-batch once, then quarantine its rejects and upsert the rest side by side."""
 
-    def handle(arrived: DataFrame, batch: Batch) -> None:
-        with staged(tag(arrived)) as tagged:
-            steps = partial(set_aside, tagged, feed, out_dir, batch), partial(upsert, accepted_rows(tagged), batch)
-            concurrently(landing.spark, *steps)
+    def handle(tagged: DataFrame, stored_in: Stored, batch: Batch) -> None:
+        valid = partial(upsert, accepted_rows(tagged), stored_in, batch)
+        concurrently(landing.spark, partial(set_aside, tagged, feed, out_dir, batch), valid)
 
-    process_available(landing.stream(feed), out_dir, handle)
+    follow_keys(landing, feed, out_dir, table, tag, handle)
 
 
 def _without_stamp(spec: TableSpec) -> StructType:

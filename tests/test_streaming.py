@@ -1,6 +1,7 @@
 """Streams give the same tables however they are cut and ordered, and through crashes."""
 
 import json
+import threading
 from contextlib import suppress
 from datetime import date
 from decimal import Decimal
@@ -16,9 +17,10 @@ from tallyhouse.dataset import Dataset
 from tallyhouse.feeds import CUSTOMERS, EVENTS, FEEDS, ORDERS
 from tallyhouse.operators.validation import rejected_rows
 from tallyhouse.plans.load import take_over
+from tallyhouse.sources import versioned
 from tallyhouse.sources.files import Files
 from tallyhouse.sources.versioned import VersionedTable
-from tallyhouse.streaming.ingest import ingest_available
+from tallyhouse.streaming.ingest import dead_letters, ingest_available
 from tallyhouse.streaming.matching import follow_matches
 from tallyhouse.streaming.runner import Landing
 from tallyhouse.streaming.traffic import follow_rejects, follow_sessions, follow_windows
@@ -123,6 +125,51 @@ def test_a_new_checkpoint_loses_nothing(spark, tmp_path):
     assert sorted(rows_of(warehouse.customers.read(), "customer_id")) == [(1,), (2,)]
 
 
+def test_a_damaged_record_is_set_aside_and_stops_nothing(spark, tmp_path):
+    warehouse, folder = Warehouse(spark, str(tmp_path / "warehouse")).create(), tmp_path / "landing" / "customers"
+    folder.mkdir(parents=True)
+    # The second record is made up to have a field too many.
+    records = ["1,2026-07-01,1,7,2026-01-01", "2,2026-07-01,1,8,2026-01-01,,,,", "3,2026-07-01,1,9,2026-01-01"]
+    (folder / "a.csv").write_text("\n".join([",".join(CUSTOMERS.raw_schema.names), *records]))
+    ingest_available(Landing(spark, str(folder.parent), "csv"), str(tmp_path), warehouse)
+    assert sorted(rows_of(warehouse.customers.read(), "customer_id")) == [(7,), (9,)]
+    assert rows_of(dead_letters(spark, str(tmp_path)).read(), "record_no", "raw_text") == [(2, records[1])]
+
+
+@pytest.mark.parametrize(
+    "name, line",
+    [
+        ("stream_customer_upsert", "{key},2020-0{month}-01,DE,{month}@example.com,true"),
+        ("stream_order_upsert", "{key},3,2020-0{month}-01,2021-0{month}-01,paid,5,0,EUR"),
+        ("stream_daily_sales", "{key},3,2020-0{month}-01,2021-0{month}-01,paid,5,0,EUR"),
+        ("stream_clean_events", "{key},3,2020-0{month}-01,purchase,,web"),
+    ],
+)
+def test_a_keyed_micro_batch_opens_only_where_the_state_store_has_seen_its_keys(
+    spark, awkward_shop, tmp_path, monkeypatch, name, line
+):
+    ([feed], make_job), landing, out = STREAMS[name], Landing(spark, str(tmp_path / "landing")), tmp_path / "out"
+    follow, scan, opened = make_job(Dataset(spark, awkward_shop)), VersionedTable._scan, set()
+
+    def run(*rows):
+        landing.deliver(feed, raw_feed(spark, feed, "\n".join(line.format(key=key, month=n) for key, n in rows)))
+        follow(landing, str(out))
+
+    def watched(table, paths, extra=""):
+        if table.dated_by and threading.current_thread() is not threading.main_thread():
+            periods = {path.split("/")[2].removeprefix("period=") for path in paths if path.startswith("data/")}
+            opened.update(month for month in range(1, 8) if table.periods_on([date(2020, month, 1)]) <= periods)
+        return scan(table, paths, extra)
+
+    run(*((9000 + month, month) for month in range(1, 8)))
+    monkeypatch.setattr(VersionedTable, "_scan", watched)
+    monkeypatch.setattr(versioned, "PROBE_KEYS", 0)
+    run((9002, 9), (9100, 9))
+    # A period of customers is a quarter long.
+    assert {2} <= opened <= ({2, 3, 4} if feed is CUSTOMERS else {2})
+    assert any(out.glob("checkpoint/state/*/*/*.changelog"))
+
+
 def test_an_oversized_amount_matters_only_while_it_is_the_newest(spark, tmp_path):
     landing, known = Landing(spark, str(tmp_path / "landing")), spark.createDataFrame([(1,)], "customer_id long")
 
