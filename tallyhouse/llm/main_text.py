@@ -107,14 +107,15 @@ def best_threshold(values: np.ndarray) -> float:
 def _candidates(page: Outline, plain: np.ndarray) -> tuple[np.ndarray, int | None]:
     """Which lines the markup leaves as possible content, and the line that is the headline."""
     before = bounds(plain)
-    leads = bounds(_inside(page, lambda element: element.name == "h1" or _is_main(element)))
+    titled = np.array([line.element.name in HEADINGS and _is_title(page, line) for line in page.lines], bool)
+    leads = bounds(titled | _inside(page, lambda element: element.name == "h1" or _is_main(element)))
 
     def is_furniture(element: Element) -> bool:
         if element.name not in FURNITURE_ELEMENTS and FURNITURE_WORDS.isdisjoint(_words(element)):
             return False
         # A form around the whole page, an unclosed menu or a wrapper named "has-sidebar" is none.
         has_most = 2 * (before[element.end] - before[element.first]) > before[-1]
-        return not (has_most and leads[element.end] - leads[element.first] == leads[-1] > 0)
+        return not (has_most and leads[element.end] > leads[element.first])
 
     def is_header(element: Element) -> bool:
         return element.name == "header" or not HEADER_WORDS.isdisjoint(_words(element))
@@ -131,9 +132,7 @@ def _headline(page: Outline, free: np.ndarray, counts: np.ndarray) -> int | None
     """The heading that the title repeats, or else the first ``h1``; rather one outside the page's header."""
 
     def merit(at: int) -> tuple[bool, bool, int, int]:
-        text, is_top = page.lines[at].text, page.lines[at].element.name == "h1"
-        shared = min(len(text), len(page.title)) if text in page.title or page.title in text else 0
-        is_titled = 2 * shared > len(page.title)
+        is_titled, is_top = _is_title(page, page.lines[at]), page.lines[at].element.name == "h1"
         return is_titled or (is_top and counts[at]), counts[at], is_titled + is_top, -at
 
     headings = (at for at, line in enumerate(page.lines) if line.element.name in HEADINGS and free[at])
@@ -141,6 +140,12 @@ def _headline(page: Outline, free: np.ndarray, counts: np.ndarray) -> int | None
     return best if best is not None and merit(best)[0] else None
 
 
+def _is_title(page: Outline, line: Line) -> bool:
+    """A title may add the site's name to the headline, or cut it short."""
+    is_shared = line.text in page.title or page.title in line.text
+    return is_shared and 2 * min(len(line.text), len(page.title)) > len(page.title)
+
+
 def _region(page: Outline, weights: np.ndarray, headline: int | None) -> range:
     """The lines of the heaviest container: all of the article around it, or else from its first to its last prose."""
     containers, articles = _nearest(page, lambda one: one.name not in _PROSE), _nearest(page, _is_article)
@@ -162,8 +167,9 @@ def _region(page: Outline, weights: np.ndarray, headline: int | None) -> range:
         kinds[_kind(page.lines[at].element)] += weights[at]
     usual = max(kinds, key=kinds.get)
     prose = [at for at in flow if page.lines[at].element.name in _PROSE or _kind(page.lines[at].element) == usual]
+    tables = (at for at in weighted if homes[at].name == "tr" and core.holds(at))
     first = headline if headline is not None and prose[0] < headline <= prose[-1] else prose[0]
-    return range(first, prose[-1] + 1)
+    return range(first, max([prose[-1], *tables]) + 1)
 
 
 def _is_prose(line: Line, is_dense: bool) -> bool:

@@ -9,7 +9,6 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tallyhouse.llm.main_text import best_threshold, dense_lines, extract_main_text, main_text, smoothed
 from tallyhouse.llm.page_lines import read_outline
@@ -98,12 +97,14 @@ def test_smoothing_is_a_gaussian_mean_and_carries_short_lines_with_their_surroun
     [
         ("plain &amp; bare &#x1F6D2; AT&T", "plain & bare \U0001f6d2 AT&T"),
         ("<p>one<br>two<![if x]><!-- <p>no --> <![bad>&amp;lt;</p>", "one\ntwo &lt;"),
-        ("<p>a <style-guide>b</style-guide> <a title='1 < 2' href=x>c</a> d e<svg><title>no</title></svg>", "a b c d e"),
+        ("<p>a <style-guide>b</style-guide> <a title='1 < 2' href=x>c</a> d<svg><title>no</title></svg>", "a b c d"),
         ("<p>cut off <a href='", "cut off"),
-        ("<p>a&#" + "9" * 5000 + ";", "a�"),
+        ("<p>a&#" + "9" * 5000 + ";", "a\ufffd"),
         ("<nav><a href=/>Home</a></nav><footer>All rights reserved</footer>", ""),
+        ("<header><h1>Site</h1></header><div class=with-sidebar><h1>Head</h1><p>body text", "Head\nbody text"),
+        ("<div><h1>Head</h1><p>as follows<table><tr><td>1<td>2</table></div><div>end</div>", "Head\nas follows\n1\n2"),
     ],
-    ids=range(6),
+    ids=range(8),
 )
 def test_broken_and_unusual_markup(page, text):
     assert text_of(page) == text
