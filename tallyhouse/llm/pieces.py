@@ -1,10 +1,10 @@
 """SentencePiece encoding through a table of distinct chunks, and decoding.
 
 A chunk is a word with the spaces before it. Where no piece reaches from a word into the spaces after it, a text's ids
-are its chunks' ids in a row, and a corpus has far fewer distinct chunks than words. Spark finds the chunks that recur
-across the corpus and segments each once. That table is joined to the texts' chunks where the texts lie, and the ids are
-put back by position, so no text or word occurrence is shuffled. A chunk that the table lacks is segmented once in each
-slice of texts that has it.
+are its chunks' ids in a row, and a corpus has far fewer distinct chunks than words. Spark finds the distinct chunks of
+the corpus and segments each once. That table is joined to the texts' chunks where the texts lie, and the ids are
+put back by position, so no text or word occurrence is shuffled. Where a corpus has more chunks than the table can hold,
+the rarest are segmented once in each slice of texts that has them.
 """
 
 from __future__ import annotations
@@ -56,21 +56,22 @@ def chunk_table(docs: DataFrame, model: bytes, max_chunks: int = TABLE_CHUNKS) -
     with scratch() as rest:
         # On a logarithmic scale, the histogram of reaches has a few hundred steps however large the corpus.
         reach = F.floor(16 * F.log2(F.count("*"))).alias("reach")
-        recurring = rest(seen.groupBy("chunk").agg(reach).where(F.col("reach") > 0))
+        distinct = rest(seen.groupBy("chunk").agg(reach))
         taken, least_reach = 0, float("inf")
-        for reach, count in sorted(recurring.groupBy("reach").count().collect(), reverse=True):
+        for reach, count in sorted(distinct.groupBy("reach").count().collect(), reverse=True):
             if (taken := taken + count) <= max_chunks:
                 least_reach = reach
-        chosen = recurring.where(F.col("reach") >= least_reach).select("chunk")
+        chosen = distinct.where(F.col("reach") >= least_reach).select("chunk")
         segmented = chosen.mapInArrow(partial(_segment_chunks, model), "key long, chunk string, ids array<int>")
         return segmented.toArrow().sort_by("key").combine_chunks()
 
 
 def encode(docs: DataFrame, model: bytes, table: pa.Table | None = None) -> DataFrame:
-    """Add ``ids``: each whole text as the model encodes it, without begin or end ids.
+    """Add or replace ``ids``: each whole text as the model encodes it, without begin or end ids.
 
     ``table`` is a ``chunk_table`` of the same model, by default that of ``docs``. Any table gives the same ids. Null
-    and empty texts have no ids. Rows are encoded each by itself, so ids, ties and repeated rows don't matter.
+    and empty texts have no ids. Rows are encoded each by itself, so ids, ties and repeated rows don't matter, and an
+    empty table gives an empty one.
     """
     return docs.withColumn("ids", _encoded(docs, model, table, "array<int>", lambda _, ids: ids))
 
