@@ -3,9 +3,11 @@ from pathlib import Path
 
 import pytest
 
+from tallyhouse.catalog import jobs
 from tallyhouse.session import build_session
 from tallyhouse.sources.versioned import VersionedTable
-from tests.shop import write_awkward_shop
+from tests.shop import write_awkward_shop, write_shop
+from tests.support import assert_same_rows, rows_of
 
 
 @pytest.fixture(scope="session")
@@ -47,6 +49,17 @@ def configure(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def check(spark, tmp_path):
+    """Run a job on a shop of the given tables, and compare its rows with the expected ones."""
+
+    def compare(job, expected, *columns, where="true", **tables):
+        result = jobs()[job](spark, write_shop(tmp_path / "shop", **tables))
+        assert_same_rows(rows_of(result.where(where), *columns), expected)
+
+    return compare
+
+
 @pytest.fixture
 def frequent_compaction(monkeypatch):
     """Fold a period's folders after every other write, as a long-running shop would many times."""

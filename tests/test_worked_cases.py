@@ -3,11 +3,7 @@
 from datetime import date, timedelta
 from decimal import Decimal
 
-import pytest
-
-from tallyhouse.catalog import jobs
-from tests.shop import write_shop
-from tests.support import assert_same_rows, rows_of, utc
+from tests.support import utc
 
 DAY, WEEK, TICK = 86_400, 7 * 86_400, 1e-6
 VIEW, CART, CHECKOUT, PURCHASE = "view_product", "add_to_cart", "checkout_started", "purchase"
@@ -35,15 +31,6 @@ def feed(*lines):
     return [(seq, JULY_1, 1, *line.split(",")) for seq, line in enumerate(lines, start=1)]
 
 
-@pytest.fixture
-def check(spark, tmp_path):
-    def compare(job, expected, *columns, where="true", **tables):
-        result = jobs()[job](spark, write_shop(tmp_path / "shop", **tables))
-        assert_same_rows(rows_of(result.where(where), *columns), expected)
-
-    return compare
-
-
 def test_a_session_survives_exactly_half_an_hour_of_silence(check):
     events = [
         *(event("b", 1, 0, source="ads"), event("a", 1, 0, source=None), event("c", 1, 1800, PURCHASE)),
