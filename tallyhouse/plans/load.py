@@ -26,7 +26,7 @@ from tallyhouse.sources.parquet import staged, write_table
 from tallyhouse.warehouse.loads import load_batch, upsert
 from tallyhouse.warehouse.mart import opening_mart, refresh_mart
 from tallyhouse.warehouse.quality import check_tables, report_failures
-from tallyhouse.warehouse.retention import erase_dormant
+from tallyhouse.warehouse.retention import erase_dormant, finish_erasure
 from tallyhouse.warehouse.schema import (
     ALL_TABLES,
     DIM_CUSTOMER,
@@ -66,6 +66,7 @@ def load_into_copy(
             data.spark, partial(take_over, data, out_dir, specs), partial(cleanup.enter_context, batch)
         )
         with warehouse.exclusive_run():
+            finish_erasure(warehouse)
             upsert(warehouse, target, rows, F.lit(run_time))
             if MART_DAILY_SALES in specs:
                 refresh_mart(warehouse)
@@ -135,6 +136,7 @@ def clean_and_load(
         partial(take_over, data, out, [DIM_CUSTOMER, FCT_ORDER]),
     )
     with warehouse.exclusive_run():
+        finish_erasure(warehouse)
         load_sales_feeds(warehouse, Dataset(spark, landing), run_time)
     customers = warehouse.customers.read().select(
         "customer_id", F.lit(True).alias("customer_known"), "country", "email", "is_active"

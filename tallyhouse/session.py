@@ -27,6 +27,8 @@ TUNING = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # A few hundred folders are listed sooner than a job could be started for them.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
+    # Adaptive execution describes the plan anew after every stage.
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
 }

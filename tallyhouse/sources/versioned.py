@@ -170,7 +170,8 @@ class VersionedTable:
             return stored
         if len(few := keys.limit(PROBE_KEYS + 1).toArrow()[key]) <= PROBE_KEYS:
             return stored.where(_among(key, few.to_pylist()))
-        return stored if key_only else with_file(self._scan(_files_of(stored.join(keys, key, "left_semi"))))
+        matches = stored.join(keys, key, "left_semi")
+        return matches if key_only else with_file(self._scan(_files_of(matches)))
 
     def before(self, batch: Batch) -> Commit:
         """The state that this batch changed or will change, for a repeatable step."""

@@ -51,7 +51,7 @@ def follow_matches(landing: Landing, out_dir: str, within_seconds: int = CONFIRM
             earlier = stored_for(matches, arrived, ["order_id"], batch, near).select(*_PURCHASE)
             purchases = earlier.unionByName(arrived.where(is_purchase).select(*_PURCHASE))
             confirming = payments.periods_of(purchases, "event_ts", within_seconds)
-            all_paid = stored_for(payments, arrived, ["order_id"], batch, confirming).unionByName(paid)
+            all_paid = stored_for(payments, arrived, ["order_id"], batch, confirming).select(*_PAYMENT).union(paid)
 
             def match() -> None:
                 with staged(_timeline(purchases, all_paid, within_seconds)) as marks:

@@ -25,9 +25,10 @@ INSERT, BEFORE, AFTER, DELETE = "insert", "before", "after", "delete"
 _SEEN = "versions"
 
 
-def position(state: State) -> dict[str, dict[str, int]]:
-    """The note for a follower's commit that has taken in all up to ``state``."""
-    return {_SEEN: {spec.name: commit.version for spec, commit in state.items()}}
+def position(follower: VersionedTable, state: State) -> dict[str, dict[str, int]]:
+    """The note for a follower's commit that has taken in all up to ``state``. It never goes back."""
+    seen = follower.last_note(_SEEN) or {}
+    return {_SEEN: {spec.name: max(commit.version, seen.get(spec.name, -1)) for spec, commit in state.items()}}
 
 
 def unseen_loads(warehouse: Warehouse, follower: VersionedTable, state: State) -> list[tuple[TableSpec, Commit]]:
@@ -40,10 +41,10 @@ def unseen_loads(warehouse: Warehouse, follower: VersionedTable, state: State) -
 
 def append_changes(warehouse: Warehouse, state: State | None = None) -> None:
     """Bring the feed up to ``state``, by default the present one. Repeating it adds nothing."""
-    state = state or warehouse.state()
-    if due := unseen_loads(warehouse, warehouse.changes, state):
+    feed, state = warehouse.changes, state or warehouse.state()
+    if due := unseen_loads(warehouse, feed, state):
         entries = (_entries(spec, changed_rows(warehouse.tables[spec], commit), commit) for spec, commit in due)
-        warehouse.changes.write(union_all([no_rows(warehouse.spark, CHANGE_FEED), *entries]), notes=position(state))
+        feed.write(union_all([no_rows(warehouse.spark, CHANGE_FEED), *entries]), notes=position(feed, state))
 
 
 def changes_on(warehouse: Warehouse, day: date) -> DataFrame:
@@ -51,6 +52,11 @@ def changes_on(warehouse: Warehouse, day: date) -> DataFrame:
     return warehouse.changes.read(periods=warehouse.changes.periods_on([day]))
 
 
+def made_by(commits: State) -> str:
+    """The condition for the feed's entries that one of these commits has made."""
+    return " OR ".join(f"table_name = '{spec.name}' AND version = {commit.version}" for spec, commit in commits.items())
+
+
 def apply_changes(spec: TableSpec, copy: DataFrame, changes: DataFrame) -> DataFrame:
     """A downstream copy of a table after some entries of the feed. Applying them twice does no harm."""
     outcomes = changes.where((F.col("table_name") == spec.name) & (F.col("change") != BEFORE))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse.feeds import FEEDS, Feed
+from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.upsert import require_key
 from tallyhouse.operators.validation import REASON, conform, refuse_nulls
 from tallyhouse.session import concurrently
@@ -23,6 +24,7 @@ from tallyhouse.sources.versioned import PERIOD_DAYS, Batch, Commit, VersionedTa
 from tallyhouse.warehouse.lock import LEASE, Fence, leased
 from tallyhouse.warehouse.schema import (
     ALL_TABLES,
+    ANY_ROW,
     CHANGE_FEED,
     DIM_CUSTOMER,
     ERASURE_LOG,
@@ -91,6 +93,14 @@ class Warehouse:
         """The loaded tables as ``batch`` found them."""
         return {spec: self.tables[spec].before(batch) for spec in LOADED_TABLES}
 
+    def stacked(self, state: State | None = None) -> DataFrame:
+        """The rows of the three loaded tables under one layout, led by ``table_name`` and the key as ``row_key``."""
+        named = (
+            self.tables[spec].read(at).selectExpr("*", f"'{spec.name}' AS table_name", f"string({spec.key}) AS row_key")
+            for spec, at in (state or self.state()).items()
+        )
+        return union_all(named).select("table_name", "row_key", *ANY_ROW.names)
+
     def create(self, opening: Mapping[TableSpec, DataFrame] | None = None) -> Warehouse:
         """Create the absent tables, and fill those that never held rows with their ``opening`` rows.
 

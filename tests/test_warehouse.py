@@ -221,6 +221,23 @@ def test_later_loads_bring_all_feeds_and_leave_withdrawn_rows_out(data):
     assert raw_rows["orders"] == 0 and raw_rows["events"] > 0 and raw_rows["customers"] > 0
 
 
+def test_a_delivery_that_fails_its_load_can_be_withdrawn_to_get_past_it(spark, tmp_path):
+    def order(seq, day, amount):
+        return seq, day, seq, str(seq), "1", "2026-07-01", "2026-07-01", "paid", amount, "0", "EUR"
+
+    people = [(seq, day, 9, str(seq), "2026-01-01", None, None, None) for seq, day in enumerate(DATES[:2], start=1)]
+    orders = [order(1, DATES[0], "1e13"), order(2, DATES[1], "5")]
+    data = Dataset(spark, write_shop(tmp_path / "shop", customer_feed=people, order_feed=orders))
+    warehouse = take_over(data, None, ALL_TABLES)
+    with pytest.raises(Exception, match="fit|NUMERIC_VALUE_OUT_OF_RANGE"):
+        catch_up(warehouse, data)
+    assert warehouse.customers.read().count() == 2 and Progress(warehouse).unfinished() == DATES[:2]
+    with pytest.raises(ValueError, match="unfinished"):
+        withdraw_orders(warehouse, data, DATES[0])
+    assert catch_up(warehouse, data) == DATES[1]
+    assert rows_of(warehouse.mart.read(), "net_revenue_eur") == [(5,)] and warehouse.changes.read().count() == 3
+
+
 def test_erasure_leaves_no_trace_of_dormant_customers_and_nothing_else_changes(spark, tmp_path):
     old, cutoff = utc("2026-04-30T23:59:59.999999"), utc("2026-05-01")
     people = [(1, old, False), (2, old, None), (3, cutoff, False), (4, None, False), (5, old, False), (6, None, False)]
