@@ -19,6 +19,7 @@ import uuid
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
+from functools import cached_property
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -152,6 +153,11 @@ class VersionedTable:
         """The rows as of ``commit``, by default the latest. Given ``periods``, no other folder is opened."""
         return self._scan(_paths(commit or self.latest(), periods))
 
+    def locate(self, commit: Commit | None = None, periods: Collection[str] | None = None) -> DataFrame:
+        """Like ``read``, with each row's ``FILE``."""
+        commit = commit or self.latest()
+        return _with_file(self.read(commit, periods), _paths(commit, periods))
+
     def probe(
         self,
         rows: DataFrame,
@@ -159,19 +165,19 @@ class VersionedTable:
         periods: Collection[str] | None = None,
         key_only: bool = False,
     ) -> DataFrame:
-        """Like ``read``, with each row's ``FILE``, but sure to have only the rows whose first key is in ``rows``.
+        """Like ``locate``, but sure to have only the rows whose first key is in ``rows``.
 
         For a few keys it skips the row groups that their Bloom filters rule out. For many it looks through the key
         column and skips the files without any, unless that is the only column wanted.
         """
         key, paths = self.key[0], _paths(commit or self.latest(), periods)
-        keys, stored = rows.select(key).dropna(), with_file(self._scan(paths))
+        keys, stored = rows.select(key).dropna(), _with_file(self._scan(paths), paths)
         if not paths:
             return stored
         if len(few := keys.limit(PROBE_KEYS + 1).toArrow()[key]) <= PROBE_KEYS:
             return stored.where(_among(key, few.to_pylist()))
         matches = stored.join(keys, key, "left_semi")
-        return matches if key_only else with_file(self._scan(_files_of(matches)))
+        return matches if key_only else _with_file(self._scan(files := _files_of(matches)), files)
 
     def before(self, batch: Batch) -> Commit:
         """The state that this batch changed or will change, for a repeatable step."""
@@ -192,7 +198,7 @@ class VersionedTable:
         if done := self.find(batch):
             return done
         previous = self.latest()
-        files = _files_of(pick(with_file(self.read(previous))))
+        files = _files_of(pick(self.locate(previous)))
         return self._swap(previous, files, conform(change(self._scan(files)), self.schema, self.root), batch)
 
     def replace_days(self, days: Collection[date], rows: DataFrame, batch: Batch) -> Commit:
@@ -317,10 +323,14 @@ class VersionedTable:
     def _scan(self, folders: Sequence[str], extra: str = "") -> DataFrame:
         if not folders:
             return no_rows(self.spark, self.schema)
-        declared = ", ".join(filter(None, [self.schema.toDDL(), extra]))
+        declared = ", ".join(filter(None, [self._ddl, extra]))
         paths = (f"{self.root}/{folder}" for folder in folders)
         return self.spark.read.schema(declared).parquet(*paths, recursiveFileLookup=True)
 
+    @cached_property
+    def _ddl(self) -> str:
+        return self.schema.toDDL()
+
     def _new_write(self) -> str:
         name = uuid.uuid4().hex
         self._own_writes.add(name)
@@ -330,12 +340,6 @@ class VersionedTable:
         return f"{self.root}/commits/{version:08d}"
 
 
-def with_file(scan: DataFrame) -> DataFrame:
-    """Add ``FILE`` to what ``read`` has returned."""
-    path = F.col("_metadata.file_path") if scan.inputFiles() else F.lit("")
-    return scan.withColumn(FILE, F.substring_index(path, "/", -4))
-
-
 def folder_of(path: str) -> str:
     """The folder ``data/<write>/period=<number>`` that a commit's path is, or lies in."""
     return "/".join(path.split("/")[:3])
@@ -345,6 +349,10 @@ def _paths(commit: Commit, periods: Collection[str] | None = None) -> list[str]:
     return [path for period, paths in commit.parts.items() if periods is None or period in periods for path in paths]
 
 
+def _with_file(scan: DataFrame, paths: Sequence[str]) -> DataFrame:
+    return scan.selectExpr("*", f"substring_index({'_metadata.file_path' if paths else 'NULL'}, '/', -4) AS {FILE}")
+
+
 def _files_of(rows: DataFrame) -> list[str]:
     return [row[FILE] for row in rows.select(FILE).distinct().collect()]
 

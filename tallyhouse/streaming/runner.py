@@ -28,7 +28,7 @@ from tallyhouse.session import concurrently, output_folder
 from tallyhouse.sources.csv_feeds import arriving_files, as_raw_rows, read_records, write_csv
 from tallyhouse.sources.files import Files
 from tallyhouse.sources.parquet import staged
-from tallyhouse.sources.versioned import ADDS, EFFECT, FILE, REPLACES, Batch, VersionedTable, with_file
+from tallyhouse.sources.versioned import ADDS, EFFECT, FILE, REPLACES, Batch, VersionedTable
 from tallyhouse.warehouse.store import quarantine_table
 
 Result = TypeVar("Result")
@@ -150,7 +150,7 @@ def stored_for(
     """
     if periods is None and table.dated_by in on:
         periods = table.periods_of(rows, table.dated_by)
-    return lookup(with_file(table.read(table.before(batch), periods)), rows.select(*on).distinct(), on, "left_semi")
+    return lookup(table.locate(table.before(batch), periods), rows.select(*on).distinct(), on, "left_semi")
 
 
 def fold_into(

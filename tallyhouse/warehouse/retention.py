@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallyhouse.feeds import CUSTOMERS, EVENTS, Feed
 from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.session import concurrently
-from tallyhouse.sources.versioned import DELETES, EFFECT, REPLACES, Batch, with_file
+from tallyhouse.sources.versioned import DELETES, EFFECT, REPLACES, Batch
 from tallyhouse.warehouse.changes import append_changes
 from tallyhouse.warehouse.progress import Progress, date_of
 from tallyhouse.warehouse.schema import DIM_CUSTOMER, FCT_EVENT, TableSpec
@@ -80,7 +80,7 @@ def finish_erasure(warehouse: Warehouse) -> None:
 
     def erase(spec: TableSpec, **outcome: str | None) -> None:
         table, logged = warehouse.tables[spec], {"old": F.struct(*spec.schema.names), "batch_date": F.col("place")}
-        rows = theirs(with_file(table.read()))
+        rows = theirs(table.locate())
         table.write(rows.withColumns({**logged, **{name: F.lit(value) for name, value in outcome.items()}}), batch)
 
     def scrub_rejects(feed: Feed) -> None:
