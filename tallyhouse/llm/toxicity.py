@@ -47,6 +47,8 @@ _DOUBT = 0.05
 _LIFT = 0.25
 # About so many terms are taken for telling by chance.
 _FALSE_TERMS = 0.1
+# A search holds a score for each text and row of a block, so it takes this many texts at a time.
+_SEARCH_ROWS = 256
 _VECTORS = "doc_id long, toxic int, terms array<int>, counts array<int>"
 _SEPARATORS = np.array([byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)], np.uint8)
 _EVIDENCE = pa.struct([("doc_id", pa.int64()), ("similarity", pa.float64()), ("toxic", pa.int32())])
@@ -157,7 +159,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         received = cloudpickle.loads(shipped.value)
-        return (_scored(received, texts[cut]) for texts in batches for cut in slices(texts))
+        sliced = (texts[cut] for texts in batches for cut in slices(texts))
+        return (_scored(received, texts) for texts in _few_at_a_time(sliced))
 
     scored = F.arrow_udf(score, _SCORED).asNondeterministic()(F.col("text"))
     return with_fields(docs, scored, ["score", "predicted", "terms", "neighbours"])
@@ -167,6 +170,10 @@ def _shipped(docs: DataFrame, value: Vocabulary | ToxicityModel) -> Broadcast:
     return docs.sparkSession.sparkContext.broadcast(cloudpickle.dumps(value))
 
 
+def _few_at_a_time(parts: Iterator[pa.Array | pa.RecordBatch]) -> Iterator[pa.Array | pa.RecordBatch]:
+    return (part.slice(first, _SEARCH_ROWS) for part in parts for first in range(0, len(part), _SEARCH_ROWS))
+
+
 def _vocabulary(counts: DataFrame, prior: float) -> Vocabulary:
     telling = _telling_terms(_repeated_in_toxic(counts), prior)
     words = counts.select("term").where(~F.col("term").endswith("*")).distinct().toArrow()["term"].combine_chunks()
@@ -225,7 +232,7 @@ def _calibrated(model: ToxicityModel, vectors: DataFrame) -> ToxicityModel:
 
     def leave_one_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         received = cloudpickle.loads(shipped.value)
-        for batch in batches:
+        for batch in _few_at_a_time(batches):
             (terms, lengths), (counts, _) = list_values(batch["terms"]), list_values(batch["counts"])
             rows, cosines = received.nearest(Rows(terms, counts, lengths), received.neighbours + 1)
             is_own = received.index.ids[rows] == batch["doc_id"].to_numpy()[:, None]
@@ -266,7 +273,7 @@ def _terms(words: pa.Array) -> pa.Array:
 
 
 def _term_statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in (batch[cut] for batch in batches for cut in slices(batch["text"], 1 << 22)):
+    for part in (batch[cut] for batch in batches for cut in slices(batch["text"])):
         words, sizes = _words(part["text"])
         words = words.dictionary_encode()
         distinct, number = words.dictionary, words.indices.to_numpy()
