@@ -66,6 +66,8 @@ def find_repeats(docs: DataFrame, min_words: int = MIN_WORDS, anchor_words: int
         raise ValueError("anchor_words must be between 1 and min_words")
     texts = id_and_text(docs).withColumn("text_hash", F.hash("text"))
     with scratch() as rest:
+        if not texts.groupBy("doc_id").count().where("count > 1").isEmpty():
+            texts = rest(texts.distinct())
         anchors = rest(texts.mapInArrow(partial(_winnow, min_words, anchor_words), _ANCHORS))
         chains = rest(_chains(_seeds(anchors)))
         found = [rest(_with_excerpts(chains, texts).mapInArrow(partial(_extend, min_words, anchor_words), _SPANS))]
@@ -141,10 +143,8 @@ def _with_excerpts(chains: DataFrame, texts: DataFrame) -> DataFrame:
     def holds(doc_id: str, text_hash: str) -> Column:
         return (F.col(doc_id) == F.col("holder")) & (F.col(text_hash) == F.col("held_hash"))
 
-    # Both joins read the same shuffle of the texts, whose order also serves to skip repeated rows.
-    is_repeat = F.lag(F.lit(True), default=False).over(Window.partitionBy("holder", "held_hash").orderBy("held_hash"))
-    distinct = texts.toDF("holder", "text", "held_hash").withColumn("is_repeat", is_repeat).where(~F.col("is_repeat"))
-    contents = distinct.select("holder", "held_hash", let(F.col("text").cast("binary"), blocks).alias("blocks"))
+    # Both joins read the same shuffle of the texts.
+    contents = texts.select(*_DOCUMENT, let(F.col("text").cast("binary"), blocks)).toDF("holder", "held_hash", "blocks")
     sourced = chains.join(contents, holds("source_id", "source_hash"))
     sourced = sourced.withColumn("theirs", excerpt("source_start", "source_end")).drop(*contents.columns)
     return sourced.join(contents, holds(*_DOCUMENT)).select(
