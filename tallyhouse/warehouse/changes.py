@@ -2,7 +2,8 @@
 
 A new key gives an ``insert``. A row that differs gives ``before`` and ``after``, and one that a withdrawal or an
 erasure takes away gives a ``delete`` with its old values. Downstream copies follow the warehouse by the feed, and
-withdrawals go back in time by it, so neither needs superseded table files.
+withdrawals go back in time by it, so neither needs superseded table files. Daily loads and streams append to it as they
+go; a single batch load, which has no date, enters with the next call of ``append_changes``.
 """
 
 from __future__ import annotations

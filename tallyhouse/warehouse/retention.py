@@ -14,11 +14,12 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.feeds import CUSTOMERS, EVENTS, Feed
+from tallyhouse.feeds import CUSTOMERS, EVENTS, FEEDS, Feed
 from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.session import concurrently
 from tallyhouse.sources.versioned import DELETES, EFFECT, REPLACES, Batch
 from tallyhouse.warehouse.changes import append_changes
+from tallyhouse.warehouse.mart import refresh_mart
 from tallyhouse.warehouse.progress import Progress, date_of
 from tallyhouse.warehouse.schema import DIM_CUSTOMER, FCT_EVENT, TableSpec
 from tallyhouse.warehouse.store import Warehouse
@@ -96,6 +97,18 @@ def finish_erasure(warehouse: Warehouse) -> None:
     warehouse.changes.amend(theirs, partial(_scrubbed, erased), batch)
 
 
+def superseded_paths(warehouse: Warehouse) -> list[str]:
+    """What a retention rule may delete. The change feed first takes in all loads, so no later run needs any of it."""
+    with warehouse.exclusive_run():
+        Progress(warehouse).require_finished()
+        finish_erasure(warehouse)
+        append_changes(warehouse)
+        if not warehouse.mart.is_blank():
+            refresh_mart(warehouse)
+        tables = (*warehouse.tables.values(), warehouse.changes, warehouse.incidents, *map(warehouse.quarantine, FEEDS))
+        return [path for table in tables for path in table.superseded()]
+
+
 def erasure_dates(warehouse: Warehouse) -> list[date]:
     """The dates after whose load customers were erased, ascending."""
     return sorted(day for [day] in warehouse.erasures.read().select("erased_after").dropna().distinct().collect())

@@ -83,6 +83,6 @@ def test_a_dates_checks_open_no_file_of_the_event_facts(spark, warehouse, tmp_pa
     for check in (daily.update_ledger, daily.write_results):
         monkeypatch.setattr(daily, check.__name__, watched(check))
     run_day(warehouse, Dataset(spark, data_dir), day)
-    assert {path.split("/")[0] for path in opened} == {"changes"}
+    assert opened == []
     failed = dict(rows_of(warehouse.quality_results.read().where("NOT passed"), "check_name", "violations"))
     assert failed == {"null_required": STORED, "orphan_customer": 1, "orphan_order": 1}

@@ -1,5 +1,6 @@
 """Loads, the mart and the daily schedule: reruns, interruptions and withdrawals."""
 
+import os
 import shutil
 import time
 from datetime import date, timedelta
@@ -30,6 +31,7 @@ from tallyhouse.warehouse.lock import AlreadyRunning
 from tallyhouse.warehouse.mart import mart_after, sales_by_day
 from tallyhouse.warehouse.progress import Progress
 from tallyhouse.warehouse.quality import QualityError, check_tables
+from tallyhouse.warehouse.retention import superseded_paths
 from tallyhouse.warehouse.schema import ALL_TABLES, DIM_CUSTOMER, FCT_ORDER, LOADED_TABLES
 from tallyhouse.warehouse.store import PERIOD_DAYS_SETTING, Warehouse
 from tallyhouse.warehouse.withdraw import withdraw_orders
@@ -184,8 +186,10 @@ def test_a_run_that_was_replaced_while_it_slept_commits_nothing(spark, data, mon
     assert_same_rows(rows_of(stale.customers.read()), rows_of(data.table(DIM_CUSTOMER)))
 
 
-def test_withdrawals_equal_never_having_loaded_those_rows(spark, data, caught_up, tmp_path):
+def test_withdrawals_need_no_old_files_and_equal_never_having_loaded_those_rows(spark, data, caught_up, tmp_path):
     warehouse, out, upload, day = copy_of(caught_up, tmp_path / "copy"), str(tmp_path / "copy"), 4, DATES[2]
+    for path in superseded_paths(warehouse):
+        (shutil.rmtree if os.path.isdir(path) else os.remove)(path)
     old = {spec: rows_of(warehouse.tables[spec].read()) for spec in LOADED_TABLES}
     listed = rows_of(withdraw_delivery(spark, data.folder, out, upload), "table_name", "row_key", "side")
     new = {spec: rows_of(warehouse.tables[spec].read()) for spec in LOADED_TABLES}
