@@ -42,7 +42,9 @@ TELLING_WEIGHT = 2
 THRESHOLD = 0.5
 
 # A vote counts by its squared cosine. Both sides start with this much, so that far neighbours convince nobody.
-_DOUBT = 0.05
+_DOUBT = 0.005
+# No vote counts more than that of this nearest neighbour, so quoting one toxic text's harmless part convicts nobody.
+_QUORUM = 3
 # A telling term's toxic share lies at least this far on the way from that of all examples to 1.
 _LIFT = 0.25
 # About so many terms are taken for telling by chance.
@@ -110,8 +112,10 @@ class ToxicityModel:
 
     def votes(self, rows: np.ndarray, cosines: np.ndarray) -> np.ndarray:
         """What the curve sees of each text: the logarithms of its toxic and its clean votes, and a constant."""
-        toxic = (cosines**2 * self.labels[rows]).sum(axis=1)
-        clean = (cosines**2).sum(axis=1) - toxic
+        limit = np.min(cosines[:, :_QUORUM], axis=1, where=cosines[:, :_QUORUM] > 0, initial=1, keepdims=True)
+        weights = np.minimum(cosines, limit) ** 2
+        toxic = (weights * self.labels[rows]).sum(axis=1)
+        clean = weights.sum(axis=1) - toxic
         return np.column_stack([np.log(toxic + _DOUBT), np.log(clean + _DOUBT), np.ones(len(rows))])
 
     def chances(self, rows: np.ndarray, cosines: np.ndarray) -> np.ndarray:
