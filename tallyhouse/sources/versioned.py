@@ -14,7 +14,6 @@ Parquet's own means: files are sorted by key, and each row group has a Bloom fil
 from __future__ import annotations
 
 import json
-import re
 import uuid
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
@@ -27,10 +26,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from tallyhouse.functions.dates import SECONDS_PER_DAY, utc_day
+from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.validation import casts, conform
 from tallyhouse.session import no_rows
 from tallyhouse.sources.files import Files
 from tallyhouse.sources.parquet import write_table
+from tallyhouse.sources.scan_filters import among, bloom_filter, covering
 
 # What a written row does. A file is rewritten only if it loses a row, so a writer that knows a key to be new should
 # say so. A row may also be kept for the record alone.
@@ -40,10 +41,8 @@ ADDS, REPLACES, DELETES, NOTHING = "adds", "replaces", "deletes", "nothing"
 FILE, DAY = "stored_in", "dt"
 PERIOD_DAYS = 7
 UNDATED = "undated"
-# Up to so many keys are sent to the scan as a filter. With the Bloom filters' error rate, all of them together open
-# few row groups in vain. A filter takes five to ten bytes a row.
+# Up to so many keys are sent to the scan one by one.
 PROBE_KEYS = 2048
-_BLOOM_ERROR_RATE, _ROW_GROUP_ROWS = 1e-6, 200_000
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -168,15 +167,15 @@ class VersionedTable:
         """Like ``locate``, but sure to have only the rows whose first key is in ``rows``.
 
         For a few keys it skips the row groups that their Bloom filters rule out. For many it looks through the key
-        column and skips the files without any, unless that is the only column wanted.
+        column of those that ``covering`` admits, and skips the files without any, unless no other column is wanted.
         """
         key, paths = self.key[0], _paths(commit or self.latest(), periods)
         keys, stored = rows.select(key).dropna(), _with_file(self._scan(paths), paths)
         if not paths:
             return stored
         if len(few := keys.limit(PROBE_KEYS + 1).toArrow()[key]) <= PROBE_KEYS:
-            return stored.where(_among(key, few.to_pylist()))
-        matches = stored.join(keys, key, "left_semi")
+            return stored.where(among(key, few.to_pylist()))
+        matches = union_all(map(stored.where, covering(keys))).join(keys, key, "left_semi")
         return matches if key_only else _with_file(self._scan(files := _files_of(matches)), files)
 
     def before(self, batch: Batch) -> Commit:
@@ -308,7 +307,7 @@ class VersionedTable:
         if not isinstance(self.schema[self.dated_by].dataType, DateType):
             added[DAY] = utc_day(self.dated_by)
         divided = rows.withColumns(added).hint("rebalance", "period").sortWithinPartitions("period", *self.key)
-        options = _bloom_filter(self.key[0]) if self.key and self.dated_by not in self.key else {}
+        options = bloom_filter(self.key[0]) if self.key and self.dated_by not in self.key else {}
         divided.write.options(**options).partitionBy("period").parquet(f"{self.root}/{folder}")
         return folder
 
@@ -355,25 +354,3 @@ def _with_file(scan: DataFrame, paths: Sequence[str]) -> DataFrame:
 
 def _files_of(rows: DataFrame) -> list[str]:
     return [row[FILE] for row in rows.select(FILE).distinct().collect()]
-
-
-def _among(key: str, values: Sequence[int | str]) -> str:
-    """The condition as SQL, since building it from columns would take a call to the JVM for each value."""
-
-    def literal(value: int | str) -> str:
-        if isinstance(value, int):
-            return str(value)
-        return f"'{value}'" if re.fullmatch(r"[\w .:-]*", value) else f"string(X'{value.encode().hex()}')"
-
-    return f"`{key}` IN ({', '.join(map(literal, values))})" if values else "false"
-
-
-def _bloom_filter(column: str) -> dict[str, str]:
-    """Parquet's options for a filter per row group, of the smallest of nine sizes that fits its keys."""
-    return {
-        "parquet.block.row.count.limit": str(_ROW_GROUP_ROWS),
-        "parquet.bloom.filter.adaptive.enabled": "true",
-        f"parquet.bloom.filter.enabled#{column}": "true",
-        f"parquet.bloom.filter.fpp#{column}": str(_BLOOM_ERROR_RATE),
-        f"parquet.bloom.filter.candidates.number#{column}": "9",
-    }
