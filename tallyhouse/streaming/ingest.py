@@ -7,7 +7,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallyhouse.dataset import Dataset, batch_dates_of
 from tallyhouse.feeds import FEEDS, Feed
@@ -15,10 +14,9 @@ from tallyhouse.operators.joins import union_all
 from tallyhouse.plans.customers import summarise_customers
 from tallyhouse.plans.load import take_over
 from tallyhouse.session import output_folder
-from tallyhouse.sources.csv_feeds import as_raw_rows
 from tallyhouse.sources.parquet import staged
-from tallyhouse.sources.versioned import Batch, VersionedTable
-from tallyhouse.streaming.runner import Landing, process_available, replay
+from tallyhouse.sources.versioned import Batch
+from tallyhouse.streaming.runner import Landing, process_available, replay, set_damaged_aside, sound_rows
 from tallyhouse.warehouse.daily import apply_loads, prepared
 from tallyhouse.warehouse.retention import finish_erasure
 from tallyhouse.warehouse.schema import ALL_TABLES
@@ -26,32 +24,28 @@ from tallyhouse.warehouse.store import Warehouse
 from tallyhouse.warehouse.withdraw import still_valid
 
 
-def dead_letters(spark: SparkSession, out_dir: str) -> VersionedTable:
-    """The damaged CSV records that ``ingest_available`` has set aside, with their text."""
-    schema = StructType.fromDDL("feed string, file string, record_no long, damage string, raw_text string")
-    return VersionedTable(spark, f"{out_dir}/damaged_records", schema)
-
-
 def ingest_available(landing: Landing, out_dir: str, warehouse: Warehouse) -> None:
     """Load the files that have arrived since the last call, date by date, and then stop.
 
     The three feeds form one stream, so that a date's customers load before its orders. Call it
     once a date's files are complete; stragglers load later, as a further batch of their date.
-    A damaged CSV record goes to the ``dead_letters`` and stops nothing.
+    A damaged or undated CSV record goes to the ``dead_letters`` and stops nothing.
     """
     if landing.files_per_batch:
         raise ValueError("a limit on files would cut through a date's batch")
-    is_csv, damaged = landing.file_format == "csv", dead_letters(landing.spark, out_dir)
-    source = landing.records if is_csv else landing.stream
+    is_csv = landing.file_format == "csv"
+
+    def source(feed: Feed) -> DataFrame:
+        return landing.records(feed, required=["batch_date"]) if is_csv else landing.stream(feed, out_dir)
 
     def raw_rows(rows: DataFrame, feed: Feed) -> DataFrame:
         own = rows.where(F.col("feed") == feed.name)
-        return as_raw_rows(own.where(F.col("damage").isNull()), feed) if is_csv else own
+        return sound_rows(own, feed) if is_csv else own
 
     def handle(arrived: DataFrame, batch: Batch) -> None:
         with staged(arrived, ["feed"]) as rows:
             if is_csv:
-                damaged.write(rows.where(F.col("damage").isNotNull()).select(*damaged.schema.names), batch)
+                set_damaged_aside(rows, out_dir, batch)
             raw = {feed: raw_rows(rows, feed) for feed in FEEDS}
             dates = batch_dates_of(union_all(own.select("batch_date") for own in raw.values()))
             names = (Batch(batch.writer, batch.number * date.max.toordinal() + day.toordinal()) for day in dates)

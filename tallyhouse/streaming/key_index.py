@@ -36,7 +36,7 @@ def follow_keys(
     The feed has the key and the date of ``table``, under the same names. ``Stored`` serves that table, and any other
     with the same first key and periods whose rows are dated like some of its own.
     """
-    key, raw = table.key[0], landing.stream(feed)
+    key, raw = table.key[0], landing.stream(feed, out_dir)
     returning = _returning_keys(feed.parse(raw, key, table.dated_by), table, f"{out_dir}/checkpoint/opening_keys")
 
     def look_up(arrived: DataFrame, batch: Batch) -> None:

@@ -33,8 +33,8 @@ def follow_matches(landing: Landing, out_dir: str, within_seconds: int = CONFIRM
     """
     payments = daily_state(landing.spark, f"{out_dir}/payments", _PAYMENTS, "created_at")
     matches = daily_state(landing.spark, f"{out_dir}/purchase_matches", _MATCHES, "event_ts", _PURCHASE)
-    events = accepted_rows(tag_events(landing.stream(EVENTS)))
-    orders = ORDERS.parse(landing.stream(ORDERS), *_PAYMENT, "status")
+    events = accepted_rows(tag_events(landing.stream(EVENTS, out_dir)))
+    orders = ORDERS.parse(landing.stream(ORDERS, out_dir), *_PAYMENT, "status")
     both = union_all(
         [
             events.where(F.col("event_type") == "purchase").select(*_PURCHASE).dropna(),

@@ -13,7 +13,8 @@ import threading
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,6 +42,8 @@ STATE_STORE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
 }
+# The damage of a record that can't be placed in the stream.
+UNREADABLE_DELIVERY = "unreadable_delivery"
 _starting = threading.Lock()
 
 
@@ -57,19 +60,34 @@ class Landing:
     file_format: str = "parquet"
     files_per_batch: int | None = None
 
-    def stream(self, feed: Feed) -> DataFrame:
-        """The feed's rows as a stream with its declared text schema. A damaged CSV record raises an error."""
+    def stream(self, feed: Feed, out_dir: str) -> DataFrame:
+        """The feed's rows as a stream with its declared text schema.
+
+        The CSV files that have arrived are first taken in under the job's ``out_dir``. So they are parsed once, however
+        often the job reads a row, and damaged records stay behind in the ``dead_letters`` instead of stopping it.
+        """
         if self.file_format == "csv":
-            return as_raw_rows(self.records(feed), feed)
+            return self._taken_in(feed, out_dir).stream(feed, out_dir)
         reader = self.spark.readStream.option("recursiveFileLookup", True)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.load(self._folder(feed), self.file_format, feed.raw_schema)
 
-    def records(self, feed: Feed) -> DataFrame:
-        """The records of the feed's CSV files as a stream, for a job that sets the damaged ones aside."""
+    def records(self, feed: Feed, required: Collection[str] = ()) -> DataFrame:
+        """The records of the feed's CSV files as a stream, for a job that sets the damaged ones aside.
+
+        A record is also damaged if a delivery column holds junk, or a ``required`` one is empty. Its ``raw_text`` is
+        then its fields as JSON.
+        """
         files = arriving_files(self.spark, self._folder(feed), self.files_per_batch)
-        return read_records(files, feed, DELIVERY_SCHEMA.names)
+        fields, damage = F.col("fields"), F.col("damage")
+        unreadable = (
+            fields[own.name].try_cast(own.dataType).isNull() & (fields[own.name].isNotNull() | (own.name in required))
+            for own in DELIVERY_SCHEMA
+        )
+        records = read_records(files, feed, DELIVERY_SCHEMA.names)
+        judged = records.withColumn("damage", F.coalesce(damage, F.when(reduce(or_, unreadable), UNREADABLE_DELIVERY)))
+        return judged.withColumn("raw_text", F.when(damage.isNotNull(), F.coalesce("raw_text", F.to_json(fields))))
 
     def deliver(self, feed: Feed, raw: DataFrame, name: str | None = None) -> None:
         """Add rows to the feed's folder as new files, all at once, unless a delivery of that name is there."""
@@ -83,11 +101,40 @@ class Landing:
             rows.write.save(draft, self.file_format)
         files.publish_folder(draft, path)
 
+    def _taken_in(self, feed: Feed, out_dir: str) -> Landing:
+        """A Parquet landing with the sound records of all CSV files so far. Each micro-batch is one delivery there."""
+        parsed = Landing(self.spark, f"{out_dir}/parsed", files_per_batch=self.files_per_batch)
+
+        def sort_out(arrived: DataFrame, batch: Batch) -> None:
+            with staged(arrived) as records:
+                set_damaged_aside(records.withColumn("feed", F.lit(feed.name)), out_dir, batch)
+                parsed.deliver(feed, sound_rows(records, feed), f"{batch.writer} {batch.number}".replace(" ", "_"))
+
+        process_available(self.records(feed), f"{out_dir}/intake/{feed.name}", sort_out)
+        return parsed
+
     def _folder(self, feed: Feed) -> str:
         Files(self.spark, self.root).make_folder(folder := f"{self.root}/{feed.name}")
         return folder
 
 
+def dead_letters(spark: SparkSession, out_dir: str) -> VersionedTable:
+    """The damaged CSV records that the stream in ``out_dir`` has set aside, with their text."""
+    schema = StructType.fromDDL("feed string, file string, record_no long, damage string, raw_text string")
+    return VersionedTable(spark, f"{out_dir}/damaged_records", schema)
+
+
+def set_damaged_aside(records: DataFrame, out_dir: str, batch: Batch) -> None:
+    """Append a micro-batch's damaged records, which name their ``feed``, to the ``dead_letters``, once."""
+    damaged = dead_letters(records.sparkSession, out_dir)
+    damaged.write(records.where(F.col("damage").isNotNull()).select(*damaged.schema.names), batch)
+
+
+def sound_rows(records: DataFrame, feed: Feed) -> DataFrame:
+    """The undamaged records as rows of the feed."""
+    return as_raw_rows(records.where(F.col("damage").isNull()), feed)
+
+
 def process_available(
     stream: DataFrame, out_dir: str, handle: Callable[[DataFrame, Batch], None], output_mode: str = "append"
 ) -> None:

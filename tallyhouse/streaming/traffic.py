@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.cleaning import event_rules, tag_events
 from tallyhouse.dataset import Dataset
 from tallyhouse.feeds import EVENTS
-from tallyhouse.functions.dates import add_seconds, period_number
-from tallyhouse.operators.joins import union_all
+from tallyhouse.functions.dates import SECONDS_PER_DAY, add_seconds, period_number
+from tallyhouse.operators.joins import lookup, union_all
 from tallyhouse.operators.sessions import SESSION_GAP_SECONDS, merge_pieces, session_pieces
 from tallyhouse.operators.validation import REASON, accepted_rows
 from tallyhouse.sources.parquet import staged
+from tallyhouse.sources.scan_filters import bridged
 from tallyhouse.sources.versioned import DELETES, EFFECT, Batch, VersionedTable
 from tallyhouse.streaming.runner import (
     Landing,
@@ -43,7 +42,7 @@ def follow_rejects(landing: Landing, out_dir: str) -> DataFrame:
     """Count each delivery's rows by their first broken rule. Spark's state store holds the counts."""
     rows, rejected = F.count("*"), F.count(REASON)
     monitor = (
-        tag_events(landing.stream(EVENTS))
+        tag_events(landing.stream(EVENTS, out_dir))
         .groupBy("delivery_id")
         .agg(
             rows.alias("row_count"),
@@ -93,7 +92,7 @@ def follow_windows(landing: Landing, out_dir: str) -> DataFrame:
             stored = stored_for(windows, changes, _WINDOW_KEY, batch)
             fold_into(windows, changes, stored, batch, summed=["events", "customers"])
 
-    process_available(landing.stream(EVENTS), out_dir, handle)
+    process_available(landing.stream(EVENTS, out_dir), out_dir, handle)
     window_end = add_seconds("window_start", SLIDE_SECONDS * SLIDES_PER_WINDOW).alias("window_end")
     return windows.read().select("window_start", window_end, "event_type", "events", "customers")
 
@@ -106,16 +105,15 @@ def stream_event_windows(spark: SparkSession, data_dir: str, out_dir: str | None
 def follow_sessions(landing: Landing, out_dir: str, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Keep each customer's sessions. New events merge with stored sessions, never with stored events.
 
-    Sessions lie under the day of their end. Those that ended more than a gap before a batch's events aren't read.
+    Sessions lie under the day of their end. A batch reads those that reach into its own days, however late it is.
     """
     seen = daily_state(landing.spark, f"{out_dir}/seen", _SESSION_EVENTS, "event_ts")
     sessions = daily_state(landing.spark, f"{out_dir}/sessions", _SESSIONS, "ended_at", ["customer_id", "started_at"])
 
     def handle(arrived: DataFrame, batch: Batch) -> None:
         new = append_unseen(seen, accepted_rows(tag_events(arrived)), batch)
-        earliest = min(map(int, sessions.periods_of(new, "event_ts", gap_seconds)), default=math.inf)
-        open_days = [day for day in sessions.before(batch).parts if int(day) >= earliest]
-        stored = stored_for(sessions, new, ["customer_id"], batch, open_days)
+        near = _sessions_near(sessions, new, gap_seconds, batch)
+        stored = lookup(near, new.select("customer_id").distinct(), ["customer_id"], "left_semi")
         stored = stored.withColumn("stored", F.struct("started_at", "ended_at"))
         merged = merge_pieces(
             union_all([stored, session_pieces(new, gap_seconds)]),
@@ -131,7 +129,7 @@ def follow_sessions(landing: Landing, out_dir: str, gap_seconds: int = SESSION_G
         marked = changes.withColumns({EFFECT: effect, "started_at": F.col("start"), "previous_ended_at": stored_end})
         sessions.write(marked.select(*sessions.schema.names, EFFECT, "previous_ended_at"), batch)
 
-    process_available(landing.stream(EVENTS), out_dir, handle)
+    process_available(landing.stream(EVENTS, out_dir), out_dir, handle)
     return sessions.read()
 
 
@@ -140,6 +138,23 @@ def stream_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return replay(Dataset(spark, data_dir), [EVENTS], out_dir, follow_sessions)
 
 
+def _sessions_near(sessions: VersionedTable, events: DataFrame, gap_seconds: int, batch: Batch) -> DataFrame:
+    """The sessions, as they stood before the batch, that overlap a day within the gap of an event.
+
+    A session has no longest length, so it may lie under any later day. There Parquet's statistics skip the row groups
+    in which none began early enough.
+    """
+    reached = bridged((int(day), int(day)) for day in sessions.periods_of(events, "event_ts", gap_seconds))
+    overlaps = (
+        f"ended_at >= timestamp_seconds({first * SECONDS_PER_DAY}) "
+        f"AND started_at < timestamp_seconds({(last + 1) * SECONDS_PER_DAY})"
+        for first, last in reached
+    )
+    before = sessions.before(batch)
+    later_days = [day for day in before.parts if reached and int(day) >= reached[0][0]]
+    return sessions.locate(before, later_days).where(" OR ".join(overlaps) or "false")
+
+
 def _count_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """What ``new`` sightings add to each window's counts, given the ``old`` ones of their members.
 

@@ -3,6 +3,7 @@
 import json
 import threading
 from contextlib import suppress
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 from functools import partial
@@ -20,15 +21,16 @@ from tallyhouse.plans.load import take_over
 from tallyhouse.sources import versioned
 from tallyhouse.sources.files import Files
 from tallyhouse.sources.versioned import VersionedTable
-from tallyhouse.streaming.ingest import dead_letters, ingest_available
+from tallyhouse.streaming import traffic
+from tallyhouse.streaming.ingest import ingest_available
 from tallyhouse.streaming.matching import follow_matches
-from tallyhouse.streaming.runner import Landing
+from tallyhouse.streaming.runner import UNREADABLE_DELIVERY, Landing, dead_letters
 from tallyhouse.streaming.traffic import follow_rejects, follow_sessions, follow_windows
 from tallyhouse.streaming.upserts import follow_customers, follow_events, follow_orders, follow_sales
 from tallyhouse.warehouse.schema import ALL_TABLES, DIM_CUSTOMER, FCT_ORDER
 from tallyhouse.warehouse.store import Warehouse, quarantine_table
 from tests.shop import DATES, write_shop
-from tests.support import assert_matches_statement, assert_same_rows, raw_feed, rows_of
+from tests.support import assert_matches_statement, assert_same_rows, raw_feed, rows_of, rows_scanned, utc
 
 STREAMS = {
     "stream_customer_upsert": ([CUSTOMERS], lambda data: partial(follow_customers, stored=data.table(DIM_CUSTOMER))),
@@ -136,6 +138,35 @@ def test_a_damaged_record_is_set_aside_and_stops_nothing(spark, tmp_path):
     assert rows_of(dead_letters(spark, str(tmp_path)).read(), "record_no", "raw_text") == [(2, records[1])]
 
 
+def test_a_record_without_a_readable_date_is_set_aside_by_the_daily_stream(spark, tmp_path):
+    warehouse, folder = Warehouse(spark, str(tmp_path / "warehouse")).create(), tmp_path / "landing" / "customers"
+    folder.mkdir(parents=True)
+    # Both records are made up to be cut off.
+    (folder / "a.csv").write_text("\n".join([",".join(CUSTOMERS.raw_schema.names), "1,2026-0", "2"]))
+    ingest_available(Landing(spark, str(folder.parent), "csv"), str(tmp_path), warehouse)
+    assert sorted(rows_of(dead_letters(spark, str(tmp_path)).read(), "damage", "raw_text")) == [
+        (UNREADABLE_DELIVERY, '{"seq":"1","batch_date":"2026-0"}'),
+        (UNREADABLE_DELIVERY, '{"seq":"2"}'),
+    ]
+
+
+@pytest.mark.parametrize("name", ["stream_customer_upsert", "stream_reject_monitor", "stream_purchase_order_match"])
+def test_damaged_csv_is_set_aside_once_and_changes_no_result(spark, awkward_shop, tmp_path, crash_after_commit, name):
+    data, (feeds, make_job), out = Dataset(spark, awkward_shop), STREAMS[name], str(tmp_path / "out")
+    landing, follow = Landing(spark, str(tmp_path / "landing"), "csv", files_per_batch=1), make_job(data)
+    # These records are made up to be damaged.
+    damaged = {"too_many_fields": "," * 20, UNREADABLE_DELIVERY: "first,2026-07-01,1", "unclosed_quote": '1,"open'}
+    for feed in feeds:
+        landing.deliver(feed, data.feed(feed).coalesce(1))
+        lines = [",".join(feed.raw_schema.names), *damaged.values()]
+        (tmp_path / "landing" / feed.name / "damaged.csv").write_text("\n".join(lines))
+    with pytest.raises(StreamingQueryException, match="connection lost"):
+        follow(landing, out)
+    assert_matches_statement(follow(replace(landing, files_per_batch=None), out), awkward_shop, name)
+    expected = [(feed.name, number, damage) for feed in feeds for number, damage in enumerate(damaged, 1)]
+    assert_same_rows(rows_of(dead_letters(spark, out).read(), "feed", "record_no", "damage"), expected)
+
+
 @pytest.mark.parametrize(
     "name, line",
     [
@@ -201,3 +232,25 @@ def test_a_micro_batch_opens_only_the_state_of_its_own_day(spark, tmp_path, monk
     *in_batch, result = opened
     assert result is None and None not in in_batch
     assert {period for periods in in_batch for period in periods} == {str((date(2026, 7, 5) - date(1970, 1, 1)).days)}
+
+
+def test_a_very_late_event_finds_a_long_session_and_reads_none_of_the_days_between(spark, tmp_path, monkeypatch):
+    landing, near, scanned = Landing(spark, str(tmp_path / "landing")), traffic._sessions_near, []
+
+    def run(*events):
+        lines = (f"e,{key},2026-07-{day:02}T{hour:02}:00,purchase,,web" for key, day, hour in events)
+        landing.deliver(EVENTS, raw_feed(spark, EVENTS, "\n".join(lines)))
+        return follow_sessions(landing, str(tmp_path / "out"), gap_seconds=3600)
+
+    def measured(*arguments):
+        scanned.append(rows_scanned(near(*arguments)))
+        return near(*arguments)
+
+    restless = [(0, 1 + hour // 24, hour % 24) for hour in range(13, 4 * 24)]
+    run(*restless, *((key, day, 12) for key in range(1, 11) for day in range(1, 21)))
+    monkeypatch.setattr(traffic, "_sessions_near", measured)
+    assert sorted(rows_of(run((0, 1, 12), (1, 20, 13)).where("events > 1").drop("purchases"))) == [
+        (0, utc("2026-07-01T12:00"), utc("2026-07-04T23:00"), len(restless) + 1),
+        (1, utc("2026-07-20T12:00"), utc("2026-07-20T13:00"), 2),
+    ]
+    assert scanned == [3 * 10 + 1]
