@@ -9,6 +9,9 @@ built without a pass per depth, and no text is shuffled:
    block grouped one by one.
 4. A node belongs to its smallest member. That turns every total over a subtree into a sum over the members of its top,
    which the same grouping gives in a second pass.
+
+``with_turns`` puts the texts on the nodes, which stores each shared turn once, and ``unfold`` gives the conversations
+back.
 """
 
 from __future__ import annotations
@@ -37,8 +40,8 @@ class Trie(NamedTuple):
     """``nodes`` are named by their smallest member ``conv_id`` and their ``depth``; the root has depth 0.
 
     They have ``parent_conv_id``, their members ``n_convs``, those that stop there ``n_ends``, ``n_children``, and the
-    ``n_tokens`` of their last turn. Over a node's subtree, itself included, ``n_leaves`` counts the childless nodes and
-    ``saved_tokens`` the tokens that all members but one needn't process again.
+    ``digest`` and ``n_tokens`` of their last turn. Over a node's subtree, itself included, ``n_leaves`` counts the
+    childless nodes and ``saved_tokens`` the tokens that all members but one needn't process again.
 
     ``ends`` has each conversation as ``member``, with the ``conv_id`` and ``depth`` of the node at which it stops.
     """
@@ -78,12 +81,47 @@ def build_trie(
         return Trie(settle(_with_relatives(nodes)), settle(ends))
 
 
+def with_turns(trie: Trie, turns: DataFrame) -> Trie:
+    """Add or replace the ``role`` and ``text`` of each node's last turn, from the ``turns`` that it was built of.
+
+    Both are null at the root and nowhere else.
+    """
+    said = turns.select(*_content()).dropDuplicates(["digest"])
+    return Trie(lookup(trie.nodes.drop("role", "text"), said, ["digest"]), trie.ends)
+
+
+def unfold(trie: Trie) -> DataFrame:
+    """Each conversation, as ``member``, with every node that it passes below the root; ``depth`` numbers its turns.
+
+    The nodes of one owner form a chain that hangs on a node of an earlier owner. A conversation's way is a series of
+    such chains, which is found by doubling: in passes that grow with the logarithm of its number of forks.
+    """
+    with scratch() as rest:
+        top = F.min(F.struct("depth", "parent_conv_id"))
+        chains = trie.nodes.groupBy("conv_id").agg(top["depth"].alias("first"), top["parent_conv_id"].alias("above"))
+        chains, ways = rest(chains), trie.ends.select("member", "conv_id", "depth")
+        jumps = chains.dropna().select("conv_id", "above", (F.col("first") - 1).alias("fork"))
+        while not jumps.isEmpty():
+            ways = rest(ways.union(lookup(ways, jumps, ["conv_id"], "inner").select("member", "above", "fork")))
+            twice = lookup(jumps.selectExpr("conv_id AS start", "above AS conv_id"), jumps, ["conv_id"], "inner")
+            jumps = rest(twice.selectExpr("start AS conv_id", "above", "fork"))
+        steps = lookup(ways, chains, ["conv_id"], "inner").withColumn("depth", F.explode(F.sequence("first", "depth")))
+        steps = settle(steps.where("depth > 0").select("member", "conv_id", "depth"))
+    return lookup(steps, trie.nodes, ["conv_id", "depth"], "inner")
+
+
+def _content() -> tuple[Column, Column, Column]:
+    """A turn's ``role`` and ``text``, never null, and the ``digest`` of both."""
+    role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
+    digest = F.unhex(F.md5(F.concat_ws(":", F.length(role), role, text)))
+    return role.alias("role"), text.alias("text"), digest.alias("digest")
+
+
 def _blocks(
     turns: DataFrame, conversations: DataFrame | None, block_turns: int, tokens: Callable[[Column], Column], rest: Rest
 ) -> DataFrame:
     """Each conversation's blocks of ``depth, digest, tokens``. Block 0 holds the root, as a turn without text."""
-    role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
-    digest = F.unhex(F.md5(F.concat_ws(":", F.length(role), role, text))).alias("digest")
+    _, text, digest = _content()
     conv_id, size = F.col("conv_id").cast("long"), tokens(text).cast("long").alias("tokens")
     hashed = rest(turns.where(conv_id.isNotNull()).select(conv_id, "turn", digest, size))
     numbered = scan_in_order(hashed, ["conv_id"], ["turn", "digest"], before={"earlier": row_count()})
@@ -145,6 +183,7 @@ def _nodes(blocks: DataFrame, measures: _Measures) -> DataFrame:
         "node": _extended(F.slice("turns", 1, at + 1)),
         "parent": F.when(at > 0, _extended(earlier)).otherwise(F.col("stem")),
         "depth": turn["depth"],
+        "digest": turn["digest"],
         "n_tokens": turn["tokens"],
         "tokens_before": F.aggregate(earlier["tokens"], F.col("tokens_before"), lambda so_far, size: so_far + size),
     }
@@ -170,6 +209,7 @@ def _with_relatives(nodes: DataFrame) -> DataFrame:
         "n_ends",
         F.coalesce("n_children", F.lit(0)).alias("n_children"),
         "n_leaves",
+        "digest",
         "n_tokens",
         saved.alias("saved_tokens"),
     )

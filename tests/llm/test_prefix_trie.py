@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.digests import member_digests
-from tallyhouse.llm.prefix_trie import build_trie
+from tallyhouse.llm.prefix_trie import build_trie, unfold, with_turns
 from tallyhouse.llm.queries import trie_report
 from tallyhouse.operators.ordered import UNCUT_ROWS_SETTING
 from tests.support import assert_same_rows, rows_of
@@ -56,7 +56,7 @@ def test_any_block_length_gives_the_plain_trie_with_long_conversations_sliced(sp
     chats = {key: turns for key, turns in branching(block_turns).items() if turns}
     rows = [(key, 3 * at, *turn) for key, turns in chats.items() for at, turn in enumerate(turns)]
     nodes, ends = build_trie(spark.createDataFrame(rows, TURNS), block_turns=block_turns)
-    assert_same_rows(rows_of(nodes.drop("n_ends", "n_tokens")), [node[:-1] for node in plain_trie(chats)])
+    assert_same_rows(rows_of(nodes.drop("n_ends", "n_tokens", "digest")), [node[:-1] for node in plain_trie(chats)])
     smallest = {key: min(other for other in chats if chats[other][: len(own)] == own) for key, own in chats.items()}
     assert_same_rows(rows_of(ends), [(key, smallest[key], len(own)) for key, own in chats.items()])
 
@@ -68,6 +68,18 @@ def test_the_report_counts_conversations_without_turns_at_the_root(spark):
     assert_same_rows(rows_of(trie_report(spark.createDataFrame(rows, TURNS), ids)), list(plain_trie(chats)))
 
 
+def test_shared_turns_are_stored_once_and_unfold_to_the_conversations(spark):
+    # Each of these forks off the one before, so the last passes through a chain of every other.
+    ladder = {300_000 + size: [("user", "go on")] * size + [("user", "stop")] for size in range(12)}
+    chats = branching(5) | ladder
+    rows = [(key, depth, *turn) for key, turns in chats.items() for depth, turn in enumerate(turns, 1)]
+    turns = spark.createDataFrame(rows, TURNS).replace("", None)
+    trie = with_turns(build_trie(turns), turns)
+    prefixes = {tuple(own[:depth]) for own in chats.values() for depth in range(1, len(own) + 1)}
+    assert_same_rows(rows_of(trie.nodes, "role", "text"), [(None, None), *(prefix[-1] for prefix in prefixes)])
+    assert_same_rows(rows_of(unfold(trie), "member", "depth", "role", "text"), rows)
+
+
 def test_nulls_ties_repeated_rows_and_clashing_columns(spark):
     long = "y" * 2_000_000
     rows = [
