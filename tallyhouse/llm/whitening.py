@@ -12,11 +12,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.eigen import refined_eigenpairs
 from tallyhouse.llm.words import bounds
+from tallyhouse.session import small_table
 
 # A variance below this share of the largest is rounding noise, and its axis can't be whitened.
 NOISE_SHARE = 1e-12
@@ -103,6 +104,31 @@ def identity_error(rows: DataFrame, model: Whitening, column: str = "embedding")
     return float(np.abs(covariance(whitened, np.zeros(size)) - np.eye(size)).max(initial=0))
 
 
+def save_whitening(spark: SparkSession, model: Whitening, path: str) -> None:
+    """Write the model as a new Parquet table, one row per dimension, so that later vectors can be whitened alike."""
+    size = len(model.totals)
+    table = small_table(
+        spark,
+        place=np.arange(size),
+        count=np.full(size, model.count),
+        trace=np.full(size, model.trace),
+        total=np.array(model.totals),
+        # The variance of the axis with this place, and this dimension's entry in every axis.
+        variance=pa.array([*model.variances, *[None] * (size - len(model.variances))], pa.float64()),
+        loadings=pa.array(list(model.axes), pa.list_(pa.float64())),
+    )
+    table.write.parquet(path)
+
+
+def load_whitening(spark: SparkSession, path: str) -> Whitening:
+    """The model that ``save_whitening`` wrote, to the last bit."""
+    table = spark.read.parquet(path).toArrow().sort_by("place")
+    count, trace = (max(table[name].to_pylist(), default=0) for name in ("count", "trace"))
+    variances = table["variance"].drop_null().to_numpy()
+    axes = table["loadings"].combine_chunks().flatten().to_numpy().reshape(len(table), len(variances))
+    return Whitening(count, tuple(table["total"].to_pylist()), variances, axes, trace)
+
+
 def covariance(vectors: DataFrame, centre: np.ndarray) -> np.ndarray:
     """The covariance, with divisor n, of the complete vectors in the only column. ``centre`` is close to their mean.
 

@@ -1,12 +1,14 @@
 """Refined single-precision eigenvectors equal those of a double-precision solver, and whiten the vectors."""
 
+from dataclasses import astuple
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.eigen import refined_eigenpairs
 from tallyhouse.llm.queries import whitening_report
-from tallyhouse.llm.whitening import fit_whitening, identity_error, whiten
+from tallyhouse.llm.whitening import Whitening, fit_whitening, identity_error, load_whitening, save_whitening, whiten
 from tests.support import rows_of
 
 VECTORS = "vec_id long, embedding array<double>"
@@ -74,3 +76,11 @@ def test_odd_vectors_take_no_part_and_every_row_stays(spark):
 @pytest.mark.parametrize("rows", [[], [(1, [2, 3]), (2, [2, 3])]])
 def test_without_variance_there_are_no_components(spark, rows):
     assert whitening_report(spark.createDataFrame(rows, "vec_id long, embedding array<long>")).collect() == []
+
+
+@pytest.mark.parametrize("totals, components", [((2**60 + 1, -3, 0), 2), ((0.1, 0.7), 0), ((), 0)])
+def test_a_saved_model_comes_back_exactly(spark, tmp_path, totals, components):
+    rng, size = np.random.default_rng(2), len(totals)
+    model = Whitening(7 * size, totals, rng.random(components), rng.random((size, components)), 1.5 * size)
+    save_whitening(spark, model, str(tmp_path / "model"))
+    np.testing.assert_equal(astuple(load_whitening(spark, str(tmp_path / "model"))), astuple(model))
