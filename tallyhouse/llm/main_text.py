@@ -35,11 +35,15 @@ FURNITURE_WORDS = frozenset(
     "comment comments reply replies discussion".split()
 )
 HEADER_WORDS = frozenset("banner header masthead".split())
+# Class names that tell an element's topic or its surroundings, and not what it is.
+DESCRIBING_PREFIXES = ("category-", "tag-", "has-", "with-", "no-")
 
 # Elements that arrange prose without making a region of their own.
 _PROSE = HEADINGS | frozenset("blockquote dd dl dt figcaption figure li ol p pre ul".split())
 # A sparse line adds so much of its length to its region, and the region under the headline counts so many times.
 _SPARSE_WEIGHT, _HEADLINE_WEIGHT = 0.25, 5
+# What comments are put in, the least text that opens an article, and the most that a byline has beside its link.
+_ENTRIES, _OPENING_CHARS, _BYLINE_CHARS = ("article", "div"), 100, 30
 _NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -77,7 +81,7 @@ def main_text(page: Outline, smoothing_lines: float = SMOOTHING_LINES) -> str:
     if headline is not None and headline < region.stop:
         lead = range(headline + 1, region.start)
         kept |= {headline, *(at for at in lead if sizes[at] and dense[at] and lines[at].element.name in _PROSE)}
-    return "\n".join(lines[at].text for at in sorted(kept))
+    return "\n".join(lines[at].text for at in _without_box_titles(page, sorted(kept), headline))
 
 
 def dense_lines(ratios: np.ndarray, smoothing_lines: float = SMOOTHING_LINES) -> np.ndarray:
@@ -111,21 +115,42 @@ def _candidates(page: Outline, plain: np.ndarray) -> tuple[np.ndarray, int | Non
     leads = bounds(titled | _inside(page, lambda element: element.name == "h1" or _is_main(element)))
 
     def is_furniture(element: Element) -> bool:
-        if element.name not in FURNITURE_ELEMENTS and FURNITURE_WORDS.isdisjoint(_words(element)):
+        if element.name not in FURNITURE_ELEMENTS and FURNITURE_WORDS.isdisjoint(_words(page, element)):
             return False
-        # A form around the whole page, an unclosed menu or a wrapper named "has-sidebar" is none.
+        # A form around the whole page, an unclosed menu or a wrapper named "sidebar-layout" is none.
         has_most = 2 * (before[element.end] - before[element.first]) > before[-1]
         return not (has_most and leads[element.end] > leads[element.first])
 
     def is_header(element: Element) -> bool:
-        return element.name == "header" or not HEADER_WORDS.isdisjoint(_words(element))
+        return element.name == "header" or not HEADER_WORDS.isdisjoint(_words(page, element))
 
     free = ~_inside(page, is_furniture)
     declared = free & _inside(page, lambda element: element.name == "article" or _is_main(element))
     counts = free & (declared | ~_inside(page, is_header))
     headline = _headline(page, free & (plain > 0) | declared, counts)
     has_article = declared.any() if headline is None else declared[headline]
-    return (declared if has_article else counts), headline
+    counts = declared if has_article else counts
+    return counts & ~_signed_entries(page, plain * counts, headline), headline
+
+
+def _signed_entries(page: Outline, sizes: np.ndarray, headline: int | None) -> np.ndarray:
+    """Which lines lie in comments or teasers that the markup doesn't name, however long they are.
+
+    Those are a row of like containers that each open with a link, to an author or a target, once the article under the
+    headline has begun. A list whose items open with a linked heading is part of the article.
+    """
+    below = () if headline is None else range(headline + 1, len(sizes))
+    opening = next((at for at in below if sizes[at] >= _OPENING_CHARS), len(sizes))
+
+    def is_signed(element: Element) -> bool:
+        if element.name not in _ENTRIES or not opening < element.first < element.end - 1:
+            return False
+        line = page.lines[element.first]
+        return line.linked > 0 and len(line.text) - line.linked <= _BYLINE_CHARS and line.element.name not in HEADINGS
+
+    row_of = {element: (element.parent, _kind(element)) for element in filter(is_signed, page.elements)}
+    lengths = Counter(row_of.values())
+    return _inside(page, lambda element: lengths[row_of.get(element)] > 1)
 
 
 def _headline(page: Outline, free: np.ndarray, counts: np.ndarray) -> int | None:
@@ -177,6 +202,15 @@ def _is_prose(line: Line, is_dense: bool) -> bool:
     return line.linked <= len(line.text) * (0.8 if is_dense else 0.5) or line.element.name in HEADINGS
 
 
+def _without_box_titles(page: Outline, kept: Sequence[int], headline: int | None) -> Iterator[int]:
+    """Leave out a heading that is all that remains of its box, such as that of a list of links."""
+    for at, following in zip(kept, [*kept[1:], len(page.lines)]):
+        element = page.lines[at].element
+        box = element.parent if element.name in HEADINGS and at != headline else None
+        if box is None or not (box.first == at and element.end < box.end <= following):
+            yield at
+
+
 def _holder(line: Line) -> Element:
     """A block of one line is a paragraph of the element around it, whatever its name."""
     element = line.element
@@ -204,10 +238,19 @@ def _kind(element: Element | None, levels: int = 1) -> tuple:
     return element.name, element.attributes.get("class"), *_kind(element.parent, levels - 1)
 
 
-def _words(element: Element) -> Sequence[str]:
+def _words(page: Outline, element: Element) -> Sequence[str]:
+    """The words by which an element says what it is. An id that spells a heading is only a target for links."""
     if not element.attributes:
         return ()
-    names = " ".join(element.attributes.get(name) or "" for name in ("role", "class", "id"))
+    role, classes, name = (element.attributes.get(attribute) or "" for attribute in ("role", "class", "id"))
+    declared = _split(" ".join([role, *(own for own in classes.split() if not own.startswith(DESCRIBING_PREFIXES))]))
+    named, line = _split(name), page.lines[element.first]
+    is_chapter = element.name == "section" and len(named) > 1 and line.element.name in HEADINGS
+    is_target = (is_chapter or element.name in HEADINGS) and named == _split(line.text[: 2 * len(name)])
+    return declared if is_target and "comments" not in named else [*declared, *named]
+
+
+def _split(names: str) -> list[str]:
     return [word.lower() for word in _NAME_WORDS.findall(names)]
 
 

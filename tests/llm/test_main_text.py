@@ -28,6 +28,10 @@ LAYOUTS = {
     "flat": "<div>{menu}</div><div>{short}</div><h1>{headline}</h1>{first}{second}<div>{short}</div>{menu}",
     "table in a form": "<form><table><tr><td>{menu}<td><h1>{headline}</h1>{first}{second}<td>{short}<tr><td>{short}"
     "</table><select><option>{long}</select></form>",
+    "filed under topics": "<nav>{menu}</nav><div class=has-sidebar><article class='post category-social tag-search'>"
+    "<h1>{headline}</h1>{first}<div><h3>Read next</h3>{menu}</div>{second}</article></div><div>{comments}</div>",
+    "comments inside": "<div>{menu}</div><article><h1>{headline}</h1>{first}{second}<div><h2>Your views</h2>"
+    "<div><a href=/a>Ann</a> wrote:<p>{long}</div><div><a href=/b>Bo</a><p>{short}</div>{comments}</div></article>",
     "unclosed menu": "<nav>{menu}<article><h1>{headline}</h1>{first}<div hidden>{long}</div>{second}</article>{long}",
 }
 
@@ -69,6 +73,26 @@ def test_an_article_comes_back_whole_and_alone(layout):
         assert text_of(page) == article
 
 
+def test_unmarked_comments_lose_to_a_short_article_however_long_they_are():
+    body = " ".join(["a short article"] * 8)
+    comments = "".join(f"<div><a href=/u>reader {number}</a><p>{'long rant ' * 900}</div>" for number in range(2))
+    assert text_of(f"<div><h1>Head</h1><p>{body}</div><div>{comments}</div>") == f"Head\n{body}"
+
+
+@pytest.mark.parametrize(
+    "chapter",
+    [
+        "<h2 id=related-work>Related work</h2><p>{}",
+        "<section id=related-work><h2>Related work</h2><p>{}</section>",
+        "<div><h2><a href=/x>Related work</a></h2><p>{}</div>",
+    ],
+)
+def test_chapters_are_not_taken_for_furniture_by_their_headings(chapter):
+    body = " ".join(["plain words"] * 20)
+    page = f"<article><h1>Head</h1><p>{body}{chapter.format(body) * 2}</article>"
+    assert text_of(page).split("\n") == ["Head", body, *["Related work", body] * 2]
+
+
 def test_ratios_alone_prefer_prose_to_more_text_between_many_tags():
     chopped = "<p>" + "<b>tag</b> <i>soup</i> " * 8 + "</p>"
     assert text_of(f"<div>{chopped * 9}</div><div>{('<p>' + 'plain words ' * 15) * 3}</div>").count("soup") == 0
@@ -115,7 +139,7 @@ def test_tag_soup_never_fails(parts):
     assert "  " not in text_of("".join(parts))
 
 
-@pytest.mark.parametrize("unit", ["<div>x", "<a ", "<p><a href=x>y</q>", "<ul><li>z", "<!--"])
+@pytest.mark.parametrize("unit", ["<div>x", "<a ", "<p><a href=x>y</q>", "<ul><li>z", "<!--", "<section id=a-b><h2>c"])
 def test_hostile_pages_take_linear_time(unit):
     started = time.process_time()
     text_of(unit * 30_000)
