@@ -56,12 +56,16 @@ _STEPS_PER_HALVING, _LAST_STEP = 4, 240
 
 
 def find_secrets(
-    docs: DataFrame, min_token_length: int = MIN_TOKEN_LENGTH, false_discovery_rate: float = FALSE_DISCOVERY_RATE
+    docs: DataFrame,
+    min_token_length: int = MIN_TOKEN_LENGTH,
+    false_discovery_rate: float = FALSE_DISCOVERY_RATE,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Add or replace ``secrets``: an array of ``kind, start, end``, by start and then as in ``FORMS`` and ``RANDOM``.
 
     Positions are code points from 0, ``end`` is exclusive, and spans of different kinds may overlap. Each form's
-    matches are leftmost and don't overlap; those that are too short are dropped. The corpus is read once here, for a
+    matches are leftmost and don't overlap; those that are too short are dropped. An assignment's span is the value
+    that should be redacted, or with ``whole_matches`` reaches back to its keyword. The corpus is read once here, for a
     small histogram of p-values, and the result is a projection without a shuffle.
 
     Whole texts are scanned. A null text has no secrets. Ids don't matter, repeated rows get the same spans, and an
@@ -82,7 +86,7 @@ def find_secrets(
     def form_span(rank: int, pattern: str, group: int, shortest: int) -> Callable[[Column, Column], Column]:
         def span(match: Column, end: Column) -> Column:
             length = F.length(F.regexp_extract(match, pattern, group))
-            return F.when(length >= shortest, _span(rank, end, length))
+            return F.when(length >= shortest, _span(rank, end, F.length(match) if whole_matches else length))
 
         return span
 
