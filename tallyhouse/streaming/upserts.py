@@ -38,8 +38,8 @@ from tallyhouse.warehouse.store import CUSTOMER_PERIOD_DAYS
 def follow_customers(landing: Landing, out_dir: str, stored: DataFrame) -> DataFrame:
     """Upsert arriving customers into a copy of ``stored``. The highest ``seq`` wins, whenever it comes."""
     schema = _without_stamp(DIM_CUSTOMER).add("last_seq", "long").add("rows_seen", "long")
-    root = f"{out_dir}/dim_customer"
-    table = VersionedTable(landing.spark, root, schema, ["customer_id"], "signup_ts", CUSTOMER_PERIOD_DAYS)
+    root, layout = f"{out_dir}/dim_customer", (["customer_id"], "signup_ts", CUSTOMER_PERIOD_DAYS)
+    table = VersionedTable(landing.spark, root, schema, *layout, masks_rows=True)
     if table.is_blank():
         table.replace(stored.withColumns({"last_seq": F.lit(None), "rows_seen": F.lit(0)}))
 
@@ -60,7 +60,7 @@ def stream_customer_upsert(spark: SparkSession, data_dir: str, out_dir: str | No
 def follow_orders(landing: Landing, out_dir: str, stored: DataFrame, known: DataFrame) -> DataFrame:
     """Upsert each arriving valid order row into a copy of ``stored``, as if it were its own batch."""
     schema = _without_stamp(FCT_ORDER).add("applied_seq", "long")
-    table = VersionedTable(landing.spark, f"{out_dir}/fct_order", schema, ["order_id"], "created_at")
+    table = VersionedTable(landing.spark, f"{out_dir}/fct_order", schema, ["order_id"], "created_at", masks_rows=True)
     if table.is_blank():
         table.replace(stored.withColumn("applied_seq", F.lit(None)))
 
@@ -88,9 +88,9 @@ def follow_events(landing: Landing, out_dir: str) -> DataFrame:
     """
     variant_schema = _without_stamp(FCT_EVENT).add("digest", "binary").add("seq", "long").add("copies", "long")
     event_schema = _without_stamp(FCT_EVENT).add("variants", "long").add("copies", "long")
-    variant_key = ["event_id", "digest"]
-    variants = VersionedTable(landing.spark, f"{out_dir}/event_variants", variant_schema, variant_key, "event_ts")
-    events = VersionedTable(landing.spark, f"{out_dir}/events", event_schema, ["event_id"], "event_ts")
+    table = partial(VersionedTable, landing.spark, dated_by="event_ts", masks_rows=True)
+    variants = table(f"{out_dir}/event_variants", variant_schema, ["event_id", "digest"])
+    events = table(f"{out_dir}/events", event_schema, ["event_id"])
 
     def tag(raw: DataFrame) -> DataFrame:
         text = F.to_json(F.array(*EVENTS.delivered.values()))
@@ -139,7 +139,8 @@ def follow_sales(landing: Landing, out_dir: str, known: DataFrame) -> DataFrame:
     kept as null, since a newer version may yet come; the call fails only if such a row still stands.
     """
     schema = _without_stamp(FCT_ORDER).add("seq", "long")
-    orders = VersionedTable(landing.spark, f"{out_dir}/order_state", schema, ["order_id"], "created_at")
+    root = f"{out_dir}/order_state"
+    orders = VersionedTable(landing.spark, root, schema, ["order_id"], "created_at", masks_rows=True)
     mart = VersionedTable(landing.spark, f"{out_dir}/mart_daily_sales", MART_DAILY_SALES.schema, ["dt"])
 
     def handle(parsed: DataFrame, stored_in: Stored, batch: Batch) -> None:

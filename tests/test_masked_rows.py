@@ -82,7 +82,7 @@ def test_a_row_that_was_replaced_meanwhile_is_not_replaced_twice(spark, warehous
         table.write(stale)
 
 
-@pytest.mark.parametrize("job", ["replay_with_erasures", "serve_sql_tables"])
+@pytest.mark.parametrize("job", ["replay_with_erasures", "serve_sql_tables", "stream_clean_events"])
 def test_jobs_keep_their_results_when_every_file_is_masked(spark, awkward_shop, monkeypatch, tmp_path, job):
     monkeypatch.setattr(VersionedTable, "min_masked_bytes", 0)
     assert assert_matches_statement(jobs()[job](spark, awkward_shop, str(tmp_path)), awkward_shop, job)
