@@ -11,7 +11,8 @@ for clean rows. Rows that lose a deduplication are dropped. The order of the ste
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from tallyhouse.feeds import CUSTOMERS, EUR_RATES, EVENT_TYPES, EVENTS, ORDER_ST
 from tallyhouse.functions.money import EUR_AMOUNT, fixed_rate, to_eur
 from tallyhouse.operators.dedup import keep_last
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.repeats import repeats_among
 from tallyhouse.operators.validation import (
     REASON,
     Rules,
@@ -32,6 +34,7 @@ from tallyhouse.operators.validation import (
     tag_rejects,
 )
 from tallyhouse.session import built_once
+from tallyhouse.sources.parquet import is_large
 
 EUR_COLUMNS = ["amount_eur", "discount_eur", "net_amount_eur"]
 
@@ -173,6 +176,17 @@ def screen_events(raw: DataFrame, per: Sequence[str] = (), feed: Feed = EVENTS)
     return keep_last_valid(tagged, [*per, "event_id"])
 
 
+@contextmanager
+def screened_events(raw: DataFrame, per: Sequence[str] = ()) -> Iterator[DataFrame]:
+    """``screen_events`` for readers inside the block. Of a large feed, only rows that share their id are shuffled."""
+    if not is_large(raw):
+        yield screen_events(raw, per)
+        return
+    with repeats_among([raw], *per, EVENTS.parsed["event_id"]) as divide:
+        contested, alone = divide(raw)
+        yield screen_events(contested, per).unionByName(tag_events(alone))
+
+
 def keep_last_valid(tagged: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep the last valid row per key and, each as a group of its own, all rejects."""
     apart = tagged.withColumn("_reject", F.when(F.col(REASON).isNotNull(), F.col("seq")))

@@ -14,7 +14,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.cleaning import screen_customers, screen_events, screen_orders
+from tallyhouse.cleaning import screen_customers, screen_orders, screened_events
 from tallyhouse.dataset import Dataset
 from tallyhouse.feeds import CUSTOMERS, EVENTS, ORDERS
 from tallyhouse.operators.joins import lookup, union_all
@@ -110,7 +110,8 @@ def load_events(
 ) -> DataFrame:
     """Upsert the clean events: the later arrival wins, the first load time stays."""
     data = Dataset(spark, data_dir)
-    warehouse = load_into_copy(data, out_dir, [FCT_EVENT], screen_events(data.feed(EVENTS)), run_time)
+    with screened_events(data.feed(EVENTS)) as screened:
+        warehouse = load_into_copy(data, out_dir, [FCT_EVENT], screened, run_time)
     return warehouse.events.read()
 
 

@@ -7,8 +7,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.upsert import plan_upsert
-from tallyhouse.sources.parquet import staged
+from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.repeats import repeats_among
+from tallyhouse.operators.upsert import plan_inserts, plan_upsert
+from tallyhouse.sources.parquet import is_large, staged
 from tallyhouse.sources.versioned import ADDS, EFFECT, FILE, NOTHING, REPLACES, Batch, Commit, VersionedTable
 from tallyhouse.warehouse.schema import DIM_CUSTOMER, FCT_EVENT, FCT_ORDER, TableSpec
 from tallyhouse.warehouse.store import Warehouse
@@ -20,19 +22,31 @@ UPSERT_RULES = {
     FCT_ORDER: {"version": "updated_at"},
     FCT_EVENT: {"keep": ["loaded_at"]},
 }
+# The tables whose batches bring few keys that are stored already.
+_MOSTLY_NEW = {FCT_EVENT}
 
 
 def plan_load(
-    spec: TableSpec, stored: DataFrame, batch: DataFrame, loaded_at: Column, step: str | None = None
+    spec: TableSpec,
+    stored: DataFrame,
+    batch: DataFrame,
+    loaded_at: Column,
+    step: str | None = None,
+    new: DataFrame | None = None,
 ) -> DataFrame:
     """What a batch does to a table; see ``plan_upsert``. Each row has the stored one as ``old``, and its ``FILE``.
 
-    A row that ends up equal to the stored one still counts as updated, but has no effect.
+    A row that ends up equal to the stored one still counts as updated, but has no effect. All of ``stored`` is
+    shuffled, so it should have few rows beyond the batch's keys. ``new`` has further rows of the batch, whose keys
+    occur nowhere else.
     """
-    rows = batch.select(spec.key, *spec.content, loaded_at.alias("loaded_at"), *([step] if step else []))
+    columns = spec.key, *spec.content, loaded_at.alias("loaded_at"), *([step] if step else [])
     rules, whole = UPSERT_RULES[spec], F.struct(*spec.schema.names)
     keep = [*rules.get("keep", []), "old", *([FILE] if FILE in stored.columns else [])]
-    planned = plan_upsert(stored.withColumn("old", whole), rows, spec.key, step=step, **{**rules, "keep": keep})
+    options = {**rules, "keep": keep, "step": step, "is_narrow": True}
+    planned = plan_upsert(stored.withColumn("old", whole), batch.select(*columns), spec.key, **options)
+    if new is not None:
+        planned = union_all([planned, plan_inserts(new.select(*columns), spec.key, step)])
     is_idle = ~F.col("is_final") | F.col("old").eqNullSafe(whole)
     return planned.withColumn(EFFECT, F.when(is_idle, NOTHING).when(F.isnull("old"), ADDS).otherwise(REPLACES))
 
@@ -53,7 +67,11 @@ def upsert(
     table = warehouse.tables[spec]
     if batch and (done := table.find(batch)):
         return done
-    return table.write(plan_load(spec, table.probe(rows), rows, loaded_at, step), batch, notes)
+    if spec not in _MOSTLY_NEW or not is_large(rows):
+        return table.write(plan_load(spec, table.probe(rows), rows, loaded_at, step), batch, notes)
+    with staged(table.probe(rows)) as stored, repeats_among([stored, rows], spec.key) as divide:
+        (matched, _), (contested, new) = divide(stored), divide(rows)
+        return table.write(plan_load(spec, matched, contested, loaded_at, step, new), batch, notes)
 
 
 def load_batch(warehouse: Warehouse, spec: TableSpec, batch: DataFrame, run_time: datetime) -> Commit:

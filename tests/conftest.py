@@ -5,6 +5,7 @@ import pytest
 
 from tallyhouse.catalog import jobs
 from tallyhouse.session import build_session
+from tallyhouse.sources import parquet
 from tallyhouse.sources.versioned import VersionedTable
 from tests.shop import write_awkward_shop, write_shop
 from tests.support import assert_same_rows, rows_of
@@ -66,6 +67,12 @@ def frequent_compaction(monkeypatch):
     monkeypatch.setattr(VersionedTable, "max_folders", 2)
 
 
+@pytest.fixture
+def large_plans(monkeypatch):
+    """Treat every table as a large one."""
+    monkeypatch.setattr(parquet, "LARGE_BYTES", 0)
+
+
 @pytest.fixture(scope="session")
 def tables():
     """The folder that holds the generated shop at three scales."""
