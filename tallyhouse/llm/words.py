@@ -43,10 +43,15 @@ class Words:
 
 
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
-    """Cut an array between texts into parts of about ``limit`` bytes. A longer text is never cut."""
+    """Cut an array between texts into parts of about ``limit`` bytes. A longer text is never cut.
+
+    Before the first part and after the last, the process gives back the memory that it has freed.
+    """
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
     opens = np.flatnonzero(np.diff(bounds(sizes)[:-1] // limit, prepend=-1)).tolist()
-    return map(slice, opens, [*opens[1:], len(texts)])
+    _release_memory()
+    yield from map(slice, opens, [*opens[1:], len(texts)])
+    _release_memory()
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -122,3 +127,9 @@ def sequence_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, ba
     powers, inverses = (np.cumprod(np.full(len(hashes), step, np.uint64)) for step in (base, pow(base, -1, 1 << 64)))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers)])
     return mix((sums[ends] - sums[starts]) * inverses[starts])
+
+
+def _release_memory() -> None:
+    """Workers outlive tasks, and the allocators of Arrow and NumPy would each keep the most that any task took."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
