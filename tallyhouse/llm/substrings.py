@@ -8,6 +8,9 @@ extended both ways.
 Windows that disagree with that first occurrence may still agree with each other. They stay together as one span per
 occurrence, the first of those spans becomes the source, and the others are extended again. What still disagrees grows
 its anchor up to the differing word, so the groups split and shrink until no two documents share one.
+
+A window that its own document had before is an echo. Echoes pick no anchor, or a text that keeps repeating a phrase
+would send one row to the same key for each repetition. At the end they take the result of the window that they repeat.
 """
 
 from __future__ import annotations
@@ -45,9 +48,13 @@ ANCHOR_WORDS = 20
 _BLOCK_BYTES = 2048
 # A document is its id and the hash of its text, which keeps rows apart that wrongly share an id.
 _DOCUMENT = ["doc_id", "text_hash"]
+# The windows from first to last picked the anchor at position. Without an anchor, they echo those from position on.
 _ANCHORS = "doc_id long, text_hash int, anchor long, position int, first int, last int, byte_start int, byte_end int"
 # The words from first to end match a source. Or else they are unmatched, and come as text with their anchor.
 _SPANS = "doc_id long, text_hash int, first int, end int, source_id long, anchor long, position int, ours string"
+_MATCHES = "doc_id long, text_hash int, first int, end int, source_id long"
+# A source's id is smaller than some other id, so it is never this one.
+_NO_SOURCE = np.iinfo(np.int64).max
 
 
 def find_repeats(docs: DataFrame, min_words: int = MIN_WORDS, anchor_words: int = ANCHOR_WORDS) -> DataFrame:
@@ -69,11 +76,13 @@ def find_repeats(docs: DataFrame, min_words: int = MIN_WORDS, anchor_words: int
         if not texts.groupBy("doc_id").count().where("count > 1").isEmpty():
             texts = rest(texts.distinct())
         anchors = rest(texts.mapInArrow(partial(_winnow, min_words, anchor_words), _ANCHORS))
-        chains = rest(_chains(_seeds(anchors)))
+        chains = rest(_chains(_seeds(anchors.where(F.col("anchor").isNotNull()))))
         found = [rest(_with_excerpts(chains, texts).mapInArrow(partial(_extend, min_words, anchor_words), _SPANS))]
         while not (unmatched := found[-1].where(F.col("anchor").isNotNull())).isEmpty():
             found.append(rest(_with_new_sources(unmatched).mapInArrow(partial(_extend_again, min_words), _SPANS)))
-        return settle(_maximal(union_all(found).where(F.col("source_id") < F.col("doc_id"))))
+        matches = union_all(found).where(F.col("source_id") < F.col("doc_id"))
+        echoing = _with_matches(anchors.where(F.col("anchor").isNull()), matches)
+        return settle(_maximal(union_all([matches, echoing.mapInArrow(partial(_follow_echoes, min_words), _MATCHES)])))
 
 
 def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, anchor_words: int = ANCHOR_WORDS) -> DataFrame:
@@ -170,6 +179,16 @@ def _with_new_sources(spans: DataFrame) -> DataFrame:
     )
 
 
+def _with_matches(echoes: DataFrame, matches: DataFrame) -> DataFrame:
+    """One row for each document that has both, with a list of its ``echoes`` and one of its ``matches``."""
+
+    def listed(rows: DataFrame, name: str, *fields: str) -> DataFrame:
+        return rows.groupBy(*_DOCUMENT).agg(F.collect_list(F.struct(*fields)).alias(name))
+
+    echoes = listed(echoes, "echoes", "position", "first", "last")
+    return echoes.join(listed(matches, "matches", "first", "end", "source_id"), _DOCUMENT)
+
+
 def _maximal(matches: DataFrame) -> DataFrame:
     along = Window.partitionBy(*_DOCUMENT).orderBy("first", "end")
     reached = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
@@ -183,24 +202,52 @@ def _maximal(matches: DataFrame) -> DataFrame:
 
 
 def _winnow(min_words: int, anchor_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per picked anchor, with the first and last window that picked it and the bytes they cover."""
+    """One row per picked anchor, with the first and last window that picked it, and one per run of echoes."""
     for part in (batch[cut] for batch in batches for cut in slices(batch["text"])):
         words = Words(part["text"])
-        windows = words.windows(min_words)
-        picked, anchors = _picked_anchors(words.hashes(), windows, min_words, anchor_words)
-        opens, closes = _runs(windows, picked)
-        position, first, last = picked[opens], windows[opens], windows[closes]
-        row = np.searchsorted(words.first, position, "right") - 1
-        word_zero, byte_zero = words.first[row], words.origins[row]
-        places = {
-            "position": position - word_zero,
-            "first": first - word_zero,
-            "last": last - word_zero,
-            "byte_start": words.starts[first] - byte_zero,
-            "byte_end": words.ends[last + min_words - 1] - byte_zero,
-        }
-        named = {name: part[name].take(row) for name in _DOCUMENT} | {"anchor": anchors[opens].view(np.int64)}
-        yield pa.record_batch(named | {name: values.astype(np.int32) for name, values in places.items()})
+        hashes, windows = words.hashes(), words.windows(min_words)
+        window_hashes = sequence_hashes(hashes, windows, windows + min_words)
+        distances = _echo_distances(window_hashes, owners(words.counts)[windows])
+        fresh, echoes, distances = windows[distances == 0], windows[distances > 0], distances[distances > 0]
+        rows = partial(_window_rows, part, words, min_words)
+        picked, anchors = _picked_anchors(hashes, fresh, min_words, anchor_words)
+        opens, closes = _runs(fresh, picked)
+        yield rows(pa.array(anchors[opens].view(np.int64)), picked[opens], fresh[opens], fresh[closes])
+        opens, closes = _runs(echoes, distances)
+        yield rows(pa.nulls(len(opens), pa.int64()), (echoes - distances)[opens], echoes[opens], echoes[closes])
+
+
+def _window_rows(
+    part: pa.RecordBatch,
+    words: Words,
+    min_words: int,
+    anchors: pa.Array,
+    position: np.ndarray,
+    first: np.ndarray,
+    last: np.ndarray,
+) -> pa.RecordBatch:
+    """Runs of windows and the bytes they cover, counted from the start of their own document."""
+    row = np.searchsorted(words.first, position, "right") - 1
+    word_zero, byte_zero = words.first[row], words.origins[row]
+    places = {
+        "position": position - word_zero,
+        "first": first - word_zero,
+        "last": last - word_zero,
+        "byte_start": words.starts[first] - byte_zero,
+        "byte_end": words.ends[last + min_words - 1] - byte_zero,
+    }
+    named = {name: part[name].take(row) for name in _DOCUMENT} | {"anchor": anchors}
+    return pa.record_batch(named | {name: values.astype(np.int32) for name, values in places.items()})
+
+
+def _echo_distances(window_hashes: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """How far back the nearest equal window of the same row lies, or 0 if there is none."""
+    order = np.argsort(window_hashes, kind="stable")
+    equal = np.flatnonzero(np.diff(window_hashes[order]) == 0)
+    earlier, later = order[equal], order[equal + 1]
+    distances = np.zeros(len(order), np.int64)
+    distances[later] = np.where(row[earlier] == row[later], later - earlier, 0)
+    return distances
 
 
 def _picked_anchors(
@@ -305,6 +352,34 @@ def _extend_again(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator
         yield from found.spans(pairs, min_words, positions, anchors)
 
 
+def _follow_echoes(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        lists = zip(batch["echoes"], batch["matches"])
+        found = [_echoed_stretches(echoes.values, matches.values, min_words) for echoes, matches in lists]
+        row = owners(np.array([len(first) for first, _, _ in found]))
+        columns = [*(batch[name].take(row) for name in _DOCUMENT), *map(np.concatenate, zip(*found))]
+        yield pa.record_batch(columns, [*_DOCUMENT, "first", "end", "source_id"])
+
+
+def _echoed_stretches(
+    echoes: pa.StructArray, matches: pa.StructArray, min_words: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and smallest source of one document's stretches, once each echo has the source of its original."""
+    position, first, last = (field.to_numpy() for field in echoes.flatten())
+    starts, ends, source_ids = (field.to_numpy() for field in matches.flatten())
+    original = np.arange(max(last.max(), ends.max()) + 1)
+    original[ranges(first, last - first + 1)] = ranges(position, last - first + 1)
+    # Echoes of echoes: each step halves the way to the first occurrence.
+    while not np.array_equal(further := original[original], original):
+        original = further
+    sources, counts = np.full(len(original), _NO_SOURCE), ends - starts - min_words + 1
+    sources[ranges(starts, counts)] = np.repeat(source_ids, counts)
+    windows = np.flatnonzero(sources[original] != _NO_SOURCE)
+    opens = np.flatnonzero(np.diff(windows, prepend=-min_words - 1) > min_words)
+    edges = windows[opens], np.maximum.reduceat(windows, opens) + min_words
+    return *(edge.astype(np.int32) for edge in edges), np.minimum.reduceat(sources[original[windows]], opens)
+
+
 def _cut(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     for texts, starts, ends in batches:
         for cut in slices(texts):

@@ -48,6 +48,41 @@ def test_near_copies_of_an_edited_first_text_are_extended_again_as_spans(spark,
     assert 0 < sum(joined) < 10 * len(texts) and joined[-1] < len(texts) / 5
 
 
+def test_a_phrase_repeated_over_and_over_is_joined_once_per_text(spark, monkeypatch):
+    rng, look_up, joined = random.Random(3), substrings.lookup, []
+
+    def counted(*arguments):
+        joined.append(look_up(*arguments).count())
+        return look_up(*arguments)
+
+    monkeypatch.setattr(substrings, "lookup", counted)
+    texts = [[*prose(rng, 5), *["tick", "tock"] * (200 + key), *prose(rng, 5)] for key in range(100)]
+    assert_cut_like_brute_force(spark, list(enumerate(map(" ".join, texts))))
+    # Each text has the phrase 200 times or more.
+    assert 0 < sum(joined) < 10 * len(texts)
+
+
+@pytest.mark.parametrize("width, anchor", [(8, 3), (1, 1)])
+def test_windows_that_a_text_repeats_have_the_source_of_their_first_occurrence(spark, width, anchor):
+    rng = random.Random(width)
+    phrases = [prose(rng, count) for count in (1, 2, 2, 3, 5, 9, 12)]
+    texts = {
+        key: edited(rng, [word for _ in range(5) for word in rng.choice(phrases) * rng.randrange(1, 9)], 2)
+        for key in range(-30, 30)
+    }
+    first_seen, expected = {}, []
+    for key, own in texts.items():
+        for at in range(len(own) - width + 1):
+            if (source := first_seen.setdefault(tuple(own[at : at + width]), key)) == key:
+                continue
+            if expected and expected[-1][0] == key and at <= expected[-1][2]:
+                expected[-1] = key, expected[-1][1], at + width, min(source, expected[-1][3])
+            else:
+                expected.append((key, at, at + width, source))
+    docs = spark.createDataFrame([(key, " ".join(own)) for key, own in texts.items()], DOCUMENTS)
+    assert sorted(rows_of(find_repeats(docs, width, anchor).drop("text_hash"))) == expected
+
+
 def test_a_very_long_text_is_compared_to_its_end(spark):
     long = prose(random.Random(2), 200_000)
     assert_cut_like_brute_force(spark, [(1, " ".join(long[-50:])), (2, " ".join(long)), (3, " ".join(long[::-1]))])
